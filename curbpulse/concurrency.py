@@ -1,5 +1,6 @@
 """Submitting independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
 
+import contextvars
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -7,11 +8,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_ACTIONS = 6
+MAX_CONCURRENT_ACTIONS = 8
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """The results of the actions, in order. They run under the caller's job group and scheduler pool."""
+    """The results of the actions, in order. They run in the caller's context, job group and scheduler pool."""
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in futures]

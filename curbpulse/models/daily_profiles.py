@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbpulse.concurrency import together
@@ -27,6 +27,8 @@ CLUSTER = "cluster_id"
 SEED = 7
 # Clustering is done when no profile is nearer to another centre than to its own by more than this.
 CONVERGENCE_MARGIN = 0.0005
+# The mean of equal profiles may miss them by a rounding error of this size.
+SAME_PROFILE = 1e-12
 
 _CENTRES_SCHEMA = f"{CLUSTER} int, n_profiles bigint, centre array<double>"
 _PROJECTION_SCHEMA = (
@@ -47,8 +49,8 @@ def daily_profiles(series: DataFrame, by: Keys = ()) -> DataFrame:
     return complete.select(*by, PROFILE_DATE, F.transform("_trips", lambda hour: hour / F.col("_total")).alias(SHARES))
 
 
-def _as_vectors(profiles: DataFrame) -> DataFrame:
-    return profiles.select(array_to_vector(SHARES).alias("features"))
+def _with_vectors(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("features", array_to_vector(SHARES))
 
 
 def _distances_to(centres: np.ndarray) -> Column:
@@ -65,24 +67,25 @@ def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     return measured.withColumn(CLUSTER, nearest).drop("_distances")
 
 
-@step("profile clustering")
-def run_clustering(series: DataFrame, output: str, by: Sequence[str] = (), clusters: int = 4) -> DataFrame:
-    """Split all series' days into k-means clusters; store the ``members`` and the ``centres`` with their sizes.
+def _rough_centres(profiles: DataFrame, clusters: int) -> np.ndarray:
+    """Spark ML's centres, or the distinct profiles if they are too few. Unused centres lie at infinity."""
+    distinct = materialize(profiles.groupBy(SHARES).count())
+    found = [row[SHARES] for row in distinct.take(clusters + 1)]
+    if len(found) > clusters:
+        k_means = KMeans(k=clusters, initMode="random", seed=SEED, maxIter=200, tol=1e-4, weightCol="count")
+        found = k_means.fit(_with_vectors(distinct)).clusterCenters()
+    return np.array([*found, *[[np.inf] * HOURS_PER_DAY] * (clusters - len(found))])
 
-    Spark ML finds the centres, but it stops by how far they move and may leave a cluster empty. Further
-    steps of Lloyd's algorithm follow until every centre is the mean of members that are nearest to it. An
-    empty cluster restarts at the worst-placed profile, so one remains only if there are too few distinct
-    profiles to fill it.
-    """
-    profiles = materialize(daily_profiles(series, by))
-    centres = np.full((clusters, HOURS_PER_DAY), np.inf)
-    if not profiles.isEmpty():
-        found = KMeans(k=clusters, seed=SEED, maxIter=200, tol=1e-4).fit(_as_vectors(profiles)).clusterCenters()
-        centres[: len(found)] = found
 
+def _settle(profiles: DataFrame, centres: np.ndarray) -> tuple[DataFrame, list[Row]]:
+    """Go on with Lloyd's algorithm until every centre is the mean of members that are nearest to it.
+
+    Spark ML stops by how far the centres move, and may leave a cluster empty. Here an empty cluster
+    restarts at the worst-placed profile. Returns the members, and each cluster's size and centre.
+    """
+    mean_shares = F.array(*(F.avg(F.get(SHARES, hour)) for hour in range(HOURS_PER_DAY)))
     while True:
         assigned = _assign(profiles, centres)
-        mean_shares = F.array(*(F.avg(F.get(SHARES, hour)) for hour in range(HOURS_PER_DAY)))
         means = assigned.groupBy(CLUSTER).agg(F.count("*"), mean_shares).collect()
         centres = np.full_like(centres, np.inf)
         for cluster, _, centre in means:
@@ -92,15 +95,22 @@ def run_clustering(series: DataFrame, output: str, by: Sequence[str] = (), clust
         misfit, worst_distance, worst_shares = members.agg(
             F.max(F.col("distance") - F.array_min("_distances")), F.max("distance"), F.max_by(SHARES, "distance")
         ).first()
-        if means and len(means) < clusters and worst_distance > 1e-12:
+        if 0 < len(means) < len(centres) and worst_distance > SAME_PROFILE:
             centres[np.isinf(centres[:, 0]).argmax()] = worst_shares
         elif not means or misfit <= CONVERGENCE_MARGIN:
-            break
+            return members, means
 
+
+@step("profile clustering")
+def run_clustering(series: DataFrame, output: str, by: Sequence[str] = (), clusters: int = 4) -> DataFrame:
+    """Split all series' days into k-means clusters; store the ``members`` and the ``centres`` with their sizes."""
+    spark = series.sparkSession
+    profiles = materialize(daily_profiles(series, by))
+    members, centres = _settle(profiles, _rough_centres(profiles, clusters))
     stored, _ = together(
-        series.sparkSession,
+        spark,
         lambda: write_parquet(members.select(*by, PROFILE_DATE, CLUSTER, "distance"), f"{output}/members.parquet"),
-        lambda: write_parquet(small_table(series.sparkSession, means, _CENTRES_SCHEMA), f"{output}/centres.parquet"),
+        lambda: write_parquet(small_table(spark, centres, _CENTRES_SCHEMA), f"{output}/centres.parquet"),
     )
     return stored
 
@@ -116,11 +126,12 @@ def run_pca(series: DataFrame, output: str, by: Sequence[str] = (), components:
     profiles = materialize(daily_profiles(series, by))
     rows = []
     if len(profiles.select(SHARES).distinct().take(components + 1)) > components:
-        vectors = _as_vectors(profiles)
+        vectors = _with_vectors(profiles)
+        moments = Summarizer.metrics("count", "mean", "variance").summary(F.col("features"))
         model, (count, mean, variance) = together(
             spark,
             lambda: PCA(k=components, inputCol="features").fit(vectors),
-            lambda: vectors.select(Summarizer.metrics("count", "mean", "variance").summary(vectors[0])).first()[0],
+            lambda: vectors.select(moments).first()[0],
         )
         for number, (axis, ratio) in enumerate(zip(model.pc.toArray().T, model.explainedVariance), start=1):
             loadings = axis * np.sign(axis[np.abs(axis).argmax()])

@@ -6,7 +6,7 @@ import functools
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbpulse.concurrency import together
@@ -14,9 +14,10 @@ from curbpulse.functions.values import finite
 from curbpulse.operators.groups import join_on
 from curbpulse.operators.ordering import with_position
 from curbpulse.reporting import step
-from curbpulse.schema import DISTANCE, FARE, PASSENGERS, PICKUP_ZONE
+from curbpulse.schema import DISTANCE, FARE, PASSENGERS, PICKUP_ZONE, ROW_SEQ
 from curbpulse.sources.folders import literally
 from curbpulse.sources.sinks import write_parquet
+from curbpulse.sources.trips import Source, read_trip_files
 from curbpulse.workspace import materialize
 
 # Input column -> output column.
@@ -79,3 +80,14 @@ class Encoder:
         entries = materialize(counts.unionByName(null_entry, allowMissingColumns=True))
         numbered = with_position(entries, [], ["_rarity", name], code)
         write_parquet(numbered.select(name, F.col(code).cast("int")), self._path(code))
+
+
+@step("encoding")
+def run_encoding(spark: SparkSession, source: Source, output: str, retrain: bool = True) -> DataFrame:
+    """Store the trips' codes and scores as ``encoded.parquet``, using the encoder under ``encoder``."""
+    encoder = Encoder(f"{output}/encoder")
+    trips = read_trip_files(spark, source, [*encoder.categories, *encoder.numbers], strict=True)
+    if retrain:
+        encoder.fit(trips)
+    encoded = encoder.transform(trips).select(ROW_SEQ, *encoder.categories.values(), *encoder.numbers.values())
+    return write_parquet(encoded, f"{output}/encoded.parquet")

@@ -39,6 +39,10 @@ EARLIER_DEMAND = ("last_value", "day_before", "week_before", "usual_at_hour")
 FEATURES = ("hour", "dayofweek", "hours_since_last", SCALE, *EARLIER_DEMAND)
 MODEL = Ensemble("forest", max_depth=8, trees=12)
 
+_FORECAST_SCHEMA = (
+    "run_kind string, origin timestamp_ntz, horizon int, target_time timestamp_ntz, actual bigint, prediction double"
+)
+
 
 def examples(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every observed hour, and every hour of the two forecast days, with its features and ``day_number``."""
@@ -110,20 +114,22 @@ def forecast(model: PipelineModel | None, prepared: DataFrame, by: Sequence[str]
     )
 
 
+def stored_forecasts(series: DataFrame, output: str, by: Sequence[str] = ()) -> BatchTable:
+    """The forecasts that all runs have made for these series. A run replaces only those of the same origin."""
+    schema = ", ".join([*(f"{name} {dtype}" for name, dtype in series.select(*by).dtypes), _FORECAST_SCHEMA])
+    return BatchTable(series.sparkSession, f"{output}/forecasts", schema, newest_per(*by, "run_kind", "origin"))
+
+
 @step("next-day forecast")
 def run_forecast(series: DataFrame, output: str, by: Sequence[str] = (), retrain: bool = True) -> DataFrame:
-    """Forecast with the newest model saved under ``models``, after training a new one if ``retrain``.
-
-    The table ``forecasts`` keeps the results of all runs; a run replaces only those of the same origin.
-    """
+    """Store ``forecasts`` from the newest model saved under ``models``, after training one if ``retrain``."""
     spark = series.sparkSession
     prepared = materialize(examples(series, by))
     versions = ModelVersions(spark, f"{output}/models")
     has_model = _train(prepared, by, versions) if retrain else True
     forecasts = forecast(versions.load() if has_model else None, prepared, by)
 
-    schema = ", ".join(f"{name} {dtype}" for name, dtype in forecasts.dtypes)
-    table = BatchTable(spark, f"{output}/forecasts", schema, newest_per(*by, "run_kind", "origin"))
+    table = stored_forecasts(series, output, by)
     stored = table.write(table.next_batch_id(), forecasts)
     log_rows("back-test scores", score(stored))
     return stored

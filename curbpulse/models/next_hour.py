@@ -77,7 +77,8 @@ def _split(series: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame,
     """The training rows, the held-out rows, and the number of each."""
     stored = materialize(examples(series, by))
     n_train, n_valid = stored.agg(F.count_if(~F.col(HELD_OUT)), F.count_if(HELD_OUT)).first()
-    return training_set(stored.where(~F.col(HELD_OUT)), [*by, PICKUP], n_train), stored.where(HELD_OUT), n_train, n_valid
+    training = training_set(stored.where(~F.col(HELD_OUT)), [*by, PICKUP], n_train)
+    return training, stored.where(HELD_OUT), n_train, n_valid
 
 
 @step("forest training")

@@ -1,5 +1,6 @@
 """What the tree models share: their inputs, their training and their versions on disk."""
 
+import functools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,11 +11,12 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbpulse.concurrency import together
 from curbpulse.functions.values import ColumnLike, as_column
 from curbpulse.models.evaluation import PREDICTION
 from curbpulse.reporting import log
 from curbpulse.settings import task_count
-from curbpulse.sources.folders import literally, matching
+from curbpulse.sources.folders import folder_numbers, literally, mark_complete
 
 LABEL = "label"
 SCALE = "scale"
@@ -86,25 +88,22 @@ class ModelVersions:
         self.spark = spark
         self.folder = folder
 
-    def _numbers(self, pattern: str = "") -> list[int]:
-        entries = matching(self.spark, f"{literally(self.folder)}/version-*{pattern}")
-        return [int(entry.path.rsplit("/version-", 1)[1].split("/")[0]) for entry in entries]
-
     def save(self, model: PipelineModel, **tables: DataFrame) -> int:
         """Store the model as a new version, with any tables that belong to it, and return its number."""
-        number = max(self._numbers(), default=0) + 1
-        for name, table in tables.items():
-            table.write.parquet(f"{self.folder}/version-{number}/{name}.parquet")
-        model.save(f"{self.folder}/version-{number}/model")
-        log.info("saved version %d of the model in %s", number, self.folder)
+        number = max(folder_numbers(self.spark, self.folder, "version", complete_only=False), default=0) + 1
+        path = f"{self.folder}/version-{number}"
+        writes = [functools.partial(table.write.parquet, f"{path}/{name}.parquet") for name, table in tables.items()]
+        together(self.spark, lambda: model.save(f"{path}/model"), *writes)
+        mark_complete(self.spark, path)
+        log.info("saved the model as %s", path)
         return number
 
     def latest(self) -> int:
         """The number of the newest version that was saved to the end."""
-        complete = self._numbers("/model/stages/1_*/data/*.parquet")
+        complete = folder_numbers(self.spark, self.folder, "version")
         if not complete:
             raise FileNotFoundError(f"No model has been saved in {self.folder}.")
-        return max(complete)
+        return complete[-1]
 
     def load(self, number: int | None = None) -> PipelineModel:
         """A version of the model, by default the newest."""

@@ -1,7 +1,7 @@
 """Boosted trees that predict each zone's trips per hour from the place, the calendar and the weather."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbpulse.functions.clock import HOURS_PER_WEEK, add_hours, calendar_fields, hour_start, wall_time
@@ -12,6 +12,7 @@ from curbpulse.operators.weather import RAIN, TEMPERATURE, hourly_weather
 from curbpulse.reporting import log_rows, step
 from curbpulse.schema import PICKUP, PICKUP_ZONE, ZONE
 from curbpulse.sources.sinks import write_parquet
+from curbpulse.sources.trips import Source, read_trip_files
 from curbpulse.workspace import materialize
 
 TRAINING_START, SCORING_START, SCORING_END = "2025-01-01", "2025-09-01", "2025-10-01"
@@ -26,7 +27,7 @@ HEAVY_RAIN_MM = 2.5
 PRIOR_TRIPS = 50.0
 
 
-def zone_hours(trips: DataFrame, zones: DataFrame, readings: DataFrame, start: str, end: str) -> DataFrame:
+def zone_hours(trips: DataFrame, zones: DataFrame, weather: DataFrame, start: str, end: str) -> DataFrame:
     """Every zone in every hour from ``start`` up to ``end``, with its ``actual`` trips and the conditions."""
     within = trips.where((F.col(PICKUP) >= wall_time(start)) & (F.col(PICKUP) < wall_time(end)))
     counts = within.groupBy(F.col(PICKUP_ZONE).alias(ZONE), hour_start(PICKUP).alias(PICKUP)).agg(
@@ -36,7 +37,7 @@ def zone_hours(trips: DataFrame, zones: DataFrame, readings: DataFrame, start: s
     rain_class = F.when(F.col(RAIN) > HEAVY_RAIN_MM, 2).when(F.col(RAIN) > 0, 1).when(F.isnotnull(RAIN), 0)
     return (
         fill_gaps(counts, [ZONE], zeros=[ACTUAL], spans=spans)
-        .join(hourly_weather(readings), PICKUP, "left")
+        .join(hourly_weather(weather), PICKUP, "left")
         .withColumns(
             {
                 **calendar_fields(PICKUP, *SLOT),
@@ -57,13 +58,14 @@ def fit_encoder(cells: DataFrame) -> DataFrame:
     slots = cells.groupBy(ZONE, *SLOT).agg(F.sum("trips").alias("trips"), F.sum("hours").alias("hours"))
     city_rate = cells.agg((F.sum("trips") + 1) / F.sum("hours")).scalar()
 
-    def total(name: str, *keys: str):
+    def total(name: str, *keys: str) -> Column:
         return F.sum(name).over(Window.partitionBy(*keys))
 
+    zone_rate = (total("trips", ZONE) + 0.5) / total("hours", ZONE)
     slot_factor = (total("trips", *SLOT) + PRIOR_TRIPS) / (total("hours", *SLOT) * city_rate + PRIOR_TRIPS)
     zone_hour_factor = (total("trips", ZONE, "hour") + PRIOR_TRIPS) / (total("_expected", ZONE, "hour") + PRIOR_TRIPS)
     return (
-        slots.withColumns({"slot_factor": slot_factor, "zone_rate": (total("trips", ZONE) + 0.5) / total("hours", ZONE)})
+        slots.withColumns({"slot_factor": slot_factor, "zone_rate": zone_rate})
         .withColumn(SCALE, F.col("zone_rate") * F.col("slot_factor"))
         .withColumn("_expected", F.col(SCALE) * F.col("hours"))
         .select(ZONE, *SLOT, "zone_rate", "slot_factor", zone_hour_factor.alias("zone_hour_factor"), SCALE)
@@ -77,9 +79,10 @@ def predict_zone_hours(model: PipelineModel | None, encoder: DataFrame, hours: D
 
 @step("zone model training")
 def run_zone_training(
-    trips: DataFrame,
+    spark: SparkSession,
+    source: Source,
     zones: DataFrame,
-    readings: DataFrame,
+    weather: DataFrame,
     output: str,
     start: str = TRAINING_START,
     split: str = SCORING_START,
@@ -91,9 +94,9 @@ def run_zone_training(
     with equal features are merged into one weighted row, which leaves a squared loss unchanged. The trees
     learn the ratio of actual to expected trips, weighted by the expected ones as suits counts.
     """
-    spark = trips.sparkSession
-    history = zone_hours(trips, zones, readings, start, split)
-    cells = materialize(history.groupBy(ZONE, *CONDITIONS).agg(F.sum(ACTUAL).alias("trips"), F.count("*").alias("hours")))
+    trips = read_trip_files(spark, source, (PICKUP, PICKUP_ZONE), strict=True)
+    alike = zone_hours(trips, zones, weather, start, split).groupBy(ZONE, *CONDITIONS)
+    cells = materialize(alike.agg(F.sum(ACTUAL).alias("trips"), F.count("*").alias("hours")))
     encoder = materialize(fit_encoder(cells))
     size, slots = cells.agg(F.count("*"), F.count_distinct(*SLOT)).first()
     if 0 < slots < HOURS_PER_WEEK:
@@ -102,10 +105,11 @@ def run_zone_training(
     model = None
     if size > 0:
         expected = F.col(SCALE) * F.col("hours")
-        labelled = cells.join(encoder, [ZONE, *SLOT]).withColumns({"weight": expected, LABEL: F.col("trips") / expected})
+        targets = {"weight": expected, LABEL: F.col("trips") / expected}
+        labelled = cells.join(encoder, [ZONE, *SLOT]).withColumns(targets)
         model = MODEL.fit(training_set(labelled, [ZONE, *CONDITIONS], size), FEATURES, "weight")
         ModelVersions(spark, f"{output}/models").save(model, encoder=encoder)
-    predictions = predict_zone_hours(model, encoder, zone_hours(trips, zones, readings, split, end))
+    predictions = predict_zone_hours(model, encoder, zone_hours(trips, zones, weather, split, end))
     stored = write_parquet(predictions, f"{output}/predictions.parquet")
     log_rows("held-out scores", write_parquet(score(stored), f"{output}/scores.parquet"))
     return stored

@@ -86,9 +86,8 @@ def hourly_with_median_fare(trips: DataFrame, by: Keys = ()) -> DataFrame:
 
 def compare_null_policies(trips: DataFrame) -> DataFrame:
     """Each non-empty hour's demand under all three treatments, side by side."""
-    filled = forward_fill(
-        trips.select(*TRIP_ORDER, VENDOR, PASSENGERS, finite(PASSENGERS).alias("_carried")), [], TRIP_ORDER, ["_carried"]
-    )
+    copied = trips.select(*TRIP_ORDER, VENDOR, PASSENGERS, finite(PASSENGERS).alias("_carried"))
+    filled = forward_fill(copied, [], TRIP_ORDER, ["_carried"])
     aggregates = {
         "passengers_zero": ("sum", whole_count(PASSENGERS)),
         "passengers_ffill": ("sum", whole_count("_carried")),

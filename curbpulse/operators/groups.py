@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -31,11 +31,15 @@ class Groups:
         """Measure the groups in one pass over the key columns, unless ``by`` is measured already."""
         if isinstance(by, Groups):
             return by
-        sizes = rows.groupBy(*by).agg(F.count("*").alias("_size"))
-        total_rows, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
-        return cls(tuple(by), total_rows or 0, largest or 0, group_limit(rows.sparkSession))
+        return cls.from_counts(rows.groupBy(*by).count(), by)
 
-    def __iter__(self):
+    @classmethod
+    def from_counts(cls, counts: DataFrame, by: Sequence[str]) -> Groups:
+        """The groups of a table whose rows per group are already known, in the column ``count``."""
+        [(total_rows, largest)] = counts.agg(F.sum("count"), F.max("count")).collect()
+        return cls(tuple(by), total_rows or 0, largest or 0, group_limit(counts.sparkSession))
+
+    def __iter__(self) -> Iterator[str]:
         return iter(self.keys)
 
     @property

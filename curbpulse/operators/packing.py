@@ -36,4 +36,5 @@ def pack_blocks(series: DataFrame, groups: Groups, value: str, time: str, size:
         overlapping_blocks(numbered, POSITION, size, back)
         .groupBy(*groups, "n", BLOCK)
         .agg(F.count_if(~F.col(IS_OWN)).alias("borrowed"), in_order(value, POSITION).alias("values"))
+        .where(F.size("values") > F.col("borrowed"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType, StructField, TimestampNTZType
 
 from curbpulse.functions.clock import MICROS_PER_SECOND, epoch_micros
 from curbpulse.functions.values import finite, is_missing
-from curbpulse.operators.groups import Groups, Keys
+from curbpulse.operators.groups import Groups, Keys, join_on
 from curbpulse.operators.missing import missing_count
 from curbpulse.operators.quantiles import QUARTILES, quantiles
 
@@ -52,13 +52,16 @@ def _is_time(field: StructField) -> bool:
 
 
 def _as_number(field: StructField) -> Column:
-    return epoch_micros(field.name) / MICROS_PER_SECOND if _is_time(field) else F.col(field.name).cast("double")
+    return epoch_micros(field.name) / MICROS_PER_SECOND if _is_time(field) else finite(field.name).cast("double")
+
+
+def _numbers(rows: DataFrame, columns: Sequence[str], by: Keys) -> DataFrame:
+    return rows.select(*by, *(_as_number(rows.schema[name]).alias(name) for name in columns))
 
 
 def stack_numbers(rows: DataFrame, columns: Sequence[str], by: Keys = ()) -> DataFrame:
     """A row per cell, as ``column_name`` and ``number``. Times become seconds, and non-finite values null."""
-    numbers = rows.select(*by, *(_as_number(rows.schema[name]).alias(name) for name in columns))
-    return numbers.unpivot(list(by), list(columns), COLUMN_NAME, "number").withColumn("number", finite("number"))
+    return _numbers(rows, columns, by).unpivot(list(by), list(columns), COLUMN_NAME, "number")
 
 
 def describe(rows: DataFrame, columns: Sequence[str], by: Keys = ()) -> DataFrame:
@@ -67,18 +70,22 @@ def describe(rows: DataFrame, columns: Sequence[str], by: Keys = ()) -> DataFram
     Other columns are left out. Times count as seconds since 1970 and have no deviation.
     """
     fields = [rows.schema[name] for name in columns]
-    described = [field.name for field in fields if _is_time(field) or isinstance(field.dataType, NumericType)]
-    is_time = F.col(COLUMN_NAME).isin([field.name for field in fields if _is_time(field)])
-    summary = quantiles(
-        stack_numbers(rows, described, by),
-        Groups.of(rows, by).subdivided(COLUMN_NAME),
-        "number",
-        QUARTILES,
-        n=F.count("number"),
-        mean=F.avg("number"),
-        std=F.stddev_samp("number"),
-        min_value=F.min("number"),
-        max_value=F.max("number"),
+    fields = [field for field in fields if _is_time(field) or isinstance(field.dataType, NumericType)]
+
+    def moments(field: StructField) -> Column:
+        return F.struct(
+            F.lit(field.name).alias(COLUMN_NAME),
+            F.count(field.name).alias("n"),
+            F.avg(field.name).alias("mean"),
+            (F.lit(None).cast("double") if _is_time(field) else F.stddev_samp(field.name)).alias("std"),
+            F.min(field.name).alias("min_value"),
+            F.max(field.name).alias("max_value"),
+        )
+
+    names = [field.name for field in fields]
+    summary = _numbers(rows, names, by).groupBy(*by).agg(F.array(*map(moments, fields)).alias("_moments"))
+    per_column = Groups.of(rows, by).subdivided(COLUMN_NAME)
+    quartiles = quantiles(stack_numbers(rows, names, by), per_column, "number", QUARTILES)
+    return join_on(summary.select(*by, F.inline("_moments")), quartiles, per_column).select(
+        *per_column, "n", "mean", "std", "min_value", *QUARTILES, "max_value"
     )
-    std = F.when(~is_time, F.col("std")).alias("std")
-    return summary.select(*by, COLUMN_NAME, "n", "mean", std, "min_value", *QUARTILES, "max_value")

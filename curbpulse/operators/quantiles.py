@@ -21,13 +21,18 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 def quantiles(
     rows: DataFrame, by: Keys, value: ColumnLike, probabilities: Mapping[str, float], **others: Column
 ) -> DataFrame:
-    """One row per group: the aggregates in ``others``, and a column per named probability. Nulls are skipped."""
+    """One row per group: the aggregates in ``others``, and a column per named probability.
+
+    Nulls are skipped, and without ``others`` a group that has only nulls gets no row.
+    """
     groups = Groups.of(rows, by)
+    if not others:
+        rows = rows.where(as_column(value).isNotNull())
     if groups.all_small:
         found = rows.groupBy(*groups).agg(_percentile(value, probabilities).alias("_found"), *named(others))
         return _unpack(found, probabilities)
-    every_group = rows.groupBy(*groups).agg(F.count("*").alias("_size"), *named(others)).drop("_size")
-    return join_on(every_group, _quantiles_by_rank(rows, groups, value, probabilities), groups)
+    found = _quantiles_by_rank(rows, groups, value, probabilities)
+    return join_on(rows.groupBy(*groups).agg(*named(others)), found, groups) if others else found
 
 
 def with_quantiles(rows: DataFrame, by: Keys, value: ColumnLike, probabilities: Mapping[str, float]) -> DataFrame:

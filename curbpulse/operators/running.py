@@ -77,10 +77,8 @@ def with_running(rows: DataFrame, by: Keys, order: Sequence[str], **folds: Fold)
         return rows.withColumns(_over_earlier_rows(folds, groups.window().orderBy(*ascending(order))))
 
     slice_count = min(task_count(rows.sparkSession), math.ceil(4 * groups.total_rows / groups.limit))
-    keyed = rows.withColumn(
-        "_key", F.struct(F.xxhash64(F.lit(0), *groups).alias("group"), sort_key(order).alias("place"))
-    )
-    sliced, is_divided = _cut_into_slices(keyed, slice_count, groups.total_rows)
+    key = F.struct(F.xxhash64(F.lit(0), *groups).alias("group"), sort_key(order).alias("place"))
+    sliced, is_divided = _cut_into_slices(rows, key, slice_count, groups.total_rows)
     summaries = {name: fold.summary(F.col(name), sort_key(order)) for name, fold in folds.items()}
     openings = (
         sliced.where(is_divided)
@@ -105,15 +103,15 @@ def _over_earlier_rows(folds: dict[str, Fold], window: WindowSpec) -> dict[str,
     return {name: fold.aggregate(F.col(name)).over(earlier) for name, fold in folds.items()}
 
 
-def _cut_into_slices(keyed: DataFrame, slice_count: int, total_rows: int) -> tuple[DataFrame, Column]:
-    """Number the slices of ``_key`` in ``_slice``; also give a test for groups that a boundary divides.
+def _cut_into_slices(rows: DataFrame, key: Column, slice_count: int, total_rows: int) -> tuple[DataFrame, Column]:
+    """Number the slices of ``key`` in ``_slice``; also give a test for groups that a boundary divides.
 
     The sample only balances the slices: any boundaries give the same result. They are fixed as a literal
     so that every pass and every retried task sees the same ones, which ``repartitionByRange`` does not
     promise.
     """
     fraction = min(1.0, SAMPLES_PER_SLICE * slice_count / total_rows)
-    sample = keyed.select("_key").sample(fraction, seed=0).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+    sample = rows.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
     evenly_spaced = F.transform(
         F.sequence(F.lit(1), F.lit(slice_count)),
         lambda number: F.get("keys", (number / slice_count * F.size("keys")).cast("int")),
@@ -123,7 +121,7 @@ def _cut_into_slices(keyed: DataFrame, slice_count: int, total_rows: int) -> tup
     boundaries = F.from_json(F.lit(as_json), chosen.schema[0].dataType, _EXACT_TIMES)
 
     # Binary search for the number of boundaries at or below the key, one projection per step.
-    sliced = keyed.withColumn("_slice", F.lit(0))
+    sliced = rows.withColumns({"_key": key, "_slice": F.lit(0)})
     for power in reversed(range((slice_count - 1).bit_length())):
         further = F.col("_slice") + 2**power
         is_past = F.get(boundaries, further - 1) <= F.col("_key")

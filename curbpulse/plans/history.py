@@ -49,6 +49,6 @@ def clean_history(spark: SparkSession, output: str, cutoff: str = FUTURE_CUTOFF)
 
 @step("history")
 def run_history(spark: SparkSession, source: Source, output: str) -> DataFrame:
-    """:func:`run_multi_month`, then :func:`clean_history`, which can also be run alone after a stop."""
+    """Build the multi-month table and clean it to one row per hour; the cleaning can also be run alone."""
     run_multi_month(spark, source, output)
     return clean_history(spark, output)

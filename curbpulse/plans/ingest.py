@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbpulse.concurrency import together
 from curbpulse.functions.parsing import month_in_name
-from curbpulse.operators.columns import after, from_month_start, not_after
+from curbpulse.operators.columns import after, not_after
 from curbpulse.operators.demand import (
     DEMAND_FIELDS,
     carry_forward,
@@ -16,6 +16,7 @@ from curbpulse.operators.demand import (
     monthly_series,
     resample_per_file,
 )
+from curbpulse.operators.groups import Groups
 from curbpulse.operators.ordering import sort_by_time
 from curbpulse.reporting import log_rows, step
 from curbpulse.schema import PASSENGER_DEMAND, PASSENGERS, PICKUP, SOURCE_FILE, TAXI_DEMAND, VENDOR
@@ -42,25 +43,22 @@ def run_ingest(
     pickup, however stray, unless the hour ``end`` cuts it off.
     """
     totals = materialize(hourly_totals(read_trip_files(spark, source, DEMAND_FIELDS), BY_FILE))
-    if start is None:
-        _report_files_without_month(totals)
-    if end is not None:
-        totals = not_after(totals, end, PICKUP)
-    return write_parquet(monthly_series(totals, start), f"{output}/hourly.parquet")
+    hourly = monthly_series(totals if end is None else not_after(totals, end, PICKUP), start)
+    reports = [lambda: _report_files_without_month(totals)] if start is None else []
+    return together(spark, lambda: write_parquet(hourly, f"{output}/hourly.parquet"), *reports)[0]
 
 
-@step("extract")
+@step("extract", stores_result=False)
 def run_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Like :func:`run_ingest`, but missing passengers take the previous trip's and the edge hours always go.
+    """Ingest with missing passengers taken from the previous trip, and the edge hours always dropped.
 
     ``output`` is the table itself, saved as CSV or Parquet by its suffix.
     """
     trips = read_trip_files(spark, source, DEMAND_FIELDS)
-
-    def filled_totals() -> DataFrame:
-        return materialize(hourly_totals(carry_forward(from_month_start(trips), BY_FILE, [PASSENGERS]), BY_FILE))
-
-    totals, _ = together(spark, filled_totals, lambda: _report_files_without_month(trips))
+    files = materialize(trips.groupBy(SOURCE_FILE).count().withColumn("_month", month_in_name(SOURCE_FILE)))
+    groups, _ = together(spark, lambda: Groups.from_counts(files, BY_FILE), lambda: _report_files_without_month(files))
+    kept = trips.join(files, SOURCE_FILE).where(F.col(PICKUP) >= F.col("_month"))
+    totals = materialize(hourly_totals(carry_forward(kept, groups, [PASSENGERS]), BY_FILE))
     return write_by_suffix(sort_by_time(inner_hours(totals, BY_FILE, keep_short=False), BY_FILE, PICKUP), output)
 
 

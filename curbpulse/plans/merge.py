@@ -7,9 +7,10 @@ from curbpulse.functions.clock import hour_start, wall_time
 from curbpulse.operators.demand import demand_sums
 from curbpulse.operators.grid import fill_gaps
 from curbpulse.reporting import log_rows, step
-from curbpulse.schema import HOURLY_SCHEMA, MEASURES, PICKUP, SOURCE_FILE, TAXI_DEMAND
+from curbpulse.schema import HOURLY_SCHEMA, MEASURES, PASSENGERS, PICKUP, SOURCE_FILE, TAXI_DEMAND
 from curbpulse.settings import HISTORY_CUTOFF
 from curbpulse.sources.batch_table import BatchTable, newest_per
+from curbpulse.sources.trips import Source, read_trip_files
 
 TOTALS = (*MEASURES, "n_files")
 
@@ -58,3 +59,10 @@ class DemandStore:
 
 def _signed(shares: DataFrame, sign: int) -> DataFrame:
     return shares.select(PICKUP, *((sign * F.col(name)).alias(name) for name in MEASURES), F.lit(sign).alias("n_files"))
+
+
+def run_merge(spark: SparkSession, source: Source, output: str, cutoff: str = HISTORY_CUTOFF) -> DataFrame:
+    """Merge new or re-delivered trip files into the stored hourly demand table."""
+    store = DemandStore(spark, output, cutoff)
+    store.load(read_trip_files(spark, source, (PICKUP, PASSENGERS)))
+    return store.hourly()

@@ -121,7 +121,8 @@ def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample(trips, {PASSENGERS: ("sum", finite(PASSENGERS)), VENDOR: ("count", VENDOR)})
 
 
-_RAW_SUMS = "sum(passenger_count) FILTER (isfinite(passenger_count)) AS passenger_demand, count(vendorid) AS taxi_demand"
+_RAW_SUMS = """
+    sum(passenger_count) FILTER (isfinite(passenger_count)) AS passenger_demand, count(vendorid) AS taxi_demand"""
 RESAMPLE_HOURLY_SQL = f"""
     SELECT ts AS tpep_pickup_datetime, passenger_demand AS passenger_count, taxi_demand AS vendorid
     FROM {sql.hourly(_HISTORY_TRIPS, "'all'", _RAW_SUMS)}"""

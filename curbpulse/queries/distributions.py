@@ -73,7 +73,8 @@ KERNEL_DENSITY_SQL = f"""
         SELECT series_id, measure, stddev(demand) * pow(count(*), -0.2) AS h, min(demand) - 2 * h AS low,
                max(demand) + 2 * h AS high
         FROM {sql.STACKED_SERIES} GROUP BY series_id, measure HAVING count(DISTINCT demand) > 1),
-    points AS (SELECT *, low + (high - low) * point / 99 AS x FROM (SELECT *, unnest(range(100))::INT AS point FROM shapes))
+    points AS (
+        SELECT *, low + (high - low) * point / 99 AS x FROM (SELECT *, unnest(range(100))::INT AS point FROM shapes))
     SELECT series_id, measure, point, x, avg(exp(-pow((x - demand) / h, 2) / 2) / h) / sqrt(2 * pi()) AS density
     FROM points JOIN {sql.STACKED_SERIES} USING (series_id, measure) GROUP BY ALL"""
 

@@ -55,7 +55,8 @@ INFER_CSV_SCHEMA_SQL = rf"""
     names AS (
         SELECT file_name, generate_subscripts(header, 1) AS place, unnest(header) AS column_name
         FROM split WHERE lines[1] <> ''),
-    cells AS (SELECT names.*, line_no, nullif(fields[place], '') AS cell FROM names LEFT JOIN data_lines USING (file_name))
+    cells AS (
+        SELECT names.*, line_no, nullif(fields[place], '') AS cell FROM names LEFT JOIN data_lines USING (file_name))
     SELECT file_name, (place - 1)::INT AS position, column_name,
            CASE WHEN count(line_no) = 0 THEN 'string'
                 WHEN count(line_no) = count(*) FILTER (regexp_full_match(cell, '-?\d+')) THEN 'bigint'

@@ -11,7 +11,7 @@ from curbpulse.models.next_hour import run_training, run_tuning
 from curbpulse.models.zone_model import run_zone_training
 from curbpulse.queries import sql_fragments as sql
 from curbpulse.schema import ROW_SEQ, SERIES
-from curbpulse.sources.tables import read_table
+from curbpulse.sources.tables import read_table, table_path
 from curbpulse.workspace import new_folder
 
 BY = (SERIES,)
@@ -40,7 +40,8 @@ DEMAND_FEATURE_TABLE_SQL = f"""
            CASE WHEN count(*) OVER earlier = 24 THEN avg(taxi_demand) OVER earlier END AS rolling_mean,
            CASE WHEN count(*) OVER earlier = 24 THEN stddev(taxi_demand) OVER earlier END AS rolling_std
     FROM {_OBSERVED} {_LAG_JOINS}
-    WINDOW earlier AS (PARTITION BY series_id ORDER BY tpep_pickup_datetime ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)"""
+    WINDOW earlier AS (
+        PARTITION BY series_id ORDER BY tpep_pickup_datetime ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)"""
 
 
 def select_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,8 @@ def select_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SELECT_DEMAND_FEATURES_SQL = f"""
-    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY round(abs(correlation), 6) DESC NULLS LAST, feature)::INT
-                  AS feature_rank
+    SELECT *, row_number() OVER (
+        PARTITION BY series_id ORDER BY round(abs(correlation), 6) DESC NULLS LAST, feature)::INT AS feature_rank
     FROM (SELECT series_id, feature, count(x) AS n, nullif(corr(x, taxi_demand), 'NaN') AS correlation
           FROM ({DEMAND_FEATURE_TABLE_SQL})
           UNPIVOT INCLUDE NULLS (x FOR feature IN ("hour", "day", "month", dayofweek, lag_1, lag_24, lag_168))
@@ -143,5 +144,5 @@ def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_zone_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees' predictions for every zone and hour of September 2025, trained on the months before."""
-    trips, zones, readings = (read_table(spark, data_dir, name) for name in ("trips", "zones", "weather_obs"))
-    return run_zone_training(trips, zones, readings, new_folder(spark, "zone-model"))
+    zones, weather = (read_table(spark, data_dir, name) for name in ("zones", "weather_obs"))
+    return run_zone_training(spark, table_path(data_dir, "trips"), zones, weather, new_folder(spark, "zone-model"))

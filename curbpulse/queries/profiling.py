@@ -150,7 +150,8 @@ TRIP_FEATURE_DRIFT_SQL = """
         FROM trips),
     edges AS (
         SELECT column_name, list_distinct([sorted[ceil(k * len(sorted) / 10)::BIGINT] FOR k IN range(1, 10)]) AS edges
-        FROM (SELECT column_name, list(v ORDER BY v) AS sorted FROM cells WHERE is_baseline AND isfinite(v) GROUP BY 1)),
+        FROM (SELECT column_name, list(v ORDER BY v) AS sorted
+              FROM cells WHERE is_baseline AND isfinite(v) GROUP BY 1)),
     binned AS (
         SELECT cells.*, CASE WHEN isfinite(v) THEN coalesce(len([e FOR e IN edges IF e < v]), 0) ELSE 10 END AS bin
         FROM cells LEFT JOIN edges USING (column_name)),

@@ -37,7 +37,8 @@ def fill_time_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 FILL_TIME_GAPS_SQL = """
     SELECT series_id, tpep_pickup_datetime, if(found, passenger_demand, 0) AS passenger_demand,
            if(found, taxi_demand, 0) AS taxi_demand, found IS NULL AS was_missing
-    FROM (SELECT series_id, unnest(generate_series(min(tpep_pickup_datetime), max(tpep_pickup_datetime), INTERVAL 1 HOUR))
+    FROM (SELECT series_id,
+                 unnest(generate_series(min(tpep_pickup_datetime), max(tpep_pickup_datetime), INTERVAL 1 HOUR))
                      AS tpep_pickup_datetime
           FROM hourly_series GROUP BY series_id)
     LEFT JOIN (SELECT *, true AS found FROM hourly_series) USING (series_id, tpep_pickup_datetime)"""
@@ -201,7 +202,8 @@ SEASONAL_DECOMPOSITION_SQL = f"""
                CASE WHEN count(effect) OVER series = 24 THEN effect - avg(effect) OVER series END AS seasonal
         FROM (SELECT series_id, hour, avg(y - trend) AS effect FROM smoothed GROUP BY ALL)
         WINDOW series AS (PARTITION BY series_id))
-    SELECT series_id, ts AS tpep_pickup_datetime, y AS passenger_demand, trend, seasonal, y - trend - seasonal AS residual
+    SELECT series_id, ts AS tpep_pickup_datetime, y AS passenger_demand, trend, seasonal,
+           y - trend - seasonal AS residual
     FROM smoothed JOIN effects USING (series_id, hour)"""
 
 
@@ -245,8 +247,8 @@ def acf_bartlett(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short-lag autocorrelation of both measures, with Bartlett's widening 95% band."""
     series = _series(spark, data_dir)
     groups = Groups.of(series, BY).subdivided("measure")
-    correlations = autocorrelations(stack_measures(series, [SERIES, PICKUP]), groups, "demand", max_lag=correlogram_lags())
-    return with_bartlett_band(correlations, groups)
+    values = stack_measures(series, [SERIES, PICKUP])
+    return with_bartlett_band(autocorrelations(values, groups, "demand", max_lag=correlogram_lags()), groups)
 
 
 ACF_BARTLETT_SQL = f"""

@@ -170,9 +170,10 @@ IMPUTE_MISSING_TRIPS_SQL = f"""
            coalesce(trip_distance, (SELECT avg(trip_distance) FROM known)) AS trip_distance,
            coalesce(ratecodeid, (SELECT ratecodeid FROM known GROUP BY 1 ORDER BY count(ratecodeid) DESC, 1 LIMIT 1))
                AS ratecodeid,
-           coalesce(flag, (SELECT flag FROM known GROUP BY 1 ORDER BY count(flag) DESC, 1 LIMIT 1)) AS store_and_fwd_flag,
-           (4 - list_count([k.passenger_count, k.fare_amount, k.trip_distance, k.ratecodeid]) + (flag IS NULL)::INT)::INT
-               AS n_missing
+           coalesce(flag, (SELECT flag FROM known GROUP BY 1 ORDER BY count(flag) DESC, 1 LIMIT 1))
+               AS store_and_fwd_flag,
+           (4 - list_count([k.passenger_count, k.fare_amount, k.trip_distance, k.ratecodeid])
+              + (flag IS NULL)::INT)::INT AS n_missing
     FROM known k"""
 
 

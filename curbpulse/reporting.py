@@ -7,18 +7,24 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from curbpulse.workspace import temporary_tables
+
 log = logging.getLogger("curbpulse")
 
 LOGGED_ROWS = 100
 
 
 @contextlib.contextmanager
-def step(name: str) -> Iterator[None]:
-    """Log a step's start and end, or the reason why it failed; the failure still propagates."""
+def step(name: str, stores_result: bool = True) -> Iterator[None]:
+    """Log a step's start and end, or the reason why it failed; the failure still propagates.
+
+    A step that stores its result no longer needs its intermediate tables afterwards, and drops them.
+    """
     started = time.monotonic()
     log.info("%s: started", name)
     try:
-        yield
+        with temporary_tables() if stores_result else contextlib.nullcontext():
+            yield
     except Exception as error:
         log.error("%s: failed: %s", name, error)
         raise

@@ -6,14 +6,13 @@ snapshot, so a read never opens more than a few folders. Folders older than the
 read again and may be expired.
 """
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbpulse.sources.folders import literally, matching
+from curbpulse.sources.folders import folder_numbers, literally, mark_complete
 from curbpulse.sources.tables import small_table
 
 BATCH_ID = "batch_id"
@@ -40,7 +39,7 @@ class BatchTable:
         self.path = path
         self.schema = schema
         self.merge = merge
-        self.columns = StructType.fromDDL(schema).names
+        self.fields = StructType.fromDDL(schema)
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch, which must be merged within itself, and return its rows as stored."""
@@ -60,13 +59,12 @@ class BatchTable:
         return max(self._complete("batch"), default=-1) + 1
 
     def _save(self, rows: DataFrame, folder: str, batch_id: int) -> None:
-        writer = rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias(BATCH_ID)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="overwrite")
+        typed = [F.col(field.name).cast(field.dataType) for field in self.fields]
+        rows.select(*typed, F.lit(batch_id).cast("bigint").alias(BATCH_ID)).write.parquet(folder, mode="overwrite")
+        mark_complete(self.spark, folder)
 
     def _complete(self, kind: str, before: int | None = None) -> list[int]:
-        markers = matching(self.spark, f"{literally(self.path)}/{kind}-*/_SUCCESS")
-        numbers = (int(re.search(r"(\d+)/_SUCCESS$", marker.path)[1]) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+        return [number for number in folder_numbers(self.spark, self.path, kind) if before is None or number < before]
 
     def _live_folders(self, before: int | None) -> list[str]:
         snapshot = max(self._complete("snapshot", before), default=-1)
@@ -79,4 +77,4 @@ class BatchTable:
         rows = self.spark.read.schema(f"{self.schema}, {BATCH_ID} bigint").parquet(*map(literally, folders))
         if self.merge is not None and len(folders) > 1:
             rows = self.merge(rows)
-        return rows.select(self.columns)
+        return rows.select(self.fields.names)

@@ -1,10 +1,13 @@
-"""Listing files through the file systems that Spark itself uses."""
+"""Finding files through the file systems that Spark itself uses."""
 
 import re
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+COMPLETE_MARKER = "_SUCCESS"
+
 
 class Entry(NamedTuple):
     """A file or folder."""
@@ -19,9 +22,27 @@ def literally(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def matching(spark: SparkSession, pattern: str) -> list[Entry]:
     """The files and folders that match a glob pattern, in path order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    statuses = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    paths = [(status.getPath(), status.isDirectory()) for status in statuses]
+    file_system, located = locate(spark, pattern)
+    paths = [(status.getPath(), status.isDirectory()) for status in file_system.globStatus(located) or []]
     return sorted(Entry(found.toString(), found.getName(), is_folder) for found, is_folder in paths)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Record that everything in the folder has been written."""
+    file_system, marker = locate(spark, f"{folder}/{COMPLETE_MARKER}")
+    file_system.createNewFile(marker)
+
+
+def folder_numbers(spark: SparkSession, parent: str, kind: str, complete_only: bool = True) -> list[int]:
+    """The numbers of the folders ``<kind>-<number>`` in ``parent``, ascending."""
+    marker = f"/{COMPLETE_MARKER}" if complete_only else ""
+    entries = matching(spark, f"{literally(parent)}/{kind}-[0-9]*{marker}")
+    return sorted(int(entry.path.removesuffix(marker).rsplit("-", 1)[1]) for entry in entries)

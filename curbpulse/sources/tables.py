@@ -19,8 +19,8 @@ from pyspark.sql.types import (
 )
 
 from curbpulse.functions.parsing import try_parse_count, try_parse_iso
-from curbpulse.operators.columns import present_measures, rename_measures, time_column
-from curbpulse.schema import LINE_SEQ, PICKUP, SERIES
+from curbpulse.operators.columns import rename_measures, time_column
+from curbpulse.schema import LINE_SEQ, MEASURES, PICKUP, SERIES
 
 # Quotes are escaped by doubling, and outer white space is data.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -69,6 +69,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _widened(field: StructField) -> StructField:
+    return StructField(field.name, _PREFERRED.get(field.dataType, field.dataType))
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
 ) -> DataFrame:
@@ -78,25 +82,33 @@ def read_csv(
     """
     if schema is None:
         inferred = spark.read.csv(path, inferSchema=True, multiLine=multi_line, **CSV_DIALECT).schema
-        schema = StructType([StructField(field.name, _PREFERRED.get(field.dataType, field.dataType)) for field in inferred])
+        schema = StructType([_widened(field) for field in inferred])
     return spark.read.csv(path, schema, multiLine=multi_line, **CSV_DIALECT)
 
 
 def read_hourly_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Hourly CSV files that share a header, with whole-number measures and the time still as text.
+    """Hourly lines with whole-number measures under their standard names, and the time as it was stored.
 
-    Files without a ``line_seq`` get one that sorts by file name and then by line.
+    A path that ends in ``.parquet`` is read as such, and any other as CSV files that share a header. Lines
+    without a ``line_seq`` get one that sorts by file name and then by line.
     """
-    lines = spark.read.csv(path, enforceSchema=False, multiLine=multi_line, **CSV_DIALECT)
-    numbers = {name: F.col(name).cast("bigint") for name in (LINE_SEQ, SERIES) if name in lines.columns}
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = rename_measures(lines.withColumns({LINE_SEQ: place, **numbers}))
-    return lines.withColumns(
-        {name: F.coalesce(F.col(name).try_cast("bigint"), try_parse_count(name)) for name in present_measures(lines)}
-    )
+    if path.rstrip("/").endswith(".parquet"):
+        lines = spark.read.parquet(path)
+    else:
+        lines = spark.read.csv(path, enforceSchema=False, multiLine=multi_line, **CSV_DIALECT)
+    if LINE_SEQ in lines.columns:
+        place = F.col(LINE_SEQ).cast("bigint")
+    else:
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = rename_measures(lines.withColumn(LINE_SEQ, place))
+    numbers = {name: F.coalesce(F.col(name).try_cast("bigint"), try_parse_count(name)) for name in MEASURES}
+    numbers[SERIES] = F.col(SERIES).cast("bigint")
+    return lines.withColumns({name: number for name, number in numbers.items() if name in lines.columns})
 
 
 def read_hourly_series(spark: SparkSession, path: str) -> DataFrame:
-    """Hourly series from CSV, with the time under the pickup's name; an unreadable one becomes null."""
+    """Like :func:`read_hourly_lines`, with the time parsed under the pickup's name; unreadable ones become null."""
     lines = read_hourly_lines(spark, path).drop(LINE_SEQ)
-    return lines.withColumnRenamed(time_column(lines), PICKUP).withColumn(PICKUP, try_parse_iso(PICKUP))
+    series = lines.withColumnRenamed(time_column(lines), PICKUP)
+    is_text = isinstance(series.schema[PICKUP].dataType, StringType)
+    return series.withColumn(PICKUP, try_parse_iso(PICKUP) if is_text else F.col(PICKUP).cast("timestamp_ntz"))

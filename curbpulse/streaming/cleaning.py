@@ -19,6 +19,7 @@ from curbpulse.schema import (
     MEASURES_SCHEMA,
     PICKUP,
     SERIES,
+    SERIES_SCHEMA,
     TIMESTAMP,
     TRIP_FIELDS,
     TRIP_FIELDS_SCHEMA,
@@ -82,6 +83,8 @@ class HourlyLineStream(StreamJob):
     Lines with an unreadable time or a null measure go to the table ``quarantine``.
     """
 
+    input_schema = LINES_SCHEMA
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.quarantine = self.table("quarantine", LINES_SCHEMA)
@@ -109,6 +112,8 @@ class HourlyLineStream(StreamJob):
 class OutlierAlertStream(StreamJob):
     """An alert for each arriving value outside the fences of its series' first week. Call :meth:`calibrate` first."""
 
+    input_schema = SERIES_SCHEMA
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.fences_path = f"{folder}/fences.parquet"

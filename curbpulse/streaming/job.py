@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from curbpulse.reporting import step
+from curbpulse.schema import TRIPS_SCHEMA
 from curbpulse.sources.batch_table import BatchTable, Merge
 
 
@@ -16,6 +17,7 @@ class StreamJob(ABC):
     unfinished batch under the same number, and a :class:`BatchTable` stores each number once.
     """
 
+    input_schema = TRIPS_SCHEMA
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,7 +42,7 @@ class StreamJob(ABC):
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            .foreachBatch(self._process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -48,10 +50,13 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
-        with step(type(self).__name__):
-            self.start(stream).awaitTermination()
+        self.start(stream).awaitTermination()
         return self.result()
 
     def table(self, name: str, schema: str, merge: Merge | None = None) -> BatchTable:
         """One of the job's tables."""
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, merge)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with step(f"{type(self).__name__}, batch {batch_id}"):
+            self.store(batch, batch_id)

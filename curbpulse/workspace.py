@@ -1,18 +1,27 @@
-"""Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+"""Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive executors.
 
+They lie in uniquely named folders of this module's own making, and those are all that it ever removes.
+"""
+
+import contextlib
+import contextvars
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbpulse.sources.folders import literally, locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: contextvars.ContextVar[contextlib.ExitStack | None] = contextvars.ContextVar("cleanup", default=None)
+
 
 @functools.cache
-def _local_root() -> tempfile.TemporaryDirectory:
-    """A folder of this process's own, removed when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="curbpulse-", ignore_cleanup_errors=True)
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="curbpulse-")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -22,7 +31,7 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         return configured
     if context.master == "local" or context.master.startswith("local["):
-        return _local_root().name
+        return _local_root()
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
 
 
@@ -35,9 +44,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as read back from Parquet.
 
     This cuts the lineage, and it tells Spark the table's true size, so that a later join broadcasts
-    the table only if it really is small.
+    the table only if it really is small. The table lasts until the enclosing :func:`temporary_tables`
+    block ends, or else until the application does.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    file_system, written = locate(spark, path)
+    if (cleanup := _cleanup.get()) is None:
+        file_system.deleteOnExit(written)
+    else:
+        cleanup.callback(file_system.delete, written, True)
+    return spark.read.schema(rows.schema).parquet(literally(path))
+
+
+@contextlib.contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables materialized in the block when it ends. What the block returns must not read them."""
+    with contextlib.ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -1,7 +1,10 @@
 """Helpers shared by the tests."""
 
+import csv
+import functools
 import importlib
 import inspect
+import itertools
 import os
 import pkgutil
 from datetime import datetime, timedelta
@@ -11,14 +14,23 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 import curbpulse.queries
+from curbpulse.schema import HOURLY_SCHEMA
+from curbpulse.sources.batch_table import BatchTable
+from curbpulse.sources.tables import small_table
 
 TABLES = ("trips", "hourly_raw", "hourly_series", "hourly_files", "zones", "weather_obs")
 MONDAY = datetime(2025, 1, 6)
+ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
 def data_folder(scale: str) -> str:
@@ -38,14 +50,50 @@ def tuples(rows: DataFrame, *order: str) -> list[tuple]:
     return [tuple(row) for row in rows.orderBy(*(order or rows.columns)).collect()]
 
 
+def nearly(values: tuple, tolerance: float = 1e-12) -> tuple:
+    """The values, of which the doubles may be missed by one part in 1e9 or by the tolerance."""
+    return tuple(pytest.approx(value, 1e-9, tolerance) if isinstance(value, float) else value for value in values)
+
+
 def write_file(path: Path, schema: str, rows: list) -> None:
     """One Parquet file from tuples, or from dicts whose absent keys mean null."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    arrow_schema = pa.schema((name, ARROW_TYPES[dtype]) for name, dtype in map(str.split, schema.split(",")))
     records = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, arrow_schema), path)
 
 
+def stored_rows(folder: Path) -> list[tuple]:
+    """The rows of a written table in the order of its files, read without Spark. CSV fields stay text."""
+    rows = []
+    for part in sorted(folder.glob("part-*")):
+        is_csv = part.suffix == ".csv"
+        rows += csv.DictReader(part.read_text().splitlines()) if is_csv else pq.ParquetFile(part).read().to_pylist()
+    return [tuple(row.values()) for row in rows]
+
+
+def one_series(spark: SparkSession, passengers: list, trips: list | None = None) -> DataFrame:
+    """Consecutive hours with these passengers, and as many trips unless those are given."""
+    return small_table(spark, zip(map(hour, itertools.count()), passengers, trips or passengers), HOURLY_SCHEMA)
+
+
+def _stop_at(monkeypatch, table_name: str, writes_first: bool) -> None:
+    write = BatchTable.write
+
+    def stopping(table: BatchTable, batch_id: int, rows: DataFrame) -> DataFrame:
+        if not table.path.endswith(f"/{table_name}"):
+            return write(table, batch_id, rows)
+        if writes_first:
+            write(table, batch_id, rows)
+        raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(BatchTable, "write", stopping)
+
+
+stop_before_writing = functools.partial(_stop_at, writes_first=False)
+stop_after_writing = functools.partial(_stop_at, writes_first=True)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -70,7 +118,7 @@ def all_queries() -> dict[str, tuple]:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
-    """Equal names, types and rows in any order. Doubles may differ by the tolerance, relative or absolute."""
+    """Equal names, types and rows in any order. Doubles may differ by one part in 1e9, or by the tolerance."""
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]
@@ -82,7 +130,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
         left, right = actual[field.name], expected[field.name]
         agrees = left.is_null().to_numpy() == right.is_null().to_numpy()
         if pa.types.is_floating(field.type):
-            agrees &= np.isclose(left.to_numpy(), right.to_numpy(), tolerance, tolerance, equal_nan=True)
+            agrees &= np.isclose(left.to_numpy(), right.to_numpy(), 1e-9, tolerance, equal_nan=True)
         elif not left.equals(right):
             agrees &= np.array([one == other for one, other in zip(left.to_pylist(), right.to_pylist())])
         wrong = np.flatnonzero(~agrees)[:3]
