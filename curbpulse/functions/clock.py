@@ -1,7 +1,7 @@
 """Wall-clock arithmetic on zone-less timestamps.
 
 ``date_trunc``, ``timestamp_diff`` and ``unix_micros`` go through the session time zone, which moves
-times that fall into a clock change. Everything here uses intervals and dates instead.
+times that fall into a clock change. Everything here uses intervals, dates and windows instead.
 """
 
 from collections.abc import Callable
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from curbpulse.functions.values import ColumnLike, as_column
 
+EPOCH = "1970-01-01 00:00:00"
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
@@ -47,7 +48,7 @@ def _whole_units(start: ColumnLike, end: ColumnLike, unit: str) -> Column:
 
 def epoch_micros(time: ColumnLike) -> Column:
     """Microseconds since 1970-01-01 00:00:00."""
-    return _whole_units(wall_time("1970-01-01"), time, "MICROSECOND")
+    return _whole_units(wall_time(EPOCH), time, "MICROSECOND")
 
 
 def minutes_between(start: ColumnLike, end: ColumnLike) -> Column:
@@ -65,14 +66,14 @@ def add_hours(time: ColumnLike, hours: Column | int) -> Column:
     return as_column(time) + F.expr("INTERVAL 1 HOUR") * hours
 
 
-def micros_past_hour(time: ColumnLike) -> Column:
-    """How far ``time`` lies into its clock hour."""
-    return F.pmod(epoch_micros(time), F.lit(MICROS_PER_HOUR))
-
-
 def hour_start(time: ColumnLike) -> Column:
-    """The start of the clock hour that holds ``time``."""
-    return as_column(time) - F.expr("INTERVAL 1 MICROSECOND") * micros_past_hour(time)
+    """The start of the clock hour that holds ``time``.
+
+    A tumbling window is plain integer arithmetic, which makes it the cheapest way. It would drop rows with
+    a null time, hence the stand-in, and Spark allows it on only one column per projection.
+    """
+    window = F.window(F.coalesce(time, wall_time(EPOCH)), "1 hour")
+    return F.when(F.isnotnull(time), window["start"])
 
 
 def day_of(time: ColumnLike) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbpulse.concurrency import together
-from curbpulse.functions.clock import HOURS_PER_DAY, day_of, micros_past_hour
+from curbpulse.functions.clock import HOURS_PER_DAY, MICROS_PER_HOUR, day_of, epoch_micros
 from curbpulse.models.features import observed
 from curbpulse.operators.groups import Keys
 from curbpulse.reporting import step
@@ -39,7 +39,8 @@ _PROJECTION_SCHEMA = (
 
 def daily_profiles(series: DataFrame, by: Keys = ()) -> DataFrame:
     """The ``shares`` of each day that has trip demand at all 24 whole hours, and a positive total."""
-    on_the_hour = observed(series, by).where(micros_past_hour(PICKUP) == 0).withColumn("_hour", F.hour(PICKUP))
+    is_on_the_hour = epoch_micros(PICKUP) % MICROS_PER_HOUR == 0
+    on_the_hour = observed(series, by).where(is_on_the_hour).withColumn("_hour", F.hour(PICKUP))
     trips = F.col(TAXI_DEMAND).cast("double")
     by_hour = F.array(*(F.max(F.when(F.col("_hour") == hour, trips)) for hour in range(HOURS_PER_DAY)))
     days = on_the_hour.groupBy(*by, day_of(PICKUP).alias(PROFILE_DATE)).agg(

@@ -8,7 +8,9 @@ from curbpulse.functions.values import named
 from curbpulse.models.features import LAG_HOURS, observed
 from curbpulse.operators.groups import Keys, join_on
 from curbpulse.operators.windows import with_hour_lags
+from curbpulse.reporting import log_rows
 from curbpulse.schema import PICKUP, TAXI_DEMAND
+from curbpulse.sources.sinks import write_parquet
 from curbpulse.workspace import materialize
 
 ACTUAL = "actual"
@@ -36,6 +38,13 @@ def score(predictions: DataFrame) -> DataFrame:
     return predictions.agg(*named(error_scores()))
 
 
+def store_predictions(predictions: DataFrame, output: str) -> DataFrame:
+    """Store held-out ``predictions`` and their ``scores``, and log the scores."""
+    stored = write_parquet(predictions, f"{output}/predictions.parquet")
+    log_rows("held-out scores", write_parquet(score(stored), f"{output}/scores.parquet"))
+    return stored
+
+
 def baseline_errors(series: DataFrame, by: Keys = ()) -> DataFrame:
     """Each series' errors when the value of an hour, a day or a week ago is taken as the forecast."""
     scores = [

@@ -16,14 +16,23 @@ from curbpulse.functions.clock import (
     HOURS_PER_WEEK,
     MICROS_PER_DAY,
     add_hours,
-    calendar_fields,
     epoch_micros,
     hours_between,
 )
-from curbpulse.functions.values import named
 from curbpulse.models.evaluation import ACTUAL, PREDICTION, score
 from curbpulse.models.features import observed
-from curbpulse.models.trees import LABEL, SCALE, UNKNOWN, Ensemble, ModelVersions, predict, relative, training_set
+from curbpulse.models.trees import (
+    LABEL,
+    SCALE,
+    UNKNOWN,
+    Ensemble,
+    ModelVersions,
+    coarse,
+    predict,
+    relative,
+    time_of_week,
+    training_set,
+)
 from curbpulse.operators.groups import Groups, join_on
 from curbpulse.operators.running import last_seen, with_running
 from curbpulse.operators.windows import hours_earlier, with_hour_frames
@@ -35,8 +44,8 @@ from curbpulse.workspace import materialize
 DAY = "day_number"
 LIVE_DAY, BACKTEST_DAY = 1, 0
 
-EARLIER_DEMAND = ("last_value", "day_before", "week_before", "usual_at_hour")
-FEATURES = ("hour", "dayofweek", "hours_since_last", SCALE, *EARLIER_DEMAND)
+EARLIER_DEMAND = ("last_value", "week_before", "usual_at_hour")
+FEATURES = ("hour", "is_weekend", "staleness", *EARLIER_DEMAND)
 MODEL = Ensemble("forest", max_depth=8, trees=12)
 
 _FORECAST_SCHEMA = (
@@ -62,7 +71,6 @@ def examples(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             {
                 SCALE: F.greatest("_dawn.mean", F.lit(1.0)),
                 "last_value": F.col("_dawn.value"),
-                "day_before": F.element_at("_same_hour", 1),
                 "week_before": F.element_at("_same_hour", -1),
                 "usual_at_hour": F.get(F.sort_array(known), (F.size(known) / 2).cast("int")),
             }
@@ -76,9 +84,9 @@ def examples(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.isnotnull("_dawn").alias("has_history"),
             relative(ACTUAL).alias(LABEL),
             SCALE,
-            *named(calendar_fields(PICKUP, "hour", "dayofweek")),
-            F.coalesce(hours_between("_dawn.time", PICKUP), F.lit(UNKNOWN)).alias("hours_since_last"),
-            *(relative(name).alias(name) for name in EARLIER_DEMAND),
+            *time_of_week(PICKUP),
+            F.coalesce(F.floor(F.log(hours_between("_dawn.time", PICKUP))), F.lit(UNKNOWN)).alias("staleness"),
+            *(coarse(relative(name)).alias(name) for name in EARLIER_DEMAND),
         )
     )
 
@@ -140,9 +148,9 @@ def _train(prepared: DataFrame, by: Sequence[str], versions: ModelVersions) -> b
 
     A series' first day has no history to be measured against, so it only teaches that the level holds.
     """
-    training = prepared.where(F.col(DAY) < BACKTEST_DAY)
-    size = training.count()
-    if size > 0:
-        labelled = training.withColumn(LABEL, F.when(F.col("has_history"), F.col(LABEL)).otherwise(1.0))
-        versions.save(MODEL.fit(training_set(labelled, [*by, PICKUP], size), FEATURES))
-    return size > 0
+    earlier = prepared.where(F.col(DAY) < BACKTEST_DAY)
+    labelled = earlier.withColumn(LABEL, F.when(F.col("has_history"), F.col(LABEL)).otherwise(1.0))
+    training = training_set(labelled, FEATURES, F.sqrt(SCALE))
+    if training is not None:
+        versions.save(MODEL.fit(training, FEATURES))
+    return training is not None

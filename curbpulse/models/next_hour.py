@@ -11,26 +11,34 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from curbpulse.concurrency import together
-from curbpulse.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, calendar_fields, hours_between
-from curbpulse.functions.values import named
-from curbpulse.models.evaluation import ACTUAL, PREDICTION, error_scores, score
+from curbpulse.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, hours_between
+from curbpulse.models.evaluation import ACTUAL, PREDICTION, error_scores, score, store_predictions
 from curbpulse.models.features import observed
-from curbpulse.models.trees import LABEL, SCALE, UNKNOWN, Ensemble, ModelVersions, predict, relative, training_set
+from curbpulse.models.trees import (
+    LABEL,
+    SCALE,
+    Ensemble,
+    ModelVersions,
+    coarse,
+    predict,
+    relative,
+    time_of_week,
+    training_set,
+)
 from curbpulse.operators.groups import Groups, join_on, with_group_facts
 from curbpulse.operators.ordering import POSITION, with_position
 from curbpulse.operators.windows import ROLLING_ROWS, with_hour_lags, with_row_frames
-from curbpulse.reporting import log_rows, step
+from curbpulse.reporting import step
 from curbpulse.schema import PICKUP, TAXI_DEMAND
-from curbpulse.sources.sinks import write_parquet
 from curbpulse.sources.tables import small_table
 from curbpulse.workspace import materialize
 
 HELD_OUT = "is_held_out"
 HOLD_OUT_ONE_IN = 5
 
-SEASONAL_LAGS = (HOURS_PER_DAY, HOURS_PER_DAY + 1, HOURS_PER_WEEK)
-EARLIER_DEMAND = ("previous", "before_previous", *(f"lag_{hours}" for hours in SEASONAL_LAGS))
-FEATURES = ("hour", "dayofweek", "hours_since_previous", SCALE, *EARLIER_DEMAND)
+SEASONAL_LAGS = (HOURS_PER_DAY, HOURS_PER_WEEK)
+EARLIER_DEMAND = ("previous", *(f"lag_{hours}" for hours in SEASONAL_LAGS))
+FEATURES = ("hour", "is_weekend", "follows_hole", *EARLIER_DEMAND)
 
 FOREST = Ensemble("forest", max_depth=8, trees=12)
 CANDIDATES = (
@@ -51,49 +59,45 @@ def examples(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     def earlier_rows(window: WindowSpec) -> dict[str, Column]:
         return {
             "previous": F.lag(TAXI_DEMAND).over(window),
-            "before_previous": F.lag(TAXI_DEMAND, 2).over(window),
             "_previous_time": F.lag(PICKUP).over(window),
-            SCALE: F.greatest(F.avg(TAXI_DEMAND).over(window.rowsBetween(-ROLLING_ROWS, -1)), F.lit(1.0)),
+            "_recent": F.sum(F.col(TAXI_DEMAND).cast("double")).over(window.rowsBetween(-ROLLING_ROWS, -1)),
         }
 
     rows = observed(series, by)
     groups = Groups.of(series, by)
     numbered = with_position(with_group_facts(rows, groups, _size=F.count("*")), groups, [PICKUP])
+    level = F.try_divide("_recent", F.least(POSITION, F.lit(ROLLING_ROWS)))
     framed = with_row_frames(numbered, groups, [PICKUP], earlier_rows, ROLLING_ROWS, position=POSITION)
-    return with_hour_lags(framed, by, TAXI_DEMAND, SEASONAL_LAGS).select(
+    scaled = framed.withColumn(SCALE, F.greatest(level, F.lit(1.0)))
+    return with_hour_lags(scaled, by, TAXI_DEMAND, SEASONAL_LAGS).select(
         *by,
         PICKUP,
         F.col(TAXI_DEMAND).alias(ACTUAL),
         (F.col(POSITION) >= F.col("_size") - F.floor(F.col("_size") / HOLD_OUT_ONE_IN)).alias(HELD_OUT),
         relative(TAXI_DEMAND).alias(LABEL),
         SCALE,
-        *named(calendar_fields(PICKUP, "hour", "dayofweek")),
-        F.coalesce(hours_between("_previous_time", PICKUP), F.lit(UNKNOWN)).alias("hours_since_previous"),
-        *(relative(name).alias(name) for name in EARLIER_DEMAND),
+        *time_of_week(PICKUP),
+        F.coalesce(hours_between("_previous_time", PICKUP) > 1, F.lit(True)).alias("follows_hole"),
+        *(coarse(relative(name)).alias(name) for name in EARLIER_DEMAND),
     )
 
 
-def _split(series: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame, int, int]:
-    """The training rows, the held-out rows, and the number of each."""
+def _split(series: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The examples to train on, and those held out."""
     stored = materialize(examples(series, by))
-    n_train, n_valid = stored.agg(F.count_if(~F.col(HELD_OUT)), F.count_if(HELD_OUT)).first()
-    training = training_set(stored.where(~F.col(HELD_OUT)), [*by, PICKUP], n_train)
-    return training, stored.where(HELD_OUT), n_train, n_valid
+    return stored.where(~F.col(HELD_OUT)), stored.where(HELD_OUT)
 
 
 @step("forest training")
 def run_training(series: DataFrame, output: str, by: Sequence[str] = (), ensemble: Ensemble = FOREST) -> DataFrame:
     """Train a model, save it under ``models``, and store its held-out ``predictions`` and their ``scores``."""
-    spark = series.sparkSession
-    training, held_out, n_train, _ = _split(series, by)
+    earlier, held_out = _split(series, by)
+    training = training_set(earlier, FEATURES, F.sqrt(SCALE))
     model = None
-    if n_train > 0:
+    if training is not None:
         model = ensemble.fit(training, FEATURES)
-        ModelVersions(spark, f"{output}/models").save(model)
-    predictions = predict(model, held_out).select(*by, PICKUP, ACTUAL, PREDICTION)
-    stored = write_parquet(predictions, f"{output}/predictions.parquet")
-    log_rows("held-out scores", write_parquet(score(stored), f"{output}/scores.parquet"))
-    return stored
+        ModelVersions(series.sparkSession, f"{output}/models").save(model)
+    return store_predictions(predict(model, held_out).select(*by, PICKUP, ACTUAL, PREDICTION), output)
 
 
 @step("tuning")
@@ -106,7 +110,10 @@ def run_tuning(
     predicting each series' training mean. Ties go to the shallower model.
     """
     spark = series.sparkSession
-    training, held_out, n_train, n_valid = _split(series, by)
+    earlier, held_out = _split(series, by)
+    training, n_train, n_valid = together(
+        spark, lambda: training_set(earlier, FEATURES, F.sqrt(SCALE)), earlier.count, held_out.count
+    )
     if n_valid == 0:
         return small_table(spark, [], _SCORES_SCHEMA)
 
@@ -115,7 +122,7 @@ def run_tuning(
         return candidate, model, score(predict(model, held_out)).first()
 
     def baseline() -> float:
-        means = training.groupBy(*by).agg(F.avg(ACTUAL).alias(PREDICTION))
+        means = earlier.groupBy(*by).agg(F.avg(ACTUAL).alias(PREDICTION))
         return join_on(held_out, means, by).agg(error_scores()["mae"]).first()[0]
 
     baseline_mae, *trials = together(spark, baseline, *(functools.partial(try_out, each) for each in candidates))

@@ -1,5 +1,6 @@
 """What the tree models share: their inputs, their training and their versions on disk."""
 
+import calendar
 import functools
 import math
 from collections.abc import Sequence
@@ -17,8 +18,10 @@ from curbpulse.models.evaluation import PREDICTION
 from curbpulse.reporting import log
 from curbpulse.settings import task_count
 from curbpulse.sources.folders import folder_numbers, literally, mark_complete
+from curbpulse.workspace import materialize
 
 LABEL = "label"
+WEIGHT = "weight"
 SCALE = "scale"
 SEED = 7
 ROWS_PER_TRAINING_TASK = 10_000
@@ -27,6 +30,7 @@ ROWS_PER_TRAINING_TASK = 10_000
 UNKNOWN = -1.0
 # Demand beyond this multiple of a series' level is a spike, which would swamp a squared loss.
 MAX_RATIO = 5.0
+RATIO_STEP = 0.1
 
 
 def relative(value: ColumnLike) -> Column:
@@ -35,14 +39,27 @@ def relative(value: ColumnLike) -> Column:
     return F.when(ratio.isNull(), UNKNOWN).otherwise(F.least(F.greatest(ratio, F.lit(0.0)), F.lit(MAX_RATIO)))
 
 
-def training_set(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Lay ``size`` rows out by their unique ``keys`` alone.
+def coarse(ratio: Column) -> Column:
+    """A ratio counted in whole steps, so that it takes few distinct values."""
+    return F.rint(ratio / RATIO_STEP).cast("int")
 
-    Spark ML draws its samples by position, so this makes a model depend only on its training rows, and not
-    on how they were stored, on what was stored beside them or on which tasks were retried.
+
+def time_of_week(time: ColumnLike) -> list[Column]:
+    """The features ``hour`` and ``is_weekend``."""
+    return [F.hour(time).alias("hour"), (F.weekday(time) >= calendar.SATURDAY.value).alias("is_weekend")]
+
+
+def training_set(rows: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame | None:
+    """Merge the rows that are equal in ``keys`` into one with their mean label and total weight; None if empty.
+
+    This leaves a squared loss unchanged. With coarse features it bounds the size of what Spark ML then passes
+    over dozens of times, however many rows there are. Spark ML draws its samples by position, so the result
+    is laid out by its keys alone: the same training rows give the same model wherever they came from.
     """
-    tasks = min(task_count(rows.sparkSession), max(math.ceil(size / ROWS_PER_TRAINING_TASK), 1))
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    label = F.sum(weight * F.col(LABEL)) / F.sum(weight)
+    cells = materialize(rows.groupBy(*keys).agg(label.alias(LABEL), F.sum(weight).alias(WEIGHT)))
+    tasks = min(task_count(rows.sparkSession), math.ceil(cells.count() / ROWS_PER_TRAINING_TASK))
+    return cells.repartition(tasks, *keys).sortWithinPartitions(*keys) if tasks else None
 
 
 @dataclass(frozen=True)
@@ -54,9 +71,9 @@ class Ensemble:
     trees: int
     step_size: float = 0.5
 
-    def fit(self, training: DataFrame, features: Sequence[str], weight: str | None = None) -> PipelineModel:
-        """Learn ``label`` from the feature columns."""
-        shared = {"maxDepth": self.max_depth, "maxBins": 64, "seed": SEED}
+    def fit(self, training: DataFrame, features: Sequence[str]) -> PipelineModel:
+        """Learn from the feature columns of a :func:`training_set`."""
+        shared = {"maxDepth": self.max_depth, "maxBins": 64, "seed": SEED, "weightCol": WEIGHT}
         if self.family == "forest":
             regressor = RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy="0.5", **shared)
         elif self.family == "boosted":
@@ -64,8 +81,6 @@ class Ensemble:
             regressor = GBTRegressor(maxIter=self.trees, stepSize=self.step_size / 2, **shared)
         else:
             raise ValueError(f"Unknown model family {self.family!r}; use forest or boosted.")
-        if weight is not None:
-            regressor.setWeightCol(weight)
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         return Pipeline(stages=[assembler, regressor]).fit(training)
 

@@ -1,26 +1,26 @@
 """Boosted trees that predict each zone's trips per hour from the place, the calendar and the weather."""
 
+from datetime import datetime, timedelta
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbpulse.functions.clock import HOURS_PER_WEEK, add_hours, calendar_fields, hour_start, wall_time
-from curbpulse.models.evaluation import ACTUAL, PREDICTION, score
-from curbpulse.models.trees import LABEL, SCALE, UNKNOWN, Ensemble, ModelVersions, predict, training_set
+from curbpulse.functions.clock import add_hours, calendar_fields, hour_start, wall_time
+from curbpulse.models.evaluation import ACTUAL, PREDICTION, store_predictions
+from curbpulse.models.trees import LABEL, SCALE, UNKNOWN, Ensemble, ModelVersions, coarse, predict, training_set
 from curbpulse.operators.grid import SPAN_END, SPAN_START, fill_gaps
 from curbpulse.operators.weather import RAIN, TEMPERATURE, hourly_weather
-from curbpulse.reporting import log_rows, step
+from curbpulse.reporting import step
 from curbpulse.schema import PICKUP, PICKUP_ZONE, ZONE
-from curbpulse.sources.sinks import write_parquet
 from curbpulse.sources.trips import Source, read_trip_files
 from curbpulse.workspace import materialize
 
 TRAINING_START, SCORING_START, SCORING_END = "2025-01-01", "2025-09-01", "2025-10-01"
 
 SLOT = ("dayofweek", "hour")
-CONDITIONS = (*SLOT, "rain_class", "is_freezing")
-FEATURES = (*CONDITIONS, "zone_rate", "slot_factor", "zone_hour_factor")
-MODEL = Ensemble("boosted", max_depth=4, trees=8)
+FEATURES = (*SLOT, "rain_class", "is_freezing", "zone_size", "local_factor")
+MODEL = Ensemble("boosted", max_depth=4, trees=6)
 
 HEAVY_RAIN_MM = 2.5
 # Rates are pulled toward the coarser estimate as if this many more trips had confirmed it.
@@ -49,26 +49,27 @@ def zone_hours(trips: DataFrame, zones: DataFrame, weather: DataFrame, start: st
     )
 
 
-def fit_encoder(cells: DataFrame) -> DataFrame:
-    """Encode each zone and hour of the week by training demand.
+def fit_encoder(hours: DataFrame) -> DataFrame:
+    """Encode each zone and hour of the week by the demand in the given :func:`zone_hours`.
 
-    ``scale`` is the demand to expect if the zone followed the city's weekly rhythm, and
-    ``zone_hour_factor`` how far it departs from that at this hour of day.
+    ``scale`` is the demand to expect if the zone followed the city's weekly rhythm, and ``local_factor`` how
+    far it departs from that at this hour of day. The windows hold at most a row per zone or hour of the week.
     """
-    slots = cells.groupBy(ZONE, *SLOT).agg(F.sum("trips").alias("trips"), F.sum("hours").alias("hours"))
-    city_rate = cells.agg((F.sum("trips") + 1) / F.sum("hours")).scalar()
+    slots = hours.groupBy(ZONE, *SLOT).agg(F.sum(ACTUAL).alias("trips"), F.count("*").alias("hours"))
+    city_rate = hours.agg((F.sum(ACTUAL) + 1) / F.count("*")).scalar()
 
     def total(name: str, *keys: str) -> Column:
         return F.sum(name).over(Window.partitionBy(*keys))
 
     zone_rate = (total("trips", ZONE) + 0.5) / total("hours", ZONE)
     slot_factor = (total("trips", *SLOT) + PRIOR_TRIPS) / (total("hours", *SLOT) * city_rate + PRIOR_TRIPS)
-    zone_hour_factor = (total("trips", ZONE, "hour") + PRIOR_TRIPS) / (total("_expected", ZONE, "hour") + PRIOR_TRIPS)
+    local_factor = (total("trips", ZONE, "hour") + PRIOR_TRIPS) / (total("_expected", ZONE, "hour") + PRIOR_TRIPS)
     return (
-        slots.withColumns({"slot_factor": slot_factor, "zone_rate": zone_rate})
+        slots.withColumns({"zone_rate": zone_rate, "slot_factor": slot_factor})
         .withColumn(SCALE, F.col("zone_rate") * F.col("slot_factor"))
         .withColumn("_expected", F.col(SCALE) * F.col("hours"))
-        .select(ZONE, *SLOT, "zone_rate", "slot_factor", zone_hour_factor.alias("zone_hour_factor"), SCALE)
+        .withColumns({"zone_size": F.floor(F.log2("zone_rate")), "local_factor": coarse(local_factor)})
+        .select(ZONE, *SLOT, "zone_size", "local_factor", SCALE)
     )
 
 
@@ -90,26 +91,19 @@ def run_zone_training(
 ) -> DataFrame:
     """Train on the hours from ``start`` to ``split``, at least a week, and predict those from there to ``end``.
 
-    The model and its encoder are saved under ``models``, beside ``predictions`` and their ``scores``. Hours
-    with equal features are merged into one weighted row, which leaves a squared loss unchanged. The trees
-    learn the ratio of actual to expected trips, weighted by the expected ones as suits counts.
+    The model and its encoder are saved under ``models``, beside ``predictions`` and their ``scores``. The
+    trees learn the ratio of actual to expected trips, weighted by the expected ones as suits counts.
     """
+    if datetime.fromisoformat(split) - datetime.fromisoformat(start) < timedelta(weeks=1):
+        raise ValueError(f"Training needs a whole week, which {start} to {split} is not.")
     trips = read_trip_files(spark, source, (PICKUP, PICKUP_ZONE), strict=True)
-    alike = zone_hours(trips, zones, weather, start, split).groupBy(ZONE, *CONDITIONS)
-    cells = materialize(alike.agg(F.sum(ACTUAL).alias("trips"), F.count("*").alias("hours")))
-    encoder = materialize(fit_encoder(cells))
-    size, slots = cells.agg(F.count("*"), F.count_distinct(*SLOT)).first()
-    if 0 < slots < HOURS_PER_WEEK:
-        raise ValueError(f"Training needs a whole week, but {start} to {split} has only {slots} hours.")
-
+    hours = materialize(zone_hours(trips, zones, weather, start, end))
+    is_training = F.col(PICKUP) < wall_time(split)
+    encoder = materialize(fit_encoder(hours.where(is_training)))
+    encoded = hours.where(is_training).join(encoder, [ZONE, *SLOT])
+    training = training_set(encoded.withColumn(LABEL, F.col(ACTUAL) / F.col(SCALE)), FEATURES, F.col(SCALE))
     model = None
-    if size > 0:
-        expected = F.col(SCALE) * F.col("hours")
-        targets = {"weight": expected, LABEL: F.col("trips") / expected}
-        labelled = cells.join(encoder, [ZONE, *SLOT]).withColumns(targets)
-        model = MODEL.fit(training_set(labelled, [ZONE, *CONDITIONS], size), FEATURES, "weight")
+    if training is not None:
+        model = MODEL.fit(training, FEATURES)
         ModelVersions(spark, f"{output}/models").save(model, encoder=encoder)
-    predictions = predict_zone_hours(model, encoder, zone_hours(trips, zones, weather, split, end))
-    stored = write_parquet(predictions, f"{output}/predictions.parquet")
-    log_rows("held-out scores", write_parquet(score(stored), f"{output}/scores.parquet"))
-    return stored
+    return store_predictions(predict_zone_hours(model, encoder, hours.where(~is_training)), output)

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.functions.values import count_true, finite
-from curbpulse.operators.groups import Groups
-from curbpulse.operators.profile import COLUMN_NAME, stack_numbers
+from curbpulse.operators.profile import name_at, stack_numbers
 from curbpulse.operators.quantiles import ranked_values, value_at_rank
 from curbpulse.schema import SOURCE_FILE
 from curbpulse.workspace import materialize
@@ -30,30 +29,30 @@ def population_stability(
         baseline = rows.select(file).distinct().agg(F.min(file)).first()[0]
     is_baseline = F.col(file) == F.lit(baseline)
     edges = _decile_edges(rows.where(is_baseline), columns)
-    binned = rows.select(file, *(_bin_of(name, edges.get(name, [])).alias(name) for name in columns))
-    counts = binned.unpivot(file, list(columns), COLUMN_NAME, "_bin").groupBy(file, COLUMN_NAME, "_bin").count()
+    bins = F.array(*(_bin_of(name, edges.get(position, [])) for position, name in enumerate(columns)))
+    counts = rows.select(file, F.posexplode(bins).alias("position", "_bin")).groupBy(file, "position", "_bin").count()
 
     def share(number: int) -> Column:
         in_bin = F.sum(F.when(F.col("_bin") == number, F.col("count")))
         return F.greatest(in_bin / F.sum("count"), F.lit(SMALLEST_SHARE))
 
     shares = materialize(
-        counts.groupBy(file, COLUMN_NAME).agg(
+        counts.groupBy(file, "position").agg(
             F.sum("count").alias("n_rows"), F.array(*map(share, range(MISSING_BIN + 1))).alias("_shares")
         )
     )
-    expected = shares.where(is_baseline).select(COLUMN_NAME, F.col("_shares").alias("_expected"))
+    expected = shares.where(is_baseline).select("position", F.col("_shares").alias("_expected"))
     terms = F.zip_with("_shares", "_expected", lambda seen, usual: (seen - usual) * F.log(seen / usual))
     psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    scored = shares.join(expected, COLUMN_NAME).select(file, COLUMN_NAME, "n_rows", psi.alias("psi"))
+    scored = shares.join(expected, "position").select(file, name_at(columns), "n_rows", psi.alias("psi"))
     return scored.withColumn("drifted", F.col("psi") > DRIFT_THRESHOLD)
 
 
-def _decile_edges(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
-    """Each column's distinct inner deciles: at most nine numbers per column."""
-    ranked = ranked_values(stack_numbers(rows, columns), Groups.of(rows, []).subdivided(COLUMN_NAME), "number")
+def _decile_edges(rows: DataFrame, columns: Sequence[str]) -> dict[int, list[float]]:
+    """The distinct inner deciles by the position of their column: at most nine numbers each."""
+    ranked = ranked_values(stack_numbers(rows, columns), ["position"], "number")
     deciles = [value_at_rank(F.ceil(tenths * F.col("n") / BINS) - 1) for tenths in range(1, BINS)]
-    return dict(ranked.groupBy(COLUMN_NAME).agg(F.array_distinct(F.array(*deciles))).collect())
+    return dict(ranked.groupBy("position").agg(F.array_distinct(F.array(*deciles))).collect())
 
 
 def _bin_of(name: str, edges: Sequence[float]) -> Column:

@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampNTZType
 
 from curbpulse.functions.clock import MICROS_PER_SECOND, epoch_micros
-from curbpulse.functions.values import finite, is_missing
-from curbpulse.operators.groups import Groups, Keys, join_on
+from curbpulse.functions.values import finite, is_missing, named
+from curbpulse.operators.groups import Keys, join_on
 from curbpulse.operators.missing import missing_count
-from curbpulse.operators.quantiles import QUARTILES, quantiles
+from curbpulse.operators.quantiles import QUARTILES, ranked_values, value_at_quantile
 
 COLUMN_NAME = "column_name"
 
 
+def name_at(columns: Sequence[str]) -> Column:
+    """``column_name``, from a table's ``position`` in the list of columns."""
+    return F.get(F.lit(list(columns)), "position").alias(COLUMN_NAME)
+
+
 def table_info(rows: DataFrame, columns: Sequence[str], by: Keys = ()) -> DataFrame:
     """Per group and column: its position, type and non-missing count, and the group's size. One pass."""
     fields = [rows.schema[name] for name in columns]
@@ -22,7 +27,7 @@ def table_info(rows: DataFrame, columns: Sequence[str], by: Keys = ()) -> DataFr
     counted = rows.groupBy(*by).agg(F.count("*").alias("n_rows"), counts.alias("_counts"))
     return counted.select(*by, "n_rows", F.posexplode("_counts").alias("position", "non_null")).select(
         *by,
-        F.get(F.lit(list(columns)), "position").alias(COLUMN_NAME),
+        name_at(columns),
         "position",
         F.get(F.lit([field.dataType.simpleString() for field in fields]), "position").alias("dtype"),
         "non_null",
@@ -52,40 +57,41 @@ def _is_time(field: StructField) -> bool:
 
 
 def _as_number(field: StructField) -> Column:
-    return epoch_micros(field.name) / MICROS_PER_SECOND if _is_time(field) else finite(field.name).cast("double")
-
-
-def _numbers(rows: DataFrame, columns: Sequence[str], by: Keys) -> DataFrame:
-    return rows.select(*by, *(_as_number(rows.schema[name]).alias(name) for name in columns))
+    return epoch_micros(field.name) / MICROS_PER_SECOND if _is_time(field) else F.col(field.name).cast("double")
 
 
 def stack_numbers(rows: DataFrame, columns: Sequence[str], by: Keys = ()) -> DataFrame:
-    """A row per cell, as ``column_name`` and ``number``. Times become seconds, and non-finite values null."""
-    return _numbers(rows, columns, by).unpivot(list(by), list(columns), COLUMN_NAME, "number")
+    """A row per finite cell, with its column's ``position`` in the list and its ``number``. Times become seconds.
+
+    Grouping by a position is much cheaper than by a name; :func:`name_at` gives the name afterwards.
+    """
+    numbers = F.array(*(_as_number(rows.schema[name]) for name in columns))
+    return rows.select(*by, F.posexplode(numbers).alias("position", "number")).where(finite("number").isNotNull())
 
 
 def describe(rows: DataFrame, columns: Sequence[str], by: Keys = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric or time column.
 
-    Other columns are left out. Times count as seconds since 1970 and have no deviation.
+    Other columns are left out. Times count as seconds since 1970 and have no deviation. All statistics come
+    from one tally of the values, so the columns are scanned once.
     """
     fields = [rows.schema[name] for name in columns]
-    fields = [field for field in fields if _is_time(field) or isinstance(field.dataType, NumericType)]
-
-    def moments(field: StructField) -> Column:
-        return F.struct(
-            F.lit(field.name).alias(COLUMN_NAME),
-            F.count(field.name).alias("n"),
-            F.avg(field.name).alias("mean"),
-            (F.lit(None).cast("double") if _is_time(field) else F.stddev_samp(field.name)).alias("std"),
-            F.min(field.name).alias("min_value"),
-            F.max(field.name).alias("max_value"),
-        )
-
-    names = [field.name for field in fields]
-    summary = _numbers(rows, names, by).groupBy(*by).agg(F.array(*map(moments, fields)).alias("_moments"))
-    per_column = Groups.of(rows, by).subdivided(COLUMN_NAME)
-    quartiles = quantiles(stack_numbers(rows, names, by), per_column, "number", QUARTILES)
-    return join_on(summary.select(*by, F.inline("_moments")), quartiles, per_column).select(
-        *per_column, "n", "mean", "std", "min_value", *QUARTILES, "max_value"
+    names = [field.name for field in fields if _is_time(field) or isinstance(field.dataType, NumericType)]
+    per_column = [*by, "position"]
+    deviation = F.col("value") - F.col("mean")
+    statistics = {
+        "n": F.max("n"),
+        "mean": F.max("mean"),
+        "std": F.sqrt(F.try_divide(F.sum(F.col("copies") * deviation * deviation), F.max("n") - 1)),
+        "min_value": F.min("value"),
+        **{name: value_at_quantile(probability) for name, probability in QUARTILES.items()},
+        "max_value": F.max("value"),
+    }
+    ranked = ranked_values(stack_numbers(rows, names, by), per_column, "number")
+    every_column = rows.groupBy(*by).count().select(*by, F.posexplode(F.lit(names)).alias("position", COLUMN_NAME))
+    is_time = F.col(COLUMN_NAME).isin([field.name for field in fields if _is_time(field)])
+    return (
+        join_on(every_column, ranked.groupBy(*per_column).agg(*named(statistics)), per_column)
+        .withColumns({"n": F.coalesce("n", F.lit(0)), "std": F.when(~is_time, F.col("std"))})
+        .select(*by, COLUMN_NAME, *statistics)
     )

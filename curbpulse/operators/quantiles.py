@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.functions.values import ColumnLike, as_column, named
-from curbpulse.operators.groups import Groups, Keys, join_on, remeasure, with_group_facts
+from curbpulse.operators.groups import Groups, Keys, join_on
 from curbpulse.operators.running import total_seen, with_running
 from curbpulse.workspace import materialize
 
@@ -45,12 +45,17 @@ def with_quantiles(rows: DataFrame, by: Keys, value: ColumnLike, probabilities:
 
 
 def ranked_values(rows: DataFrame, by: Keys, value: ColumnLike) -> DataFrame:
-    """A row per group and distinct ``value``, with its ``copies``, the values ``below`` it and all ``n``."""
-    present = rows.select(*by, as_column(value).alias("value")).where(F.isnotnull("value"))
-    tally = present.groupBy(*by, "value").agg(F.count("*").alias("copies"))
-    tally, groups = remeasure(tally, Groups.of(rows, by))
-    sized = with_group_facts(tally, groups, n=F.sum("copies"))
-    return with_running(sized, groups, ["value"], below=total_seen("copies")).fillna({"below": 0})
+    """A row per group and distinct ``value``, with its ``copies`` and the number of values ``below`` it.
+
+    Each row also holds the count ``n`` and the ``mean`` of all its group's values.
+    """
+    present = rows.select(*by, as_column(value).cast("double").alias("value")).where(F.isnotnull("value"))
+    tally = materialize(present.groupBy(*by, "value").agg(F.count("*").alias("copies")))
+    weighted_mean = F.sum(F.col("value") * F.col("copies")) / F.sum("copies")
+    mean = F.when(F.count("*") == 1, F.max("value")).otherwise(weighted_mean)
+    totals = materialize(tally.groupBy(*by).agg(*named({"count": F.count("*"), "n": F.sum("copies"), "mean": mean})))
+    ranked = with_running(tally, Groups.from_counts(totals, by), ["value"], below=total_seen("copies"))
+    return join_on(ranked.fillna({"below": 0}), totals.drop("count"), by)
 
 
 def value_at_rank(rank: Column) -> Column:
@@ -58,6 +63,13 @@ def value_at_rank(rank: Column) -> Column:
     return F.max(F.when(F.col("below") <= rank, F.col("value")))
 
 
+def value_at_quantile(probability: float) -> Column:
+    """The aggregate over :func:`ranked_values` that interpolates between the two nearest ranks."""
+    rank = (F.col("n") - 1) * float(probability)
+    lower, upper = value_at_rank(F.floor(rank)), value_at_rank(F.ceil(rank))
+    return lower + (upper - lower) * F.max(rank % 1)
+
+
 def _percentile(value: ColumnLike, probabilities: Mapping[str, float]) -> Column:
     return F.percentile(value, list(probabilities.values()))
 
@@ -69,10 +81,5 @@ def _unpack(rows: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
 def _quantiles_by_rank(
     rows: DataFrame, groups: Groups, value: ColumnLike, probabilities: Mapping[str, float]
 ) -> DataFrame:
-    def interpolated(probability: float) -> Column:
-        rank = (F.col("n") - 1) * float(probability)
-        lower, upper = value_at_rank(F.floor(rank)), value_at_rank(F.ceil(rank))
-        return lower + (upper - lower) * F.max(rank - F.floor(rank))
-
-    ranked = ranked_values(rows, groups, as_column(value).cast("double"))
-    return ranked.groupBy(*groups).agg(*(interpolated(p).alias(name) for name, p in probabilities.items()))
+    found = {name: value_at_quantile(probability) for name, probability in probabilities.items()}
+    return ranked_values(rows, groups, value).groupBy(*groups).agg(*named(found))

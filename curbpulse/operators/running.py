@@ -27,25 +27,29 @@ class Fold:
     """A value, and an associative aggregate of it that skips nulls.
 
     ``summarize`` is needed where the aggregate depends on order: it gives the same result from unordered
-    values and their sort keys.
+    values and the names of their order columns.
     """
 
     value: Column
     aggregate: Callable[[Column], Column]
-    summarize: Callable[[Column, Column], Column] | None = None
+    summarize: Callable[[Column, Sequence[str]], Column] | None = None
 
-    def summary(self, value: Column, key: Column) -> Column:
+    def summary(self, value: Column, order: Sequence[str]) -> Column:
         """The aggregate of a whole slice."""
-        return self.summarize(value, key) if self.summarize else self.aggregate(value)
+        return self.summarize(value, order) if self.summarize else self.aggregate(value)
 
 
 def last_seen(value: ColumnLike) -> Fold:
     """The nearest non-null value."""
-    return Fold(
-        as_column(value),
-        lambda column: F.last(column, ignorenulls=True),
-        lambda column, key: F.max_by(column, F.when(column.isNotNull(), key)),
-    )
+    return Fold(as_column(value), lambda column: F.last(column, ignorenulls=True), _last_in_order)
+
+
+def _last_in_order(value: Column, order: Sequence[str]) -> Column:
+    if len(order) > 1:
+        return F.max_by(value, F.when(value.isNotNull(), sort_key(order)))
+    # Without a struct for a key, Spark can aggregate by hashing instead of sorting.
+    key = F.col(order[0])
+    return F.coalesce(F.max(F.when(key.isNull(), value)), F.max_by(value, F.when(value.isNotNull(), key)))
 
 
 def greatest_seen(value: ColumnLike) -> Fold:
@@ -79,7 +83,7 @@ def with_running(rows: DataFrame, by: Keys, order: Sequence[str], **folds: Fold)
     slice_count = min(task_count(rows.sparkSession), math.ceil(4 * groups.total_rows / groups.limit))
     key = F.struct(F.xxhash64(F.lit(0), *groups).alias("group"), sort_key(order).alias("place"))
     sliced, is_divided = _cut_into_slices(rows, key, slice_count, groups.total_rows)
-    summaries = {name: fold.summary(F.col(name), sort_key(order)) for name, fold in folds.items()}
+    summaries = {name: fold.summary(F.col(name), order) for name, fold in folds.items()}
     openings = (
         sliced.where(is_divided)
         .groupBy("_slice", *groups)

@@ -13,7 +13,7 @@ from curbpulse.functions.values import finite
 from curbpulse.operators.duplicates import with_canonical
 from curbpulse.operators.groups import Keys, join_on
 from curbpulse.operators.outliers import fence_columns, is_outside
-from curbpulse.operators.profile import COLUMN_NAME, stack_numbers
+from curbpulse.operators.profile import COLUMN_NAME, name_at, stack_numbers
 from curbpulse.operators.running import Fold, with_running
 from curbpulse.workspace import materialize
 
@@ -35,10 +35,9 @@ def approx_quantiles(
     estimates = F.percentile_approx("number", [percent / 100 for percent in percents], accuracy)
     return (
         stack_numbers(rows, columns, by)
-        .dropna(subset=["number"])
-        .groupBy(*by, COLUMN_NAME)
+        .groupBy(*by, "position")
         .agg(F.count("*").alias("n"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("_estimates"))
-        .select(*by, COLUMN_NAME, "n", F.explode("_estimates").alias("percent", "estimate"))
+        .select(*by, name_at(columns), "n", F.explode("_estimates").alias("percent", "estimate"))
         .select(*by, COLUMN_NAME, "percent", "n", "estimate")
     )
 

@@ -4,13 +4,14 @@ A frame only reaches a few rows back or ahead. A long series is therefore cut in
 copies of its neighbours' nearest rows, and the copies are dropped once the frames are computed.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from curbpulse.functions.clock import hour_start, hours_between, micros_past_hour, wall_time
-from curbpulse.functions.values import ColumnLike
+from curbpulse.functions.clock import MICROS_PER_HOUR, epoch_micros
+from curbpulse.functions.values import ColumnLike, nan_to_null
 from curbpulse.operators.groups import Groups, Keys
 from curbpulse.operators.ordering import with_position
 from curbpulse.operators.running import ascending
@@ -58,10 +59,11 @@ def with_hour_frames(series: DataFrame, by: Keys, time: str, frames: Frames, bac
     within a series and not null. Rows at different minutes past the hour never meet, so a window holds at
     most one row for each hour of its block.
     """
-    numbered = series.withColumn("_hour", hours_between(wall_time("1970-01-01"), hour_start(time)))
+    micros = epoch_micros(time)
+    phase = F.pmod(micros, F.lit(MICROS_PER_HOUR))
+    numbered = series.withColumns({"_hour": F.rint((micros - phase) / MICROS_PER_HOUR).cast("bigint"), "_phase": phase})
     return (
         overlapping_blocks(numbered, "_hour", max(BLOCK_HOURS, back + ahead), back, ahead)
-        .withColumn("_phase", micros_past_hour(time))
         .withColumns(frames(Window.partitionBy(*by, BLOCK, "_phase").orderBy("_hour")))
         .where(IS_OWN)
         .drop("_hour", "_phase", BLOCK, IS_OWN)
@@ -97,12 +99,12 @@ def with_rolling_stats(
     def frames(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(-back, -skip)
         return {
-            "_filled": F.count(value).over(frame),
-            "rolling_mean": F.avg(value).over(frame),
-            "rolling_std": F.stddev_samp(value).over(frame),
+            "_is_full": F.row_number().over(window) > back,
+            "rolling_mean": F.sum("_number").over(frame) / size,
+            "rolling_std": F.stddev_samp("_number").over(frame),
         }
 
-    framed = with_row_frames(series, by, [time], frames, back)
-    is_full = F.col("_filled") == size
-    guarded = {name: F.when(is_full, F.col(name)) for name in ("rolling_mean", "rolling_std")}
-    return framed.withColumns(guarded).drop("_filled")
+    # As NaN, a missing value spoils every frame that holds it, which is cheaper than counting.
+    numbers = series.withColumn("_number", F.coalesce(F.col(value).cast("double"), F.lit(math.nan)))
+    guarded = {name: F.when(F.col("_is_full"), nan_to_null(name)) for name in ("rolling_mean", "rolling_std")}
+    return with_row_frames(numbers, by, [time], frames, back).withColumns(guarded).drop("_number", "_is_full")

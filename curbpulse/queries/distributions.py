@@ -6,8 +6,9 @@ from curbpulse.models.isolation import isolation_scores
 from curbpulse.operators import distribution, outliers
 from curbpulse.operators.columns import stack_measures
 from curbpulse.operators.groups import Groups
+from curbpulse.operators.profile import describe
 from curbpulse.queries import sql_fragments as sql
-from curbpulse.schema import PICKUP, SERIES
+from curbpulse.schema import MEASURES, PICKUP, SERIES
 from curbpulse.sources.tables import read_table
 
 _FENCED_VALUES = sql.with_fences(sql.STACKED_SERIES, "series_id, measure", "demand")
@@ -22,6 +23,20 @@ def _values(series: DataFrame) -> tuple[DataFrame, Groups, str]:
     return stack_measures(series, [SERIES, PICKUP]), Groups.of(series, [SERIES]).subdivided("measure"), "demand"
 
 
+def describe_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact summary statistics of both measures of every series."""
+    return describe(_series(spark, data_dir), MEASURES, [SERIES])
+
+
+DESCRIBE_SERIES_SQL = """
+    SELECT series_id, column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min_value,
+           quantile_cont(v, 0.25) AS q1, median(v) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max_value
+    FROM (SELECT series_id, unnest(['passenger_demand', 'taxi_demand']) AS column_name,
+                 unnest([passenger_demand, taxi_demand])::DOUBLE AS v
+          FROM hourly_series)
+    GROUP BY ALL"""
+
+
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles and outlier fences of each series and measure."""
     return outliers.iqr_fences(*_values(_series(spark, data_dir)))

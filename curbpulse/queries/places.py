@@ -95,7 +95,8 @@ ZONE_SEASONALITY_SQL = f"""
         SELECT pulocationid, unnest((SELECT generate_series(min(ts), max(ts), INTERVAL 1 HOUR) FROM totals)) AS ts
         FROM (SELECT DISTINCT pulocationid FROM totals)),
     centred AS (
-        SELECT pulocationid, ts, avg(coalesce(y, 0)) OVER (PARTITION BY pulocationid) AS mean, coalesce(y, 0) - mean AS d
+        SELECT pulocationid, ts, avg(coalesce(y, 0)) OVER (PARTITION BY pulocationid) AS mean,
+               coalesce(y, 0) - mean AS d
         FROM grid LEFT JOIN totals USING (pulocationid, ts))
     SELECT a.pulocationid, lag, count(*) AS n, max(a.mean) AS mean_demand,
            coalesce(sum(a.d * b.d), 0) / nullif(sum(a.d * a.d), 0) AS acf

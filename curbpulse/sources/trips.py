@@ -1,5 +1,7 @@
 """Reading monthly Parquet trip files into one table that keeps each file's rows apart and in order."""
 
+import functools
+import os
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -7,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbpulse.concurrency import together
 from curbpulse.operators.ordering import union_all
 from curbpulse.reporting import log
 from curbpulse.schema import ROW_SEQ, SOURCE_FILE, TRIP_FIELD_TYPES
@@ -33,19 +36,22 @@ def read_trip_files(
     if ``strict``. It is an error if no file is left.
     """
     source = default_source(spark) if source is None else source
+    entries = _find_files(spark, source)
+    opened = together(spark, *(functools.partial(_open, spark, entry.path, needed) for entry in entries))
     tables, parts_so_far = [], 0
-    for entry in _find_files(spark, source):
-        try:
-            stored = spark.read.parquet(literally(entry.path))
-            require_columns(stored, {name: TRIP_FIELD_TYPES[name] for name in needed})
-        except (UnusableInput, PySparkException, Py4JJavaError) as error:
+    for entry, trips in zip(entries, opened):
+        if isinstance(trips, UnusableInput):
             if strict:
-                raise UnusableInput(f"{entry.path}: {_reason(error)}") from error
-            log.warning("skipped %s: %s", entry.path, _reason(error))
+                raise trips
+            log.warning("skipped %s", trips)
             continue
-        parts = sorted(stored.inputFiles())
-        tables.append(_standardize(_with_origin(stored, entry.name, parts, parts_so_far)))
-        parts_so_far += len(parts)
+        if ROW_SEQ not in trips.columns:
+            parts = trips.inputFiles()
+            trips = _with_row_seq(trips, parts, parts_so_far)
+            parts_so_far += len(parts)
+        if SOURCE_FILE not in trips.columns:
+            trips = trips.withColumn(SOURCE_FILE, F.lit(entry.name))
+        tables.append(_standardize(trips))
     if not tables:
         raise UnusableInput(f"Found no usable trip file in {source}.")
     return union_all(tables)
@@ -63,27 +69,32 @@ def _find_files(spark: SparkSession, source: str | Sequence[str]) -> list[Entry]
     return files
 
 
-def _reason(error: Exception) -> str:
-    if not isinstance(error, Py4JJavaError):
-        return str(error).splitlines()[0]
-    cause = error.java_exception
-    while cause.getCause() is not None:
-        cause = cause.getCause()
-    return cause.toString()
-
-
-def _with_origin(stored: DataFrame, name: str, parts: Sequence[str], first_number: int) -> DataFrame:
-    trips = stored
-    if ROW_SEQ not in stored.columns:
-        trips = stored.select("*", "_metadata.file_name", "_metadata.row_index")
-        if len(parts) == 1:
-            trips = trips.withColumn("_part", F.lit(first_number))
-        else:
-            names = sorted({part.rsplit("/", 1)[-1] for part in parts})
-            numbers = small_table(stored.sparkSession, enumerate(names, first_number), "_part int, file_name string")
-            trips = trips.join(numbers, "file_name", "left")
-        trips = trips.select((F.col("_part") * ROWS_PER_PART + F.col("row_index")).alias(ROW_SEQ), *stored.columns)
-    return trips if SOURCE_FILE in stored.columns else trips.withColumn(SOURCE_FILE, F.lit(name))
+def _open(spark: SparkSession, path: str, needed: Sequence[str]) -> DataFrame | UnusableInput:
+    """The file's rows as stored, or the reason why they cannot be used."""
+    try:
+        stored = spark.read.parquet(literally(path))
+        require_columns(stored, {name: TRIP_FIELD_TYPES[name] for name in needed})
+    except (UnusableInput, PySparkException) as error:
+        return UnusableInput(f"{path}: {str(error).splitlines()[0]}")
+    except Py4JJavaError as error:
+        cause = error.java_exception
+        while cause.getCause() is not None:
+            cause = cause.getCause()
+        return UnusableInput(f"{path}: {cause.toString()}")
+    return stored
+
+
+def _with_row_seq(stored: DataFrame, parts: Sequence[str], first_number: int) -> DataFrame:
+    if len(parts) == 1:
+        placed = stored.select("*", "_metadata.row_index", F.lit(first_number).alias("_part"))
+    else:
+        # Spark spells the start of a path in more than one way, so parts are told apart by their last segments.
+        depth = max(part.count("/") for part in parts) - os.path.commonprefix(parts).count("/") + 1
+        endings = ("/".join(part.split("/")[-depth:]) for part in sorted(parts))
+        numbers = small_table(stored.sparkSession, enumerate(endings, first_number), "_part int, _ending string")
+        ending = F.substring_index("_metadata.file_path", "/", -depth).alias("_ending")
+        placed = stored.select("*", "_metadata.row_index", ending).join(numbers, "_ending", "left")
+    return placed.select((F.col("_part") * ROWS_PER_PART + F.col("row_index")).alias(ROW_SEQ), *stored.columns)
 
 
 def _standardize(trips: DataFrame) -> DataFrame:

@@ -31,17 +31,15 @@ from curbpulse.schema import (
     ZONE,
 )
 from curbpulse.sources.batch_table import newest_per
-from curbpulse.streaming.job import StreamJob
+from curbpulse.streaming.job import TotalsStream
 from curbpulse.workspace import materialize
 
 PICKUP_DATE = "pickup_date"
 
 
-class HourlyDemandStream(StreamJob):
+class HourlyDemandStream(TotalsStream):
     """Passengers and trips per hour over all files. Pickups from before their file's month are dropped."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.totals = self.table("totals", HOURLY_SCHEMA, newest_per(PICKUP))
@@ -56,15 +54,13 @@ class HourlyDemandStream(StreamJob):
         return self.totals.read()
 
 
-class DemandEtlStream(StreamJob):
+class DemandEtlStream(TotalsStream):
     """Each monthly file's clean hourly series.
 
     New trips can move a file's edge hours and fences, so its series is rebuilt from its stored hourly
     totals and replaced as a whole. Files without new trips are left alone.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.totals = self.table("totals", f"{SOURCE_FILE} string, {HOURLY_SCHEMA}", newest_per(SOURCE_FILE, PICKUP))
@@ -84,11 +80,9 @@ class DemandEtlStream(StreamJob):
         return self.series.read()
 
 
-class ZoneHotspotStream(StreamJob):
+class ZoneHotspotStream(TotalsStream):
     """Each day's busiest pickup zones. Late trips re-rank only their own day."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame, places: int = 3):
         super().__init__(spark, folder)
         self.zones = zones
@@ -117,14 +111,12 @@ class ZoneHotspotStream(StreamJob):
         return self.ranking.read()
 
 
-class RollingDemandStream(StreamJob):
+class RollingDemandStream(TotalsStream):
     """Each borough's demand in the 24 hours before every whole hour.
 
     A sliding window would copy each trip 24 times. Here only the hourly totals are copied.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame):
         super().__init__(spark, folder)
         self.zones = zones

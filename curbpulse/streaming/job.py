@@ -3,12 +3,14 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbpulse.reporting import step
 from curbpulse.schema import TRIPS_SCHEMA
 from curbpulse.sources.batch_table import BatchTable, Merge
 
+MAX_STATE_PARTITIONS = 64
+
 
 class StreamJob(ABC):
     """A stream and the tables that it maintains, all under ``folder``.
@@ -18,7 +20,6 @@ class StreamJob(ABC):
     """
 
     input_schema = TRIPS_SCHEMA
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -39,14 +40,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"5 minutes"``, or else stop when there are no more."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return (
+        writer = (
             self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._process)
+            .writeStream.foreachBatch(self._process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        return self._launch(writer)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
@@ -60,3 +60,20 @@ class StreamJob(ABC):
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with step(f"{type(self).__name__}, batch {batch_id}"):
             self.store(batch, batch_id)
+
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        return writer.start()
+
+
+class TotalsStream(StreamJob):
+    """A job whose transformation is an aggregation. Its batches hold the totals that changed."""
+
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        # Spark keeps a state store per shuffle partition, which is far too many for totals per hour or day.
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, min(int(usual), self.spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS))
+        try:
+            return writer.outputMode("update").start()
+        finally:
+            self.spark.conf.set(setting, usual)

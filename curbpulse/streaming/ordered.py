@@ -44,7 +44,7 @@ class CarryStream(StreamJob):
         rows = batch.withColumn("_is_new", F.lit(True)).unionByName(state.withColumn("_is_new", F.lit(False)))
         fold = self.fold(self.value)
         latest = rows.groupBy(self.key).agg(
-            F.max(ROW_SEQ).alias(ROW_SEQ), fold.summary(fold.value, F.col(ROW_SEQ)).alias(self.value)
+            F.max(ROW_SEQ).alias(ROW_SEQ), fold.summary(fold.value, [ROW_SEQ]).alias(self.value)
         )
 
         def emit() -> None:

@@ -34,6 +34,9 @@ ODD_TIME_TEXTS = [
     "   ",
     "junk",
     "now",
+    "\r",
+    "\0",
+    '"',
     "2025-03-09",
     "2025-02-30 00:00:00",
     "2025-03-09 24:00:00",

@@ -62,6 +62,20 @@ def differencing(values: np.ndarray) -> tuple[str, int, float | None]:
     return "not_stationary", order, stat
 
 
+def study(values: pd.Series) -> tuple:
+    """A series' row in the summary of the analysis job."""
+    n = len(values)
+    line = np.polyfit(values.index.hour, values, 1) if values.index.hour.nunique() > 1 else (None, None)
+    return (
+        n,
+        *line,
+        values.resample("W").sum(min_count=1).idxmax().date() if n else None,
+        *((values[-24:].mean(), values[-24:].std()) if n >= 24 else (None, None)),
+        acf(values.to_numpy(), 24) if n > 24 else None,
+        adf(values.to_numpy())[0],
+    )
+
+
 def peel(rows: pd.DataFrame) -> dict:
     """For each row label, the repetition and the measure that remove it."""
     fates = dict.fromkeys(rows.index, (None, None))

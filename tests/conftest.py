@@ -9,6 +9,9 @@ from curbpulse.settings import GROUP_LIMIT_SETTING
 from tests.awkward_tables import write_awkward, write_empty, write_hollow
 from tests.support import data_folder
 
+# Every query here is tiny and runs once, so the JVM's optimizing compiler would only cost time.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,8 +20,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Every query here is tiny and runs once, so the JVM's optimizing compiler would only cost time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
         }

@@ -4,6 +4,7 @@ import math
 
 from curbpulse.operators.columns import after, downcast, from_month_start, map_batches, not_after, rename_measures
 from curbpulse.schema import PICKUP
+from curbpulse.sources.tables import small_table
 from tests.support import hour, tuples
 
 
@@ -21,7 +22,8 @@ def test_downcast_skips_absent_columns(spark):
 
 
 def test_a_batch_function_sees_every_row_once(spark):
-    squared = map_batches(spark.range(0, 100, 1, 7), lambda batch: batch.assign(square=batch.id**2), "id long, square long")
+    numbers = spark.range(100, numPartitions=7)
+    squared = map_batches(numbers, lambda batch: batch.assign(square=batch.id**2), "id long, square long")
     assert tuples(squared) == [(number, number**2) for number in range(100)]
 
 
@@ -31,7 +33,7 @@ def test_a_measure_is_not_renamed_onto_an_existing_one(spark):
 
 
 def test_the_three_time_filters_differ_at_the_bound_and_on_null(spark):
-    rows = spark.createDataFrame([(0, hour(-1)), (1, hour(0)), (2, hour(1)), (3, None)], f"id int, {PICKUP} timestamp_ntz")
+    rows = small_table(spark, enumerate([hour(-1), hour(0), hour(1), None]), f"id int, {PICKUP} timestamp_ntz")
     bound = str(hour(0))
     kept = [from_month_start(rows, bound), after(rows, bound), not_after(rows, bound, PICKUP)]
     assert [[row[0] for row in tuples(each)] for each in kept] == [[1, 2], [2], [0, 1, 3]]

@@ -3,8 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from curbpulse.operators.autocorrelation import autocorrelations, with_flat_bands
 from curbpulse.operators.stationarity import adf_test, differencing_order, p_value
@@ -87,32 +85,15 @@ def test_each_summation_takes_one_more_difference(spark, both_routes):
         walks.append(walks[-1].cumsum())
     rows = [(order, hour(step), int(value), 0) for order, walk in enumerate(walks) for step, value in enumerate(walk)]
     found = tuples(differencing_order(small_table(spark, rows, SERIES_SCHEMA), [SERIES]))
-    assert [row[1:3] for row in found] == [("stationary", 0), ("stationary", 1), ("stationary", 2), ("not_stationary", 2)]
+    assert [row[1:3] for row in found] == [*(("stationary", order) for order in range(3)), ("not_stationary", 2)]
     assert [row[3] for row in found] == pytest.approx([brute_force.differencing(walk * 1.0)[2] for walk in walks])
 
 
-def _summary_of(values: pd.Series) -> tuple:
-    n = len(values)
-    line = np.polyfit(values.index.hour, values, 1) if values.index.hour.nunique() > 1 else (None, None)
-    return (
-        n,
-        *line,
-        values.resample("W").sum(min_count=1).idxmax().strftime("%F") if n else None,
-        *((values[-24:].mean(), values[-24:].std()) if n >= 24 else (None, None)),
-        brute_force.acf(values.to_numpy(), 24) if n > 24 else None,
-        brute_force.adf(values.to_numpy())[0],
-    )
-
-
-def _comparable(summary: DataFrame) -> list:
-    return summary.withColumn("peak_week", F.col("peak_week").cast("string")).collect()
-
-
 def test_the_analysis_job_from_csv(spark, awkward, tmp_path):
     write_csv(read_table(spark, awkward, "hourly_series"), f"{tmp_path}/series.csv")
     summary = run_analysis(read_hourly_series(spark, f"{tmp_path}/series.csv"), f"{tmp_path}/out", [SERIES])
-    assert {row[0]: row[1:] for row in _comparable(summary)} == {
-        series: nearly(_summary_of(values), 1e-6)
+    assert {row[0]: row[1:] for row in summary.collect()} == {
+        series: nearly(brute_force.study(values), 1e-6)
         for series, values in brute_force.series_values(awkward).items()
     }
     tables = "autocorrelation correlogram features month quarter rolling stationarity statistics summary week"
@@ -124,4 +105,4 @@ def test_the_analysis_job_on_a_single_series_with_an_unreadable_time(spark, tmp_
     lines = [f"{time},{value},1" for time, value in values.items()]
     (tmp_path / "series.csv").write_text("\n".join(["timestamp,passenger_demand,taxi_demand", *lines, "junk,5,5"]))
     summary = run_analysis(read_hourly_series(spark, f"{tmp_path}/series.csv"), f"{tmp_path}/out")
-    assert _comparable(summary) == [pytest.approx(_summary_of(values.astype(float)))]
+    assert summary.collect() == [nearly(brute_force.study(values.astype(float)))]

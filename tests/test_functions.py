@@ -1,5 +1,6 @@
 """Column expressions."""
 
+import functools
 import math
 from datetime import date
 
@@ -65,14 +66,15 @@ def test_only_full_valid_times_are_read(spark):
 
 
 def test_times_in_other_layouts(spark):
-    european = evaluate(spark, "string", ["09.03.2025 02:30", "x"], lambda t: try_parse_timestamp(t, "dd.MM.yyyy HH:mm"))
-    assert european == [at("2025-03-09 02:30"), None]
-    iso = evaluate(spark, "string", ["2025-03-09", "2025-03-09T02:30", "2025-03-09 02:30:00.25", "today"], try_parse_iso)
+    day_first = functools.partial(try_parse_timestamp, time_format="dd.MM.yyyy HH:mm")
+    assert evaluate(spark, "string", ["09.03.2025 02:30", "x"], day_first) == [at("2025-03-09 02:30"), None]
+    iso = evaluate(spark, "string", ["2025-03-09", "2025-03-09T02:30", "2025-03-09 02:30:00.25", "now"], try_parse_iso)
     assert iso == [at("2025-03-09"), at("2025-03-09 02:30"), at("2025-03-09 02:30:00.25"), None]
 
 
 def test_strict_parsing_allows_blanks_but_not_junk(spark):
-    assert evaluate(spark, "string", ["2025-01-01 00:00:00", " ", None], parse_timestamp) == [at("2025-01-01"), None, None]
+    parsed = evaluate(spark, "string", ["2025-01-01 00:00:00", " ", None], parse_timestamp)
+    assert parsed == [at("2025-01-01"), None, None]
     with pytest.raises(PySparkException, match="Unreadable time: junk"):
         evaluate(spark, "string", ["junk"], parse_timestamp)
 

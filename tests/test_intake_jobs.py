@@ -17,8 +17,10 @@ def test_validation_splits_the_trips_and_accounts_for_all(spark, awkward, tmp_pa
     run_validation(spark, table_path(awkward, "trips"), read_table(spark, awkward, "zones"), str(tmp_path))
     accepted, quarantined = (pd.read_parquet(folder) for folder in sorted(tmp_path.glob("trips.parquet/status=*")))
     assert list(accepted.columns) == list(quarantined.columns) == [*trips.columns, "verdict"]
-    assert set(accepted.verdict) == {"ok"} and len(set(quarantined.verdict) - {"ok"}) == quarantined.verdict.nunique() == 6
-    assert len(accepted) + len(quarantined) == pd.read_parquet(tmp_path / "verdicts.parquet").n_rows.sum() == trips.count()
+    assert set(accepted.verdict) == {"ok"}
+    assert len(set(quarantined.verdict) - {"ok"}) == quarantined.verdict.nunique() == 6
+    assert len(accepted) + len(quarantined) == trips.count()
+    assert pd.read_parquet(tmp_path / "verdicts.parquet").n_rows.sum() == trips.count()
 
 
 def test_validation_fails_clearly_on_unusable_columns(spark, awkward, tmp_path):
@@ -40,7 +42,7 @@ def test_landed_months_are_stored_in_time_order_also_after_a_rerun(spark, awkwar
 def test_exploration_stores_its_tables(spark, small, tmp_path):
     files = run_explore(spark, table_path(small, "trips"), str(tmp_path)).count()
     trips = pd.read_parquet(table_path(small, "trips"))
-    stored = {name: pd.read_parquet(tmp_path / f"{name}.parquet") for name in ("columns", "statistics", "hourly", "trips")}
+    stored = {path.stem: pd.read_parquet(path) for path in tmp_path.iterdir()}
     assert [len(stored[name]) for name in ("columns", "statistics", "trips")] == [20 * files, 19 * files, len(trips)]
     assert stored["hourly"].taxi_demand.sum() == len(trips.dropna(subset=[PICKUP, VENDOR]))
     assert {"trip_duration_min", "week_of_year"} <= set(stored["trips"].columns)
@@ -50,4 +52,5 @@ def test_zone_demand_accounts_for_the_dropped_trips(spark, awkward, tmp_path):
     kept = run_zone_demand(spark, table_path(awkward, "trips"), read_table(spark, awkward, "zones"), str(tmp_path))
     dropped = dict(stored_rows(tmp_path / "dropped.parquet"))
     assert set(dropped) == {"no_pickup", "before_cutoff", "unknown_zone"}
-    assert kept.agg(F.sum(TAXI_DEMAND)).first()[0] + sum(dropped.values()) == read_table(spark, awkward, "trips").count()
+    kept_trips = kept.agg(F.sum(TAXI_DEMAND)).first()[0]
+    assert kept_trips + sum(dropped.values()) == read_table(spark, awkward, "trips").count()

@@ -24,7 +24,7 @@ from curbpulse.queries import modelling
 from curbpulse.schema import PICKUP, PICKUP_ZONE, SERIES, SERIES_SCHEMA, TAXI_DEMAND, ZONE
 from curbpulse.sources.tables import UnusableInput, read_table, small_table, table_path
 from tests import brute_force
-from tests.support import assert_same_table, hour, one_series, stored_rows, tuples
+from tests.support import assert_same_table, hour, nearly, one_series, stored_rows, tuples
 
 
 def cycles(spark, sizes: dict[int, int]) -> DataFrame:
@@ -78,7 +78,7 @@ def test_features_do_not_depend_on_how_a_series_is_split(spark, awkward, limit_g
 def test_tuning_marks_and_saves_the_best_candidate(spark, small, tmp_path):
     series = read_table(spark, small, "hourly_series")
     scores = run_tuning(series, str(tmp_path), [SERIES]).toPandas()
-    assert sorted(zip(scores.family, scores.max_depth)) == [("boosted", 3), ("boosted", 6), ("forest", 3), ("forest", 6)]
+    assert sorted(zip(scores.family, scores.max_depth)) == list(itertools.product(["boosted", "forest"], [3, 6]))
     [best] = scores[scores.is_best].itertuples()
     assert best.rmse == scores.rmse.min() and best.mae < best.baseline_mae
 
@@ -100,7 +100,8 @@ def test_next_day_forecasts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     values = {series: known for series, known in brute_force.series_values(data_dir, TAXI_DEMAND).items() if len(known)}
     result = modelling.forecast_next_day(spark, data_dir).collect()
-    assert sorted(row[:3] for row in result) == list(itertools.product(sorted(values), ["backtest", "live"], range(1, 25)))
+    keys = itertools.product(values, ["backtest", "live"], range(1, 25))
+    assert sorted(row[:3] for row in result) == sorted(keys)
     misses = []
     for series, run_kind, horizon, target_time, actual, prediction in result:
         known = values[series]
@@ -164,8 +165,9 @@ def test_a_saved_encoder_codes_unseen_values_like_null(spark, tmp_path):
     def encoder() -> Encoder:
         return Encoder(str(tmp_path), {"flag": "code"}, {"fare": "score"})
 
-    encoder().fit(spark.createDataFrame([("b", 1.0), ("b", 3.0), ("c", None), ("a", math.inf)], "flag string, fare double"))
-    later = spark.createDataFrame([("a", 4.0), ("b", math.nan), ("new", 2.0), (None, 0.0)], "flag string, fare double")
+    schema = "flag string, fare double"
+    encoder().fit(spark.createDataFrame([("b", 1.0), ("b", 3.0), ("c", None), ("a", math.inf)], schema))
+    later = spark.createDataFrame([("a", 4.0), ("b", math.nan), ("new", 2.0), (None, 0.0)], schema)
     encoded = encoder().transform(later).select("flag", "code", "score")
     assert tuples(encoded) == [(None, 3, -2.0), ("a", 1, 2.0), ("b", 0, None), ("new", 3, 0.0)]
 
@@ -203,7 +205,7 @@ def test_principal_components_equal_numpy(spark, request, folder, tmp_path):
     axes = np.array([axis * np.sign(axis[abs(axis).argmax()]) for axis in axes.T[:-4:-1]])
     result = run_pca(read_table(spark, data_dir, "hourly_series"), str(tmp_path), [SERIES]).drop("mean_share")
     assert tuples(result) == [
-        pytest.approx((number + 1, step, axes[number, step], variance, variance / variances.sum(), len(points)), abs=1e-9)
+        nearly((number + 1, step, axes[number, step], variance, variance / variances.sum(), len(points)), 1e-9)
         for number, variance in enumerate(variances[:-4:-1])
         for step in range(24)
     ]

@@ -86,12 +86,14 @@ def test_trimming_spares_short_series_only_on_request(spark):
 
 
 def test_sorting_puts_a_null_time_last(spark):
-    rows = spark.createDataFrame([(2, hour(0)), (1, None), (1, hour(1)), (1, hour(0))], "key int, timestamp timestamp_ntz")
-    assert sort_by_time(rows, ["key"]).collect() == [(1, hour(0)), (1, hour(1)), (1, None), (2, hour(0))]
+    in_order = [(1, hour(0)), (1, hour(1)), (1, None), (2, hour(0))]
+    rows = spark.createDataFrame(in_order[::-1], "key int, timestamp timestamp_ntz")
+    assert sort_by_time(rows, ["key"]).collect() == in_order
 
 
 def test_rolling_statistics_need_a_full_frame(spark, both_routes):
-    stats = tuples(with_rolling_stats(one_series(spark, [*range(1, 26), None])).select(PICKUP, "rolling_mean", "rolling_std"))
+    series = one_series(spark, [*range(1, 26), None])
+    stats = tuples(with_rolling_stats(series).select(PICKUP, "rolling_mean", "rolling_std"))
     assert [row[1] for row in stats] == [None] * 23 + [12.5, 13.5, None]
     assert [row[2] for row in stats[23:25]] == pytest.approx([7.0710678] * 2)
 

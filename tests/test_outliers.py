@@ -16,7 +16,8 @@ from tests.support import one_series, tuples
 
 def test_quantiles_equal_numpy(spark, both_routes):
     random_ = np.random.default_rng(0)
-    samples = {"smooth": random_.normal(size=301), "tied": random_.integers(0, 3, 200), "pair": [1, 2], None: [-0.0, 0.0]}
+    samples = {"smooth": random_.normal(size=301), "tied": random_.integers(0, 3, 200)}
+    samples |= {"pair": [1, 2], None: [-0.0, 0.0]}
     rows = [(key, float(value)) for key, values in samples.items() for value in values] + [("pair", None)]
     probabilities = {"least": 0.0, "low": 0.1, "median": 0.5, "high": 0.875, "most": 1.0}
     found = quantiles(small_table(spark, rows, "key string, value double"), ["key"], "value", probabilities)

@@ -63,7 +63,8 @@ def test_nothing_is_broadcast_against_sparks_size_check(spark, small, limit_grou
 
 
 def test_a_preview_is_cut_down_before_the_shuffle(spark, small):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(head(read_table(spark, small, "trips"), [SOURCE_FILE], [ROW_SEQ])))
+    first_trips = head(read_table(spark, small, "trips"), [SOURCE_FILE], [ROW_SEQ])
+    assert re.search("WindowGroupLimit.*Partial", plan_of(first_trips))
 
 
 def test_exports_are_parsed_without_a_shuffle(spark, small):

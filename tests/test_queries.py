@@ -1,9 +1,14 @@
 """Every ready-made query against its SQL."""
 
 import re
+from collections import namedtuple
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
+from curbpulse.settings import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
 from tests.support import all_queries, assert_same_table, plan_of, run_sql
 
 QUERIES = all_queries()
@@ -12,6 +17,7 @@ WITH_SQL = [name for name, (_, statement) in QUERIES.items() if statement]
 # Their values are differences of large numbers, and are promised to six decimals.
 SIX_DECIMALS = {"rolling_mean_std", "trend_line", "seasonal_decomposition", "demand_feature_table"}
 
+# These are also run with nearly all groups split across tasks.
 SPLITTING = [
     "acf_bartlett",
     "autocorrelation_full",
@@ -33,6 +39,7 @@ SPLITTING = [
     "trip_feature_drift",
     "weekly_hour_profile",
 ]
+# These are also run on tables of nulls and on empty ones.
 WITHOUT_VALUES = [
     "build_clean_history",
     "cleaning_audit",
@@ -47,31 +54,33 @@ WITHOUT_VALUES = [
     "zone_hourly_demand",
 ]
 
-
-def check(spark, name: str, data_dir: str) -> None:
-    query, statement = QUERIES[name]
-    result = query(spark, data_dir)
-    assert_same_table(result.toArrow(), run_sql(data_dir, statement), 1e-6 if name in SIX_DECIMALS else 1e-9)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, small, name):
-    check(spark, name, small)
+Case = namedtuple("Case", "name folder group_limit")
+CASES = [
+    *(Case(name, folder, DEFAULT_GROUP_LIMIT) for name in WITH_SQL for folder in ("small", "awkward")),
+    *(Case(name, "awkward", 20) for name in SPLITTING),
+    *(Case(name, folder, DEFAULT_GROUP_LIMIT) for name in WITHOUT_VALUES for folder in ("hollow", "empty")),
+]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows(spark, awkward, name):
-    check(spark, name, awkward)
+@pytest.fixture(scope="module")
+def outcomes(spark, request) -> Iterator[dict[Case, Future]]:
+    """The rows and plan of each selected case. Such small queries mostly wait, so several run at a time."""
 
+    def run(case: Case, data_dir: str) -> tuple[pa.Table, str]:
+        session = spark.newSession()
+        session.conf.set(GROUP_LIMIT_SETTING, case.group_limit)
+        result = QUERIES[case.name][0](session, data_dir)
+        return result.toArrow(), plan_of(result)
 
-@pytest.mark.parametrize("name", SPLITTING)
-def test_with_groups_split_across_tasks(spark, awkward, limit_groups, name):
-    limit_groups(20)
-    check(spark, name, awkward)
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, case, request.getfixturevalue(case.folder)) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("folder", ["hollow", "empty"])
-@pytest.mark.parametrize("name", WITHOUT_VALUES)
-def test_without_any_values(spark, request, folder, name):
-    check(spark, name, request.getfixturevalue(folder))
+@pytest.mark.parametrize("case", CASES, ids=lambda case: "-".join(map(str, case)))
+def test_query_equals_its_sql(outcomes, request, case):
+    rows, plan = outcomes[case].result()
+    expected = run_sql(request.getfixturevalue(case.folder), QUERIES[case.name][1])
+    assert_same_table(rows, expected, 1e-6 if case.name in SIX_DECIMALS else 1e-9)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)

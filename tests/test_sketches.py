@@ -45,7 +45,8 @@ def test_quantiles(spark, data_dir, trips):
 def test_period_medians(spark, data_dir, trips):
     fares = trips[np.isfinite(trips[FARE])].dropna(subset=PICKUP).set_index(PICKUP)[FARE]
     labels = {"hour": fares.index.floor("h")}
-    labels |= {grain: fares.index.to_period(grain[0].upper()).end_time.floor("D") for grain in ("week", "month", "quarter")}
+    for grain, rule in {"week": "W", "month": "M", "quarter": "Q"}.items():
+        labels[grain] = fares.index.to_period(rule).end_time.floor("D")
     values = {(grain, label): np.sort(rows) for grain in labels for label, rows in fares.groupby(labels[grain])}
     result = profiling.approx_median_fare_rollups(spark, data_dir).collect()
     assert len(result) == len(values)

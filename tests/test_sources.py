@@ -34,10 +34,11 @@ def test_files_with_different_schemas_become_one_table_in_list_order(spark, tmp_
     assert read_trip_files(spark, str(tmp_path)).count() == 3
 
 
-def test_a_trip_file_may_be_a_folder_of_parts(spark, tmp_path):
+@pytest.mark.parametrize("layout", ["part {}.parquet", "day={}/part.parquet"])
+def test_a_trip_file_may_be_a_folder_of_parts(spark, tmp_path, layout):
     for part in range(3):
         rows = [(2 * part + row, hour(0), 1) for row in range(2)]
-        write_file(tmp_path / "2025-01.parquet" / f"part {part}.parquet", NARROW, rows)
+        write_file(tmp_path / "2025-01.parquet" / layout.format(part), NARROW, rows)
     write_file(tmp_path / "2025-02.parquet", NARROW, [(6, hour(0), 1)])
     trips = read_trip_files(spark, str(tmp_path)).orderBy(ROW_SEQ).collect()
     assert [trip.vendorid for trip in trips] == list(range(7))
@@ -52,7 +53,8 @@ def test_unusable_files_are_reported_with_their_reason(spark, tmp_path, job_log)
     (tmp_path / "torn.parquet").write_bytes(b"this is not a Parquet file")
     assert read_trip_files(spark, [str(tmp_path), f"{tmp_path}/absent.parquet"], DEMAND_FIELDS).count() == 1
     lacking, torn, absent = job_log.messages
-    assert "lacking.parquet" in lacking and "is string, not timestamp_ntz" in lacking and "vendorid is missing" in lacking
+    assert "lacking.parquet" in lacking and "is string, not timestamp_ntz" in lacking
+    assert "vendorid is missing" in lacking
     assert "torn.parquet" in torn and "not a Parquet file" in torn
     assert "absent.parquet" in absent and "does not exist" in absent
     with pytest.raises(UnusableInput, match="lacking.parquet"):

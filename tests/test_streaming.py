@@ -50,7 +50,9 @@ def catch_up(job: StreamJob, inbox: Path, **options) -> DataFrame:
     return job.catch_up(read_arrivals(job.spark, str(inbox), job.input_schema, **options))
 
 
-@pytest.mark.parametrize(("kind", "takes_zones", "source", "last_table", "sql"), JOBS, ids=[job[0].__name__ for job in JOBS])
+@pytest.mark.parametrize(
+    ("kind", "takes_zones", "source", "last_table", "sql"), JOBS, ids=[job[0].__name__ for job in JOBS]
+)
 def test_three_deliveries_with_a_stop_in_the_middle_of_a_batch(
     spark, awkward, tmp_path, monkeypatch, kind, takes_zones, source, last_table, sql
 ):
