@@ -1,12 +1,12 @@
 """Removing and counting repeats.
 
-These are aggregations, not windows: copies collapse before the shuffle, so a row that is repeated a
+Copies are merged by aggregation, which starts before the shuffle, so a row that is repeated a
 billion times costs no more than any other.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbpulse.functions.values import canonical
@@ -27,6 +27,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str | None, count: s
     """
     others = [name for name in rows.columns if name not in keys]
     rank = F.struct(*others) if order is None else F.col(order)
+    # With text among the other columns Spark aggregates by sorting, which a leading hash makes cheap.
     firsts = rows.groupBy(F.xxhash64(*keys), *keys).agg(
         F.count("*").alias(count), *(F.min_by(name, rank).alias(name) for name in others)
     )
@@ -53,13 +54,15 @@ def repeats_per_file(rows: DataFrame, file: str, columns: Sequence[str], order:
         .groupBy(*columns, file)
         .agg(F.min(order).alias(order), F.count("*").alias(COPIES))
     )
-    # After the first aggregation a row has at most one entry per file.
-    entries = F.sort_array(F.collect_list(F.struct(order, file, COPIES)))
-    across_files = in_file.groupBy(F.xxhash64(*columns), *columns).agg(entries.alias("_entries"))
-    appearances = across_files.select(F.posexplode("_entries").alias("_earlier_files", "_entry"))
-    n_rows = F.sum(f"_entry.{COPIES}")
-    return appearances.groupBy(F.col("_entry")[file].alias(file)).agg(
-        n_rows.alias("n_rows"),
-        (n_rows - F.count("*")).alias("n_repeats_in_file"),
-        (n_rows - F.count_if(F.col("_earlier_files") == 0)).alias("n_repeats"),
+    # The copies are merged by now, so this window holds at most one row per file.
+    appearance = F.row_number().over(Window.partitionBy(F.xxhash64(*columns), *columns).orderBy(order))
+    n_rows = F.sum(COPIES)
+    return (
+        in_file.withColumn("_appearance", appearance)
+        .groupBy(file)
+        .agg(
+            n_rows.alias("n_rows"),
+            (n_rows - F.count("*")).alias("n_repeats_in_file"),
+            (n_rows - F.count_if(F.col("_appearance") == 1)).alias("n_repeats"),
+        )
     )

@@ -37,7 +37,7 @@ class Groups:
     def from_counts(cls, counts: DataFrame, by: Keys) -> Groups:
         """The groups of a table whose rows per group are already known, in the column ``count``."""
         [(total_rows, largest)] = counts.agg(F.sum("count"), F.max("count")).collect()
-        return cls(tuple(by), total_rows or 0, largest or 0, group_limit(counts.sparkSession))
+        return cls(tuple(by), total_rows or 0, largest or 0, group_limit(counts.sparkSession, total_rows or 0))
 
     def __iter__(self) -> Iterator[str]:
         return iter(self.keys)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbpulse.concurrency import together
 from curbpulse.operators.columns import after, rename_measures
 from curbpulse.operators.demand import DEMAND_FIELDS, resample_per_file
 from curbpulse.operators.ordering import trim_edges
@@ -24,15 +25,19 @@ MULTI_MONTH_CSV = "multi_month.csv"
 def run_multi_month(spark: SparkSession, source: Source, output: str, cutoff: str = HISTORY_CUTOFF) -> DataFrame:
     """Resample each file by itself and list the hours file by file; hours that files share are not added up.
 
-    ``multi_month.parquet`` holds the whole list under the trip columns' names. ``multi_month.csv`` has the
-    demand names, and lacks the list's very first and last row.
+    ``multi_month.parquet`` holds the whole list under the trip columns' names, and ``nulls.parquet`` its size
+    and nulls. ``multi_month.csv`` has the demand names, and lacks the list's very first and last row.
     """
     hourly = resample_per_file(after(read_trip_files(spark, source, DEMAND_FIELDS), cutoff))
     raw_names = {measure: raw for raw, measure in RAW_MEASURE_NAMES.items()}
     stored = rename_measures(write_parquet(hourly.withColumnsRenamed(raw_names), f"{output}/multi_month.parquet"))
-    log_rows("multi-month table", null_counts(stored, stored.columns))
     trimmed = trim_edges(stored, [], LIST_ORDER, keep_short=False)
-    write_csv(trimmed.orderBy(*LIST_ORDER), f"{output}/{MULTI_MONTH_CSV}")
+    nulls, _ = together(
+        spark,
+        lambda: write_parquet(null_counts(stored, stored.columns), f"{output}/nulls.parquet"),
+        lambda: write_csv(trimmed.orderBy(*LIST_ORDER), f"{output}/{MULTI_MONTH_CSV}"),
+    )
+    log_rows("multi-month table", nulls)
     return _read_multi_month(spark, output)
 
 

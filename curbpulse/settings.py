@@ -18,9 +18,14 @@ def default_source(spark: SparkSession) -> str:
     return spark.conf.get(SOURCE_SETTING, DEFAULT_SOURCE)
 
 
-def group_limit(spark: SparkSession) -> int:
-    """The most rows of one series, file or zone that a single task may handle as a whole."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+def group_limit(spark: SparkSession, table_rows: int) -> int:
+    """The most rows of one series, file or zone that a single task may handle as a whole.
+
+    In a modest table the limit falls to a quarter of the rows, so that the other tasks do not sit idle, but
+    not below a fifth of the setting, where splitting stops being worth its extra stages.
+    """
+    configured = int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+    return min(configured, max(table_rows // 4, configured // 5, 1))
 
 
 def task_count(spark: SparkSession) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curbpulse.functions.parsing import try_parse_count, try_parse_timestamp
 from curbpulse.schema import MEASURES, PASSENGER_DEMAND, PICKUP, TAXI_DEMAND, TIMESTAMP
+from curbpulse.sources.tables import scanned_file_name
 
 FILE_NAME = "file_name"
 LINE_NO = "line_no"
@@ -27,8 +28,8 @@ _NUMBER = r"\A-?\d+(\.\d+)?\z"
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """A row per file under ``path``."""
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return spark.read.text(path, wholetext=True).select(name.alias(FILE_NAME), F.col("value").alias("csv_text"))
+    files = spark.read.text(path, wholetext=True)
+    return files.select(scanned_file_name().alias(FILE_NAME), F.col("value").alias("csv_text"))
 
 
 def _with_header(files: DataFrame) -> DataFrame:

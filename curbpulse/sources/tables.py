@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
@@ -52,6 +52,11 @@ def require_columns(rows: DataFrame, types: Mapping[str, str]) -> None:
         raise UnusableInput("; ".join(faults))
 
 
+def scanned_file_name() -> Column:
+    """The name of the file that a row of a file scan came from. Spark itself reports it percent-encoded."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
     return f"{data_dir}/{name}.parquet"

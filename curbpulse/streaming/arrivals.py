@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbpulse.schema import ROW_SEQ
+from curbpulse.schema import ROW_SEQ, SOURCE_FILE
 from curbpulse.sources.folders import literally, matching
+from curbpulse.sources.tables import scanned_file_name
 from curbpulse.streaming.job import StreamJob
 
 BATCH_BYTES = 256 * 2**30
@@ -14,6 +15,7 @@ def read_arrivals(spark: SparkSession, path: str, schema: str, batch_bytes: int
     """The Parquet files that are in or come into the folder ``path``, or the one file ``path``.
 
     A backlog is worked off in batches of ``batch_bytes``; with None, one batch takes all that has arrived.
+    Trips that come without a ``source_file`` get the name of the file they are in.
     """
     reader = spark.readStream.schema(schema)
     if batch_bytes is not None:
@@ -23,7 +25,10 @@ def read_arrivals(spark: SparkSession, path: str, schema: str, batch_bytes: int
         # The file source takes a plain path for a folder, so a single file has to be named by a pattern.
         folder, _, name = pattern.rpartition("/")
         pattern = f"{folder or '.'}/{{{name}}}"
-    return reader.parquet(pattern)
+    rows = reader.parquet(pattern)
+    if SOURCE_FILE in rows.columns:
+        rows = rows.withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, scanned_file_name()))
+    return rows
 
 
 def replay_in_order(job: StreamJob, history: DataFrame, inbox: str, deliveries: int = 2) -> DataFrame:

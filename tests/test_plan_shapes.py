@@ -4,7 +4,9 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from curbpulse.functions.clock import EPOCH, add_hours, wall_time
 from curbpulse.models.features import feature_table
 from curbpulse.models.isolation import isolation_scores
 from curbpulse.operators.autocorrelation import autocorrelations
@@ -12,10 +14,11 @@ from curbpulse.operators.columns import after, from_month_start
 from curbpulse.operators.demand import hourly_totals
 from curbpulse.operators.ordering import head
 from curbpulse.operators.outliers import drop_outliers
+from curbpulse.operators.trend import with_hourly_trend
 from curbpulse.operators.zones import hotspots
 from curbpulse.plans.intake import with_verdict
-from curbpulse.schema import DISTANCE, FARE, PICKUP, PICKUP_ZONE, ROW_SEQ, SERIES, SOURCE_FILE
-from curbpulse.settings import HISTORY_CUTOFF
+from curbpulse.schema import DISTANCE, FARE, PASSENGER_DEMAND, PICKUP, PICKUP_ZONE, ROW_SEQ, SERIES, SOURCE_FILE
+from curbpulse.settings import GROUP_LIMIT_SETTING, HISTORY_CUTOFF
 from curbpulse.sources.exports import parse_exports
 from curbpulse.sources.tables import read_table, table_path
 from curbpulse.sources.trips import read_trip_files
@@ -51,15 +54,34 @@ def test_rows_of_large_groups_are_fenced_without_being_shuffled(spark, small, li
     assert shuffles(fenced) == 0 and "percentile" not in plan_of(fenced)
 
 
-def test_nothing_is_broadcast_against_sparks_size_check(spark, small, limit_groups):
-    limit_groups(50)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
-    try:
-        trips, zones = (read_table(spark, small, name) for name in ("trips", "zones"))
-        for rows in (drop_outliers(trips, [PICKUP_ZONE], [FARE]), with_verdict(trips, zones), hotspots(trips, zones)):
-            assert "Broadcast" not in plan_of(rows)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+@pytest.fixture
+def cramped(spark):
+    """A session in which every table is too large to broadcast, and small partitions already count as skewed."""
+    session = spark.newSession()
+    session.conf.set(GROUP_LIMIT_SETTING, 1000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    return session
+
+
+def test_nothing_is_broadcast_against_sparks_size_check(cramped, small):
+    trips, zones = (read_table(cramped, small, name) for name in ("trips", "zones"))
+    assert "Broadcast" not in plan_of(with_verdict(trips, zones)) + plan_of(hotspots(trips, zones))
+
+
+@pytest.mark.parametrize("operator", [drop_outliers, with_hourly_trend])
+def test_a_hot_series_is_split_when_its_facts_cannot_be_broadcast(cramped, operator):
+    number = F.col("id")
+    series = cramped.range(60_000, numPartitions=8).select(
+        F.when(number % 3 == 0, -1).otherwise(number % 997).alias(SERIES),
+        add_hours(wall_time(EPOCH), number).alias(PICKUP),
+        F.xxhash64(number).alias(PASSENGER_DEMAND),
+    )
+    result = operator(series, [SERIES])
+    result.toArrow()
+    assert "SortMergeJoin(skew=true)" in plan_of(result) and "Broadcast" not in plan_of(result)
 
 
 def test_a_preview_is_cut_down_before_the_shuffle(spark, small):

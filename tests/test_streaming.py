@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.queries import streams
-from curbpulse.schema import PICKUP, SOURCE_FILE, TRIPS_SCHEMA
+from curbpulse.schema import PASSENGERS, PICKUP, SOURCE_FILE, TRIPS_SCHEMA
 from curbpulse.sources.tables import read_table, table_path
 from curbpulse.streaming.arrivals import read_arrivals
 from curbpulse.streaming.cleaning import DistinctTripStream, HourlyLineStream, OutlierAlertStream
 from curbpulse.streaming.demand import DemandEtlStream, HourlyDemandStream, RollingDemandStream, ZoneHotspotStream
 from curbpulse.streaming.job import StreamJob
 from curbpulse.streaming.ordered import ForwardFillStream, LateTripStream
-from tests.support import assert_same_table, hour, run_sql, stop_after_writing, stored_rows, write_file
+from tests.support import assert_same_table, at, hour, run_sql, stop_after_writing, stored_rows, tuples, write_file
 
 # Job, whether it takes the zone list, its input, the table that it writes last, and the expected result.
 JOBS = [
@@ -119,3 +119,11 @@ def test_a_running_job_picks_up_new_files(spark, awkward, tmp_path):
     finally:
         query.stop()
     assert_same_table(job.result().toArrow(), run_sql(awkward, streams.STREAM_HOURLY_DEMAND_SQL))
+
+
+def test_a_raw_monthly_file_is_known_by_its_name(spark, tmp_path):
+    trips = [(at("2024-12-31 23:30"), 1, 1.0), (hour(0), 1, 3.0)]
+    schema = f"{PICKUP} timestamp_ntz, VendorID int, {PASSENGERS} double"
+    write_file(tmp_path / "inbox" / "trips 2025-01.parquet", schema, trips)
+    series = catch_up(DemandEtlStream(spark, f"{tmp_path}/job"), tmp_path / "inbox")
+    assert tuples(series) == [("trips 2025-01.parquet", 3, 1, hour(0))]
