@@ -3,6 +3,10 @@
 Each series' time is counted in days back from its latest row. Day 1 is the live forecast and day 0 the
 back-test; the earlier days are training examples of exactly the same form. An hour's features use only
 what was known when its day began, so nothing is fed back and all horizons are predicted in one pass.
+
+The model learns a correction to a naive forecast: the median of the same hour over the past week, or the
+last value for a series without a daily cycle. A series' first day has no such forecast. It is never
+predicted, but measured against its own mean it still teaches the shape of a day.
 """
 
 from collections.abc import Sequence
@@ -44,8 +48,10 @@ from curbpulse.workspace import materialize
 DAY = "day_number"
 LIVE_DAY, BACKTEST_DAY = 1, 0
 
-EARLIER_DEMAND = ("last_value", "week_before", "usual_at_hour")
-FEATURES = ("hour", "is_weekend", "staleness", *EARLIER_DEMAND)
+# A day whose deviation is below this share of its mean has no daily cycle to speak of.
+FLAT_SWING = 0.2
+
+FEATURES = ("hour", "is_weekend", "staleness", "last_value", "last_mean", "week_before", "usual_at_hour")
 MODEL = Ensemble("forest", max_depth=8, trees=12)
 
 _FORECAST_SCHEMA = (
@@ -65,16 +71,20 @@ def examples(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     framed = with_hour_frames(hours, by, PICKUP, _same_hour_before, back=HOURS_PER_WEEK)
     is_wanted = F.isnotnull("_step") | (F.col(DAY) < BACKTEST_DAY)
     known = F.array_compact("_same_hour")
+    middle = F.slice(F.sort_array(known), F.ceil(F.size(known) / 2).cast("int"), 2 - F.size(known) % 2)
+    usual_at_hour = F.when(F.size(known) > 0, F.array_min(middle) / 2 + F.array_max(middle) / 2)
+    is_flat = F.col("_dawn.spread") < FLAT_SWING * F.col("_dawn.mean")
+    naive = F.coalesce(F.when(is_flat, F.col("_dawn.value")), "_usual", "_dawn.mean", "_own_mean")
+    earlier_demand = {
+        "last_value": F.col("_dawn.value"),
+        "last_mean": F.col("_dawn.mean"),
+        "week_before": F.element_at("_same_hour", -1),
+        "usual_at_hour": F.col("_usual"),
+    }
     return (
         join_on(framed.where(is_wanted), _state_at_dawn(hours, Groups.of(series, by)), [*by, DAY])
-        .withColumns(
-            {
-                SCALE: F.greatest("_dawn.mean", F.lit(1.0)),
-                "last_value": F.col("_dawn.value"),
-                "week_before": F.element_at("_same_hour", -1),
-                "usual_at_hour": F.get(F.sort_array(known), (F.size(known) / 2).cast("int")),
-            }
-        )
+        .withColumn("_usual", usual_at_hour)
+        .withColumn(SCALE, F.greatest(naive, F.lit(1.0)))
         .select(
             *by,
             PICKUP,
@@ -86,7 +96,7 @@ def examples(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             SCALE,
             *time_of_week(PICKUP),
             F.coalesce(F.floor(F.log(hours_between("_dawn.time", PICKUP))), F.lit(UNKNOWN)).alias("staleness"),
-            *(coarse(relative(name)).alias(name) for name in EARLIER_DEMAND),
+            *(coarse(relative(value)).alias(name) for name, value in earlier_demand.items()),
         )
     )
 
@@ -100,13 +110,18 @@ def _same_hour_before(window: WindowSpec) -> dict[str, Column]:
 
 
 def _state_at_dawn(hours: DataFrame, groups: Groups) -> DataFrame:
-    """For each series and day: the last value, its time and the mean of the latest earlier day with rows."""
+    """For each series and day, the last value, time, mean and spread of the latest earlier day with rows."""
     seen_at = F.when(F.isnotnull(TAXI_DEMAND), F.col(PICKUP))
     close = F.struct(
-        F.max_by(TAXI_DEMAND, seen_at).alias("value"), F.max(seen_at).alias("time"), F.avg(TAXI_DEMAND).alias("mean")
+        F.max_by(TAXI_DEMAND, seen_at).alias("value"),
+        F.max(seen_at).alias("time"),
+        F.avg(TAXI_DEMAND).alias("mean"),
+        F.stddev_pop(TAXI_DEMAND).alias("spread"),
     )
     days = hours.groupBy(*groups, DAY).agg(F.when(F.count(TAXI_DEMAND) > 0, close).alias("_close"))
-    return with_running(days, groups, [DAY], _dawn=last_seen("_close")).drop("_close")
+    return with_running(days, groups, [DAY], _dawn=last_seen("_close")).select(
+        *groups, DAY, "_dawn", F.col("_close.mean").alias("_own_mean")
+    )
 
 
 def forecast(model: PipelineModel | None, prepared: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -144,13 +159,8 @@ def run_forecast(series: DataFrame, output: str, by: Sequence[str] = (), retrain
 
 
 def _train(prepared: DataFrame, by: Sequence[str], versions: ModelVersions) -> bool:
-    """Save a model of the days before the back-test, and say whether there were any.
-
-    A series' first day has no history to be measured against, so it only teaches that the level holds.
-    """
-    earlier = prepared.where(F.col(DAY) < BACKTEST_DAY)
-    labelled = earlier.withColumn(LABEL, F.when(F.col("has_history"), F.col(LABEL)).otherwise(1.0))
-    training = training_set(labelled, FEATURES, F.sqrt(SCALE))
+    """Save a model of the days before the back-test, and say whether there were any."""
+    training = training_set(prepared.where(F.col(DAY) < BACKTEST_DAY), FEATURES, F.sqrt(SCALE))
     if training is not None:
         versions.save(MODEL.fit(training, FEATURES))
     return training is not None
