@@ -77,24 +77,36 @@ def anomaly_scores(pool: np.ndarray, points: np.ndarray, seed: int) -> np.ndarra
     size = min(TREE_ROWS, len(pool))
     samples = pool[np.concatenate([random.choice(len(pool), size, replace=False) for _ in range(TREES)])]
     sample_nodes = np.repeat(np.arange(TREES), size)
-    point_nodes = np.tile(np.arange(TREES), (len(points), 1))
+    point_nodes = np.repeat(np.arange(TREES)[:, None], len(points), axis=1)
     depths = np.zeros(TREES)
-
     for _ in range(math.ceil(math.log2(size))):
-        low, high = (np.full((pool.shape[1], len(depths)), bound) for bound in (np.inf, -np.inf))
-        for axis, values in enumerate(samples.T):
-            np.minimum.at(low[axis], sample_nodes, values)
-            np.maximum.at(high[axis], sample_nodes, values)
-        can_cut = high > low
-        axes = (can_cut * random.uniform(1, 2, can_cut.shape)).argmax(axis=0)
-        cutting = np.flatnonzero(can_cut.any(axis=0))
-        cuts = np.full(len(depths), np.inf)
-        cuts[cutting] = random.uniform(low[axes[cutting], cutting], high[axes[cutting], cutting])
-
-        sample_nodes = 2 * sample_nodes + (samples[np.arange(len(samples)), axes[sample_nodes]] > cuts[sample_nodes])
-        point_nodes = 2 * point_nodes + (np.take_along_axis(points, axes[point_nodes], axis=1) > cuts[point_nodes])
+        axes, cuts = _random_cuts(samples, sample_nodes, len(depths), random)
+        sample_nodes = _descend(samples, sample_nodes, axes, cuts)
+        point_nodes = _descend(points, point_nodes, axes, cuts)
         depths = np.repeat(depths + np.isfinite(cuts), 2)
 
     usual = _usual_depth(size)
     paths = depths + usual[np.bincount(sample_nodes, minlength=len(depths))]
-    return np.where(is_unknown, np.nan, 0.5 ** (paths[point_nodes].mean(axis=1) / usual[size]))
+    return np.where(is_unknown, np.nan, 0.5 ** (paths[point_nodes].mean(axis=0) / usual[size]))
+
+
+def _random_cuts(
+    samples: np.ndarray, nodes: np.ndarray, node_count: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, an axis on which its samples differ and a cut within their range; infinity for a leaf."""
+    low, high = (np.full((samples.shape[1], node_count), bound) for bound in (np.inf, -np.inf))
+    for axis, values in enumerate(samples.T):
+        np.minimum.at(low[axis], nodes, values)
+        np.maximum.at(high[axis], nodes, values)
+    can_cut = high > low
+    inner = np.flatnonzero(can_cut.any(axis=0))
+    axes, cuts = np.zeros(node_count, int), np.full(node_count, np.inf)
+    axes[inner] = (can_cut[:, inner] * random.uniform(1, 2, (len(low), len(inner)))).argmax(axis=0)
+    cuts[inner] = random.uniform(low[axes[inner], inner], high[axes[inner], inner])
+    return axes, cuts
+
+
+def _descend(points: np.ndarray, nodes: np.ndarray, axes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The child that each point goes to. The last axis of ``nodes`` runs over the points."""
+    coordinates = points.take(axes.take(nodes) + np.arange(len(points)) * points.shape[1])
+    return 2 * nodes + (coordinates > cuts.take(nodes))

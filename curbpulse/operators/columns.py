@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructType
 from curbpulse.functions.clock import calendar_fields, minutes_between, wall_time
 from curbpulse.functions.parsing import month_in_name, parse_timestamp, try_parse_timestamp
 from curbpulse.functions.values import count_true, is_missing
+from curbpulse.operators.groups import Groups, Keys
 from curbpulse.schema import DROPOFF, MEASURES, PASSENGERS, PICKUP, RAW_MEASURE_NAMES, SOURCE_FILE, TIMESTAMP, VENDOR
 
 NARROW_TYPES = {PASSENGERS: "int", VENDOR: "smallint"}
@@ -29,8 +30,16 @@ def present_measures(rows: DataFrame, measures: Sequence[str] = MEASURES) -> lis
 
 def stack_measures(series: DataFrame, keep: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
     """A row per non-null value: the ``keep`` columns, the name of its ``measure``, and the ``demand``."""
-    stacked = series.unpivot(list(keep), present_measures(series, measures), "measure", "demand")
-    return stacked.dropna(subset=["demand"])
+    names = present_measures(series, measures)
+    # Unlike unpivot, inline keeps the table's partitioning.
+    values = F.inline(F.array(*(F.struct(F.lit(name).alias("measure"), F.col(name).alias("demand")) for name in names)))
+    return series.select(*keep, values).where(F.isnotnull("demand"))
+
+
+def stack_by_measure(series: DataFrame, by: Keys = (), time: str = PICKUP) -> tuple[DataFrame, Groups]:
+    """:func:`stack_measures` with the keys and the time, and the groups of one series and measure."""
+    groups = Groups.of(series, by)
+    return stack_measures(groups.gathered(series), [*by, time]), groups.subdivided("measure")
 
 
 def read_time(rows: DataFrame, name: str, strict: bool = False) -> Column:

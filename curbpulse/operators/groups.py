@@ -57,6 +57,10 @@ class Groups:
         self.require_small()
         return Window.partitionBy(*self.keys)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows partitioned by group if all are small, so that later work by finer keys needs no shuffle."""
+        return rows.repartition(*self.keys) if self.keys and self.all_small else rows
+
     def subdivided(self, *keys: str) -> Groups:
         """The groups split further by more keys."""
         return replace(self, keys=(*self.keys, *keys))

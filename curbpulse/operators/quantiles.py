@@ -29,8 +29,9 @@ def quantiles(
     if not others:
         rows = rows.where(as_column(value).isNotNull())
     if groups.all_small:
-        found = rows.groupBy(*groups).agg(_percentile(value, probabilities).alias("_found"), *named(others))
-        return _unpack(found, probabilities)
+        # As a plain aggregate, percentile would serialize every group's values, which costs more than a sort.
+        found = with_quantiles(rows, groups, value, {f"_{name}": each for name, each in probabilities.items()})
+        return found.groupBy(*groups).agg(*named(others), *(F.max(f"_{name}").alias(name) for name in probabilities))
     found = _quantiles_by_rank(rows, groups, value, probabilities)
     return join_on(rows.groupBy(*groups).agg(*named(others)), found, groups) if others else found
 
@@ -39,8 +40,9 @@ def with_quantiles(rows: DataFrame, by: Keys, value: ColumnLike, probabilities:
     """Give every row its group's quantiles, a column per named probability."""
     groups = Groups.of(rows, by)
     if groups.all_small:
-        found = rows.withColumn("_found", _percentile(value, probabilities).over(groups.window()))
-        return _unpack(found, probabilities)
+        found = rows.withColumn("_found", F.percentile(value, list(probabilities.values())).over(groups.window()))
+        unpacked = {name: F.get("_found", index) for index, name in enumerate(probabilities)}
+        return found.withColumns(unpacked).drop("_found")
     return join_on(rows, materialize(_quantiles_by_rank(rows, groups, value, probabilities)), groups)
 
 
@@ -70,14 +72,6 @@ def value_at_quantile(probability: float) -> Column:
     return lower + (upper - lower) * F.max(rank % 1)
 
 
-def _percentile(value: ColumnLike, probabilities: Mapping[str, float]) -> Column:
-    return F.percentile(value, list(probabilities.values()))
-
-
-def _unpack(rows: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
-    return rows.withColumns({name: F.get("_found", index) for index, name in enumerate(probabilities)}).drop("_found")
-
-
 def _quantiles_by_rank(
     rows: DataFrame, groups: Groups, value: ColumnLike, probabilities: Mapping[str, float]
 ) -> DataFrame:

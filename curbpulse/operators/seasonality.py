@@ -46,8 +46,9 @@ def decompose(series: DataFrame, by: Keys = (), value: str = PASSENGER_DEMAND, t
 
 def weekly_profile(series: DataFrame, by: Keys = (), value: str = TAXI_DEMAND, time: str = PICKUP) -> DataFrame:
     """Each series' mean and median in each of the week's 168 hours, ranked from the highest median down."""
-    known = series.dropna(subset=[time, value]).withColumns(calendar_fields(time, "dayofweek", "hour"))
-    slots = Groups.of(series, by).subdivided("dayofweek", "hour")
+    groups = Groups.of(series, by)
+    slots = groups.subdivided("dayofweek", "hour")
+    known = groups.gathered(series.dropna(subset=[time, value])).withColumns(calendar_fields(time, "dayofweek", "hour"))
     profile = quantiles(known, slots, value, {"median_demand": 0.5}, n=F.count("*"), mean_demand=F.avg(value))
     ranking = Window.partitionBy(*by).orderBy(F.desc("median_demand"), "dayofweek", "hour")
     return profile.withColumn("peak_rank", F.row_number().over(ranking))

@@ -33,6 +33,7 @@ LARGE_P_POLYNOMIAL = (1.7339, 0.93202, -0.12745, -0.010368)
 # A column depends on those before it if less than this share of its length is its own.
 RANK_TOLERANCE = 1e-11
 MERGE_FAN_IN = 32
+CHUNK_ROWS = 1024
 
 # origin is subtracted from the levels; head holds the first values, which only shorter lags can use.
 _SUMMARY = "origin double, head array<double>, factor array<double>"
@@ -156,10 +157,12 @@ def _design(levels: np.ndarray, lags: int) -> np.ndarray:
 
 
 def _factor(*parts: np.ndarray) -> np.ndarray:
-    """The square triangular factor of the stacked rows."""
+    """The square triangular factor of the stacked rows, taken in chunks that fit the processor's cache."""
     rows = np.vstack(parts)
-    width = rows.shape[1]
-    return np.linalg.qr(np.pad(rows, [(0, max(width - len(rows), 0)), (0, 0)]), mode="r")
+    factor = np.zeros((rows.shape[1],) * 2)
+    for start in range(0, len(rows), CHUNK_ROWS):
+        factor = np.linalg.qr(np.vstack([rows[start : start + CHUNK_ROWS], factor]), mode="r")
+    return factor
 
 
 def _square(flat: Sequence[float]) -> np.ndarray:

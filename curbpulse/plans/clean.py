@@ -48,11 +48,8 @@ def screen(
     parsed = standardize_timestamp(lines.withColumn("_is_incomplete", is_incomplete))
     pooled = parsed.withColumn(TIMESTAMP, F.when(~F.col("_is_incomplete"), F.col(TIMESTAMP)))
     groups = Groups.of(lines, by)
-    if by and groups.all_small:
-        # One shuffle then serves both the removal of repeats and the fences.
-        pooled = pooled.repartition(*by)
     firsts = (
-        keep_first(pooled, [*by, "_is_incomplete", TIMESTAMP], order)
+        keep_first(groups.gathered(pooled), [*by, "_is_incomplete", TIMESTAMP], order)
         .withColumn(REMOVED_BY, F.when(F.col("_is_incomplete"), DROP_NULLS))
         .drop("_is_incomplete", *([order] if order else []))
     )

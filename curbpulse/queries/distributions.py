@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbpulse.models.isolation import isolation_scores
 from curbpulse.operators import distribution, outliers
-from curbpulse.operators.columns import stack_measures
-from curbpulse.operators.groups import Groups
+from curbpulse.operators.columns import stack_by_measure, stack_measures
 from curbpulse.operators.profile import describe
 from curbpulse.queries import sql_fragments as sql
 from curbpulse.schema import MEASURES, PICKUP, SERIES
@@ -18,11 +17,6 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hourly_series")
 
 
-def _values(series: DataFrame) -> tuple[DataFrame, Groups, str]:
-    """A row per value, the groups of one series and measure, and the name of the value column."""
-    return stack_measures(series, [SERIES, PICKUP]), Groups.of(series, [SERIES]).subdivided("measure"), "demand"
-
-
 def describe_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of both measures of every series."""
     return describe(_series(spark, data_dir), MEASURES, [SERIES])
@@ -39,7 +33,8 @@ DESCRIBE_SERIES_SQL = """
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles and outlier fences of each series and measure."""
-    return outliers.iqr_fences(*_values(_series(spark, data_dir)))
+    values, groups = stack_by_measure(_series(spark, data_dir), [SERIES])
+    return outliers.iqr_fences(values, groups, "demand")
 
 
 IQR_FENCES_SQL = f"SELECT DISTINCT series_id, measure, q1, q3, iqr, lower, upper FROM {_FENCED_VALUES}"
@@ -47,7 +42,8 @@ IQR_FENCES_SQL = f"SELECT DISTINCT series_id, measure, q1, q3, iqr, lower, upper
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind a box plot of each series and measure."""
-    return distribution.box_summary(*_values(_series(spark, data_dir)))
+    values, groups = stack_by_measure(_series(spark, data_dir), [SERIES])
+    return distribution.box_summary(values, groups, "demand")
 
 
 BOX_SUMMARY_SQL = f"""
@@ -60,7 +56,8 @@ BOX_SUMMARY_SQL = f"""
 
 def letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested tail quantiles behind a letter-value plot of each series and measure."""
-    return distribution.letter_values(*_values(_series(spark, data_dir)))
+    values, groups = stack_by_measure(_series(spark, data_dir), [SERIES])
+    return distribution.letter_values(values, groups, "demand")
 
 
 def _interpolated(probability: str) -> str:
@@ -79,8 +76,8 @@ LETTER_VALUES_SQL = f"""
 
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gaussian density curve behind a violin plot of each series and measure."""
-    values = stack_measures(_series(spark, data_dir), [SERIES])
-    return distribution.kernel_density(values, [SERIES, "measure"], "demand")
+    values, groups = stack_by_measure(_series(spark, data_dir), [SERIES])
+    return distribution.kernel_density(values, groups, "demand")
 
 
 KERNEL_DENSITY_SQL = f"""
@@ -96,7 +93,8 @@ KERNEL_DENSITY_SQL = f"""
 
 def treat_demand_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value with outliers capped at the fences or replaced by the median, and its logarithm."""
-    return outliers.treat_outliers(*_values(_series(spark, data_dir).dropna(subset=[PICKUP])))
+    values, groups = stack_by_measure(_series(spark, data_dir).dropna(subset=[PICKUP]), [SERIES])
+    return outliers.treat_outliers(values, groups, "demand")
 
 
 _TIMED_VALUES = f"(FROM {sql.STACKED_SERIES} WHERE tpep_pickup_datetime IS NOT NULL)"

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbpulse.operators import ordering, seasonality, stationarity, trend
 from curbpulse.operators.autocorrelation import autocorrelations, correlogram_lags, with_bartlett_band, with_flat_bands
-from curbpulse.operators.columns import SERIES_CALENDAR, stack_measures, with_calendar
+from curbpulse.operators.columns import SERIES_CALENDAR, stack_by_measure, with_calendar
 from curbpulse.operators.grid import fill_gaps
-from curbpulse.operators.groups import Groups
 from curbpulse.operators.resample import roll_up
 from curbpulse.operators.windows import with_rolling_stats
 from curbpulse.queries import sql_fragments as sql
@@ -245,9 +244,7 @@ AUTOCORRELATION_FULL_SQL = f"""
 
 def acf_bartlett(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short-lag autocorrelation of both measures, with Bartlett's widening 95% band."""
-    series = _series(spark, data_dir)
-    groups = Groups.of(series, BY).subdivided("measure")
-    values = stack_measures(series, [SERIES, PICKUP])
+    values, groups = stack_by_measure(_series(spark, data_dir), BY)
     return with_bartlett_band(autocorrelations(values, groups, "demand", max_lag=correlogram_lags()), groups)
 
 
