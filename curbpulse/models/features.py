@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbpulse.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK
 from curbpulse.operators.columns import SERIES_CALENDAR, with_calendar
-from curbpulse.operators.groups import Groups, Keys
+from curbpulse.operators.groups import Keys, large_groups_apart
 from curbpulse.operators.windows import with_hour_lags, with_rolling_stats
 from curbpulse.reporting import step
 from curbpulse.schema import PICKUP, TAXI_DEMAND
@@ -24,9 +24,10 @@ def observed(series: DataFrame, by: Keys = ()) -> DataFrame:
     return series.select(*by, PICKUP, TAXI_DEMAND).dropna(subset=[PICKUP, TAXI_DEMAND])
 
 
+@large_groups_apart
 def feature_table(series: DataFrame, by: Keys = ()) -> DataFrame:
     """Each hour's trips with calendar fields, those of an hour, a day and a week ago, and trailing statistics."""
-    trailing = with_rolling_stats(observed(series, by), Groups.of(series, by), TAXI_DEMAND, skip=1)
+    trailing = with_rolling_stats(observed(series, by), by, TAXI_DEMAND, skip=1)
     return with_calendar(with_hour_lags(trailing, by, TAXI_DEMAND, LAG_HOURS)).select(
         *by, PICKUP, TAXI_DEMAND, *SERIES_CALENDAR, *LAG_FEATURES, "rolling_mean", "rolling_std"
     )
@@ -34,7 +35,7 @@ def feature_table(series: DataFrame, by: Keys = ()) -> DataFrame:
 
 @step("feature table")
 def run_feature_table(series: DataFrame, output: str, by: Sequence[str] = ()) -> DataFrame:
-    """Store :func:`feature_table` as ``features.parquet``."""
+    """Store each hour's calendar fields, lags and trailing statistics as ``features.parquet``."""
     return write_parquet(feature_table(series, by), f"{output}/features.parquet")
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbpulse.operators.groups import Groups, Keys, with_group_facts
+from curbpulse.operators.groups import Groups, Keys, large_groups_apart, with_group_facts
 from curbpulse.schema import MEASURES, PICKUP
 
 TREES = 64
@@ -21,6 +21,7 @@ POOL_ROWS = 4096
 OUTLIER_SCORE = 0.65
 
 
+@large_groups_apart
 def isolation_scores(series: DataFrame, by: Keys = (), threshold: float = OUTLIER_SCORE, seed: int = 7) -> DataFrame:
     """Add each row's ``anomaly_score``, between 0 and 1 with 0.5 unremarkable, and ``is_outlier``.
 

@@ -70,9 +70,6 @@ def examples(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     framed = with_hour_frames(hours, by, PICKUP, _same_hour_before, back=HOURS_PER_WEEK)
     is_wanted = F.isnotnull("_step") | (F.col(DAY) < BACKTEST_DAY)
-    known = F.array_compact("_same_hour")
-    middle = F.slice(F.sort_array(known), F.ceil(F.size(known) / 2).cast("int"), 2 - F.size(known) % 2)
-    usual_at_hour = F.when(F.size(known) > 0, F.array_min(middle) / 2 + F.array_max(middle) / 2)
     is_flat = F.col("_dawn.spread") < FLAT_SWING * F.col("_dawn.mean")
     naive = F.coalesce(F.when(is_flat, F.col("_dawn.value")), "_usual", "_dawn.mean", "_own_mean")
     earlier_demand = {
@@ -83,7 +80,7 @@ def examples(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     }
     return (
         join_on(framed.where(is_wanted), _state_at_dawn(hours, Groups.of(series, by)), [*by, DAY])
-        .withColumn("_usual", usual_at_hour)
+        .withColumn("_usual", _median_of(F.col("_same_hour")))
         .withColumn(SCALE, F.greatest(naive, F.lit(1.0)))
         .select(
             *by,
@@ -109,6 +106,13 @@ def _same_hour_before(window: WindowSpec) -> dict[str, Column]:
     }
 
 
+def _median_of(values: Column) -> Column:
+    """The median of an array's non-null values."""
+    known = F.sort_array(F.array_compact(values))
+    middle = (F.size(known) - 1) / 2
+    return F.get(known, F.floor(middle).cast("int")) / 2 + F.get(known, F.ceil(middle).cast("int")) / 2
+
+
 def _state_at_dawn(hours: DataFrame, groups: Groups) -> DataFrame:
     """For each series and day, the last value, time, mean and spread of the latest earlier day with rows."""
     seen_at = F.when(F.isnotnull(TAXI_DEMAND), F.col(PICKUP))

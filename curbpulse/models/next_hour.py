@@ -25,7 +25,7 @@ from curbpulse.models.trees import (
     time_of_week,
     training_set,
 )
-from curbpulse.operators.groups import Groups, join_on, with_group_facts
+from curbpulse.operators.groups import Groups, Keys, join_on, large_groups_apart, with_group_facts
 from curbpulse.operators.ordering import POSITION, with_position
 from curbpulse.operators.windows import ROLLING_ROWS, with_hour_lags, with_row_frames
 from curbpulse.reporting import step
@@ -53,7 +53,8 @@ _SCORES_SCHEMA = (
 )
 
 
-def examples(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+@large_groups_apart
+def examples(series: DataFrame, by: Keys = ()) -> DataFrame:
     """Each observed hour with its features, all relative to the mean of the up to 24 rows before it."""
 
     def earlier_rows(window: WindowSpec) -> dict[str, Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,14 +16,16 @@ from curbpulse.workspace import materialize
 
 @dataclass(frozen=True)
 class Groups:
-    """The key columns of a table, with its size and that of its largest group.
+    """The key columns of a table, with the number of its groups and their sizes in rows.
 
     The sizes are upper bounds for anything filtered or aggregated from that table, so one measurement
     can be passed as ``by`` to a whole chain of operators.
     """
 
     keys: tuple[str, ...]
+    count: int
     total_rows: int
+    smallest: int
     largest: int
     limit: int
 
@@ -36,8 +39,9 @@ class Groups:
     @classmethod
     def from_counts(cls, counts: DataFrame, by: Keys) -> Groups:
         """The groups of a table whose rows per group are already known, in the column ``count``."""
-        [(total_rows, largest)] = counts.agg(F.sum("count"), F.max("count")).collect()
-        return cls(tuple(by), total_rows or 0, largest or 0, group_limit(counts.sparkSession, total_rows or 0))
+        [sizes] = counts.agg(F.count("*"), F.sum("count"), F.min("count"), F.max("count")).collect()
+        count, total_rows, smallest, largest = (size or 0 for size in sizes)
+        return cls(tuple(by), count, total_rows, smallest, largest, group_limit(counts.sparkSession, total_rows))
 
     def __iter__(self) -> Iterator[str]:
         return iter(self.keys)
@@ -47,6 +51,11 @@ class Groups:
         """Whether every group may be handled whole by one task."""
         return self.largest <= self.limit
 
+    @property
+    def many_and_mixed(self) -> bool:
+        """Whether there are both small and large groups, and too many for a row per group to be a small table."""
+        return self.smallest <= self.limit < min(self.largest, self.count)
+
     def require_small(self) -> None:
         """Guard an operation that sends each group to one task."""
         if not self.all_small:
@@ -73,7 +82,8 @@ Route = Callable[[DataFrame, Groups], DataFrame]
 def join_on(rows: DataFrame, other: DataFrame, by: Keys, how: str = "left") -> DataFrame:
     """Join on equal keys, null matching null, and keep one copy of the keys.
 
-    Without keys ``other`` must have at most one row, whose values every row receives.
+    Spark broadcasts ``other`` if its size allows, and otherwise adaptive execution splits a hot key's side
+    of the join. Without keys ``other`` must have at most one row, whose values every row receives.
     """
     keys = list(by)
     if not keys:
@@ -84,11 +94,7 @@ def join_on(rows: DataFrame, other: DataFrame, by: Keys, how: str = "left") -> D
 
 
 def with_group_facts(rows: DataFrame, groups: Groups, **facts: Column) -> DataFrame:
-    """Give every row aggregates of its group.
-
-    Small groups use a window. Otherwise the aggregates are stored and joined back: Spark broadcasts them
-    if they are few, and adaptive execution splits a hot key's side of the join if they are not.
-    """
+    """Give every row aggregates of its group: by a window if the groups are small, or else by a join."""
     if groups.all_small:
         return rows.withColumns({name: fact.over(groups.window()) for name, fact in facts.items()})
     return join_on(rows, materialize(rows.groupBy(*groups).agg(*named(facts))), groups)
@@ -106,13 +112,28 @@ def route_by_size(rows: DataFrame, groups: Groups, small: Route, large: Route) -
     """Send the small groups through one implementation and the large ones through another."""
     if groups.all_small:
         return small(rows, groups)
-    sizes = rows.groupBy(*groups).agg(F.count("*").alias("_size"))
-    large_sizes = materialize(sizes.where(F.col("_size") > groups.limit))
-    large_rows = large_sizes.agg(F.sum("_size")).first()[0]
-    marked = join_on(rows, large_sizes, groups)
+    large_counts = materialize(rows.groupBy(*groups).count().where(F.col("count") > groups.limit))
+    large_groups = replace(Groups.from_counts(large_counts, groups), limit=groups.limit)
+    marked = join_on(rows, large_counts.withColumnRenamed("count", "_size"), groups)
     result = small(marked.where(F.isnull("_size")).drop("_size"), replace(groups, largest=groups.limit))
-    if large_rows is None:
+    if large_groups.count == 0:
         return result
-    return result.unionByName(
-        large(marked.where(F.isnotnull("_size")).drop("_size"), replace(groups, total_rows=large_rows))
-    )
+    return result.unionByName(large(marked.where(F.isnotnull("_size")).drop("_size"), large_groups))
+
+
+def large_groups_apart(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator of ``(rows, by, ...)`` once on the large groups and once on the rest, if those are many.
+
+    One hot series then does not force millions of short ones down the costlier route, and what gets joined
+    back to its rows stays small enough to broadcast. The operator always receives ``by`` measured.
+    """
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, by: Keys = (), *arguments, **options) -> DataFrame:
+        def route(part: DataFrame, part_groups: Groups) -> DataFrame:
+            return operator(part, part_groups, *arguments, **options)
+
+        groups = Groups.of(rows, by)
+        return route_by_size(rows, groups, route, route) if groups.many_and_mixed else route(rows, groups)
+
+    return run

@@ -1,10 +1,12 @@
 """Finding, dropping and filling missing values. Null and NaN both count as missing."""
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbpulse.concurrency import together
 from curbpulse.functions.values import count_true, finite, is_floating, is_missing
 from curbpulse.operators.groups import Keys
 from curbpulse.operators.quantiles import quantiles
@@ -51,8 +53,11 @@ def impute(rows: DataFrame, strategies: Mapping[str, str]) -> DataFrame:
     Infinities are filled too. ``n_missing`` counts how many of a row's values were lacking.
     """
     known = {name: finite(name) if is_floating(rows.schema[name]) else F.col(name) for name in strategies}
-    filled = {}
-    for name, strategy in strategies.items():
-        found = _FILL_VALUES[strategy](rows.select(known[name].alias("known")).dropna()).first()
-        filled[name] = F.coalesce(known[name], F.lit(found[0] if found else None))
-    return rows.withColumns({**filled, "n_missing": count_true(value.isNull() for value in known.values())})
+
+    def filled(name: str) -> Column:
+        found = _FILL_VALUES[strategies[name]](rows.select(known[name].alias("known")).dropna()).first()
+        return F.coalesce(known[name], F.lit(found[0] if found else None))
+
+    columns = together(rows.sparkSession, *(functools.partial(filled, name) for name in strategies))
+    n_missing = count_true(value.isNull() for value in known.values())
+    return rows.withColumns({**dict(zip(strategies, columns)), "n_missing": n_missing})

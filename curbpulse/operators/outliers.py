@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curbpulse.functions.clock import HOURS_PER_WEEK, add_hours
 from curbpulse.functions.values import ColumnLike, as_column, nan_to_null
 from curbpulse.operators.columns import present_measures, stack_measures
-from curbpulse.operators.groups import Groups, Keys, join_on, route_by_size
+from curbpulse.operators.groups import Groups, Keys, join_on, large_groups_apart, route_by_size
 from curbpulse.operators.ordering import union_all
 from curbpulse.operators.quantiles import QUARTILES, quantiles, with_quantiles
 from curbpulse.schema import MEASURES, PICKUP
@@ -48,6 +48,7 @@ def opening_fences(series: DataFrame, by: Keys, time: str = PICKUP, hours: int =
     return iqr_fences(stack_measures(opening, keys), [*keys, "measure"], "demand")
 
 
+@large_groups_apart
 def flag_outliers(
     rows: DataFrame,
     by: Keys = (),

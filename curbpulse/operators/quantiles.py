@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.functions.values import ColumnLike, as_column, named
-from curbpulse.operators.groups import Groups, Keys, join_on
+from curbpulse.operators.groups import Groups, Keys, join_on, large_groups_apart
 from curbpulse.operators.running import total_seen, with_running
 from curbpulse.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
+@large_groups_apart
 def quantiles(
     rows: DataFrame, by: Keys, value: ColumnLike, probabilities: Mapping[str, float], **others: Column
 ) -> DataFrame:
@@ -36,6 +37,7 @@ def quantiles(
     return join_on(rows.groupBy(*groups).agg(*named(others)), found, groups) if others else found
 
 
+@large_groups_apart
 def with_quantiles(rows: DataFrame, by: Keys, value: ColumnLike, probabilities: Mapping[str, float]) -> DataFrame:
     """Give every row its group's quantiles, a column per named probability."""
     groups = Groups.of(rows, by)

@@ -6,20 +6,20 @@ with one extra row that sums up the group's earlier slices, so a window within t
 answer as a window over the whole group. The rows themselves are shuffled once.
 """
 
-import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbpulse.functions.values import ColumnLike, as_column, named
 from curbpulse.operators.groups import Groups, Keys
 from curbpulse.settings import task_count
 
-SAMPLES_PER_SLICE = 64
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+ROWS_PER_SLICE = 4_000_000
+MAX_SLICES = 16_384
+SAMPLES_PER_SLICE = 40
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ def with_running(rows: DataFrame, by: Keys, order: Sequence[str], **folds: Fold)
     if groups.all_small:
         return rows.withColumns(_over_earlier_rows(folds, groups.window().orderBy(*ascending(order))))
 
-    slice_count = min(task_count(rows.sparkSession), math.ceil(4 * groups.total_rows / groups.limit))
+    slice_count = _slice_count(rows.sparkSession, groups)
     key = F.struct(F.xxhash64(F.lit(0), *groups).alias("group"), sort_key(order).alias("place"))
     sliced, is_divided = _cut_into_slices(rows, key, slice_count, groups.total_rows)
     summaries = {name: fold.summary(F.col(name), order) for name, fold in folds.items()}
@@ -107,12 +107,18 @@ def _over_earlier_rows(folds: dict[str, Fold], window: WindowSpec) -> dict[str,
     return {name: fold.aggregate(F.col(name)).over(earlier) for name, fold in folds.items()}
 
 
+def _slice_count(spark: SparkSession, groups: Groups) -> int:
+    """Enough slices to keep the cluster busy and each sort in memory, but none that are needlessly tiny."""
+    for_parallelism = min(task_count(spark), math.ceil(4 * groups.total_rows / groups.limit))
+    return min(max(for_parallelism, math.ceil(groups.total_rows / ROWS_PER_SLICE)), MAX_SLICES)
+
+
 def _cut_into_slices(rows: DataFrame, key: Column, slice_count: int, total_rows: int) -> tuple[DataFrame, Column]:
     """Number the slices of ``key`` in ``_slice``; also give a test for groups that a boundary divides.
 
-    The sample only balances the slices: any boundaries give the same result. They are fixed as a literal
-    so that every pass and every retried task sees the same ones, which ``repartitionByRange`` does not
-    promise.
+    The sample only balances the slices: any boundaries give the same result. They are collected, one per
+    slice, so that every pass and every retried task sees the same ones, which ``repartitionByRange`` does
+    not promise.
     """
     fraction = min(1.0, SAMPLES_PER_SLICE * slice_count / total_rows)
     sample = rows.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
@@ -121,8 +127,8 @@ def _cut_into_slices(rows: DataFrame, key: Column, slice_count: int, total_rows:
         lambda number: F.get("keys", (number / slice_count * F.size("keys")).cast("int")),
     )
     chosen = sample.select(F.array_compact(evenly_spaced).alias("boundaries"))
-    as_json = chosen.select(F.to_json("boundaries", _EXACT_TIMES)).first()[0]
-    boundaries = F.from_json(F.lit(as_json), chosen.schema[0].dataType, _EXACT_TIMES)
+    fixed = chosen.toArrow()
+    boundaries = rows.sparkSession.createDataFrame(fixed, chosen.schema).scalar()
 
     # Binary search for the number of boundaries at or below the key, one projection per step.
     sliced = rows.withColumns({"_key": key, "_slice": F.lit(0)})
@@ -130,5 +136,5 @@ def _cut_into_slices(rows: DataFrame, key: Column, slice_count: int, total_rows:
         further = F.col("_slice") + 2**power
         is_past = F.get(boundaries, further - 1) <= F.col("_key")
         sliced = sliced.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
-    divided = sorted({boundary["group"] for boundary in json.loads(as_json)})
+    divided = fixed["boundaries"][0].values.field("group").unique().to_pylist()
     return sliced, F.col("_key.group").isin(divided)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbpulse.functions.clock import MICROS_PER_HOUR, epoch_micros
 from curbpulse.functions.values import ColumnLike, nan_to_null
-from curbpulse.operators.groups import Groups, Keys
+from curbpulse.operators.groups import Groups, Keys, large_groups_apart
 from curbpulse.operators.ordering import with_position
 from curbpulse.operators.running import ascending
 from curbpulse.schema import PASSENGER_DEMAND, PICKUP
@@ -33,6 +33,7 @@ def overlapping_blocks(rows: DataFrame, index: str, size: int, back: int, ahead:
     return rows.withColumn(BLOCK, F.explode(blocks)).withColumn(IS_OWN, F.col(BLOCK) == F.floor(place / size))
 
 
+@large_groups_apart
 def with_row_frames(
     rows: DataFrame, by: Keys, order: Sequence[str], frames: Frames, back: int, position: str | None = None
 ) -> DataFrame:

@@ -17,9 +17,10 @@ from curbpulse.workspace import materialize
 
 @step("demand ETL")
 def run_etl(spark: SparkSession, source: Source, output: str) -> DataFrame:
-    """One clean hourly series per monthly trip file. A ``source`` of None means the configured one.
+    """One clean hourly series per monthly trip file.
 
-    Only the scan of two columns and a partial aggregation touch the trips; all else works on hours.
+    A ``source`` of None means the configured one. Only a narrow scan and a partial aggregation touch the
+    trips; all else works on hours.
     """
     return run_clean(run_ingest(spark, source, output), output, BY_FILE)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbpulse.models.isolation import isolation_scores
 from curbpulse.operators import distribution, outliers
-from curbpulse.operators.columns import stack_by_measure, stack_measures
+from curbpulse.operators.columns import stack_by_measure
 from curbpulse.operators.profile import describe
 from curbpulse.queries import sql_fragments as sql
 from curbpulse.schema import MEASURES, PICKUP, SERIES

@@ -52,6 +52,12 @@ def test_a_hot_key_and_a_hot_instant_are_spread_over_all_tasks(spark, limit_grou
     assert numbered[numbered.key == -1].sort_values(["time", "id"]).position.tolist() == list(range(20_000))
 
 
+def test_a_measured_table_that_was_filtered_to_nothing(spark, limit_groups):
+    limit_groups(10)
+    rows = spark.range(100)
+    assert with_position(rows.where("id > 100"), Groups.of(rows, []), ["id"]).isEmpty()
+
+
 def test_a_large_group_is_refused_a_plain_window(spark, limit_groups):
     limit_groups(10)
     with pytest.raises(ValueError, match="too large for one task"):

@@ -1,5 +1,6 @@
 """The physical plans have the shape that large inputs need."""
 
+import itertools
 import re
 
 import pytest
@@ -12,17 +13,29 @@ from curbpulse.models.isolation import isolation_scores
 from curbpulse.operators.autocorrelation import autocorrelations
 from curbpulse.operators.columns import after, from_month_start
 from curbpulse.operators.demand import hourly_totals
+from curbpulse.operators.groups import Groups
 from curbpulse.operators.ordering import head
-from curbpulse.operators.outliers import drop_outliers
+from curbpulse.operators.outliers import drop_outliers, flag_outliers
+from curbpulse.operators.seasonality import weekly_profile
 from curbpulse.operators.trend import with_hourly_trend
 from curbpulse.operators.zones import hotspots
 from curbpulse.plans.intake import with_verdict
-from curbpulse.schema import DISTANCE, FARE, PASSENGER_DEMAND, PICKUP, PICKUP_ZONE, ROW_SEQ, SERIES, SOURCE_FILE
+from curbpulse.schema import (
+    DISTANCE,
+    FARE,
+    PASSENGER_DEMAND,
+    PICKUP,
+    PICKUP_ZONE,
+    ROW_SEQ,
+    SERIES,
+    SOURCE_FILE,
+    TAXI_DEMAND,
+)
 from curbpulse.settings import GROUP_LIMIT_SETTING, HISTORY_CUTOFF
 from curbpulse.sources.exports import parse_exports
 from curbpulse.sources.tables import read_table, table_path
 from curbpulse.sources.trips import read_trip_files
-from tests.support import hour, plan_of, write_file
+from tests.support import assert_same_table, hour, plan_of, write_file
 
 
 def shuffles(rows: DataFrame) -> int:
@@ -51,7 +64,11 @@ def test_short_series_are_shuffled_once(spark, small, operator):
 def test_rows_of_large_groups_are_fenced_without_being_shuffled(spark, small, limit_groups):
     limit_groups(50)
     fenced = drop_outliers(read_table(spark, small, "trips"), [PICKUP_ZONE], [DISTANCE, FARE])
-    assert shuffles(fenced) == 0 and "percentile" not in plan_of(fenced)
+    branches = plan_of(fenced).split("Union\n")[1].splitlines()
+    small_zones = "\n".join(itertools.takewhile(lambda line: line.lstrip().startswith(":"), branches))
+    large_zones = "\n".join(itertools.dropwhile(lambda line: line.lstrip().startswith(":"), branches))
+    assert shuffles(fenced) == 1 and "Exchange hashpartitioning" in small_zones
+    assert "FileScan" in large_zones and not re.search(r"\bExchange |percentile", large_zones)
 
 
 @pytest.fixture
@@ -71,15 +88,30 @@ def test_nothing_is_broadcast_against_sparks_size_check(cramped, small):
     assert "Broadcast" not in plan_of(with_verdict(trips, zones)) + plan_of(hotspots(trips, zones))
 
 
-@pytest.mark.parametrize("operator", [drop_outliers, with_hourly_trend])
-def test_a_hot_series_is_split_when_its_facts_cannot_be_broadcast(cramped, operator):
+def skewed_series(session) -> DataFrame:
+    """About a thousand short series, and one with a third of all rows."""
     number = F.col("id")
-    series = cramped.range(60_000, numPartitions=8).select(
+    return session.range(60_000, numPartitions=8).select(
         F.when(number % 3 == 0, -1).otherwise(number % 997).alias(SERIES),
         add_hours(wall_time(EPOCH), number).alias(PICKUP),
         F.xxhash64(number).alias(PASSENGER_DEMAND),
+        F.floor(1000 / (F.pmod(F.xxhash64(number), F.lit(99)) + 1)).alias(TAXI_DEMAND),
     )
-    result = operator(series, [SERIES])
+
+
+@pytest.mark.parametrize("operator", [flag_outliers, feature_table, weekly_profile])
+def test_many_short_series_keep_their_plain_route_beside_a_hot_one(spark, limit_groups, operator):
+    series = skewed_series(spark)
+    limit_groups(10**6)
+    whole = operator(series, [SERIES]).toArrow()
+    limit_groups(500)
+    assert Groups.of(series, [SERIES]).many_and_mixed
+    assert_same_table(operator(series, [SERIES]).toArrow(), whole)
+
+
+@pytest.mark.parametrize("operator", [drop_outliers, with_hourly_trend])
+def test_a_hot_series_is_split_when_its_facts_cannot_be_broadcast(cramped, operator):
+    result = operator(skewed_series(cramped), [SERIES])
     result.toArrow()
     assert "SortMergeJoin(skew=true)" in plan_of(result) and "Broadcast" not in plan_of(result)
 
