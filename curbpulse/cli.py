@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,12 @@ from curbpulse.plans.ingest import run_export, run_extract, run_ingest
 from curbpulse.plans.intake import run_export_load, run_landing, run_validation
 from curbpulse.plans.merge import run_merge
 from curbpulse.plans.zone_demand import run_zone_demand
+from curbpulse.queries import Query, catalog
 from curbpulse.schema import LINE_SEQ, SERIES, SOURCE_FILE
 from curbpulse.session import build_session
 from curbpulse.settings import DEFAULT_SOURCE, SOURCE_SETTING
 from curbpulse.sources.exports import read_exports
+from curbpulse.sources.sinks import write_by_suffix
 from curbpulse.sources.tables import read_hourly_lines, read_hourly_series
 from curbpulse.streaming.arrivals import read_arrivals
 from curbpulse.streaming.cleaning import DistinctTripStream, HourlyLineStream, OutlierAlertStream
@@ -82,6 +85,10 @@ def _run_stream(
     return stream.result()
 
 
+def _run_query(spark: SparkSession, job: Query, data: str, output: str | None) -> DataFrame:
+    return write_by_suffix(job(spark, data), output)
+
+
 def _calibrate_alerts(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Store the fences that the alert stream with the same output will use."""
     return OutlierAlertStream(spark, output).calibrate(read_hourly_series(spark, path))
@@ -133,16 +140,28 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="curbpulse", description="Cab demand analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, (runner, job, options) in COMMANDS.items():
-        description = job.__doc__.replace("``", "")
-        command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description, argument_default=argparse.SUPPRESS
-        )
+        command = commands.add_parser(name, argument_default=argparse.SUPPRESS, **_described(job))
         command.set_defaults(runner=runner, job=job)
         for option in (*options, "output"):
             command.add_argument(f"--{option}", **OPTIONS[option])
+    _add_queries(commands.add_parser("query", help="Run one of the ready-made queries over a data folder."))
     return parser
 
 
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    names = parser.add_subparsers(required=True, metavar="name")
+    for name, query in sorted(catalog().items()):
+        command = names.add_parser(name, **_described(query))
+        command.set_defaults(runner=_run_query, job=query)
+        command.add_argument("--data", required=True, help="the folder that holds the tables")
+        command.add_argument("--output", help="where to save the result, ending in .csv or .parquet")
+
+
+def _described(job: Callable) -> dict[str, str]:
+    description = re.sub(r":\w+:|`", "", job.__doc__)
+    return {"help": description.splitlines()[0].replace("%", "%%"), "description": description}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))

@@ -123,7 +123,7 @@ def run_tuning(
         return candidate, model, score(predict(model, held_out)).first()
 
     def baseline() -> float:
-        means = earlier.groupBy(*by).agg(F.avg(ACTUAL).alias(PREDICTION))
+        means = materialize(earlier.groupBy(*by).agg(F.avg(ACTUAL).alias(PREDICTION)))
         return join_on(held_out, means, by).agg(error_scores()["mae"]).first()[0]
 
     baseline_mae, *trials = together(spark, baseline, *(functools.partial(try_out, each) for each in candidates))

@@ -105,7 +105,7 @@ def remeasure(reduced: DataFrame, groups: Groups) -> tuple[DataFrame, Groups]:
     if groups.all_small:
         return reduced, groups
     stored = materialize(reduced)
-    return stored, Groups.of(stored, groups.keys)
+    return stored, replace(Groups.of(stored, groups.keys), limit=groups.limit)
 
 
 def route_by_size(rows: DataFrame, groups: Groups, small: Route, large: Route) -> DataFrame:

@@ -1,19 +1,14 @@
 """Outliers by Tukey's fences: values further than a multiple of the interquartile range from the quartiles."""
 
-import functools
-import itertools
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.functions.clock import HOURS_PER_WEEK, add_hours
 from curbpulse.functions.values import ColumnLike, as_column, nan_to_null
 from curbpulse.operators.columns import present_measures, stack_measures
-from curbpulse.operators.groups import Groups, Keys, join_on, large_groups_apart, route_by_size
-from curbpulse.operators.ordering import union_all
+from curbpulse.operators.groups import Groups, Keys, join_on, large_groups_apart
 from curbpulse.operators.quantiles import QUARTILES, quantiles, with_quantiles
 from curbpulse.schema import MEASURES, PICKUP
 from curbpulse.workspace import materialize
@@ -21,7 +16,6 @@ from curbpulse.workspace import materialize
 FENCE_FACTOR = 1.5
 OUTER_QUARTILES = {"q1": 0.25, "q3": 0.75}
 REMOVED_BY = "removed_by"
-REMOVED_IN = "removed_in_round"
 
 
 def fence_columns(factor: float = FENCE_FACTOR) -> dict[str, Column]:
@@ -55,6 +49,7 @@ def flag_outliers(
     columns: Sequence[str] = MEASURES,
     factor: float = FENCE_FACTOR,
     tolerance: float = 0.0,
+    weight: str | None = None,
 ) -> DataFrame:
     """Fence the columns one after another, each by the quartiles of the rows that passed the ones before.
 
@@ -68,7 +63,7 @@ def flag_outliers(
         surviving = F.when(F.isnull(REMOVED_BY), nan_to_null(name))
         fails = F.coalesce(is_outside(name, tolerance), F.lit(True))
         rows = (
-            with_quantiles(rows, groups, surviving, OUTER_QUARTILES)
+            with_quantiles(rows, groups, surviving, OUTER_QUARTILES, weight)
             .withColumns(fence_columns(factor))
             .withColumn(REMOVED_BY, F.coalesce(REMOVED_BY, F.when(fails, name)))
             .withColumnsRenamed({"lower": f"{name}_lower", "upper": f"{name}_upper"})
@@ -102,60 +97,3 @@ def treat_outliers(rows: DataFrame, by: Keys, value: str, factor: float = FENCE_
         F.when(is_outside(number), F.col("median")).otherwise(number).alias("median_filled"),
         F.when(number >= 0, F.log1p(number)).alias("logged"),
     )
-
-
-def peel_outliers(
-    rows: DataFrame, by: Keys = (), columns: Sequence[str] = MEASURES, factor: float = FENCE_FACTOR
-) -> DataFrame:
-    """Repeat :func:`flag_outliers` on the survivors until it removes nothing. No value may be missing.
-
-    Every row is returned, with the repetition (from 1) and the column that removed it. A small group
-    settles inside one task; only large ones pay for Spark jobs on each repetition.
-    """
-    return route_by_size(
-        rows,
-        Groups.of(rows, by),
-        small=functools.partial(_peel_within_tasks, columns=columns, factor=factor),
-        large=functools.partial(_peel_across_tasks, columns=columns, factor=factor),
-    )
-
-
-def _peel_within_tasks(rows: DataFrame, groups: Groups, columns: Sequence[str], factor: float) -> DataFrame:
-    def peel(group: pa.Table) -> pa.Table:
-        values = [group[name].to_numpy().astype(float) for name in columns]
-        removed_at = np.full(len(group), -1, dtype=np.int32)
-        alive = np.arange(len(group))
-        step = quiet_steps = 0
-        while quiet_steps < len(columns) and len(alive):
-            current = values[step % len(columns)][alive]
-            q1, q3 = np.quantile(current, [0.25, 0.75])
-            outside = (current < q1 - factor * (q3 - q1)) | (current > q3 + factor * (q3 - q1))
-            removed_at[alive[outside]] = step
-            alive = alive[~outside]
-            quiet_steps = 0 if outside.any() else quiet_steps + 1
-            step += 1
-        return group.append_column("_step", pa.array(removed_at, mask=removed_at < 0))
-
-    schema = rows.withColumn("_step", F.lit(None).cast("int")).schema
-    step = F.col("_step")
-    return (
-        rows.groupBy(*groups)
-        .applyInArrow(peel, schema)
-        .select(
-            *rows.columns,
-            (F.floor(step / len(columns)) + 1).cast("int").alias(REMOVED_IN),
-            F.get(F.lit(list(columns)), step % len(columns)).alias(REMOVED_BY),
-        )
-    )
-
-
-def _peel_across_tasks(rows: DataFrame, groups: Groups, columns: Sequence[str], factor: float) -> DataFrame:
-    layers = []
-    for repetition in itertools.count(1):
-        flagged = materialize(flag_outliers(rows, groups, columns, factor).select(*rows.columns, REMOVED_BY))
-        removed = flagged.where(F.isnotnull(REMOVED_BY))
-        layers.append(removed.withColumn(REMOVED_IN, F.lit(repetition)))
-        rows = flagged.where(F.isnull(REMOVED_BY)).drop(REMOVED_BY)
-        if removed.isEmpty():
-            break
-    return union_all([*layers, rows])

@@ -38,23 +38,25 @@ def quantiles(
 
 
 @large_groups_apart
-def with_quantiles(rows: DataFrame, by: Keys, value: ColumnLike, probabilities: Mapping[str, float]) -> DataFrame:
-    """Give every row its group's quantiles, a column per named probability."""
+def with_quantiles(
+    rows: DataFrame, by: Keys, value: ColumnLike, probabilities: Mapping[str, float], weight: str | None = None
+) -> DataFrame:
+    """Give every row its group's quantiles. ``weight`` names a column with the number of times a row counts."""
     groups = Groups.of(rows, by)
     if groups.all_small:
-        found = rows.withColumn("_found", F.percentile(value, list(probabilities.values())).over(groups.window()))
+        percentiles = F.percentile(value, list(probabilities.values()), _times_counted(weight))
         unpacked = {name: F.get("_found", index) for index, name in enumerate(probabilities)}
-        return found.withColumns(unpacked).drop("_found")
-    return join_on(rows, materialize(_quantiles_by_rank(rows, groups, value, probabilities)), groups)
+        return rows.withColumn("_found", percentiles.over(groups.window())).withColumns(unpacked).drop("_found")
+    return join_on(rows, materialize(_quantiles_by_rank(rows, groups, value, probabilities, weight)), groups)
 
 
-def ranked_values(rows: DataFrame, by: Keys, value: ColumnLike) -> DataFrame:
+def ranked_values(rows: DataFrame, by: Keys, value: ColumnLike, weight: str | None = None) -> DataFrame:
     """A row per group and distinct ``value``, with its ``copies`` and the number of values ``below`` it.
 
     Each row also holds the count ``n`` and the ``mean`` of all its group's values.
     """
-    present = rows.select(*by, as_column(value).cast("double").alias("value")).where(F.isnotnull("value"))
-    tally = materialize(present.groupBy(*by, "value").agg(F.count("*").alias("copies")))
+    values = rows.select(*by, as_column(value).cast("double").alias("value"), _times_counted(weight).alias("copies"))
+    tally = materialize(values.where(F.isnotnull("value")).groupBy(*by, "value").agg(F.sum("copies").alias("copies")))
     weighted_mean = F.sum(F.col("value") * F.col("copies")) / F.sum("copies")
     mean = F.when(F.count("*") == 1, F.max("value")).otherwise(weighted_mean)
     totals = materialize(tally.groupBy(*by).agg(*named({"count": F.count("*"), "n": F.sum("copies"), "mean": mean})))
@@ -74,8 +76,12 @@ def value_at_quantile(probability: float) -> Column:
     return lower + (upper - lower) * F.max(rank % 1)
 
 
+def _times_counted(weight: str | None) -> Column:
+    return F.lit(1) if weight is None else F.col(weight)
+
+
 def _quantiles_by_rank(
-    rows: DataFrame, groups: Groups, value: ColumnLike, probabilities: Mapping[str, float]
+    rows: DataFrame, groups: Groups, value: ColumnLike, probabilities: Mapping[str, float], weight: str | None = None
 ) -> DataFrame:
     found = {name: value_at_quantile(probability) for name, probability in probabilities.items()}
-    return ranked_values(rows, groups, value).groupBy(*groups).agg(*named(found))
+    return ranked_values(rows, groups, value, weight).groupBy(*groups).agg(*named(found))

@@ -6,3 +6,23 @@ as ``<name>.parquet``. A query that runs a job gives it a new output folder unde
 Where plain SQL can state a query's result, a DuckDB statement ``<NAME>_SQL`` stands beside the query, and
 the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """All ready-made queries by name."""
+    modules = [importlib.import_module(info.name) for info in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

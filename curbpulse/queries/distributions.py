@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbpulse.models.isolation import isolation_scores
 from curbpulse.operators import distribution, outliers
 from curbpulse.operators.columns import stack_by_measure
+from curbpulse.operators.peeling import peel_outliers
 from curbpulse.operators.profile import describe
 from curbpulse.queries import sql_fragments as sql
 from curbpulse.schema import MEASURES, PICKUP, SERIES
@@ -115,7 +116,7 @@ FILTER_IQR_OUTLIERS_SQL = f"SELECT * FROM {sql.fenced('hourly_series', 'series_i
 
 def iqr_filter_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete row, and when and why it goes if outlier removal is repeated until it removes nothing."""
-    return outliers.peel_outliers(_series(spark, data_dir).dropna(), [SERIES])
+    return peel_outliers(_series(spark, data_dir).dropna(), [SERIES])
 
 
 def isolation_forest_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,9 @@
 
 import csv
 import functools
-import importlib
 import inspect
 import itertools
 import os
-import pkgutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -17,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-import curbpulse.queries
+from curbpulse.queries import catalog
 from curbpulse.schema import HOURLY_SCHEMA
 from curbpulse.sources.batch_table import BatchTable
 from curbpulse.sources.tables import small_table
@@ -107,14 +105,10 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def all_queries() -> dict[str, tuple]:
     """Each ready-made query by name, with its SQL or None."""
-    found = {}
-    for info in pkgutil.iter_modules(curbpulse.queries.__path__, "curbpulse.queries."):
-        module = importlib.import_module(info.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_query = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-            if is_query and not name.startswith("_"):
-                found[name] = function, getattr(module, f"{name.upper()}_SQL", None)
-    return found
+    return {
+        name: (query, getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+        for name, query in catalog().items()
+    }
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:

@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from curbpulse.cli import COMMANDS, build_parser, main
-from curbpulse.schema import SOURCE_FILE, TIMESTAMP
+from curbpulse.schema import SOURCE_FILE, TIMESTAMP, TRIP_FIELDS
 from curbpulse.sources.tables import table_path
 from curbpulse.streaming.demand import DemandEtlStream
 from tests.support import stored_rows, tuples
@@ -27,3 +27,11 @@ def test_the_steps_can_be_run_one_after_another(spark, small, tmp_path, capsys):
     streamed = DemandEtlStream(spark, f"{tmp_path}/stream").result()
     assert stored_rows(tmp_path / "steps" / "clean.parquet") == tuples(streamed, SOURCE_FILE, TIMESTAMP)
     assert "passenger_demand" in capsys.readouterr().out
+
+
+def test_a_ready_made_query_is_listed_and_saved(spark, small, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "The five busiest pickup zones" in capsys.readouterr().out
+    main(["query", "table_info", "--data", small, "--output", f"{tmp_path}/info.csv"])
+    assert [row[0] for row in stored_rows(tmp_path / "info.csv")] == list(TRIP_FIELDS)

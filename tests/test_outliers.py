@@ -5,10 +5,11 @@ import pandas as pd
 import pytest
 
 from curbpulse.models.isolation import anomaly_scores, isolation_scores
-from curbpulse.operators.outliers import drop_outliers, flag_outliers, peel_outliers
+from curbpulse.operators.outliers import drop_outliers, flag_outliers
+from curbpulse.operators.peeling import peel_outliers
 from curbpulse.operators.quantiles import quantiles
 from curbpulse.queries import distributions
-from curbpulse.schema import PASSENGER_DEMAND, PICKUP, SERIES, TAXI_DEMAND
+from curbpulse.schema import MEASURES, PASSENGER_DEMAND, PICKUP, SERIES, TAXI_DEMAND
 from curbpulse.sources.tables import small_table
 from tests import brute_force
 from tests.support import one_series, tuples
@@ -55,6 +56,15 @@ def test_a_heavy_tail_takes_many_repetitions(spark, both_routes):
     assert [row[-2:] for row in tuples(peeled)] == list(expected.values())
 
 
+@pytest.mark.parametrize("limit", [8, 400])
+def test_repeated_values_count_each_time_in_a_tally(spark, limit_groups, limit):
+    limit_groups(limit)
+    random_ = np.random.default_rng(4)
+    measures = {name: random_.geometric(0.5, 500).tolist() for name in MEASURES}
+    peeled = peel_outliers(one_series(spark, *measures.values()))
+    assert [row[-2:] for row in tuples(peeled)] == list(brute_force.peel(pd.DataFrame(measures)).values())
+
+
 def _plausible_hours(size: int) -> tuple[list, list]:
     random_ = np.random.default_rng(0)
     trips = random_.integers(100, 400, size)
