@@ -1,6 +1,6 @@
 """One-pass estimates from mergeable sketches, for tables on which the exact answers cost too much.
 
-A quantile estimate is one of the group's values, and its rank is off by at most ``n / accuracy``.
+A quantile estimate is always one of the group's values.
 """
 
 from collections.abc import Sequence
@@ -18,8 +18,10 @@ from curbpulse.operators.running import Fold, with_running
 from curbpulse.workspace import materialize
 
 PERCENTS = (1, 25, 50, 75, 99)
+# A percentile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 4000
-MEDIAN_ACCURACY = 1000
+# A KLL sketch of this size is off by under 0.15% of the ranks 99 times in 100, and next to never by 0.5%.
+MEDIAN_SKETCH_SIZE = 2048
 # 2**16 registers give distinct counts a standard error of 0.4%.
 DISTINCT_PRECISION = 16
 
@@ -42,15 +44,23 @@ def approx_quantiles(
     )
 
 
-def approx_period_medians(rows: DataFrame, time: str, value: str, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
-    """The count and approximate ``median`` of the finite values in every hour, week, month and quarter."""
-    known = rows.select(hour_start(time).alias(time), finite(value).alias(value)).dropna()
+def approx_period_medians(rows: DataFrame, time: str, value: str, size: int = MEDIAN_SKETCH_SIZE) -> DataFrame:
+    """The count and approximate ``median`` of the finite values in every hour, week, month and quarter.
+
+    Each value enters only its hour's sketch; the longer periods merge those.
+    """
+    known = rows.select(hour_start(time).alias(time), finite(value).cast("double").alias(value)).dropna()
+    hours = known.groupBy(time).agg(F.kll_sketch_agg_double(value, size).alias("_sketch"))
     labels = [period.label(time).cast("timestamp_ntz").alias(grain) for grain, period in PERIODS.items()]
+    merged = F.kll_merge_agg_double("_sketch", size)
     return (
-        known.select(value, *labels)
-        .unpivot(value, list(PERIODS), "grain", "period")
+        hours.select("_sketch", *labels)
+        .unpivot("_sketch", list(PERIODS), "grain", "period")
         .groupBy("grain", "period")
-        .agg(F.count("*").alias("n"), F.percentile_approx(value, 0.5, accuracy).alias("median"))
+        .agg(
+            F.kll_sketch_get_n_double(merged).alias("n"),
+            F.kll_sketch_get_quantile_double(merged, F.lit(0.5)).alias("median"),
+        )
     )
 
 

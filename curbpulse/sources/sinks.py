@@ -5,17 +5,27 @@ A target is a folder of part files whose names follow the order of the rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbpulse.reporting import log
-from curbpulse.sources.folders import literally
+from curbpulse.sources.folders import COMPLETE_MARKER, literally, matching
 from curbpulse.sources.tables import CSV_DIALECT, read_csv
 
 FOLDER_KEY = "part"
 
 
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite a folder unless it is a written table or what a stopped write left of one."""
+    if matching(spark, f"{literally(path)}/{COMPLETE_MARKER}"):
+        return
+    for entry in matching(spark, f"{literally(path)}/*"):
+        if not (entry.name.startswith(("part-", "_", ".")) or (entry.is_folder and "=" in entry.name)):
+            raise FileExistsError(f"{path} holds {entry.name}, which is no part of a table, so it was not replaced.")
+
+
 def _save(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options) -> None:
+    _require_replaceable(rows.sparkSession, path)
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
     counted.write.save(path, file_format, "overwrite", list(partition_by), **options)

@@ -5,9 +5,13 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from curbpulse.functions.clock import add_hours, wall_time
+from curbpulse.operators.sketches import approx_period_medians
 from curbpulse.queries import profiling
 from curbpulse.schema import DISTANCE, DROPOFF, FARE, PICKUP, PICKUP_ZONE, SOURCE_FILE, TRIP_FIELDS
+from tests.support import MONDAY
 
 
 @pytest.fixture(params=["awkward", "medium"])
@@ -54,6 +58,14 @@ def test_period_medians(spark, data_dir, trips):
         assert n == len(values[grain, label]) and holds_rank(values[grain, label], median, 0.5, 0.005)
 
 
+def test_medians_stay_close_when_many_full_sketches_are_merged(spark):
+    number = F.col("id")
+    rows = spark.range(400_000).select(add_hours(wall_time(str(MONDAY)), number % 40).alias("time"), number)
+    result = approx_period_medians(rows, "time", "id").collect()
+    assert sorted(row.n for row in result) == [10_000] * 40 + [400_000] * 3
+    assert [row.median for row in result] == pytest.approx([200_000] * 43, abs=0.005 * 400_000)
+
+
 def test_fences(spark, data_dir, trips):
     values = {zone: finite_sorted(rows) for zone, rows in trips[FARE].groupby(trips[PICKUP_ZONE].fillna(-1))}
     result = profiling.approx_iqr_fences(spark, data_dir).fillna({PICKUP_ZONE: -1}).collect()

@@ -11,7 +11,7 @@ from curbpulse.plans.intake import run_export_load
 from curbpulse.schema import LINE_SEQ, PASSENGERS, ROW_SEQ, SOURCE_FILE, VENDOR
 from curbpulse.sources.batch_table import BatchTable, newest_per
 from curbpulse.sources.exports import read_exports
-from curbpulse.sources.sinks import write_by_suffix
+from curbpulse.sources.sinks import write_by_suffix, write_parquet
 from curbpulse.sources.tables import UnusableInput, read_csv, read_hourly_lines, small_table
 from curbpulse.sources.trips import read_trip_files
 from tests.support import at, hour, one_series, stored_rows, tuples, write_file
@@ -71,6 +71,14 @@ def test_a_written_table_reads_back_the_same_and_replaces_the_last(spark, tmp_pa
     assert tuples(write_by_suffix(rows, f"{tmp_path}/{name}")) == values
 
 
+def test_only_a_table_or_the_remains_of_one_is_replaced(spark, tmp_path):
+    write_file(tmp_path / "stopped" / "part-0.parquet", "id bigint", [(7,)])
+    assert tuples(write_parquet(spark.range(1), f"{tmp_path}/stopped")) == [(0,)]
+    with pytest.raises(FileExistsError, match="holds stopped"):
+        write_parquet(spark.range(1), str(tmp_path))
+    assert stored_rows(tmp_path / "stopped") == [(0,)]
+
+
 def test_the_formats_on_disk(spark, tmp_path):
     series = one_series(spark, [3]).coalesce(1)
     write_by_suffix(series, f"{tmp_path}/a.csv")
