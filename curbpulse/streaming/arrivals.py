@@ -9,6 +9,8 @@ from curbpulse.sources.tables import scanned_file_name
 from curbpulse.streaming.job import StreamJob
 
 BATCH_BYTES = 256 * 2**30
+# By default Spark silently skips a file that is dated more than a week before the newest one.
+MAX_FILE_AGE = "36500d"
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
@@ -17,7 +19,7 @@ def read_arrivals(spark: SparkSession, path: str, schema: str, batch_bytes: int
     A backlog is worked off in batches of ``batch_bytes``; with None, one batch takes all that has arrived.
     Trips that come without a ``source_file`` get the name of the file they are in.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     pattern = literally(path)

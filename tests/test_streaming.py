@@ -1,6 +1,8 @@
 """Streaming jobs give the batch answer whatever the deliveries, and across stops."""
 
 import math
+import os
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -36,7 +38,10 @@ JOBS = [
 
 def deliver(rows: pa.Table, inbox: Path) -> None:
     inbox.mkdir(exist_ok=True)
-    pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    number = len(list(inbox.iterdir()))
+    pq.write_table(rows, inbox / f"{number}.parquet")
+    # A copied file may keep its old date, so each delivery is dated a month before the last.
+    os.utime(inbox / f"{number}.parquet", (0, time.time() - number * 30 * 86400))
 
 
 def thirds(data_dir: str, name: str) -> list[pa.Table]:
