@@ -1,5 +1,6 @@
 """The shapes of days: how a day's trips are shared among its 24 hours, and the patterns among those shares."""
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -149,9 +150,8 @@ def run_pca(series: DataFrame, output: str, by: Sequence[str] = (), components:
 
 def project(profiles: DataFrame, projection: DataFrame) -> DataFrame:
     """Replace the shares of :func:`daily_profiles` by ``score_<component>`` under a saved projection."""
-    terms: dict[str, list[str]] = {}
-    for entry in sorted(projection.collect()):
-        term = f"({SHARES}[{entry.hour}] - {entry.mean_share!r}D) * {entry.loading!r}D"
-        terms.setdefault(f"score_{entry.component}", []).append(term)
-    scores = {name: F.expr(" + ".join(parts)) for name, parts in terms.items()}
+    scores = {
+        f"score_{component}": sum((F.get(SHARES, entry.hour) - entry.mean_share) * entry.loading for entry in entries)
+        for component, entries in itertools.groupby(sorted(projection.collect()), lambda entry: entry.component)
+    }
     return profiles.where(F.lit(bool(scores))).withColumns(scores).drop(SHARES)

@@ -13,6 +13,7 @@ from curbpulse.functions.values import count_true, is_missing
 from curbpulse.operators.groups import Groups, Keys
 from curbpulse.schema import DROPOFF, MEASURES, PASSENGERS, PICKUP, RAW_MEASURE_NAMES, SOURCE_FILE, TIMESTAMP, VENDOR
 
+# The integer types that passenger counts and vendor ids are narrowed to.
 NARROW_TYPES = {PASSENGERS: "int", VENDOR: "smallint"}
 SERIES_CALENDAR = ("hour", "day", "month", "dayofweek")
 TRIP_CALENDAR = ("hour", "day", "weekday", "week_of_year", "month", "dayofweek")

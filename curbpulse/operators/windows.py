@@ -17,6 +17,7 @@ from curbpulse.operators.ordering import with_position
 from curbpulse.operators.running import ascending
 from curbpulse.schema import PASSENGER_DEMAND, PICKUP
 
+# Rolling statistics cover a day's worth of rows.
 ROLLING_ROWS = 24
 BLOCK_HOURS = 8192
 

@@ -1,6 +1,7 @@
 """Cleaning the lines of hourly exports, as a whole and stage by stage."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbpulse.operators import columns, duplicates, missing, ordering
 from curbpulse.plans.clean import audit, run_clean
@@ -76,6 +77,16 @@ def standardize_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 STANDARDIZE_TIMESTAMP_SQL = f"SELECT * EXCLUDE (tpep_pickup_datetime), {sql.PARSED_TIME} AS timestamp FROM hourly_raw"
 
 
+def try_parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a time in the exports, how it is read (null if it is not), and how many lines use it."""
+    spellings = _lines(spark, data_dir).groupBy(PICKUP).agg(F.count("*").alias("n_lines"))
+    return spellings.withColumn(TIMESTAMP, columns.read_time(spellings, PICKUP))
+
+
+TRY_PARSE_TIMESTAMP_SQL = f"""
+    SELECT tpep_pickup_datetime, count(*) AS n_lines, {sql.PARSED_TIME} AS timestamp FROM hourly_raw GROUP BY 1"""
+
+
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's first line for each time, with the number of lines that have that time."""
     return duplicates.keep_first(standardize_timestamp(spark, data_dir), [SERIES, TIMESTAMP], LINE_SEQ)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbpulse.functions.values import finite
 from curbpulse.operators import demand
-from curbpulse.operators.columns import after
+from curbpulse.operators.columns import TRIP_CALENDAR, after, with_calendar
 from curbpulse.operators.resample import resample
 from curbpulse.plans.etl import run_etl
 from curbpulse.plans.history import run_history, run_multi_month
@@ -128,6 +128,14 @@ RESAMPLE_HOURLY_SQL = f"""
     FROM {sql.hourly(_HISTORY_TRIPS, "'all'", _RAW_SUMS)}"""
 
 
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's hourly totals with their hour, day, weekday, ISO week and month."""
+    return with_calendar(resample_hourly(spark, data_dir), TRIP_CALENDAR)
+
+
+CALENDAR_FEATURES_SQL = f"SELECT *, {sql.TRIP_CALENDAR} FROM ({RESAMPLE_HOURLY_SQL})"
+
+
 def resample_hourly_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free hourly passengers, exact median fare and trips over all raw trips."""
     return demand.hourly_with_median_fare(read_table(spark, data_dir, "trips"))

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbpulse.models.isolation import isolation_scores
-from curbpulse.operators import distribution, outliers
+from curbpulse.operators import distribution, outliers, profile
 from curbpulse.operators.columns import stack_by_measure
 from curbpulse.operators.peeling import peel_outliers
-from curbpulse.operators.profile import describe
 from curbpulse.queries import sql_fragments as sql
 from curbpulse.schema import MEASURES, PICKUP, SERIES
 from curbpulse.sources.tables import read_table
@@ -18,12 +17,12 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hourly_series")
 
 
-def describe_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of both measures of every series."""
-    return describe(_series(spark, data_dir), MEASURES, [SERIES])
+    return profile.describe(_series(spark, data_dir), MEASURES, [SERIES])
 
 
-DESCRIBE_SERIES_SQL = """
+DESCRIBE_SQL = """
     SELECT series_id, column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min_value,
            quantile_cont(v, 0.25) AS q1, median(v) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max_value
     FROM (SELECT series_id, unnest(['passenger_demand', 'taxi_demand']) AS column_name,

@@ -90,8 +90,7 @@ def row_null_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROW_NULL_HISTOGRAM_SQL = f"""
-    SELECT {" + ".join(f"({name} IS NULL)::INT" for name in TRIP_FIELDS)} AS n_null, count(*) AS n_rows
-    FROM {sql.CANONICAL_TRIPS} GROUP BY n_null"""
+    SELECT {sql.NULL_TRIP_FIELDS} AS n_null, count(*) AS n_rows FROM {sql.CANONICAL_TRIPS} GROUP BY n_null"""
 
 
 def describe_trips(spark: SparkSession, data_dir: str) -> DataFrame:

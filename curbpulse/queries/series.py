@@ -1,15 +1,16 @@
 """Time-series analysis of many hourly series at once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbpulse.operators import ordering, seasonality, stationarity, trend
+from curbpulse.operators import missing, ordering, seasonality, stationarity, trend
 from curbpulse.operators.autocorrelation import autocorrelations, correlogram_lags, with_bartlett_band, with_flat_bands
 from curbpulse.operators.columns import SERIES_CALENDAR, stack_by_measure, with_calendar
 from curbpulse.operators.grid import fill_gaps
 from curbpulse.operators.resample import roll_up
 from curbpulse.operators.windows import with_rolling_stats
 from curbpulse.queries import sql_fragments as sql
-from curbpulse.schema import MEASURES, PASSENGER_DEMAND, PICKUP, SERIES
+from curbpulse.schema import MEASURES, PASSENGER_DEMAND, PICKUP, SERIES, TAXI_DEMAND
 from curbpulse.sources.tables import read_table
 
 BY = (SERIES,)
@@ -24,8 +25,8 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hourly_series")
 
 
-def _passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _series(spark, data_dir).select(SERIES, PICKUP, PASSENGER_DEMAND).dropna(subset=[PICKUP])
+def _timed(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
+    return _series(spark, data_dir).select(SERIES, PICKUP, measure).dropna(subset=[PICKUP])
 
 
 def fill_time_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,33 @@ SERIES_GAP_REPORT_SQL = f"""
     WHERE n_hours > 0"""
 
 
+def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series with its missing measures replaced by its last earlier ones."""
+    return missing.forward_fill(_series(spark, data_dir), BY, [PICKUP], MEASURES)
+
+
+FORWARD_FILL_SQL = """
+    SELECT series_id, tpep_pickup_datetime, last_value(passenger_demand IGNORE NULLS) OVER earlier AS passenger_demand,
+           last_value(taxi_demand IGNORE NULLS) OVER earlier AS taxi_demand
+    FROM hourly_series WINDOW earlier AS (PARTITION BY series_id ORDER BY tpep_pickup_datetime NULLS LAST)"""
+
+
+def head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' first five rows."""
+    return ordering.head(_series(spark, data_dir), BY, [PICKUP])
+
+
+HEAD_SQL = f"SELECT * EXCLUDE (size) FROM {_NUMBERED} WHERE position < 5"
+
+
+def tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' last five rows."""
+    return ordering.tail(_series(spark, data_dir), BY, [PICKUP])
+
+
+TAIL_SQL = f"SELECT * EXCLUDE (size) FROM {_NUMBERED} WHERE position >= size - 5"
+
+
 def row_at_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' first row and those 24 and 168 rows on, with their day of week and of year."""
     rows = ordering.rows_at(_series(spark, data_dir), BY, [PICKUP], (0, 24, 168))
@@ -97,6 +125,16 @@ SERIES_CALENDAR_FEATURES_SQL = f"""
     FROM hourly_series"""
 
 
+def day_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' first time, and the day of the year on which it falls."""
+    return with_calendar(_series(spark, data_dir).groupBy(SERIES).agg(F.min(PICKUP).alias(PICKUP)), ["dayofyear"])
+
+
+DAY_OF_YEAR_SQL = """
+    SELECT *, dayofyear(tpep_pickup_datetime)::INT AS dayofyear
+    FROM (SELECT series_id, min(tpep_pickup_datetime) AS tpep_pickup_datetime FROM hourly_series GROUP BY series_id)"""
+
+
 def _rolled_up(grain: str, length: str) -> str:
     return f"""
         WITH dated AS (SELECT *, date_trunc('{grain}', tpep_pickup_datetime)::TIMESTAMP AS start FROM hourly_series)
@@ -132,16 +170,38 @@ def resample_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
 RESAMPLE_QUARTERLY_SQL = _rolled_up("quarter", "3 MONTH")
 
 
+def _rolling(value: str, **aggregates: str) -> str:
+    statistics = ", ".join(
+        f"CASE WHEN count({value}) OVER day = 24 THEN {aggregate}({value}) OVER day END AS {name}"
+        for name, aggregate in aggregates.items()
+    )
+    return f"""
+        SELECT series_id, tpep_pickup_datetime, {value}, {statistics} FROM {sql.TIMED_SERIES}
+        WINDOW day AS (PARTITION BY series_id ORDER BY tpep_pickup_datetime ROWS 23 PRECEDING)"""
+
+
 def rolling_mean_std(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-row rolling mean and deviation of passenger demand."""
-    return with_rolling_stats(_passengers(spark, data_dir), BY)
+    return with_rolling_stats(_timed(spark, data_dir, PASSENGER_DEMAND), BY)
+
+
+ROLLING_MEAN_STD_SQL = _rolling("passenger_demand", rolling_mean="avg", rolling_std="stddev")
+
+
+def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24-row rolling mean of trip demand."""
+    return with_rolling_stats(_timed(spark, data_dir, TAXI_DEMAND), BY, TAXI_DEMAND).drop("rolling_std")
+
+
+ROLLING_MEAN_SQL = _rolling("taxi_demand", rolling_mean="avg")
+
+
+def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24-row rolling deviation of trip demand."""
+    return with_rolling_stats(_timed(spark, data_dir, TAXI_DEMAND), BY, TAXI_DEMAND).drop("rolling_mean")
 
 
-ROLLING_MEAN_STD_SQL = f"""
-    SELECT series_id, tpep_pickup_datetime, passenger_demand,
-           CASE WHEN count(passenger_demand) OVER day = 24 THEN avg(passenger_demand) OVER day END AS rolling_mean,
-           CASE WHEN count(passenger_demand) OVER day = 24 THEN stddev(passenger_demand) OVER day END AS rolling_std
-    FROM {sql.TIMED_SERIES} WINDOW day AS (PARTITION BY series_id ORDER BY tpep_pickup_datetime ROWS 23 PRECEDING)"""
+ROLLING_STD_SQL = _rolling("taxi_demand", rolling_std="stddev")
 
 
 def trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +218,7 @@ TREND_FIT_SQL = """
 
 def trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour's value on its series' hour-of-day line, and the residual."""
-    return trend.with_hourly_trend(_passengers(spark, data_dir), BY)
+    return trend.with_hourly_trend(_timed(spark, data_dir, PASSENGER_DEMAND), BY)
 
 
 TREND_LINE_SQL = f"""

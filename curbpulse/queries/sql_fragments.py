@@ -11,6 +11,10 @@ PARSED_TIME = r"""
          THEN try_cast(trim(tpep_pickup_datetime) AS TIMESTAMP) END"""
 KNOWN_PASSENGERS = "if(isnan(passenger_count), NULL, passenger_count)"
 WEEKDAY = "(isodow(tpep_pickup_datetime) - 1)::INT"
+TRIP_CALENDAR = f"""
+    hour(tpep_pickup_datetime)::INT AS hour, day(tpep_pickup_datetime)::INT AS day, {WEEKDAY} AS weekday,
+    week(tpep_pickup_datetime)::INT AS week_of_year, month(tpep_pickup_datetime)::INT AS month,
+    {WEEKDAY} AS dayofweek"""
 WEEK_END = "(tpep_pickup_datetime::DATE + (7 - isodow(tpep_pickup_datetime))::INT)"
 DEMAND_SUMS = """
     sum(CASE WHEN isfinite(passenger_count) THEN trunc(passenger_count) ELSE 0 END)::BIGINT AS passenger_demand,
@@ -20,6 +24,7 @@ REPORTED_SUMS = """
     count(vendorid) AS taxi_demand"""
 
 TRIP_FIELD_LIST = ", ".join(TRIP_FIELD_TYPES)
+NULL_TRIP_FIELDS = " + ".join(f"({name} IS NULL)::INT" for name in TRIP_FIELD_TYPES)
 _WITHOUT_NAN = ", ".join(
     f"if(isnan({name}), NULL, {name}) AS {name}" for name, dtype in TRIP_FIELD_TYPES.items() if dtype == "double"
 )

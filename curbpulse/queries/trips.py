@@ -8,13 +8,14 @@ from curbpulse.functions.values import finite
 from curbpulse.operators import columns
 from curbpulse.operators.demand import DEMAND_FIELDS
 from curbpulse.operators.duplicates import distinct_rows
-from curbpulse.operators.missing import forward_fill, impute
+from curbpulse.operators.missing import forward_fill, impute, missing_count
 from curbpulse.operators.ordering import POSITION
 from curbpulse.operators.outliers import drop_outliers
 from curbpulse.plans.intake import PICKUP_MONTH, VERDICT, run_landing, run_validation
 from curbpulse.queries import sql_fragments as sql
 from curbpulse.schema import (
     DISTANCE,
+    DROPOFF,
     FARE,
     PASSENGERS,
     PICKUP,
@@ -40,6 +41,7 @@ IMPUTATION = {
 FENCE_TOLERANCE = 1e-9
 
 _DEMAND_FIELDS = "row_seq, tpep_pickup_datetime, passenger_count, vendorid"
+_DURATION = "(epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 6e7 AS trip_duration_min"
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +80,14 @@ LAND_TRIPS_BY_MONTH_SQL = """
     FROM trips"""
 
 
+def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the three fields that demand is computed from."""
+    return _trips(spark, data_dir).select(ROW_SEQ, *DEMAND_FIELDS)
+
+
+SELECT_COLUMNS_SQL = f"SELECT {_DEMAND_FIELDS} FROM trips"
+
+
 def filter_from_month_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand fields of the trips picked up in or after the month in their file's name."""
     return columns.from_month_start(_trips(spark, data_dir)).select(ROW_SEQ, *DEMAND_FIELDS)
@@ -88,7 +98,7 @@ FILTER_FROM_MONTH_START_SQL = f"SELECT {_DEMAND_FIELDS} FROM trips WHERE tpep_pi
 
 def filter_after_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand fields of the trips that belong to the history."""
-    return columns.after(_trips(spark, data_dir), HISTORY_CUTOFF).select(ROW_SEQ, *DEMAND_FIELDS)
+    return columns.after(select_columns(spark, data_dir), HISTORY_CUTOFF)
 
 
 FILTER_AFTER_CUTOFF_SQL = f"SELECT {_DEMAND_FIELDS} FROM trips WHERE {sql.AFTER_CUTOFF}"
@@ -96,7 +106,7 @@ FILTER_AFTER_CUTOFF_SQL = f"SELECT {_DEMAND_FIELDS} FROM trips WHERE {sql.AFTER_
 
 def downcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers and vendor in narrow integer types; missing values stay missing."""
-    return columns.downcast(_trips(spark, data_dir).select(ROW_SEQ, *DEMAND_FIELDS))
+    return columns.downcast(select_columns(spark, data_dir))
 
 
 def _narrowed(fill: str) -> str:
@@ -114,7 +124,7 @@ DOWNCAST_SQL = _narrowed("NULL")
 
 def fill_and_downcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers and vendor in narrow integer types, with 0 for a missing value."""
-    return columns.downcast(_trips(spark, data_dir).select(ROW_SEQ, *DEMAND_FIELDS), fill=0)
+    return columns.downcast(select_columns(spark, data_dir), fill=0)
 
 
 FILL_AND_DOWNCAST_SQL = _narrowed("0")
@@ -134,7 +144,7 @@ MAP_BATCHES_SQL = f"SELECT row_seq, trunc(coalesce({sql.KNOWN_PASSENGERS}, 0)) A
 
 def forward_fill_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing passengers and vendors replaced by the last earlier value, over all trips as one sequence."""
-    return forward_fill(_trips(spark, data_dir).select(ROW_SEQ, *DEMAND_FIELDS), [], TRIP_ORDER, [PASSENGERS, VENDOR])
+    return forward_fill(select_columns(spark, data_dir), [], TRIP_ORDER, [PASSENGERS, VENDOR])
 
 
 FORWARD_FILL_TRIPS_SQL = f"""
@@ -190,6 +200,23 @@ FILTER_TRIP_OUTLIERS_SQL = f"""
     FROM {sql.fenced(_MEASURED_TRIPS, "pulocationid", ("trip_distance", "fare_amount"), tolerance=1e-9)}"""
 
 
+def row_null_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many fields each trip lacks."""
+    trips = _trips(spark, data_dir)
+    return trips.select(ROW_SEQ, missing_count(trips, TRIP_FIELDS).alias("n_null"))
+
+
+ROW_NULL_COUNT_SQL = f"SELECT row_seq, {sql.NULL_TRIP_FIELDS} AS n_null FROM {sql.CANONICAL_TRIPS}"
+
+
+def trip_duration_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's pickup, drop-off and the minutes between them, negative ones included."""
+    return columns.with_trip_times(_trips(spark, data_dir)).select(ROW_SEQ, PICKUP, DROPOFF, "trip_duration_min")
+
+
+TRIP_DURATION_MINUTES_SQL = f"SELECT row_seq, tpep_pickup_datetime, tpep_dropoff_datetime, {_DURATION} FROM trips"
+
+
 def trip_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's duration and calendar fields."""
     featured = columns.with_trip_times(_trips(spark, data_dir))
@@ -197,9 +224,4 @@ def trip_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRIP_TIME_FEATURES_SQL = f"""
-    SELECT row_seq, tpep_pickup_datetime, trip_distance, total_amount,
-           (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 6e7 AS trip_duration_min,
-           hour(tpep_pickup_datetime)::INT AS hour, day(tpep_pickup_datetime)::INT AS day, {sql.WEEKDAY} AS weekday,
-           week(tpep_pickup_datetime)::INT AS week_of_year, month(tpep_pickup_datetime)::INT AS month,
-           {sql.WEEKDAY} AS dayofweek
-    FROM trips"""
+    SELECT row_seq, tpep_pickup_datetime, trip_distance, total_amount, {_DURATION}, {sql.TRIP_CALENDAR} FROM trips"""

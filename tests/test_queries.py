@@ -15,7 +15,7 @@ QUERIES = all_queries()
 WITH_SQL = [name for name, (_, statement) in QUERIES.items() if statement]
 
 # Their values are differences of large numbers, and are promised to six decimals.
-SIX_DECIMALS = {"rolling_mean_std", "trend_line", "seasonal_decomposition", "demand_feature_table"}
+SIX_DECIMALS = {"rolling_mean_std", "rolling_std", "trend_line", "seasonal_decomposition", "demand_feature_table"}
 
 # These are also run with nearly all groups split across tasks.
 SPLITTING = [
