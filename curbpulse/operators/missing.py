@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.concurrency import together
-from curbpulse.functions.values import count_true, finite, is_floating, is_missing
+from curbpulse.functions.values import any_of, count_true, finite, is_floating, is_missing
 from curbpulse.operators.groups import Keys
 from curbpulse.operators.quantiles import quantiles
 from curbpulse.operators.running import last_seen, with_running
@@ -28,7 +28,8 @@ def forward_fill(rows: DataFrame, by: Keys, order: Sequence[str], columns: Seque
     """Replace missing values by the group's nearest earlier value, column by column. Leading ones become null."""
     rows = rows.withColumns({name: F.when(~is_missing(rows.schema[name]), F.col(name)) for name in columns})
     earlier = {name: f"_earlier_{name}" for name in columns}
-    carried = with_running(rows, by, order, **{alias: last_seen(name) for name, alias in earlier.items()})
+    is_complete = ~any_of(map(F.isnull, columns))
+    carried = with_running(rows, by, order, is_complete, **{alias: last_seen(name) for name, alias in earlier.items()})
     return carried.withColumns({name: F.coalesce(name, alias) for name, alias in earlier.items()}).select(rows.columns)
 
 

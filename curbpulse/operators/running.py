@@ -10,10 +10,11 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from curbpulse.functions.values import ColumnLike, as_column, named
+from curbpulse.functions.values import ColumnLike, as_column
 from curbpulse.operators.groups import Groups, Keys
 from curbpulse.settings import task_count
 
@@ -73,29 +74,38 @@ def sort_key(order: Sequence[str]) -> Column:
     return F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
 
 
-def with_running(rows: DataFrame, by: Keys, order: Sequence[str], **folds: Fold) -> DataFrame:
-    """Add a column per fold: its aggregate over the group's strictly earlier rows, null without any."""
+def with_running(
+    rows: DataFrame, by: Keys, order: Sequence[str], restarts: Column | None = None, **folds: Fold
+) -> DataFrame:
+    """Add a column per fold: its aggregate over the group's strictly earlier rows, null without any.
+
+    ``restarts`` may mark rows whose own result is not needed, and after which earlier rows no longer matter,
+    like a known value in a forward fill. Slices then start at such rows where they can, and need no summary.
+    """
     groups = Groups.of(rows, by)
     rows = rows.withColumns({name: fold.value for name, fold in folds.items()})
     if groups.all_small:
         return rows.withColumns(_over_earlier_rows(folds, groups.window().orderBy(*ascending(order))))
 
     slice_count = _slice_count(rows.sparkSession, groups)
-    key = F.struct(F.xxhash64(F.lit(0), *groups).alias("group"), sort_key(order).alias("place"))
-    sliced, is_divided = _cut_into_slices(rows, key, slice_count, groups.total_rows)
-    summaries = {name: fold.summary(F.col(name), order) for name, fold in folds.items()}
-    openings = (
-        sliced.where(is_divided)
-        .groupBy("_slice", *groups)
-        .agg(*named(summaries))
-        .withColumns(_over_earlier_rows(folds, Window.partitionBy(*groups).orderBy("_slice")))
+    key = F.struct(
+        F.xxhash64(F.lit(0), *groups).alias("group"),
+        sort_key(order).alias("place"),
+        (F.lit(False) if restarts is None else restarts).alias("restarts"),
     )
+    sliced, divided = _cut_into_slices(rows, key, slice_count, groups.total_rows)
+    members = sliced.drop("_key").withColumn("_is_row", F.lit(True))
+    if divided:
+        openings = (
+            sliced.where(F.col("_key.group").isin(divided))
+            .groupBy("_slice", *groups)
+            .agg(*(fold.summary(F.col(name), order).alias(name) for name, fold in folds.items()))
+            .withColumns(_over_earlier_rows(folds, Window.partitionBy(*groups).orderBy("_slice")))
+        )
+        members = members.unionByName(openings.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
     within_slice = Window.partitionBy("_slice", *groups).orderBy("_is_row", *ascending(order))
     return (
-        sliced.drop("_key")
-        .withColumn("_is_row", F.lit(True))
-        .unionByName(openings.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
-        .repartitionById(slice_count, "_slice")
+        members.repartitionById(slice_count, "_slice")
         .withColumns(_over_earlier_rows(folds, within_slice))
         .where("_is_row")
         .drop("_slice", "_is_row")
@@ -113,20 +123,22 @@ def _slice_count(spark: SparkSession, groups: Groups) -> int:
     return min(max(for_parallelism, math.ceil(groups.total_rows / ROWS_PER_SLICE)), MAX_SLICES)
 
 
-def _cut_into_slices(rows: DataFrame, key: Column, slice_count: int, total_rows: int) -> tuple[DataFrame, Column]:
-    """Number the slices of ``key`` in ``_slice``; also give a test for groups that a boundary divides.
+def _cut_into_slices(rows: DataFrame, key: Column, slice_count: int, total_rows: int) -> tuple[DataFrame, list[int]]:
+    """Number the slices of ``key`` in ``_slice``, and list the hashes of the groups that need summaries.
 
     The sample only balances the slices: any boundaries give the same result. They are collected, one per
     slice, so that every pass and every retried task sees the same ones, which ``repartitionByRange`` does
     not promise.
     """
+
+    def boundary(number: Column) -> Column:
+        nearby = F.slice("keys", (number / slice_count * F.size("keys")).cast("int") + 1, SAMPLES_PER_SLICE // 4)
+        return F.get(F.concat(F.filter(nearby, lambda candidate: candidate["restarts"]), nearby), 0)
+
     fraction = min(1.0, SAMPLES_PER_SLICE * slice_count / total_rows)
     sample = rows.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
-    evenly_spaced = F.transform(
-        F.sequence(F.lit(1), F.lit(slice_count)),
-        lambda number: F.get("keys", (number / slice_count * F.size("keys")).cast("int")),
-    )
-    chosen = sample.select(F.array_compact(evenly_spaced).alias("boundaries"))
+    evenly_spaced = F.transform(F.sequence(F.lit(1), F.lit(slice_count)), boundary)
+    chosen = sample.select(F.array_compact(evenly_spaced).alias("keys"))
     fixed = chosen.toArrow()
     boundaries = rows.sparkSession.createDataFrame(fixed, chosen.schema).scalar()
 
@@ -136,5 +148,5 @@ def _cut_into_slices(rows: DataFrame, key: Column, slice_count: int, total_rows:
         further = F.col("_slice") + 2**power
         is_past = F.get(boundaries, further - 1) <= F.col("_key")
         sliced = sliced.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
-    divided = fixed["boundaries"][0].values.field("group").unique().to_pylist()
-    return sliced, F.col("_key.group").isin(divided)
+    starts = fixed["keys"][0].values
+    return sliced, starts.field("group").filter(pc.invert(starts.field("restarts"))).unique().to_pylist()

@@ -1,8 +1,8 @@
 """A Parquet table that numbered batches update, each exactly once.
 
 Plain Parquet has no atomic update. So a batch writes only its own folder, which a retry replaces and which
-counts once it is complete, and readers merge the folders. Every so often the merged table is written as a
-snapshot, so a read never opens more than a few folders. Folders older than the last two snapshots are not
+counts once it is complete, and readers combine the folders. A table with a merge rule is written out whole
+every so often, so a read of it opens only a few folders. Those older than its last two snapshots are not
 read again and may be expired.
 """
 

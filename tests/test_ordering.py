@@ -4,6 +4,7 @@ import collections
 import math
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,7 @@ from curbpulse.operators.running import greatest_seen, last_seen, total_seen, wi
 from curbpulse.operators.windows import BLOCK_HOURS, with_hour_lags, with_rolling_stats
 from curbpulse.schema import PICKUP
 from curbpulse.sources.tables import small_table
-from tests.support import hour, one_series, tuples
+from tests.support import hour, one_series, plan_of, tuples
 
 SCHEMA = "id int, key string, time int, value int"
 ROWS = st.lists(
@@ -71,6 +72,19 @@ def test_forward_fill_reaches_across_long_runs_and_is_idempotent(spark, both_rou
     assert tuples(forward_fill(filled, [], ["id"], ["value"])) == tuples(filled)
 
 
+@pytest.mark.parametrize(("null_run", "scans"), [(0, 1), (15_000, 2)])
+def test_forward_fill_summarizes_slices_only_for_a_long_run_of_nulls(spark, limit_groups, null_run, scans):
+    limit_groups(1000)
+    number = F.col("id")
+    is_known = (number % 7 > 0) & ~number.between(5000, 5000 + null_run)
+    rows = spark.range(30_000).withColumns({"a": F.when(is_known, number), "b": F.when(number % 11 > 0, number)})
+    filled = forward_fill(rows, [], ["id"], ["a", "b"])
+    assert plan_of(filled).count("Range (") == scans
+    result = filled.withColumn("task", F.spark_partition_id()).toPandas().sort_values("id", ignore_index=True)
+    assert result.pop("task").value_counts().max() < 30_000 / 4
+    pd.testing.assert_frame_equal(result, rows.toPandas().ffill())
+
+
 @pytest.mark.parametrize("n", [3, 1500])
 def test_head_and_tail(spark, limit_groups, n):
     limit_groups(100)
