@@ -8,7 +8,7 @@ import contextvars
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,3 +64,19 @@ def temporary_tables() -> Iterator[None]:
     with contextlib.ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
+
+
+@contextlib.contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize one large table for the block alone. Other tables made in the block last as usual."""
+    with contextlib.ExitStack() as cleanup:
+        scope = contextvars.copy_context()
+        scope.run(_cleanup.set, cleanup)
+        yield scope.run(materialize, rows)
+
+
+def materialize_result(build: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialize what ``build`` returns, and then remove the tables that it made on the way."""
+    outside = contextvars.copy_context()
+    with temporary_tables():
+        return outside.run(materialize, build(*arguments))
