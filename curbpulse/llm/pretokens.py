@@ -15,12 +15,15 @@ from curbpulse.llm.arrays import code_points
 OTHER, LETTER, NUMBER, BLANK = range(4)
 CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
+# Unicode has no letters, numbers or blanks beyond its first four planes.
+SCRIPT_PLANES_END = 0x40000
+
 
 @functools.cache
 def character_classes() -> np.ndarray:
     """The class of every code point, by the Unicode version that ``tokenizer.json`` files are meant for."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", errors="replace")
-    classes = np.full(len(everything), OTHER, np.uint8)
+    everything = np.arange(SCRIPT_PLANES_END, dtype="<u4").tobytes().decode("utf-32-le", errors="replace")
+    classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (BLANK, r"\s+")):
         for _, (start, end) in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(everything):
             classes[start:end] = kind

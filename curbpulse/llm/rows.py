@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbpulse.functions.values import named
 from curbpulse.llm.arrays import slices
 from curbpulse.workspace import materialize
 
@@ -70,7 +71,7 @@ def flat_map_texts(
 def row_key() -> Column:
     """What tells documents apart even if ids repeat or are null. It sorts by id, with null ids last."""
     known_id = F.coalesce(F.col(DOC_ID).cast("bigint"), F.lit(NULL_ID))
-    return F.struct(known_id.alias("id"), F.hash(whole_text()).alias("tag"))
+    return F.struct(known_id.alias("id"), F.hash(whole_text()).alias("tag")).cast(ROW_TYPE)
 
 
 def id_of(key: str) -> Column:
@@ -85,9 +86,9 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 def unfolded(rows: DataFrame, folded: str, **added: Column) -> DataFrame:
     """The columns that were carried in the struct ``folded``, then the added ones, which replace namesakes."""
+    both = rows.select(folded, *named(added))
     names = [name for name in rows.schema[folded].dataType.names if name.lower() not in added]
-    carried = [F.col(folded)[name].alias(name) for name in names]
-    return rows.select(*carried, *(value.alias(name) for name, value in added.items()))
+    return both.select(*(both[folded][name].alias(name) for name in names), *added)
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -135,7 +136,7 @@ def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     return with_verdicts(documents, verdicts).where(F.col("dropped").isNull()).select("document.*")
 
 
-def fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The stored table ``wanted`` joined to ``texts`` on their common columns, shuffling few of the other texts."""
+def fetch(texts: DataFrame, wanted: DataFrame, keys: Sequence[str] = (ROW,)) -> DataFrame:
+    """Every row of the stored table ``wanted`` with its text, once. Few of the other texts are shuffled."""
     likely = texts.where(maybe_among(wanted.select(f"{ROW}.id"), F.col(f"{ROW}.id")))
-    return likely.join(wanted, [name for name in wanted.columns if name in texts.columns])
+    return likely.dropDuplicates(list(keys)).join(wanted, list(keys))
