@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbpulse.llm.bpe import BytePairTokenizer
+from curbpulse.llm.decontamination import flag_contaminated
 from curbpulse.llm.exact_dedup import mark_exact_copies, normalized
+from curbpulse.llm.html_extraction import extract_articles
+from curbpulse.llm.jaccard_join import near_copy_groups
+from curbpulse.llm.quality import GOOD_FROM, QualityModel, train_quality_model
+from curbpulse.llm.repeated_passages import remove_repeated_passages
 from curbpulse.llm.rows import DOC_ID, TEXT, whole_text
 from curbpulse.llm.secret_scan import PLAIN_RULES, SecretScanner
 from curbpulse.llm.sharding import assign_shards
@@ -36,6 +41,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select(DOC_ID, TEXT)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it quotes, if any."""
+    return flag_contaminated(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of BPE tokens, with digests of their ids and of the text decoded from them."""
     tokenizer = BytePairTokenizer(tokenizer_file(BPE_FILE, tokenizer_dir))
@@ -67,6 +77,47 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _is_held_out() -> Column:
+    """A fixed third of the ids, whose labels are kept for evaluation."""
+    return (F.crc32(F.col(DOC_ID).cast("string").cast("binary")) % 3).eqNullSafe(1)
+
+
+def fit_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier that the folder's labels give, without those that are held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return train_quality_model(_documents(spark, data_dir), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and predicted label, and whether its label was held out from training."""
+    score = fit_quality_model(spark, data_dir).score(TEXT)
+    scored = _documents(spark, data_dir).select(DOC_ID, _is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies, and the number of documents that it is similar to."""
+    return near_copy_groups(_documents(spark, data_dir))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's main text and its length."""
+    articles = extract_articles(read_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length(TEXT).cast("bigint"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in repeated passages of 400 bytes or more, with a digest of the rest."""
+    n_bytes = F.octet_length(whole_text()).cast("bigint")
+    return remove_repeated_passages(_documents(spark, data_dir)).select(
+        DOC_ID,
+        n_bytes.alias("n_bytes"),
+        F.aggregate("removed_spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in one of 40 shards of nearly equal bytes. Equal texts share a shard."""
     documents = _documents(spark, data_dir).withColumn("text_crc32", F.crc32(whole_text().cast("binary")))
