@@ -1,56 +1,90 @@
 """Isolation forests (Liu, Ting and Zhou, 2008), one per series.
 
 An hour is unusual if few random cuts separate it from the others. The method grows every tree from a small
-sample by design. A long series is scored in several parts, each of which gets a copy of the series' sample
-and grows the same forest from it, so the scores do not depend on the division.
+sample by design, and each sample is drawn from the whole series, by position in time order. A long series is
+scored in several parts, each of which gets a copy of the drawn rows and grows the same forest from them, so the
+scores do not depend on the division.
 """
 
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbpulse.operators.groups import Groups, Keys, large_groups_apart, with_group_facts
+from curbpulse.operators.groups import Groups, Keys, join_on, route_by_size
+from curbpulse.operators.ordering import POSITION, with_position
 from curbpulse.schema import MEASURES, PICKUP
+from curbpulse.workspace import materialize
 
 TREES = 64
 TREE_ROWS = 256
-POOL_ROWS = 4096
 OUTLIER_SCORE = 0.65
 
+_ORDER = (PICKUP, *MEASURES)
 
-@large_groups_apart
-def isolation_scores(series: DataFrame, by: Keys = (), threshold: float = OUTLIER_SCORE, seed: int = 7) -> DataFrame:
+
+def isolation_scores(
+    series: DataFrame,
+    by: Keys = (),
+    threshold: float = OUTLIER_SCORE,
+    seed: int = 7,
+    trees: int = TREES,
+    tree_rows: int = TREE_ROWS,
+) -> DataFrame:
     """Add each row's ``anomaly_score``, between 0 and 1 with 0.5 unremarkable, and ``is_outlier``.
 
-    The forest sees the logarithms of passengers and trips and their difference, so it also isolates an
-    hour whose two counts are each ordinary but do not fit together. Rows that lack either get nulls.
+    A series' forest has ``trees`` trees, each grown from ``tree_rows`` of its rows. It sees the logarithms of
+    passengers and trips and their difference, so it also isolates an hour whose two counts are each ordinary but
+    do not fit together. Rows that lack either get nulls.
     """
-    groups = Groups.of(series, by)
-    is_complete = F.isnotnull(MEASURES[0]) & F.isnotnull(MEASURES[1])
-    sized = with_group_facts(series, groups, _size=F.count("*"), _complete=F.count_if(is_complete))
-    ticket = F.xxhash64(F.lit(seed), PICKUP, *MEASURES)
-    parts = F.ceil(F.col("_size") / groups.limit)
-    own_part = F.pmod(F.xxhash64(ticket), parts)
-    in_pool = is_complete & (F.pmod(ticket, F.greatest("_complete", F.lit(1))) < POOL_ROWS)
-    copies = (
-        sized.withColumns({"_ticket": F.when(in_pool, ticket), "_own_part": own_part})
-        .withColumn("_part", F.explode(F.when(in_pool, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own_part))))
-        .select(*series.columns, "_part", "_ticket", (F.col("_part") == F.col("_own_part")).alias("_is_own"))
-    )
-    columns = series.columns
+    columns, schema = series.columns, series.withColumn("anomaly_score", F.lit(0.0)).schema.toNullable()
+
+    def scored(rows: pa.Table, samples: np.ndarray) -> pa.Table:
+        scores = pa.array(anomaly_scores(samples, _coordinates(rows), seed), from_pandas=True)
+        return rows.select(columns).append_column("anomaly_score", scores)
+
+    def score_series(rows: pa.Table) -> pa.Table:
+        points = _coordinates(rows.sort_by([(name, "ascending") for name in _ORDER]))
+        complete = points[~np.isnan(points).any(axis=1)]
+        return scored(rows, complete[draw_samples(len(complete), trees, tree_rows, seed)])
 
     def score_part(part: pa.Table) -> pa.Table:
-        pool = part.filter(part["_ticket"].is_valid()).sort_by("_ticket")
-        own = part.filter(part["_is_own"]).select(columns)
-        scores = anomaly_scores(_coordinates(pool), _coordinates(own), seed)
-        return own.append_column("anomaly_score", pa.array(scores, from_pandas=True))
+        drawn = part.filter(part["_complete"].is_valid()).sort_by(POSITION)
+        draws = draw_samples(drawn["_complete"][0].as_py() if len(drawn) else 0, trees, tree_rows, seed)
+        samples = _coordinates(drawn)[np.searchsorted(drawn[POSITION].to_numpy(), draws)]
+        return scored(part.filter(part["_complete"].is_null()), samples)
+
+    @F.pandas_udf("array<bigint>")
+    def drawn_positions(sizes: pd.Series) -> pd.Series:
+        return sizes.map(lambda size: np.unique(draw_samples(size, trees, tree_rows, seed)))
+
+    def whole(rows: DataFrame, groups: Groups) -> DataFrame:
+        return rows.groupBy(*groups).applyInArrow(score_series, schema)
+
+    def in_parts(rows: DataFrame, groups: Groups) -> DataFrame:
+        marked = rows.withColumn("_lacks", F.isnull(MEASURES[0]) | F.isnull(MEASURES[1]))
+        numbered = materialize(with_position(marked, groups, ["_lacks", *_ORDER]))
+        sizes = numbered.groupBy(*groups).agg(
+            F.floor(F.max(POSITION) / groups.limit).alias("_last_part"), F.count_if(~F.col("_lacks")).alias("_complete")
+        )
+        wanted = materialize(sizes.withColumn(POSITION, F.explode(drawn_positions("_complete"))))
+        drawn = join_on(numbered, wanted, [*groups, POSITION], "inner")
+        copies = drawn.withColumn("_part", F.explode(F.sequence(F.lit(0), "_last_part"))).drop("_last_part")
+        own = numbered.withColumn("_part", F.floor(F.col(POSITION) / groups.limit))
+        parts = own.unionByName(copies, allowMissingColumns=True).groupBy(*groups, "_part")
+        return parts.applyInArrow(score_part, schema)
 
-    schema = series.withColumn("anomaly_score", F.lit(None).cast("double")).schema
-    scored = copies.groupBy(*groups, "_part").applyInArrow(score_part, schema)
-    return scored.withColumn("is_outlier", F.col("anomaly_score") > threshold)
+    scores = route_by_size(series, Groups.of(series, by), whole, in_parts)
+    return scores.withColumn("is_outlier", F.col("anomaly_score") > threshold)
+
+
+def draw_samples(rows: int, trees: int, tree_rows: int, seed: int) -> np.ndarray:
+    """For every tree, the different positions among ``rows`` rows that it grows from."""
+    random = np.random.default_rng([seed, rows])
+    return np.stack([random.choice(rows, min(rows, tree_rows), replace=False) for _ in range(trees)])
 
 
 def _coordinates(rows: pa.Table) -> np.ndarray:
@@ -65,49 +99,56 @@ def _usual_depth(rows: int) -> np.ndarray:
     return np.concatenate([[0.0], 2 * np.cumsum(1 / sizes) - 2])
 
 
-def anomaly_scores(pool: np.ndarray, points: np.ndarray, seed: int) -> np.ndarray:
-    """Grow a forest from the rows of ``pool`` and score ``points``; a point with a NaN scores NaN.
+def anomaly_scores(samples: np.ndarray, points: np.ndarray, seed: int) -> np.ndarray:
+    """Grow a tree from each of the equally large ``samples`` and score ``points``; a point with a NaN scores NaN.
 
     All trees grow together, a level at a time, and the points descend with them. At each level the nodes
     of all trees are numbered in one sequence, and node ``i`` has the children ``2i`` and ``2i + 1``.
+
+    Few samples of a long series hold its rare spikes. So a point beyond a node's range leaves the tree there with
+    the chance that the cut would have fallen between it and the samples, had it been one of them.
     """
     is_unknown = np.isnan(points).any(axis=1)
-    if len(pool) < 2:
+    trees, size, _ = samples.shape
+    if size < 2:
         return np.where(is_unknown, np.nan, 0.5)
     random = np.random.default_rng(seed)
-    size = min(TREE_ROWS, len(pool))
-    samples = pool[np.concatenate([random.choice(len(pool), size, replace=False) for _ in range(TREES)])]
-    sample_nodes = np.repeat(np.arange(TREES), size)
-    point_nodes = np.repeat(np.arange(TREES)[:, None], len(points), axis=1)
-    depths = np.zeros(TREES)
-    for _ in range(math.ceil(math.log2(size))):
-        axes, cuts = _random_cuts(samples, sample_nodes, len(depths), random)
-        sample_nodes = _descend(samples, sample_nodes, axes, cuts)
-        point_nodes = _descend(points, point_nodes, axes, cuts)
-        depths = np.repeat(depths + np.isfinite(cuts), 2)
+    samples = np.concatenate(samples)
+    sample_nodes = np.repeat(np.arange(trees), size)
+    point_nodes = np.repeat(np.arange(trees)[:, None], len(points), axis=1)
+    paths, undivided = np.zeros(point_nodes.shape), np.ones(point_nodes.shape)
+    for level in range(math.ceil(math.log2(size))):
+        axes, low, cuts, high = _random_cuts(samples, sample_nodes, trees << level, random)
+        values = _along(points, point_nodes, axes)
+        paths += undivided * np.isfinite(cuts).take(point_nodes)
+        low, high = low.take(point_nodes), high.take(point_nodes)
+        undivided *= (high - low) / (np.maximum(high, values) - np.minimum(low, values))
+        point_nodes = 2 * point_nodes + (values > cuts.take(point_nodes))
+        sample_nodes = 2 * sample_nodes + (_along(samples, sample_nodes, axes) > cuts.take(sample_nodes))
 
     usual = _usual_depth(size)
-    paths = depths + usual[np.bincount(sample_nodes, minlength=len(depths))]
-    return np.where(is_unknown, np.nan, 0.5 ** (paths[point_nodes].mean(axis=0) / usual[size]))
+    paths += undivided * usual[np.bincount(sample_nodes, minlength=2 * len(cuts))].take(point_nodes)
+    return np.where(is_unknown, np.nan, 0.5 ** (paths.mean(axis=0) / usual[size]))
 
 
-def _random_cuts(
-    samples: np.ndarray, nodes: np.ndarray, node_count: int, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, an axis on which its samples differ and a cut within their range; infinity for a leaf."""
-    low, high = (np.full((samples.shape[1], node_count), bound) for bound in (np.inf, -np.inf))
+def _random_cuts(samples: np.ndarray, nodes: np.ndarray, node_count: int, random: np.random.Generator) -> tuple:
+    """For each node, an axis on which its samples differ, and their least value, a cut and their greatest value.
+
+    A leaf's cut is at infinity, and its range holds any point.
+    """
+    least, greatest = (np.full((samples.shape[1], node_count), bound) for bound in (np.inf, -np.inf))
     for axis, values in enumerate(samples.T):
-        np.minimum.at(low[axis], nodes, values)
-        np.maximum.at(high[axis], nodes, values)
-    can_cut = high > low
+        np.minimum.at(least[axis], nodes, values)
+        np.maximum.at(greatest[axis], nodes, values)
+    can_cut = greatest > least
     inner = np.flatnonzero(can_cut.any(axis=0))
-    axes, cuts = np.zeros(node_count, int), np.full(node_count, np.inf)
-    axes[inner] = (can_cut[:, inner] * random.uniform(1, 2, (len(low), len(inner)))).argmax(axis=0)
-    cuts[inner] = random.uniform(low[axes[inner], inner], high[axes[inner], inner])
-    return axes, cuts
+    axes, (low, cuts, high) = np.zeros(node_count, int), np.repeat([[-1e300], [np.inf], [1e300]], node_count, axis=1)
+    axes[inner] = (can_cut[:, inner] * random.uniform(1, 2, (len(least), len(inner)))).argmax(axis=0)
+    low[inner], high[inner] = least[axes[inner], inner], greatest[axes[inner], inner]
+    cuts[inner] = random.uniform(low[inner], high[inner])
+    return axes, low, cuts, high
 
 
-def _descend(points: np.ndarray, nodes: np.ndarray, axes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """The child that each point goes to. The last axis of ``nodes`` runs over the points."""
-    coordinates = points.take(axes.take(nodes) + np.arange(len(points)) * points.shape[1])
-    return 2 * nodes + (coordinates > cuts.take(nodes))
+def _along(points: np.ndarray, nodes: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Each point's value on the axis of its node. The last axis of ``nodes`` runs over the points."""
+    return points.take(axes.take(nodes) + np.arange(len(points)) * points.shape[1])

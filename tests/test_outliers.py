@@ -3,8 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from curbpulse.models.isolation import anomaly_scores, isolation_scores
+from curbpulse.models.isolation import anomaly_scores, draw_samples, isolation_scores
 from curbpulse.operators.outliers import drop_outliers, flag_outliers
 from curbpulse.operators.peeling import peel_outliers
 from curbpulse.operators.quantiles import quantiles
@@ -105,10 +106,27 @@ def test_forest_scores_agree_with_trees_grown_one_by_one():
         return path(point, rows[(rows[:, axis] > cut) == (point[axis] > cut)], depth + 1)
 
     expected = [0.5 ** (np.mean([path(point, pool) for _ in range(300)]) / usual_depth(64)) for point in pool[-12:]]
-    assert anomaly_scores(pool, pool[-12:], seed=0) == pytest.approx(expected, abs=0.05)
+    assert anomaly_scores(np.stack([pool] * 64), pool[-12:], seed=0) == pytest.approx(expected, abs=0.05)
 
 
 @pytest.mark.parametrize("values", [[7], [7] * 30])
 def test_nothing_is_unusual_among_equal_hours(spark, values):
     scores = [row.anomaly_score for row in isolation_scores(one_series(spark, values)).collect()]
     assert scores == pytest.approx([0.5] * len(values))
+
+
+def test_any_row_of_a_long_series_can_enter_a_tree():
+    draws = [draw_samples(20_000, 64, 256, seed) for seed in range(30)]
+    assert len(np.unique(draws[0])) > 10_000 and len(np.unique(draws)) == 20_000
+    assert all(len(set(sample)) == 256 for sample in draws[0])
+
+
+def test_the_forest_query_scores_each_series_by_itself(spark, awkward, limit_groups):
+    scored = distributions.isolation_forest_outliers(spark, awkward)
+    rows = tuples(scored)
+    assert len({row[0] for row in rows}) > 10
+    assert all((row[-2] is None) == (None in row[2:4]) and (row[-2] is None or 0 < row[-2] < 1) for row in rows)
+    alone = isolation_scores(scored.where(F.col(SERIES) == 2).drop("anomaly_score", "is_outlier"), [SERIES])
+    assert tuples(alone) == [row for row in rows if row[0] == 2]
+    limit_groups(100)
+    assert tuples(distributions.isolation_forest_outliers(spark, awkward)) == rows
