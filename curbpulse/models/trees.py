@@ -28,20 +28,22 @@ ROWS_PER_TRAINING_TASK = 10_000
 
 # Trees take no nulls; this stands for a feature that is not known, below all that are.
 UNKNOWN = -1.0
-# Demand beyond this multiple of a series' level is a spike, which would swamp a squared loss.
-MAX_RATIO = 5.0
-RATIO_STEP = 0.1
+LOG_STEP = 0.05
 
 
 def relative(value: ColumnLike) -> Column:
-    """Demand as a multiple of the row's ``scale``, which lets one model serve large and small series alike."""
+    """Demand on a logarithmic scale in units of the row's ``scale``, which :func:`predict` undoes.
+
+    The units let one model serve large and small series alike, and the logarithm keeps a spike from swamping a
+    squared loss without limiting what can be predicted. Negative demand counts as none.
+    """
     ratio = as_column(value) / F.col(SCALE)
-    return F.when(ratio.isNull(), UNKNOWN).otherwise(F.least(F.greatest(ratio, F.lit(0.0)), F.lit(MAX_RATIO)))
+    return F.when(ratio.isNull(), UNKNOWN).otherwise(F.log1p(F.greatest(ratio, F.lit(0.0))))
 
 
-def coarse(ratio: Column) -> Column:
-    """A ratio counted in whole steps, so that it takes few distinct values."""
-    return F.rint(ratio / RATIO_STEP).cast("int")
+def coarse(number: Column, step: float = LOG_STEP) -> Column:
+    """A number counted in whole steps, so that it takes few distinct values."""
+    return F.rint(number / step).cast("int")
 
 
 def time_of_week(time: ColumnLike) -> list[Column]:
@@ -75,7 +77,9 @@ class Ensemble:
         """Learn from the feature columns of a :func:`training_set`."""
         shared = {"maxDepth": self.max_depth, "maxBins": 64, "seed": SEED, "weightCol": WEIGHT}
         if self.family == "forest":
-            regressor = RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy="0.5", **shared)
+            # A merged row stands for many, which a bootstrap would leave out together. The feature draws differ.
+            options = {"numTrees": self.trees, "featureSubsetStrategy": "0.5", "bootstrap": False}
+            regressor = RandomForestRegressor(**options, **shared)
         elif self.family == "boosted":
             # Spark fits each further tree to twice the residual.
             regressor = GBTRegressor(maxIter=self.trees, stepSize=self.step_size / 2, **shared)
@@ -85,15 +89,17 @@ class Ensemble:
         return Pipeline(stages=[assembler, regressor]).fit(training)
 
 
-def predict(model: PipelineModel | None, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
-    """Add the model's demand forecast, in units of ``scale`` times its output and never negative.
+def predict(
+    model: PipelineModel | None, rows: DataFrame, name: str = PREDICTION, logarithmic: bool = True
+) -> DataFrame:
+    """Add the model's demand forecast, which is never negative, or null without a model.
 
-    Without a model the forecast is null.
+    The model's labels were :func:`relative` demand if ``logarithmic``, and else plain multiples of ``scale``.
     """
     if model is None:
         return rows.withColumn(name, F.lit(None).cast("double"))
-    forecast = F.greatest(F.col(PREDICTION) * F.col(SCALE), F.lit(0.0))
-    return model.transform(rows).select(*rows.columns, forecast.alias(name))
+    ratio = F.expm1(PREDICTION) if logarithmic else F.col(PREDICTION)
+    return model.transform(rows).select(*rows.columns, F.greatest(ratio * F.col(SCALE), F.lit(0.0)).alias(name))
 
 
 class ModelVersions:
@@ -113,9 +119,13 @@ class ModelVersions:
         log.info("saved the model as %s", path)
         return number
 
+    def numbers(self) -> list[int]:
+        """The versions that were saved to the end, oldest first."""
+        return folder_numbers(self.spark, self.folder, "version")
+
     def latest(self) -> int:
-        """The number of the newest version that was saved to the end."""
-        complete = folder_numbers(self.spark, self.folder, "version")
+        """The number of the newest version."""
+        complete = self.numbers()
         if not complete:
             raise FileNotFoundError(f"No model has been saved in {self.folder}.")
         return complete[-1]

@@ -25,6 +25,7 @@ MODEL = Ensemble("boosted", max_depth=4, trees=6)
 HEAVY_RAIN_MM = 2.5
 # Rates are pulled toward the coarser estimate as if this many more trips had confirmed it.
 PRIOR_TRIPS = 50.0
+FACTOR_STEP = 0.1
 
 
 def zone_hours(trips: DataFrame, zones: DataFrame, weather: DataFrame, start: str, end: str) -> DataFrame:
@@ -68,14 +69,15 @@ def fit_encoder(hours: DataFrame) -> DataFrame:
         slots.withColumns({"zone_rate": zone_rate, "slot_factor": slot_factor})
         .withColumn(SCALE, F.col("zone_rate") * F.col("slot_factor"))
         .withColumn("_expected", F.col(SCALE) * F.col("hours"))
-        .withColumns({"zone_size": F.floor(F.log2("zone_rate")), "local_factor": coarse(local_factor)})
+        .withColumns({"zone_size": F.floor(F.log2("zone_rate")), "local_factor": coarse(local_factor, FACTOR_STEP)})
         .select(ZONE, *SLOT, "zone_size", "local_factor", SCALE)
     )
 
 
 def predict_zone_hours(model: PipelineModel | None, encoder: DataFrame, hours: DataFrame) -> DataFrame:
     """Predictions for :func:`zone_hours` from a model and the encoder that was saved with it."""
-    return predict(model, hours.join(encoder, [ZONE, *SLOT])).select(ZONE, PICKUP, ACTUAL, PREDICTION)
+    predicted = predict(model, hours.join(encoder, [ZONE, *SLOT]), logarithmic=False)
+    return predicted.select(ZONE, PICKUP, ACTUAL, PREDICTION)
 
 
 @step("zone model training")

@@ -56,6 +56,14 @@ def test_the_forest_beats_each_series_mean(spark, request, folder):
     assert abs(result.prediction - result.actual).mean() < 0.6 * np.mean(misses)
 
 
+def test_a_daily_peak_of_24_times_the_mean_is_predicted(spark, tmp_path):
+    series = one_series(spark, [240 * (step % 24 == 18) for step in range(24 * 30)])
+    for predictions in (run_training(series, f"{tmp_path}/hour"), run_forecast(series, f"{tmp_path}/day")):
+        known = predictions.dropna(subset=["actual"]).toPandas()
+        assert known.actual.max() == 240
+        np.testing.assert_allclose(known.prediction, known.actual, rtol=0.05, atol=0.5)
+
+
 def test_next_hour_predictions_never_see_their_own_or_later_rows(spark, tmp_path):
     series = cycles(spark, {1: 200, 2: 200, 3: 4})
     plain, distorted = (
