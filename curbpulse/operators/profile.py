@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampNTZType
 
 from curbpulse.functions.clock import MICROS_PER_SECOND, epoch_micros
-from curbpulse.functions.values import finite, is_missing, named
-from curbpulse.operators.groups import Keys, join_on
+from curbpulse.functions.values import finite, is_missing
+from curbpulse.operators.groups import Groups, Keys, join_on
 from curbpulse.operators.missing import missing_count
-from curbpulse.operators.quantiles import QUARTILES, ranked_values, value_at_quantile
+from curbpulse.operators.quantiles import QUARTILES
+from curbpulse.operators.selection import summarize
 
 COLUMN_NAME = "column_name"
 
@@ -72,26 +73,14 @@ def stack_numbers(rows: DataFrame, columns: Sequence[str], by: Keys = ()) -> Dat
 def describe(rows: DataFrame, columns: Sequence[str], by: Keys = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric or time column.
 
-    Other columns are left out. Times count as seconds since 1970 and have no deviation. All statistics come
-    from one tally of the values, so the columns are scanned once.
+    Other columns are left out. Times count as seconds since 1970 and have no deviation.
     """
     fields = [rows.schema[name] for name in columns]
     names = [field.name for field in fields if _is_time(field) or isinstance(field.dataType, NumericType)]
-    per_column = [*by, "position"]
-    deviation = F.col("value") - F.col("mean")
-    statistics = {
-        "n": F.max("n"),
-        "mean": F.max("mean"),
-        "std": F.sqrt(F.try_divide(F.sum(F.col("copies") * deviation * deviation), F.max("n") - 1)),
-        "min_value": F.min("value"),
-        **{name: value_at_quantile(probability) for name, probability in QUARTILES.items()},
-        "max_value": F.max("value"),
-    }
-    ranked = ranked_values(stack_numbers(rows, names, by), per_column, "number")
-    every_column = rows.groupBy(*by).count().select(*by, F.posexplode(F.lit(names)).alias("position", COLUMN_NAME))
+    groups = Groups.of(rows, by)
+    statistics = summarize(rows, groups, lambda part: stack_numbers(part, names, by), QUARTILES)
+    every_group = rows.select(*by).distinct() if groups.keys else rows.sparkSession.range(1, numPartitions=1)
+    every_column = every_group.select(*by, F.posexplode(F.lit(names)).alias("position", COLUMN_NAME))
     is_time = F.col(COLUMN_NAME).isin([field.name for field in fields if _is_time(field)])
-    return (
-        join_on(every_column, ranked.groupBy(*per_column).agg(*named(statistics)), per_column)
-        .withColumns({"n": F.coalesce("n", F.lit(0)), "std": F.when(~is_time, F.col("std"))})
-        .select(*by, COLUMN_NAME, *statistics)
-    )
+    described = join_on(every_column, statistics, [*by, "position"]).drop("position")
+    return described.withColumns({"n": F.coalesce("n", F.lit(0)), "std": F.when(~is_time, F.col("std"))})
