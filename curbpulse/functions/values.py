@@ -4,6 +4,7 @@ import functools
 import math
 import operator
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 
 ColumnLike = Column | str
 
+BILLION = 10**9
+
 
 def as_column(column: ColumnLike) -> Column:
     """A column expression from either a name or an expression."""
@@ -46,16 +49,33 @@ def canonical(field: StructField) -> Column:
 
 
 def whole_count(value: ColumnLike) -> Column:
-    """The number truncated toward zero; 0 if it is missing, infinite or beyond 64 bits."""
-    return F.coalesce(finite(value).try_cast("bigint"), F.lit(0))
+    """The number truncated toward zero, or 0 if it is missing or infinite. One beyond 64 bits fails the job."""
+    number = as_column(value).cast("double")
+    complaint = F.raise_error(F.concat(F.lit("A count does not fit into 64 bits: "), number))
+    fitting = F.when(F.abs(number) < 2.0**63, as_column(value).cast("bigint"))
+    return fitting.when(F.abs(number) < math.inf, complaint).otherwise(0)
+
+
+def whole_total(value: ColumnLike) -> Column:
+    """The aggregate that sums the finite numbers exactly, as decimals, and then truncates toward zero.
+
+    So ten times 0.1 is 1 in any order of addition. Wholes, billionths and billionths of those are summed apart,
+    because Spark adds integers much faster than wide decimals.
+    """
+    number = finite(value)
+    fraction = F.when(number != F.rint(number), number.cast("decimal(34, 18)") % 1)
+    digits = (fraction.cast("decimal(18, 18)") * F.lit(Decimal(BILLION**2))).cast("bigint")
+    parts = whole_count(value), F.call_function("div", digits, F.lit(BILLION)), digits % BILLION
+    wholes, high, low = (F.coalesce(F.sum(part), F.lit(0)).cast("decimal(38, 0)") for part in parts)
+    return F.call_function("div", (wholes * BILLION + high) * BILLION + low, F.lit(Decimal(BILLION**2)))
 
 
-def whole_total(total: ColumnLike) -> Column:
-    """A floating-point sum truncated toward zero.
+def varies(value: ColumnLike) -> Column:
+    """The aggregate that says whether there are two different values; null without any.
 
-    It is first settled at nine decimals, so that ten times 0.1 counts as 1 in any order of addition.
+    A variance cannot tell: merged from several tasks, that of equal values may come out just above 0.
     """
-    return F.round(total, 9).cast("bigint")
+    return F.min(value) < F.max(value)
 
 
 def count_true(conditions: Iterable[Column]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbpulse.concurrency import together
-from curbpulse.functions.values import finite
+from curbpulse.functions.values import finite, varies
 from curbpulse.operators.groups import join_on
 from curbpulse.operators.ordering import with_position
 from curbpulse.reporting import step
@@ -39,10 +39,11 @@ class Encoder:
 
     @step("encoder fit")
     def fit(self, rows: DataFrame) -> Encoder:
-        """Learn and save each category's codes, and each number's mean and population deviation."""
+        """Learn and save each category's codes, and each number's mean and deviation, null if it is constant."""
+        known = {name: finite(name) for name in self.numbers}
         moments = [
-            F.struct(F.avg(finite(name)).alias("mean"), F.stddev_pop(finite(name)).alias("std")).alias(name)
-            for name in self.numbers
+            F.struct(F.avg(value).alias("mean"), F.when(varies(value), F.stddev_pop(value)).alias("std")).alias(name)
+            for name, value in known.items()
         ]
         together(
             rows.sparkSession,

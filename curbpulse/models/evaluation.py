@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbpulse.functions.clock import HOURS_PER_WEEK, add_hours, week_end
-from curbpulse.functions.values import named
+from curbpulse.functions.values import named, varies
 from curbpulse.models.features import LAG_HOURS, observed
 from curbpulse.operators.groups import Keys, join_on
 from curbpulse.operators.windows import with_hour_lags
@@ -24,12 +24,12 @@ DRIFT_TOLERANCE = 1e-9
 def error_scores(actual: str = ACTUAL, predicted: str = PREDICTION) -> dict[str, Column]:
     """The aggregates ``n``, ``rmse``, ``mae`` and ``r2`` over the rows that have a prediction."""
     error = F.col(predicted).cast("double") - F.col(actual)
-    mean_square = F.avg(error * error)
+    mean_square, scored = F.avg(error * error), F.when(error.isNotNull(), F.col(actual))
     return {
         "n": F.count(error),
         "rmse": F.sqrt(mean_square),
         "mae": F.avg(F.abs(error)),
-        "r2": 1 - F.try_divide(mean_square, F.var_pop(F.when(error.isNotNull(), F.col(actual)))),
+        "r2": F.when(varies(scored), 1 - F.try_divide(mean_square, F.var_pop(scored))),
     }
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbpulse.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK
+from curbpulse.functions.values import varies
 from curbpulse.operators.columns import SERIES_CALENDAR, with_calendar
 from curbpulse.operators.groups import Keys, large_groups_apart
 from curbpulse.operators.windows import with_hour_lags, with_rolling_stats
@@ -43,7 +44,8 @@ def rank_features(series: DataFrame, by: Keys = ()) -> DataFrame:
     """Rank each series' calendar and lag features by the strength of their correlation with its trips."""
 
     def scored(feature: str) -> Column:
-        spread = F.sqrt(F.regr_sxx(TAXI_DEMAND, feature) * F.regr_syy(TAXI_DEMAND, feature))
+        both_vary = varies(feature) & varies(F.when(F.isnotnull(feature), F.col(TAXI_DEMAND)))
+        spread = F.when(both_vary, F.sqrt(F.regr_sxx(TAXI_DEMAND, feature) * F.regr_syy(TAXI_DEMAND, feature)))
         return F.struct(
             F.lit(feature).alias("feature"),
             F.count(feature).alias("n"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbpulse.functions.clock import add_hours, hours_between
+from curbpulse.functions.values import varies
 from curbpulse.operators.grid import SPAN_END, SPAN_START, time_spans
 from curbpulse.operators.groups import Groups, Keys, join_on, route_by_size, with_group_facts
 from curbpulse.operators.ordering import POSITION, with_position
@@ -127,7 +128,8 @@ def _correlate_across_tasks(known: DataFrame, groups: Groups, value: str, time:
         cells = rows.select(*facts, old_axis, F.posexplode_outer(tiles).alias(new_axis, "_tile"))
         return cells.groupBy(*facts, new_axis).agg(in_order("_tile", old_axis).alias("_tiles"))
 
-    described = with_group_facts(known, groups, n=F.count("*"), _mean=F.avg(value), _variance=F.var_pop(value))
+    variance = F.when(varies(value), F.var_pop(value))
+    described = with_group_facts(known, groups, n=F.count("*"), _mean=F.avg(value), _variance=variance)
     strands = (
         with_position(described, groups, [time])
         .withColumn("_strands", F.ceil(F.col("n") / length))
@@ -167,6 +169,7 @@ def sparse_autocorrelations(
     mean = F.sum(y) / n
     busy_hours = F.count("*")
     squares = busy_hours * (F.var_pop(y) + F.pow(F.avg(y) - mean, 2)) + (n - busy_hours) * mean * mean
+    squares = F.when(varies(y) | (busy_hours < n), squares)
 
     def total(term: Column) -> Column:
         return F.coalesce(F.sum(term), F.lit(0.0))

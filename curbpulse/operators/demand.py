@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.functions.clock import hour_start
-from curbpulse.functions.values import finite, whole_count, whole_total
+from curbpulse.functions.values import finite, whole_count
 from curbpulse.operators.columns import from_month_start
 from curbpulse.operators.grid import fill_gaps, time_spans, without_edges
 from curbpulse.operators.groups import Keys
@@ -45,8 +45,7 @@ def hourly_totals(trips: DataFrame, by: Keys = ()) -> DataFrame:
 
 def reported_totals(trips: DataFrame, by: Keys = ()) -> DataFrame:
     """Demand in each hour that has a pickup, skipping missing passengers and trips without a vendor."""
-    aggregates = {PASSENGER_DEMAND: ("sum", finite(PASSENGERS)), TAXI_DEMAND: ("count", VENDOR)}
-    return bucket_totals(trips, aggregates, by).withColumn(PASSENGER_DEMAND, whole_total(PASSENGER_DEMAND))
+    return bucket_totals(trips, {PASSENGER_DEMAND: ("whole_sum", PASSENGERS), TAXI_DEMAND: ("count", VENDOR)}, by)
 
 
 def carry_forward(trips: DataFrame, by: Keys, columns: Sequence[str]) -> DataFrame:
@@ -91,11 +90,11 @@ def compare_null_policies(trips: DataFrame) -> DataFrame:
     aggregates = {
         "passengers_zero": ("sum", whole_count(PASSENGERS)),
         "passengers_ffill": ("sum", whole_count("_carried")),
-        "passengers_skip": ("sum", finite(PASSENGERS)),
+        "passengers_skip": ("whole_sum", PASSENGERS),
         "trips_all": ("count", F.lit(1)),
         "trips_with_vendor": ("count", VENDOR),
     }
-    return bucket_totals(filled, aggregates).withColumn("passengers_skip", whole_total("passengers_skip"))
+    return bucket_totals(filled, aggregates)
 
 
 def file_overlaps(trips: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbpulse.functions.values import varies
 from curbpulse.operators.groups import Groups, Keys, join_on
 from curbpulse.operators.outliers import fence_columns, is_outside
 from curbpulse.operators.quantiles import QUARTILES, quantiles, with_quantiles
@@ -90,7 +91,7 @@ def kernel_density(rows: DataFrame, by: Keys, value: str, bins_per_bandwidth: in
 def _curve_shapes(values: DataFrame, by: Keys) -> DataFrame:
     """Per group that has a curve: its size, bandwidth, first point and distance between points."""
     low, high = F.min("_value"), F.max("_value")
-    bandwidth = F.stddev_samp("_value") * F.pow(F.count("*"), -0.2)
+    bandwidth = F.when(varies("_value"), F.stddev_samp("_value") * F.pow(F.count("*"), -0.2))
     shapes = values.groupBy(*by).agg(
         F.count("*").alias("_n"),
         bandwidth.alias("_bandwidth"),

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.functions.clock import HOUR, PERIODS, Period
-from curbpulse.functions.values import ColumnLike, named
+from curbpulse.functions.values import ColumnLike, named, whole_total
 from curbpulse.operators.grid import fill_gaps
 from curbpulse.operators.groups import Groups, Keys, join_on
 from curbpulse.operators.quantiles import quantiles
 from curbpulse.schema import PASSENGER_DEMAND, PICKUP, TAXI_DEMAND
 from curbpulse.workspace import materialize
 
-# Output column -> ("sum", "count" or "median", input column).
+# Output column -> ("sum", "whole_sum", "count" or "median", input column). A whole sum is truncated.
 Aggregates = Mapping[str, tuple[str, ColumnLike]]
 
-_ADDITIVE = {"sum": lambda value: F.coalesce(F.sum(value), F.lit(0)), "count": F.count}
+_ADDITIVE = {"sum": lambda value: F.coalesce(F.sum(value), F.lit(0)), "whole_sum": whole_total, "count": F.count}
 
 # In a roll-up taxi_demand counts the hours that have a value, and taxi_total holds their trips.
 ROLL_UP: Aggregates = {
@@ -35,7 +35,7 @@ def bucket_totals(
     """
     unknown = {kind for kind, _ in aggregates.values()} - {*_ADDITIVE, "median"}
     if unknown:
-        raise ValueError(f"Unknown aggregates {sorted(unknown)}; use sum, count or median.")
+        raise ValueError(f"Unknown aggregates {sorted(unknown)}; use sum, whole_sum, count or median.")
     additive = {name: _ADDITIVE[kind](value) for name, (kind, value) in aggregates.items() if kind in _ADDITIVE}
     medians = [(name, value) for name, (kind, value) in aggregates.items() if kind == "median"]
     bucketed = rows.where(F.isnotnull(time)).withColumn(time, period.label(time))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.functions.clock import MICROS_PER_DAY, epoch_micros
+from curbpulse.functions.values import varies
 from curbpulse.operators.groups import Keys, join_on
 from curbpulse.schema import PASSENGER_DEMAND, PICKUP
 from curbpulse.workspace import materialize
@@ -11,10 +12,10 @@ from curbpulse.workspace import materialize
 
 def fit_hourly_trend(series: DataFrame, by: Keys = (), value: str = PASSENGER_DEMAND, time: str = PICKUP) -> DataFrame:
     """Each series' line of ``value`` on hour of day, null without two distinct hours, and its ``n`` points."""
-    hour = F.hour(time)
+    hour = F.when(F.isnotnull(value), F.hour(time))
     return series.groupBy(*by).agg(
-        F.regr_slope(value, hour).alias("slope"),
-        F.regr_intercept(value, hour).alias("intercept"),
+        F.when(varies(hour), F.regr_slope(value, hour)).alias("slope"),
+        F.when(varies(hour), F.regr_intercept(value, hour)).alias("intercept"),
         F.regr_count(value, hour).alias("n"),
     )
 
@@ -35,12 +36,12 @@ def fit_growth(series: DataFrame, by: Keys = (), value: str = PASSENGER_DEMAND,
 
     The shared slope of that model is the ratio of the co-moments pooled over the hours.
     """
-    days = epoch_micros(time) / MICROS_PER_DAY
+    days = F.when(F.isnotnull(value), epoch_micros(time) / MICROS_PER_DAY)
     per_hour = series.groupBy(*by, F.hour(time)).agg(
         F.regr_count(value, days).alias("_n"),
         F.regr_avgy(value, days).alias("_mean"),
-        F.regr_sxy(value, days).alias("_sxy"),
-        F.regr_sxx(value, days).alias("_sxx"),
+        F.when(varies(days), F.regr_sxy(value, days)).alias("_sxy"),
+        F.when(varies(days), F.regr_sxx(value, days)).alias("_sxx"),
     )
     return per_hour.groupBy(*by).agg(
         F.sum("_n").alias("n"),

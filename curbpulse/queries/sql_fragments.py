@@ -20,7 +20,7 @@ DEMAND_SUMS = """
     sum(CASE WHEN isfinite(passenger_count) THEN trunc(passenger_count) ELSE 0 END)::BIGINT AS passenger_demand,
     count(*) AS taxi_demand"""
 REPORTED_SUMS = """
-    trunc(coalesce(sum(passenger_count) FILTER (isfinite(passenger_count)), 0))::BIGINT AS passenger_demand,
+    trunc(sum(if(isfinite(passenger_count), passenger_count, 0)::TEXT::DECIMAL(38, 18)))::BIGINT AS passenger_demand,
     count(vendorid) AS taxi_demand"""
 
 TRIP_FIELD_LIST = ", ".join(TRIP_FIELD_TYPES)
