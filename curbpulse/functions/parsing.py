@@ -3,14 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curbpulse.functions.values import ColumnLike, as_column
+from curbpulse.functions.values import ColumnLike, as_column, finite
 
 # Spark's cast alone would also take dates, zone offsets, tabs and words such as "now".
 TIME_PATTERN = r"\A *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d *\z"
 ISO_PATTERN = r"\A *(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)? *\z"
 COUNT_PATTERN = r"\A *-?\d{1,15}(\.0)? *\z"
+DECIMAL_PATTERN = r"\A *-?\d+(\.\d+)? *\z"
 MONTH_PATTERN = r"(?!0000)\d{4}-(?:0[1-9]|1[0-2])"
 
+# The time format that stands for every layout of :func:`try_parse_iso`.
+ANY_ISO = "iso"
+
 
 def is_blank(text: ColumnLike) -> Column:
     """True for text that is null, empty or only spaces."""
@@ -20,20 +24,22 @@ def is_blank(text: ColumnLike) -> Column:
 def try_parse_timestamp(text: ColumnLike, time_format: str | None = None) -> Column:
     """The time that the text states, or null.
 
-    Without a Spark datetime pattern in ``time_format`` the text must be ``yyyy-MM-dd HH:mm:ss``,
-    with an optional ``T`` for the blank. Outer spaces are ignored.
+    ``time_format`` is a Spark datetime pattern, or ``"iso"`` for any ISO layout. Without one the text must be
+    ``yyyy-MM-dd HH:mm:ss``, with an optional ``T`` for the blank. Outer spaces are ignored.
     """
     text = as_column(text)
+    if time_format == ANY_ISO:
+        return try_parse_iso(text)
     if time_format is not None:
         quoted = F.to_json(F.struct(F.trim(text).alias("time")))
         return F.from_json(quoted, "time timestamp_ntz", {"timestampNTZFormat": time_format})["time"]
     return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def parse_timestamp(text: ColumnLike, time_format: str | None = None) -> Column:
-    """Like :func:`try_parse_timestamp`, but text that is neither a time nor blank fails the job."""
-    complaint = F.raise_error(F.concat(F.lit("Unreadable time: "), as_column(text)))
-    return F.when(~is_blank(text), F.coalesce(try_parse_timestamp(text, time_format), complaint))
+def parse_timestamp(text: ColumnLike, time_format: str | None = None, place: Column | None = None) -> Column:
+    """The time in any ISO layout, or in ``time_format``. Other text fails the job, naming its ``place``, unless blank."""
+    complaint = F.raise_error(F.concat_ws(" in ", F.concat(F.lit("Unreadable time: "), text), F.lit(place)))
+    return F.when(~is_blank(text), F.coalesce(try_parse_timestamp(text, time_format or ANY_ISO), complaint))
 
 
 def try_parse_iso(text: ColumnLike) -> Column:
@@ -48,6 +54,12 @@ def try_parse_count(text: ColumnLike) -> Column:
     return F.when(text.rlike(COUNT_PATTERN), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
+def try_parse_decimal(text: ColumnLike) -> Column:
+    """A finite number in plain digits, with or without a fraction; null for other text."""
+    text = as_column(text)
+    return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast("double")))
+
+
 def month_in_name(file_name: ColumnLike) -> Column:
     """The first instant of the first valid ``YYYY-MM`` in a file name; null if it has none."""
     return F.regexp_substr(file_name, F.lit(MONTH_PATTERN)).try_cast("timestamp_ntz")

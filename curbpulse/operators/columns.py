@@ -1,10 +1,12 @@
 """Row-local steps: standard names, time filters, calendar fields and narrower types."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
 from curbpulse.functions.clock import calendar_fields, minutes_between, wall_time
@@ -43,10 +45,10 @@ def stack_by_measure(series: DataFrame, by: Keys = (), time: str = PICKUP) -> tu
     return stack_measures(groups.gathered(series), [*by, time]), groups.subdivided("measure")
 
 
-def read_time(rows: DataFrame, name: str, strict: bool = False) -> Column:
+def read_time(rows: DataFrame, name: str, strict: bool = False, time_format: str | None = None) -> Column:
     """The column as a zone-less time. Unreadable text gives null, or fails the job if ``strict``."""
     if isinstance(rows.schema[name].dataType, StringType):
-        return parse_timestamp(name) if strict else try_parse_timestamp(name)
+        return parse_timestamp(name, time_format) if strict else try_parse_timestamp(name, time_format)
     return F.col(name).cast("timestamp_ntz")
 
 
@@ -58,9 +60,9 @@ def time_column(rows: DataFrame) -> str:
     raise ValueError(f"Expected a {PICKUP} or {TIMESTAMP} column, but found only {rows.columns}.")
 
 
-def standardize_timestamp(rows: DataFrame, strict: bool = False) -> DataFrame:
+def standardize_timestamp(rows: DataFrame, strict: bool = False, time_format: str | None = None) -> DataFrame:
     """Replace the pickup column by a parsed ``timestamp`` at the end, or parse the ``timestamp`` it has."""
-    return rows.withColumn(TIMESTAMP, read_time(rows, time_column(rows), strict)).drop(PICKUP)
+    return rows.withColumn(TIMESTAMP, read_time(rows, time_column(rows), strict, time_format)).drop(PICKUP)
 
 
 def from_month_start(rows: DataFrame, start: str | None = None, time: str = PICKUP) -> DataFrame:
@@ -106,5 +108,17 @@ def downcast(rows: DataFrame, types: Mapping[str, str] = NARROW_TYPES, fill: int
 def map_batches(
     rows: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str | None = None
 ) -> DataFrame:
-    """Apply a row-local pandas function to the table in Arrow batches. ``schema`` defaults to the input's."""
-    return rows.mapInPandas(lambda batches: map(function, batches), schema or rows.schema)
+    """Apply a row-local pandas function to the table in Arrow batches. ``schema`` defaults to the input's.
+
+    Integers arrive in pandas' nullable types, so a null among them does not turn the others into floats.
+    """
+    result = StructType.fromDDL(schema) if isinstance(schema, str) else schema or rows.schema
+    arrow_result = to_arrow_schema(result)
+    nullable = {pa.type_for_alias(f"int{bits}"): pd.api.types.pandas_dtype(f"Int{bits}") for bits in (8, 16, 32, 64)}
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mapped = function(batch.to_pandas(types_mapper=nullable.get))
+            yield pa.RecordBatch.from_pandas(mapped, arrow_result, preserve_index=False)
+
+    return rows.mapInArrow(apply, result)

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     DataType,
     IntegerType,
+    IntegralType,
     LongType,
     NumericType,
     StringType,
@@ -18,9 +19,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from curbpulse.functions.parsing import try_parse_count, try_parse_iso
-from curbpulse.operators.columns import rename_measures, time_column
-from curbpulse.schema import LINE_SEQ, MEASURES, PICKUP, SERIES
+from curbpulse.functions.parsing import ANY_ISO
+from curbpulse.functions.values import finite, named
+from curbpulse.operators.columns import present_measures, read_time, rename_measures, time_column
+from curbpulse.schema import LINE_SEQ, PICKUP, SERIES
 
 # Quotes are escaped by doubling, and outer white space is data.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -91,11 +93,14 @@ def read_csv(
     return spark.read.csv(path, schema, multiLine=multi_line, **CSV_DIALECT)
 
 
-def read_hourly_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Hourly lines with whole-number measures under their standard names, and the time as it was stored.
+def read_hourly_lines(
+    spark: SparkSession, path: str, multi_line: bool = False, fractions: bool | None = None
+) -> DataFrame:
+    """Hourly lines with numeric measures under their standard names, and the time as it was stored.
 
     A path that ends in ``.parquet`` is read as such, and any other as CSV files that share a header. Lines
-    without a ``line_seq`` get one that sorts by file name and then by line.
+    without a ``line_seq`` get one that sorts by file name and then by line. A measure that has ``fractions`` is a
+    double and any other a bigint. Unless the caller or an integer type says which, an extra pass finds out.
     """
     if path.rstrip("/").endswith(".parquet"):
         lines = spark.read.parquet(path)
@@ -106,14 +111,26 @@ def read_hourly_lines(spark: SparkSession, path: str, multi_line: bool = False)
     else:
         place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     lines = rename_measures(lines.withColumn(LINE_SEQ, place))
-    numbers = {name: F.coalesce(F.col(name).try_cast("bigint"), try_parse_count(name)) for name in MEASURES}
-    numbers[SERIES] = F.col(SERIES).cast("bigint")
-    return lines.withColumns({name: number for name, number in numbers.items() if name in lines.columns})
+    if SERIES in lines.columns:
+        lines = lines.withColumn(SERIES, F.col(SERIES).cast("bigint"))
+    return _with_numeric_measures(lines, fractions)
+
 
+def _with_numeric_measures(lines: DataFrame, fractions: bool | None) -> DataFrame:
+    reals = {name: finite(F.col(name).try_cast("double")) for name in present_measures(lines)}
+    unsure = [name for name in reals if not isinstance(lines.schema[name].dataType, IntegralType)]
+    wholes = {name: F.coalesce(F.col(name).try_cast("bigint"), real.try_cast("bigint")) for name, real in reals.items()}
+    is_fractional = dict.fromkeys(unsure, fractions)
+    if unsure and fractions is None:
+        differs = {name: F.bool_or(~reals[name].eqNullSafe(wholes[name])) for name in unsure}
+        is_fractional = lines.agg(*named(differs)).first().asDict()
+    return lines.withColumns({name: reals[name] if is_fractional.get(name) else wholes[name] for name in reals})
 
-def read_hourly_series(spark: SparkSession, path: str) -> DataFrame:
+
+def read_hourly_series(
+    spark: SparkSession, path: str, time_format: str = ANY_ISO, fractions: bool | None = None
+) -> DataFrame:
     """Like :func:`read_hourly_lines`, with the time parsed under the pickup's name; unreadable ones become null."""
-    lines = read_hourly_lines(spark, path).drop(LINE_SEQ)
+    lines = read_hourly_lines(spark, path, fractions=fractions).drop(LINE_SEQ)
     series = lines.withColumnRenamed(time_column(lines), PICKUP)
-    is_text = isinstance(series.schema[PICKUP].dataType, StringType)
-    return series.withColumn(PICKUP, try_parse_iso(PICKUP) if is_text else F.col(PICKUP).cast("timestamp_ntz"))
+    return series.withColumn(PICKUP, read_time(series, PICKUP, time_format=time_format))

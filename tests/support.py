@@ -32,6 +32,8 @@ ARROW_TYPES = {
 
 
 def data_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {scale}/.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -37,3 +37,8 @@ def test_the_three_time_filters_differ_at_the_bound_and_on_null(spark):
     bound = str(hour(0))
     kept = [from_month_start(rows, bound), after(rows, bound), not_after(rows, bound, PICKUP)]
     assert [[row[0] for row in tuples(each)] for each in kept] == [[1, 2], [2], [0, 1, 3]]
+
+
+def test_a_batch_function_keeps_large_integers_beside_nulls(spark):
+    rows = small_table(spark, [(None, None), (2**53 + 1, hour(0))], "number bigint, time timestamp_ntz").coalesce(1)
+    assert tuples(map_batches(rows, lambda batch: batch)) == tuples(rows)

@@ -73,8 +73,8 @@ def test_times_in_other_layouts(spark):
 
 
 def test_strict_parsing_allows_blanks_but_not_junk(spark):
-    parsed = evaluate(spark, "string", ["2025-01-01 00:00:00", " ", None], parse_timestamp)
-    assert parsed == [at("2025-01-01"), None, None]
+    parsed = evaluate(spark, "string", ["2025-01-01 00:00:00.000001", "2025-01-02", " ", None], parse_timestamp)
+    assert parsed == [at("2025-01-01 00:00:00.000001"), at("2025-01-02"), None, None]
     with pytest.raises(PySparkException, match="Unreadable time: junk"):
         evaluate(spark, "string", ["junk"], parse_timestamp)
 
@@ -91,4 +91,24 @@ def test_the_first_valid_month_in_a_name_counts(spark):
 
 def test_counts_are_truncated_toward_zero(spark):
     assert evaluate(spark, "double", [2.7, -1.5, math.nan, math.inf, None], whole_count) == [2, -1, 0, 0, 0]
-    assert evaluate(spark, "double", [0.9999999999999999, 0.999999, -4.2], whole_total) == [1, 0, -4]
+
+
+def test_an_oversized_count_is_reported(spark):
+    with pytest.raises(PySparkException, match="does not fit into 64 bits: 1.0E19"):
+        evaluate(spark, "double", [1e19], whole_count)
+
+
+def test_totals_are_exact_before_they_are_truncated(spark):
+    cases = [
+        ([0.1] * 10, 1),
+        ([1.9999999999], 1),
+        ([0.9999999999999999], 0),
+        ([2.3, 0.7, math.nan, math.inf], 3),
+        ([5.0, -0.5], 4),
+        ([-4.2, 0.1], -4),
+        ([9e18, 1.0], 9 * 10**18 + 1),
+        ([None], 0),
+    ]
+    values = [(number, value) for number, (own, _) in enumerate(cases) for value in own]
+    totals = spark.createDataFrame(values, "case int, value double").groupBy("case").agg(whole_total("value"))
+    assert [total for _, total in sorted(totals.collect())] == [total for _, total in cases]
