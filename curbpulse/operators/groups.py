@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -90,6 +91,9 @@ def join_on(rows: DataFrame, other: DataFrame, by: Keys, how: str = "left") -> D
         return rows.withColumns({name: other.select(name).scalar() for name in other.columns})
     renamed = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
+    # Spark will not split a join whose partitioning the next one reuses. A key of this join's own prevents that.
+    mark = zlib.crc32(repr([rows.columns, other.columns]).encode())
+    matches.append(F.isnull(keys[0]).cast("bigint") + mark == F.isnull(renamed[keys[0]]).cast("bigint") + mark)
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 

@@ -66,7 +66,7 @@ def approx_period_medians(rows: DataFrame, time: str, value: str, size: int = ME
 
 def approx_fences(rows: DataFrame, by: Keys, value: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per group: fences from approximate quartiles, and the exact number of finite values outside them."""
-    known = rows.select(*by, finite(value).alias(value)).dropna(subset=[value])
+    known = rows.select(*by, finite(value).cast("double").alias(value)).dropna(subset=[value])
     quartiles = F.percentile_approx(value, [0.25, 0.75], accuracy)
     fences = known.groupBy(*by).agg(quartiles[0].alias("q1"), quartiles[1].alias("q3")).withColumns(fence_columns())
     bounds = ["q1", "q3", "lower", "upper"]

@@ -1,5 +1,6 @@
 """The physical plans have the shape that large inputs need."""
 
+import functools
 import itertools
 import re
 
@@ -8,15 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.functions.clock import EPOCH, add_hours, wall_time
+from curbpulse.models.evaluation import weekly_model_error
 from curbpulse.models.features import feature_table
 from curbpulse.models.isolation import isolation_scores
 from curbpulse.operators.autocorrelation import autocorrelations
 from curbpulse.operators.columns import after, from_month_start
 from curbpulse.operators.demand import hourly_totals
+from curbpulse.operators.distribution import kernel_density
 from curbpulse.operators.groups import Groups
 from curbpulse.operators.ordering import head
 from curbpulse.operators.outliers import drop_outliers, flag_outliers
 from curbpulse.operators.seasonality import weekly_profile
+from curbpulse.operators.sketches import approx_fences
 from curbpulse.operators.trend import with_hourly_trend
 from curbpulse.operators.zones import hotspots
 from curbpulse.plans.intake import with_verdict
@@ -75,6 +79,7 @@ def test_rows_of_large_groups_are_fenced_without_being_shuffled(spark, small, li
 def cramped(spark):
     """A session in which every table is too large to broadcast, and small partitions already count as skewed."""
     session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     session.conf.set(GROUP_LIMIT_SETTING, 1000)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
@@ -109,7 +114,16 @@ def test_many_short_series_keep_their_plain_route_beside_a_hot_one(spark, limit_
     assert_same_table(operator(series, [SERIES]).toArrow(), whole)
 
 
-@pytest.mark.parametrize("operator", [drop_outliers, with_hourly_trend])
+@pytest.mark.parametrize(
+    "operator",
+    [
+        drop_outliers,
+        with_hourly_trend,
+        weekly_model_error,
+        functools.partial(approx_fences, value=PASSENGER_DEMAND),
+        functools.partial(kernel_density, value=PASSENGER_DEMAND, bins_per_bandwidth=8),
+    ],
+)
 def test_a_hot_series_is_split_when_its_facts_cannot_be_broadcast(cramped, operator):
     result = operator(skewed_series(cramped), [SERIES])
     result.toArrow()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from curbpulse.concurrency import together
 from curbpulse.reporting import step
-from curbpulse.workspace import materialize, shared_root, temporary_tables
+from curbpulse.workspace import materialize, materialize_result, shared_root, temporary_table, temporary_tables
 
 
 def session_on(master: str, settings: dict) -> SimpleNamespace:
@@ -39,6 +39,23 @@ def test_a_block_removes_only_its_own_tables(spark):
     assert outside.count() == 3
 
 
+def test_one_table_can_go_before_those_made_from_it(spark):
+    with temporary_table(spark.range(3)) as large:
+        folder, small = folder_of(large), materialize(large.limit(1))
+    assert not folder.exists() and small.count() == 1
+
+
+def test_a_result_outlasts_the_tables_it_was_made_from(spark):
+    folders = []
+
+    def build(size: int) -> DataFrame:
+        on_the_way = materialize(spark.range(size))
+        folders.append(folder_of(on_the_way))
+        return on_the_way
+
+    assert materialize_result(build, 3).count() == 3 and not folders[0].exists()
+
+
 def test_a_failed_step_is_logged_and_still_fails(job_log):
     with pytest.raises(ZeroDivisionError), step("sums"):
         divmod(1, 0)
