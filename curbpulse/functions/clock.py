@@ -51,6 +51,12 @@ def epoch_micros(time: ColumnLike) -> Column:
     return _whole_units(wall_time(EPOCH), time, "MICROSECOND")
 
 
+def from_epoch_nanos(nanos: Column) -> Column:
+    """The time so many nanoseconds after 1970-01-01 00:00:00, cut to microseconds."""
+    micros = F.call_function("div", nanos - F.pmod(nanos, F.lit(1000)), F.lit(1000))
+    return wall_time(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * micros
+
+
 def minutes_between(start: ColumnLike, end: ColumnLike) -> Column:
     """``end`` minus ``start`` in fractional minutes; negative if ``end`` comes first."""
     return _whole_units(start, end, "MICROSECOND") / MICROS_PER_MINUTE

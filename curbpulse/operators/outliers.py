@@ -50,18 +50,20 @@ def flag_outliers(
     factor: float = FENCE_FACTOR,
     tolerance: float = 0.0,
     weight: str | None = None,
+    keep_missing: bool = False,
 ) -> DataFrame:
     """Fence the columns one after another, each by the quartiles of the rows that passed the ones before.
 
     Adds ``<column>_lower``, ``<column>_upper`` and ``removed_by``, the first column in which a row is
-    outside or missing. Rows that already have a ``removed_by`` take no part. Absent columns are skipped.
+    outside or, without ``keep_missing``, missing. Rows that already have a ``removed_by`` take no part.
+    Absent columns are skipped.
     """
     groups = Groups.of(rows, by)
     if REMOVED_BY not in rows.columns:
         rows = rows.withColumn(REMOVED_BY, F.lit(None).cast("string"))
     for name in present_measures(rows, columns):
         surviving = F.when(F.isnull(REMOVED_BY), nan_to_null(name))
-        fails = F.coalesce(is_outside(name, tolerance), F.lit(True))
+        fails = F.coalesce(is_outside(name, tolerance), F.lit(not keep_missing))
         rows = (
             with_quantiles(rows, groups, surviving, OUTER_QUARTILES, weight)
             .withColumns(fence_columns(factor))

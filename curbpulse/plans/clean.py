@@ -16,7 +16,7 @@ from curbpulse.operators.columns import (
     time_column,
 )
 from curbpulse.operators.duplicates import COPIES, distinct_rows, keep_first
-from curbpulse.operators.groups import Groups, remeasure
+from curbpulse.operators.groups import Groups, Keys, remeasure
 from curbpulse.operators.missing import missing_count
 from curbpulse.operators.ordering import sort_by_time
 from curbpulse.operators.outliers import FENCE_FACTOR, REMOVED_BY, flag_outliers
@@ -34,7 +34,13 @@ def _data_columns(lines: DataFrame, by: Sequence[str], order: str | None) -> lis
 
 
 def screen(
-    lines: DataFrame, by: Sequence[str] = (), order: str | None = None, factor: float = FENCE_FACTOR
+    lines: DataFrame,
+    by: Sequence[str] = (),
+    order: str | None = None,
+    factor: float = FENCE_FACTOR,
+    time_format: str | None = None,
+    is_incomplete: Column | None = None,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """Decide every line's fate, so that both the clean series and its audit can be read off one table.
 
@@ -42,10 +48,14 @@ def screen(
     unreadable times count as one. Each measure is then fenced in turn. The result has a row per series and
     time, and one for all of a series' incomplete lines, with the number of lines it stands for, the fences,
     and in ``removed_by`` the stage that removed it.
+
+    ``is_incomplete`` replaces the rule for missing values; a null measure that it lets through is not fenced.
+    A value may lie ``tolerance`` beyond a fence.
     """
     lines = rename_measures(lines)
-    is_incomplete = missing_count(lines, _data_columns(lines, by, order)) > 0
-    parsed = standardize_timestamp(lines.withColumn("_is_incomplete", is_incomplete))
+    if is_incomplete is None:
+        is_incomplete = missing_count(lines, _data_columns(lines, by, order)) > 0
+    parsed = standardize_timestamp(lines.withColumn("_is_incomplete", is_incomplete), time_format=time_format)
     pooled = parsed.withColumn(TIMESTAMP, F.when(~F.col("_is_incomplete"), F.col(TIMESTAMP)))
     groups = Groups.of(lines, by)
     firsts = (
@@ -54,7 +64,7 @@ def screen(
         .drop("_is_incomplete", *([order] if order else []))
     )
     firsts, groups = remeasure(firsts, groups)
-    return flag_outliers(firsts, groups, factor=factor)
+    return flag_outliers(firsts, groups, factor=factor, tolerance=tolerance, keep_missing=True)
 
 
 def survivors(screened: DataFrame) -> DataFrame:
@@ -102,14 +112,10 @@ def audit(lines: DataFrame, by: Sequence[str] = (), order: str | None = None) ->
     return first_stage.select(*by, "_stage.*").unionByName(stage_counts(screen(distinct.drop(COPIES), by, order), by))
 
 
-@step("clean")
-def run_clean(
-    lines: DataFrame, output: str, by: Sequence[str] = (), order: str | None = None, factor: float = FENCE_FACTOR
-) -> DataFrame:
-    """Store the clean series in time order as ``clean.parquet``, and the stages' counts as ``audit.parquet``."""
-    screened = materialize(screen(lines, by, order, factor))
+def _store_clean(screened: DataFrame, output: str, by: Sequence[str]) -> DataFrame:
+    screened = materialize(screened)
     stored, counts = together(
-        lines.sparkSession,
+        screened.sparkSession,
         lambda: write_parquet(sort_by_time(survivors(screened), by), f"{output}/clean.parquet"),
         lambda: write_parquet(stage_counts(screened, by), f"{output}/audit.parquet"),
     )
@@ -117,9 +123,33 @@ def run_clean(
     return stored
 
 
+@step("clean")
+def run_clean(
+    lines: DataFrame,
+    output: str,
+    by: Sequence[str] = (),
+    order: str | None = None,
+    factor: float = FENCE_FACTOR,
+    time_format: str | None = None,
+) -> DataFrame:
+    """Store the clean series in time order as ``clean.parquet``, and the stages' counts as ``audit.parquet``."""
+    return _store_clean(screen(lines, by, order, factor, time_format), output, by)
+
+
+@step("clean")
+def clean_hours(hourly: DataFrame, output: str, by: Keys = ()) -> DataFrame:
+    """:func:`run_clean` for hours that are known to be complete and unique, of which only outliers can go."""
+    return _store_clean(flag_outliers(standardize_timestamp(hourly).withColumn(COPIES, F.lit(1)), by), output, list(by))
+
+
 @step("basic clean")
 def run_basic_clean(
-    lines: DataFrame, output: str, by: Sequence[str] = (), order: str | None = None, cutoff: str = FUTURE_CUTOFF
+    lines: DataFrame,
+    output: str,
+    by: Sequence[str] = (),
+    order: str | None = None,
+    cutoff: str = FUTURE_CUTOFF,
+    time_format: str | None = None,
 ) -> DataFrame:
     """Store the first line for each time up to the cutoff as ``clean.csv``. Nulls and outliers stay.
 
@@ -127,8 +157,9 @@ def run_basic_clean(
     """
     lines = rename_measures(lines)
     time = time_column(lines)
-    is_rejected = read_time(lines, time).isNull() & ~is_blank(time)
-    firsts = keep_first(standardize_timestamp(lines.where(~is_rejected)), [*by, TIMESTAMP], order)
+    is_rejected = read_time(lines, time, time_format=time_format).isNull() & ~is_blank(time)
+    parsed = standardize_timestamp(lines.where(~is_rejected), time_format=time_format)
+    firsts = keep_first(parsed, [*by, TIMESTAMP], order)
     sizes = Observation()
     counted = firsts.observe(sizes, F.coalesce(F.sum(COPIES), F.lit(0)).alias("before"), F.count("*").alias("after"))
     firsts, _ = together(

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from curbpulse.operators.columns import after
 from curbpulse.operators.demand import hourly_totals, inner_hours
 from curbpulse.operators.zones import BOROUGH, add_up, with_borough
-from curbpulse.plans.clean import run_clean
-from curbpulse.plans.ingest import BY_FILE, run_ingest
+from curbpulse.plans.clean import clean_hours
+from curbpulse.plans.ingest import ingest
 from curbpulse.reporting import step
 from curbpulse.schema import PASSENGERS, PICKUP, PICKUP_ZONE
 from curbpulse.settings import HISTORY_CUTOFF
 from curbpulse.sources.sinks import write_parquet
-from curbpulse.sources.trips import Source, read_trip_files
+from curbpulse.sources.trips import Source, TripFiles
 from curbpulse.workspace import materialize
 
 
@@ -22,7 +22,8 @@ def run_etl(spark: SparkSession, source: Source, output: str) -> DataFrame:
     A ``source`` of None means the configured one. Only a narrow scan and a partial aggregation touch the
     trips; all else works on hours.
     """
-    return run_clean(run_ingest(spark, source, output), output, BY_FILE)
+    hourly, files = ingest(spark, source, output)
+    return clean_hours(hourly, output, files)
 
 
 @step("borough ETL")
@@ -30,7 +31,12 @@ def run_borough_etl(
     spark: SparkSession, source: Source, zones: DataFrame, output: str, cutoff: str = HISTORY_CUTOFF
 ) -> DataFrame:
     """One clean hourly series per pickup borough, over all files. Trips without a borough form one more."""
-    trips = after(read_trip_files(spark, source, (PICKUP, PASSENGERS, PICKUP_ZONE)), cutoff)
-    totals = add_up(with_borough(hourly_totals(trips, [PICKUP_ZONE]), zones), [BOROUGH, PICKUP])
-    hourly = write_parquet(inner_hours(materialize(totals), [BOROUGH]), f"{output}/hourly.parquet")
-    return run_clean(hourly, output, [BOROUGH])
+
+    def borough_totals(trips: DataFrame) -> DataFrame:
+        by_zone = hourly_totals(after(trips, cutoff), [PICKUP_ZONE])
+        return materialize(add_up(with_borough(by_zone, zones), [BOROUGH, PICKUP]))
+
+    files = TripFiles(spark, source, (PICKUP, PASSENGERS, PICKUP_ZONE))
+    hourly = write_parquet(inner_hours(files.process(borough_totals), [BOROUGH]), f"{output}/hourly.parquet")
+    files.report(output)
+    return clean_hours(hourly, output, [BOROUGH])

@@ -14,7 +14,7 @@ from curbpulse.operators.running import last_seen, with_running
 from curbpulse.reporting import log_rows, step
 from curbpulse.schema import DROPOFF, FARE, PICKUP, ROW_SEQ, SOURCE_FILE
 from curbpulse.sources.sinks import write_parquet
-from curbpulse.sources.trips import Source, read_trip_files
+from curbpulse.sources.trips import Source, TripFiles
 from curbpulse.workspace import materialize
 
 
@@ -59,11 +59,18 @@ def run_explore(spark: SparkSession, source: Source, output: str) -> DataFrame:
     Also stored: ``columns`` (types and fill), ``statistics``, ``hourly`` (demand and median fare) and
     ``trips`` (with duration and calendar fields).
     """
-    trips = read_trip_files(spark, source, (*DEMAND_FIELDS, DROPOFF, FARE))
+    files = TripFiles(spark, source, (*DEMAND_FIELDS, DROPOFF, FARE))
+    summary = files.process(lambda trips: _explore(trips, output))
+    files.report(output)
+    log_rows("trip file", summary)
+    return summary
+
+
+def _explore(trips: DataFrame, output: str) -> DataFrame:
     fields = trips.drop(ROW_SEQ, SOURCE_FILE).columns
     files = Groups.of(trips, [SOURCE_FILE])
     statistics, pickups, *_ = together(
-        spark,
+        trips.sparkSession,
         lambda: write_parquet(describe(trips, fields, files), f"{output}/statistics.parquet"),
         lambda: materialize(pickup_summary(trips, files)),
         lambda: write_parquet(hourly_with_median_fare(trips, files), f"{output}/hourly.parquet"),
@@ -71,6 +78,4 @@ def run_explore(spark: SparkSession, source: Source, output: str) -> DataFrame:
         lambda: write_parquet(table_info(trips, fields, files), f"{output}/columns.parquet"),
     )
     fares = statistics.where(F.col(COLUMN_NAME) == FARE).select(SOURCE_FILE, F.col("median").alias("median_fare"))
-    summary = write_parquet(pickups.join(fares, SOURCE_FILE), f"{output}/summary.parquet")
-    log_rows("trip file", summary)
-    return summary
+    return write_parquet(pickups.join(fares, SOURCE_FILE), f"{output}/summary.parquet")

@@ -15,7 +15,7 @@ from curbpulse.settings import FUTURE_CUTOFF, HISTORY_CUTOFF
 from curbpulse.sources.folders import literally
 from curbpulse.sources.sinks import write_csv, write_parquet
 from curbpulse.sources.tables import read_csv
-from curbpulse.sources.trips import Source, read_trip_files
+from curbpulse.sources.trips import Source, TripFiles
 
 LIST_ORDER = (SOURCE_FILE, PICKUP)
 MULTI_MONTH_CSV = "multi_month.csv"
@@ -28,7 +28,9 @@ def run_multi_month(spark: SparkSession, source: Source, output: str, cutoff: st
     ``multi_month.parquet`` holds the whole list under the trip columns' names, and ``nulls.parquet`` its size
     and nulls. ``multi_month.csv`` has the demand names, and lacks the list's very first and last row.
     """
-    hourly = resample_per_file(after(read_trip_files(spark, source, DEMAND_FIELDS), cutoff))
+    files = TripFiles(spark, source, DEMAND_FIELDS)
+    hourly = files.process(lambda trips: resample_per_file(after(trips, cutoff)))
+    files.report(output)
     raw_names = {measure: raw for raw, measure in RAW_MEASURE_NAMES.items()}
     stored = rename_measures(write_parquet(hourly.withColumnsRenamed(raw_names), f"{output}/multi_month.parquet"))
     trimmed = trim_edges(stored, [], LIST_ORDER, keep_short=False)

@@ -1,11 +1,13 @@
 """The ingest step and its two forward-filling variants: monthly trip files in, hourly demand out."""
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbpulse.concurrency import together
+from curbpulse.functions.clock import hours_between
 from curbpulse.functions.parsing import month_in_name
 from curbpulse.operators.columns import after, not_after
 from curbpulse.operators.demand import (
@@ -20,55 +22,114 @@ from curbpulse.operators.groups import Groups
 from curbpulse.operators.ordering import sort_by_time
 from curbpulse.reporting import log_rows, step
 from curbpulse.schema import PASSENGER_DEMAND, PASSENGERS, PICKUP, SOURCE_FILE, TAXI_DEMAND, VENDOR
-from curbpulse.settings import HISTORY_CUTOFF
-from curbpulse.sources.sinks import write_by_suffix, write_parquet, write_parquet_per_key
-from curbpulse.sources.trips import Source, read_trip_files
+from curbpulse.settings import HISTORY_CUTOFF, group_limit
+from curbpulse.sources.sinks import names_table, write_by_suffix, write_parquet, write_parquet_per_key
+from curbpulse.sources.tables import small_table
+from curbpulse.sources.trips import SKIPPED, Source, TripFiles
 from curbpulse.workspace import materialize
 
 BY_FILE = (SOURCE_FILE,)
+NO_MONTH = "its name holds no YYYY-MM"
 
 
-def _report_files_without_month(rows: DataFrame) -> None:
-    files = rows.select(SOURCE_FILE).distinct().where(month_in_name(SOURCE_FILE).isNull())
-    log_rows("skipped, since its name holds no YYYY-MM", files, logging.WARNING)
+class Ingested(NamedTuple):
+    """The stored hourly series, and bounds on their lengths that spare the next step a count."""
+
+    hourly: DataFrame
+    files: Groups
+
+
+def _report_skipped(files: TripFiles, dated_by_name: DataFrame, path: str | None) -> None:
+    """List the unusable files and those without a month: in a table at ``path``, or else all in the log."""
+    undated = dated_by_name.select(SOURCE_FILE).distinct().where(month_in_name(SOURCE_FILE).isNull())
+    skipped = undated.withColumn("reason", F.lit(NO_MONTH))
+    if files.unusable:
+        skipped = skipped.union(files.skipped())
+    if path is not None:
+        skipped = write_parquet(skipped, path)
+    unnamed = skipped.where(F.col("reason") == NO_MONTH).drop("reason")
+    log_rows(f"skipped, since {NO_MONTH}", unnamed, logging.WARNING, is_stored=path is not None)
+
+
+def _file_sizes(files: TripFiles, trips: DataFrame) -> DataFrame:
+    """Every ``source_file`` with its ``count`` of trips: from the footers, unless files store that column."""
+    named_by_path = files.lacking(SOURCE_FILE)
+    listed = small_table(files.spark, files.row_counts(named_by_path).items(), f"{SOURCE_FILE} string, count bigint")
+    if len(named_by_path) == len(files.usable):
+        return listed
+    scanned = trips.groupBy(SOURCE_FILE).count()
+    return materialize(scanned.union(listed.join(scanned, SOURCE_FILE, "left_anti")) if named_by_path else scanned)
 
 
 @step("ingest")
+def ingest(
+    spark: SparkSession, source: Source, output: str, start: str | None = None, end: str | None = None
+) -> Ingested:
+    """:func:`run_ingest` as the first step of a larger job."""
+    files = TripFiles(spark, source, DEMAND_FIELDS)
+    totals = files.process(lambda trips: materialize(hourly_totals(trips, BY_FILE)))
+    sizes = Observation()
+    hourly = monthly_series(totals if end is None else not_after(totals, end, PICKUP), start).observe(
+        sizes, F.count("*").alias("rows"), (hours_between(F.min(PICKUP), F.max(PICKUP)) + 1).alias("hours")
+    )
+    stored, _ = together(
+        spark,
+        lambda: write_parquet(hourly, f"{output}/hourly.parquet"),
+        lambda: _report_skipped(files, totals if start is None else totals.limit(0), f"{output}/{SKIPPED}"),
+    )
+    rows, hours = sizes.get["rows"], sizes.get["hours"] or 0
+    return Ingested(stored, Groups(BY_FILE, rows, rows, min(rows, 1), min(rows, hours), group_limit(spark, rows)))
+
+
 def run_ingest(
     spark: SparkSession, source: Source, output: str, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     """Store each file's gap-free hourly demand, less its edge hours, as ``hourly.parquet``.
 
     A file's series begins with the month in its name, or at the hour ``start``. It runs to the file's last
-    pickup, however stray, unless the hour ``end`` cuts it off.
+    pickup, however stray, unless the hour ``end`` cuts it off. ``skipped.parquet`` lists every file that is
+    unusable or has no month, with the reason.
     """
-    totals = materialize(hourly_totals(read_trip_files(spark, source, DEMAND_FIELDS), BY_FILE))
-    hourly = monthly_series(totals if end is None else not_after(totals, end, PICKUP), start)
-    reports = [lambda: _report_files_without_month(totals)] if start is None else []
-    return together(spark, lambda: write_parquet(hourly, f"{output}/hourly.parquet"), *reports)[0]
+    return ingest(spark, source, output, start, end).hourly
 
 
 @step("extract", stores_result=False)
 def run_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Ingest with missing passengers taken from the previous trip, and the edge hours always dropped.
 
-    ``output`` is the table itself, saved as CSV or Parquet by its suffix.
+    ``output`` is the table itself, saved as CSV or Parquet by its suffix. The skipped files are listed beside it,
+    in ``<output>.skipped.parquet``.
     """
-    trips = read_trip_files(spark, source, DEMAND_FIELDS)
-    files = materialize(trips.groupBy(SOURCE_FILE).count().withColumn("_month", month_in_name(SOURCE_FILE)))
-    groups, _ = together(spark, lambda: Groups.from_counts(files, BY_FILE), lambda: _report_files_without_month(files))
-    kept = trips.join(files, SOURCE_FILE).where(F.col(PICKUP) >= F.col("_month"))
-    totals = materialize(hourly_totals(carry_forward(kept, groups, [PASSENGERS]), BY_FILE))
-    return write_by_suffix(sort_by_time(inner_hours(totals, BY_FILE, keep_short=False), BY_FILE, PICKUP), output)
+    files = TripFiles(spark, source, DEMAND_FIELDS)
+
+    def filled_totals(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+        sizes = _file_sizes(files, trips)
+        months = sizes.select(SOURCE_FILE, month_in_name(SOURCE_FILE).alias("_month"))
+        kept = trips.join(months, SOURCE_FILE).where(F.col(PICKUP) >= F.col("_month"))
+        filled = carry_forward(kept, Groups.from_counts(sizes, BY_FILE), [PASSENGERS])
+        return sizes, materialize(hourly_totals(filled, BY_FILE))
+
+    sizes, totals = files.process(filled_totals)
+    hourly = sort_by_time(inner_hours(totals, BY_FILE, keep_short=False), BY_FILE, PICKUP)
+    report = f"{output.rstrip('/')}.{SKIPPED}" if names_table(output) else None
+    return together(spark, lambda: write_by_suffix(hourly, output), lambda: _report_skipped(files, sizes, report))[0]
 
 
 @step("export")
 def run_export(spark: SparkSession, source: Source, output: str, cutoff: str = HISTORY_CUTOFF) -> DataFrame:
     """Store each file's forward-filled hourly totals under the trip columns' names, edge hours included.
 
-    ``monthly.parquet`` has a folder per trip file; exporting a file again replaces only that one.
+    ``monthly.parquet`` has a folder per trip file. Exporting a file again replaces only that one, also if it has
+    no trips any more.
     """
-    trips = after(read_trip_files(spark, source, DEMAND_FIELDS), cutoff)
-    hourly = resample_per_file(carry_forward(trips, BY_FILE, [PASSENGERS, VENDOR]))
+    files = TripFiles(spark, source, DEMAND_FIELDS)
+
+    def filled_hours(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+        sizes = _file_sizes(files, trips)
+        filled = carry_forward(after(trips, cutoff), Groups.from_counts(sizes, BY_FILE), [PASSENGERS, VENDOR])
+        return sizes, resample_per_file(filled)
+
+    sizes, hourly = files.process(filled_hours)
+    files.report(output)
     raw_names = hourly.withColumnsRenamed({PASSENGER_DEMAND: PASSENGERS, TAXI_DEMAND: VENDOR})
-    return write_parquet_per_key(raw_names, f"{output}/monthly.parquet", SOURCE_FILE, [PICKUP])
+    return write_parquet_per_key(raw_names, f"{output}/monthly.parquet", sizes.select(SOURCE_FILE), [PICKUP])

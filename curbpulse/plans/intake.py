@@ -1,4 +1,4 @@
-"""Taking raw deliveries in: validating trips, filing them by month, and typing CSV exports."""
+"""Taking raw deliveries in: conforming and validating trips, filing them by month, and typing CSV exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +9,22 @@ from curbpulse.functions.parsing import month_in_name
 from curbpulse.functions.values import nan_to_null
 from curbpulse.operators.ordering import POSITION, with_position
 from curbpulse.reporting import log_rows, step
-from curbpulse.schema import DROPOFF, PASSENGERS, PICKUP, PICKUP_ZONE, SOURCE_FILE, TRIP_ORDER, ZONE
+from curbpulse.schema import (
+    DROPOFF,
+    PASSENGERS,
+    PICKUP,
+    PICKUP_ZONE,
+    ROW_SEQ,
+    SOURCE_FILE,
+    TRIP_FIELD_TYPES,
+    TRIP_ORDER,
+    ZONE,
+)
+from curbpulse.sources.deliveries import STORED_AS
 from curbpulse.sources.exports import parse_exports
 from curbpulse.sources.sinks import write_parquet
-from curbpulse.sources.tables import require_columns
-from curbpulse.sources.trips import Source, read_trip_files
+from curbpulse.sources.tables import require_columns, with_all_columns
+from curbpulse.sources.trips import Source, TripFiles, read_trip_files
 
 VERDICT = "verdict"
 OK = "ok"
@@ -21,6 +32,25 @@ MAX_PASSENGERS = 2**31 - 1
 PICKUP_MONTH = "pickup_month"
 
 
+@step("conforming")
+def run_conforming(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Store trip files of any layout as one table ``trips.parquet``, with all trip fields in their standard types.
+
+    ``stored_as`` tells how a trip's pickup was delivered, absent fields are null, and so is NaN. ``files.parquet``
+    accounts for every file, with its number of rows or the reason why it is unusable.
+    """
+
+    def store(trips: DataFrame) -> DataFrame:
+        numbers = {name: nan_to_null(name) for name, dtype in TRIP_FIELD_TYPES.items() if dtype == "double"}
+        typed = with_all_columns(trips, TRIP_FIELD_TYPES).withColumns(numbers)
+        return write_parquet(typed.select(ROW_SEQ, SOURCE_FILE, STORED_AS, *TRIP_FIELD_TYPES), f"{output}/trips.parquet")
+
+    files = TripFiles(spark, source, [PICKUP])
+    stored = files.process(store, storage_of=PICKUP)
+    write_parquet(files.inventory(), f"{output}/files.parquet")
+    return stored
+
+
 def with_verdict(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add each trip's ``verdict``: the first check that it fails, or ``ok``. Only the pickup must be present."""
     require_columns(zones, {ZONE: "bigint"})

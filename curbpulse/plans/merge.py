@@ -10,7 +10,7 @@ from curbpulse.reporting import log_rows, step
 from curbpulse.schema import HOURLY_SCHEMA, MEASURES, PASSENGERS, PICKUP, SOURCE_FILE, TAXI_DEMAND
 from curbpulse.settings import HISTORY_CUTOFF
 from curbpulse.sources.batch_table import BatchTable, newest_per
-from curbpulse.sources.trips import Source, read_trip_files
+from curbpulse.sources.trips import Source, TripFiles
 
 TOTALS = (*MEASURES, "n_files")
 
@@ -63,6 +63,7 @@ def _signed(shares: DataFrame, sign: int) -> DataFrame:
 
 def run_merge(spark: SparkSession, source: Source, output: str, cutoff: str = HISTORY_CUTOFF) -> DataFrame:
     """Merge new or re-delivered trip files into the stored hourly demand table."""
-    store = DemandStore(spark, output, cutoff)
-    store.load(read_trip_files(spark, source, (PICKUP, PASSENGERS)))
+    store, files = DemandStore(spark, output, cutoff), TripFiles(spark, source, (PICKUP, PASSENGERS))
+    files.process(store.load)
+    files.report(output)
     return store.hourly()

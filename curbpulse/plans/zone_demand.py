@@ -11,19 +11,12 @@ from curbpulse.reporting import log_rows, step
 from curbpulse.schema import MEASURES, PASSENGERS, PICKUP, PICKUP_ZONE, TAXI_DEMAND, ZONE
 from curbpulse.settings import HISTORY_CUTOFF
 from curbpulse.sources.sinks import write_parquet
-from curbpulse.sources.trips import Source, read_trip_files
+from curbpulse.sources.trips import Source, TripFiles
 from curbpulse.workspace import materialize
 
 
-@step("zone demand")
-def run_zone_demand(
-    spark: SparkSession, source: Source, zones: DataFrame, output: str, cutoff: str = HISTORY_CUTOFF
-) -> DataFrame:
-    """Store every listed zone's demand in every hour of the history as ``zone_hourly.parquet``.
-
-    ``dropped.parquet`` counts the trips that were left out, by reason.
-    """
-    trips = read_trip_files(spark, source, (PICKUP, PASSENGERS, PICKUP_ZONE))
+def _zone_totals(trips: DataFrame, zones: DataFrame, cutoff: str) -> DataFrame:
+    """Demand per zone and hour, with the ``reason`` for the trips that do not count."""
     is_early = (F.col(PICKUP) <= wall_time(cutoff)).alias("_is_early")
     counts = trips.groupBy(PICKUP_ZONE, hour_start(PICKUP).alias(PICKUP), is_early).agg(*demand_sums())
     reason = (
@@ -32,7 +25,20 @@ def run_zone_demand(
         .when(F.isnull(ZONE), "unknown_zone")
     )
     located = counts.join(zones.select(ZONE), F.col(PICKUP_ZONE) == F.col(ZONE), "left")
-    totals = materialize(located.select(ZONE, PICKUP, *MEASURES, reason.alias("reason")))
+    return located.select(ZONE, PICKUP, *MEASURES, reason.alias("reason"))
+
+
+@step("zone demand")
+def run_zone_demand(
+    spark: SparkSession, source: Source, zones: DataFrame, output: str, cutoff: str = HISTORY_CUTOFF
+) -> DataFrame:
+    """Store every listed zone's demand in every hour of the history as ``zone_hourly.parquet``.
+
+    ``dropped.parquet`` counts the trips that were left out, by reason.
+    """
+    files = TripFiles(spark, source, (PICKUP, PASSENGERS, PICKUP_ZONE))
+    totals = files.process(lambda trips: materialize(_zone_totals(trips, zones, cutoff)))
+    files.report(output)
     kept = totals.where(F.isnull("reason")).drop("reason")
     dropped = totals.dropna(subset=["reason"]).groupBy("reason").agg(F.sum(TAXI_DEMAND).alias("n_trips"))
     stored, dropped = together(

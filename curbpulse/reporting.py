@@ -11,7 +11,7 @@ from curbpulse.workspace import temporary_tables
 
 log = logging.getLogger("curbpulse")
 
-LOGGED_ROWS = 100
+PREVIEW_ROWS = 100
 
 
 @contextlib.contextmanager
@@ -31,12 +31,12 @@ def step(name: str, stores_result: bool = True) -> Iterator[None]:
     log.info("%s: finished in %.1f s", name, time.monotonic() - started)
 
 
-def log_rows(title: str, report: DataFrame, level: int = logging.INFO) -> None:
-    """Log a report line by line, up to a length that a person would read."""
+def log_rows(title: str, report: DataFrame, level: int = logging.INFO, is_stored: bool = True) -> None:
+    """Log a report line by line. Of one that the job has stored as a table, a preview is enough."""
     if not log.isEnabledFor(level):
         return
-    rows = report.take(LOGGED_ROWS + 1)
-    for row in rows[:LOGGED_ROWS]:
-        log.log(level, "%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
-    if len(rows) > LOGGED_ROWS:
-        log.log(level, "%s: further lines are not logged", title)
+    for number, row in enumerate(report.take(PREVIEW_ROWS + 1) if is_stored else report.toLocalIterator()):
+        if is_stored and number == PREVIEW_ROWS:
+            log.log(level, "%s: the stored table has the further lines", title)
+        else:
+            log.log(level, "%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))

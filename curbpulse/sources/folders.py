@@ -1,6 +1,7 @@
 """Finding files through the file systems that Spark itself uses."""
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -35,6 +36,14 @@ def matching(spark: SparkSession, pattern: str) -> list[Entry]:
     return sorted(Entry(found.toString(), found.getName(), is_folder) for found, is_folder in paths)
 
 
+def files_under(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The percent-encoded addresses of all visible files at or below the paths. Spark lists many paths in parallel."""
+    if not paths:
+        return []
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load([literally(path) for path in paths]).inputFiles()
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in the folder has been written."""
     file_system, marker = locate(spark, f"{folder}/{COMPLETE_MARKER}")

@@ -38,31 +38,42 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(literally(path)).select(rows.columns)
 
 
-def write_parquet_per_key(rows: DataFrame, path: str, key: str, order: Sequence[str]) -> DataFrame:
-    """Write a sorted Parquet folder for each value of the text column ``key``, leaving other values' folders.
+def write_parquet_per_key(rows: DataFrame, path: str, keys: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Replace the sorted Parquet folder of each value in the one text column of ``keys``, leaving other folders.
 
-    Folders are named by a safe spelling of the value and a hash of it, since any text may occur.
+    The folder of a value without rows is replaced by an empty table. Folders are named by a safe spelling of the
+    value and a hash of it, since any text may occur.
     """
+    spark, [key] = rows.sparkSession, keys.columns
     readable = F.left(F.regexp_replace(key, r"[^A-Za-z0-9-]+", "_"), F.lit(64))
-    filed = rows.withColumn(FOLDER_KEY, F.concat_ws("-", readable, F.hex(F.xxhash64(key))))
+    folder = F.concat_ws("-", readable, F.hex(F.xxhash64(key))).alias(FOLDER_KEY)
+    earlier = {entry.name for entry in matching(spark, f"{literally(path)}/{FOLDER_KEY}=*")}
+    filed = rows.select("*", folder)
     options = {"compression": "snappy", "partitionOverwriteMode": "dynamic"}
     _save(filed.orderBy(FOLDER_KEY, *order), path, "parquet", [FOLDER_KEY], **options)
-    return rows.sparkSession.read.schema(filed.schema).parquet(literally(path)).select(rows.columns)
+    for (name,) in keys.subtract(rows.select(key)).select(folder).toLocalIterator() if earlier else ():
+        if f"{FOLDER_KEY}={name}" in earlier:
+            _save(rows.limit(0), f"{path}/{FOLDER_KEY}={name}", "parquet")
+    return spark.read.schema(filed.schema).parquet(literally(path)).select(rows.columns)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV with a header. Times are ``yyyy-MM-dd HH:mm:ss``, with a fraction only if they have one."""
     times = {name: F.col(name).cast("string") for name, dtype in rows.dtypes if dtype == "timestamp_ntz"}
     _save(rows.withColumns(times), path, "csv", **CSV_DIALECT)
-    return read_csv(rows.sparkSession, literally(path), rows.schema, multi_line=True)
+    # Only text can hold line breaks, which keep a part file from being split between tasks.
+    return read_csv(rows.sparkSession, literally(path), rows.schema, multi_line="string" in dict(rows.dtypes).values())
+
+
+def names_table(path: str | None) -> bool:
+    """Whether :func:`write_by_suffix` would write anything there."""
+    return bool(path) and path.rstrip("/").endswith((".csv", ".parquet"))
 
 
 def write_by_suffix(rows: DataFrame, path: str | None) -> DataFrame:
     """Write CSV or Parquet as the path's suffix says. Without a path, or with another suffix, write nothing."""
-    if not path:
-        return rows
-    for suffix, write in ((".csv", write_csv), (".parquet", write_parquet)):
-        if path.rstrip("/").endswith(suffix):
-            return write(rows, path)
-    log.warning("wrote nothing: %s ends in neither .csv nor .parquet", path)
+    if names_table(path):
+        return write_csv(rows, path) if path.rstrip("/").endswith(".csv") else write_parquet(rows, path)
+    if path:
+        log.warning("wrote nothing: %s ends in neither .csv nor .parquet", path)
     return rows

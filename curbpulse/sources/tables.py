@@ -54,6 +54,11 @@ def require_columns(rows: DataFrame, types: Mapping[str, str]) -> None:
         raise UnusableInput("; ".join(faults))
 
 
+def with_all_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add those of the columns that the table lacks, as nulls of their type."""
+    return rows.withColumns({name: F.lit(None).cast(dtype) for name, dtype in types.items() if name not in rows.columns})
+
+
 def scanned_file_name() -> Column:
     """The name of the file that a row of a file scan came from. Spark itself reports it percent-encoded."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

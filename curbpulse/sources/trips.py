@@ -1,103 +1,79 @@
 """Reading monthly Parquet trip files into one table that keeps each file's rows apart and in order."""
 
-import functools
-import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from curbpulse.concurrency import together
-from curbpulse.operators.ordering import union_all
-from curbpulse.reporting import log
 from curbpulse.schema import ROW_SEQ, SOURCE_FILE, TRIP_FIELD_TYPES
 from curbpulse.settings import default_source
-from curbpulse.sources.folders import Entry, literally, matching
-from curbpulse.sources.tables import UnusableInput, require_columns, small_table
+from curbpulse.sources.deliveries import Deliveries, Part
+from curbpulse.sources.folders import Entry, files_under, literally, matching
+from curbpulse.sources.sinks import write_parquet
+from curbpulse.sources.tables import UnusableInput
 
 Source = str | Sequence[str] | None
 
-# row_seq is the number of the physical file times this, plus the row's index in that file.
-ROWS_PER_PART = 2**40
+SKIPPED = "skipped.parquet"
+_SUFFIX = ".parquet"
+_TYPES = {ROW_SEQ: "bigint", SOURCE_FILE: "string", **TRIP_FIELD_TYPES}
+
+
+class TripFiles(Deliveries):
+    """The trip files of ``source``: a trip file, a folder of them, a glob pattern, or a list of those.
+
+    A trip file is anything named ``*.parquet``, be it one file or a folder of parts. A ``source`` of None means
+    the configured one. It is an error if no file can be used.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source = None, needed: Sequence[str] = (), strict: bool = False):
+        self._source = default_source(spark) if source is None else source
+        patterns = [self._source] if isinstance(self._source, str) else self._source
+        found = {pattern: matching(spark, literally(pattern)) or matching(spark, pattern) for pattern in patterns}
+        super().__init__(spark, _parts(spark, [entry for own in found.values() for entry in own]), _TYPES, needed, strict)
+        for pattern in (pattern for pattern, entries in found.items() if not entries):
+            self.set_aside(pattern, "it does not exist")
+        self._require_some()
+
+    def process[T](self, action: Callable[[DataFrame], T], **read_options) -> T:
+        """As :meth:`Deliveries.process`, but it is an error if no file is left."""
+        result = super().process(action, **read_options)
+        self._require_some()
+        return result
+
+    def skipped(self) -> DataFrame:
+        """The ``source_file`` and ``reason`` of every file that was set aside."""
+        return self.inventory().where("reason IS NOT NULL").selectExpr(f"file_name AS {SOURCE_FILE}", "reason")
+
+    def report(self, output: str) -> None:
+        """Store :meth:`skipped` as ``skipped.parquet``, if there is anything to say or an earlier list to replace."""
+        if self.unusable or matching(self.spark, literally(f"{output}/{SKIPPED}")):
+            write_parquet(self.skipped(), f"{output}/{SKIPPED}")
+
+    def _require_some(self) -> None:
+        if not self.usable:
+            raise UnusableInput(f"Found no usable trip file in {self._source}.")
 
 
 def read_trip_files(
     spark: SparkSession, source: Source = None, needed: Sequence[str] = (), strict: bool = False
 ) -> DataFrame:
-    """The trips of ``source``: a trip file, a folder of them, a glob pattern, or a list of those.
-
-    A trip file is anything named ``*.parquet``, be it one file or a folder of parts. Each is read with its
-    own stored schema, because names and number types vary between months, and is then given lower-case
-    names and the standard types. ``source_file`` and ``row_seq`` are added unless a file has them already.
-
-    A file that cannot be opened or lacks a ``needed`` column is reported and skipped, or fails the job
-    if ``strict``. It is an error if no file is left.
-    """
-    source = default_source(spark) if source is None else source
-    entries = _find_files(spark, source)
-    opened = together(spark, *(functools.partial(_open, spark, entry.path, needed) for entry in entries))
-    tables, parts_so_far = [], 0
-    for entry, trips in zip(entries, opened):
-        if isinstance(trips, UnusableInput):
-            if strict:
-                raise trips
-            log.warning("skipped %s", trips)
-            continue
-        if ROW_SEQ not in trips.columns:
-            parts = trips.inputFiles()
-            trips = _with_row_seq(trips, parts, parts_so_far)
-            parts_so_far += len(parts)
-        if SOURCE_FILE not in trips.columns:
-            trips = trips.withColumn(SOURCE_FILE, F.lit(entry.name))
-        tables.append(_standardize(trips))
-    if not tables:
-        raise UnusableInput(f"Found no usable trip file in {source}.")
-    return union_all(tables)
-
-
-def _find_files(spark: SparkSession, source: str | Sequence[str]) -> list[Entry]:
-    files = []
-    for pattern in [source] if isinstance(source, str) else source:
-        entries = matching(spark, literally(pattern)) or matching(spark, pattern)
-        if not entries:
-            files.append(Entry(pattern, pattern, is_folder=False))
-        for entry in entries:
-            holds_files = entry.is_folder and not entry.name.endswith(".parquet")
-            files += matching(spark, f"{literally(entry.path)}/*.parquet") if holds_files else [entry]
-    return files
-
-
-def _open(spark: SparkSession, path: str, needed: Sequence[str]) -> DataFrame | UnusableInput:
-    """The file's rows as stored, or the reason why they cannot be used."""
-    try:
-        stored = spark.read.parquet(literally(path))
-        require_columns(stored, {name: TRIP_FIELD_TYPES[name] for name in needed})
-    except (UnusableInput, PySparkException) as error:
-        return UnusableInput(f"{path}: {str(error).splitlines()[0]}")
-    except Py4JJavaError as error:
-        cause = error.java_exception
-        while cause.getCause() is not None:
-            cause = cause.getCause()
-        return UnusableInput(f"{path}: {cause.toString()}")
-    return stored
-
-
-def _with_row_seq(stored: DataFrame, parts: Sequence[str], first_number: int) -> DataFrame:
-    if len(parts) == 1:
-        placed = stored.select("*", "_metadata.row_index", F.lit(first_number).alias("_part"))
-    else:
-        # Spark spells the start of a path in more than one way, so parts are told apart by their last segments.
-        depth = max(part.count("/") for part in parts) - os.path.commonprefix(parts).count("/") + 1
-        endings = ("/".join(part.split("/")[-depth:]) for part in sorted(parts))
-        numbers = small_table(stored.sparkSession, enumerate(endings, first_number), "_part int, _ending string")
-        ending = F.substring_index("_metadata.file_path", "/", -depth).alias("_ending")
-        placed = stored.select("*", "_metadata.row_index", ending).join(numbers, "_ending", "left")
-    return placed.select((F.col("_part") * ROWS_PER_PART + F.col("row_index")).alias(ROW_SEQ), *stored.columns)
-
-
-def _standardize(trips: DataFrame) -> DataFrame:
-    trips = trips.toDF(*(name.lower() for name in trips.columns))
-    differing = [name for name, dtype in trips.dtypes if TRIP_FIELD_TYPES.get(name, dtype) != dtype]
-    return trips.withColumns({name: F.col(name).try_cast(TRIP_FIELD_TYPES[name]) for name in differing})
+    """The trips of the usable :class:`TripFiles`, with ``source_file``, ``row_seq`` and the standard types."""
+    return TripFiles(spark, source, needed, strict).read()
+
+
+def _parts(spark: SparkSession, entries: Sequence[Entry]) -> list[Part]:
+    """The parts of the trip files that the entries are or hold, by entry and then by path."""
+    roots = {}
+    for number, entry in enumerate(entries):
+        roots.setdefault(entry.path.rpartition(":/")[2].strip("/"), (number, entry))
+    placed = []
+    for uri in files_under(spark, [entry.path for entry in entries]):
+        steps = unquote(uri).rpartition(":/")[2].strip("/").split("/")
+        depth = next(depth for depth in range(len(steps), -1, -1) if "/".join(steps[:depth]) in roots)
+        number, entry = roots["/".join(steps[:depth])]
+        if not entry.is_folder or entry.name.endswith(_SUFFIX):
+            placed.append((number, Part(uri, entry.path)))
+        elif steps[depth].endswith(_SUFFIX):
+            placed.append((number, Part(uri, f"{entry.path}/{steps[depth]}")))
+    return [part for _, part in sorted(placed)]

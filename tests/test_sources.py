@@ -48,12 +48,12 @@ def test_a_trip_file_may_be_a_folder_of_parts(spark, tmp_path, layout):
 
 def test_unusable_files_are_reported_with_their_reason(spark, tmp_path, job_log):
     write_file(tmp_path / "good.parquet", NARROW, [(1, hour(0), 1)])
-    write_file(tmp_path / "lacking.parquet", "tpep_pickup_datetime string", [("noon",)])
+    write_file(tmp_path / "lacking.parquet", "tpep_pickup_datetime double", [(12.0,)])
     # Made-up bytes that stand for a damaged download.
     (tmp_path / "torn.parquet").write_bytes(b"this is not a Parquet file")
     assert read_trip_files(spark, [str(tmp_path), f"{tmp_path}/absent.parquet"], DEMAND_FIELDS).count() == 1
     lacking, torn, absent = job_log.messages
-    assert "lacking.parquet" in lacking and "is string, not timestamp_ntz" in lacking
+    assert "lacking.parquet" in lacking and "is double, not timestamp_ntz" in lacking
     assert "vendorid is missing" in lacking
     assert "torn.parquet" in torn and "not a Parquet file" in torn
     assert "absent.parquet" in absent and "does not exist" in absent
