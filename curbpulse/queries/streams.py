@@ -6,14 +6,16 @@ from curbpulse.queries import sql_fragments as sql
 from curbpulse.queries.demand import DEMAND_ETL_SQL
 from curbpulse.schema import LINES_SCHEMA, ROW_SEQ, SERIES_SCHEMA, TRIPS_SCHEMA
 from curbpulse.sources.tables import read_table, table_path
-from curbpulse.streaming.arrivals import read_arrivals, replay_in_order
+from curbpulse.streaming.arrivals import Arrivals, read_arrivals
 from curbpulse.streaming.cleaning import DistinctTripStream, HourlyLineStream, OutlierAlertStream
 from curbpulse.streaming.demand import DemandEtlStream, HourlyDemandStream, RollingDemandStream, ZoneHotspotStream
+from curbpulse.streaming.forecasts import NextHourForecastStream
+from curbpulse.streaming.job import replay_in_order
 from curbpulse.streaming.ordered import CarryStream, ForwardFillStream, LateTripStream
 from curbpulse.workspace import new_folder
 
 
-def _trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _trip_stream(spark: SparkSession, data_dir: str) -> Arrivals:
     return read_arrivals(spark, table_path(data_dir, "trips"), TRIPS_SCHEMA)
 
 
@@ -133,3 +135,10 @@ STREAM_OUTLIER_ALERTS_SQL = f"""
     SELECT series_id, tpep_pickup_datetime, measure, demand, lower, upper
     FROM dated JOIN fences USING (series_id, measure)
     WHERE tpep_pickup_datetime >= week_end AND demand NOT BETWEEN lower AND upper"""
+
+
+def stream_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' next-hour forecasts from 2025 on, served from the stream by a saved model, beside the actuals."""
+    job = NextHourForecastStream(spark, new_folder(spark, "stream"))
+    job.train(read_table(spark, data_dir, "hourly_series"))
+    return job.catch_up(read_arrivals(spark, table_path(data_dir, "hourly_series"), SERIES_SCHEMA))

@@ -1,6 +1,5 @@
 """Structured Streaming jobs that keep tables current while files arrive.
 
-None uses a watermark: a trip counts however late it comes. Spark's own state holds only totals per hour or
-day, which grow with the calendar and not with the traffic. Whatever grows with the traffic is kept in
-stored tables.
+None uses a watermark: a trip counts however late it comes. Spark's checkpoint holds only which files each batch
+had. All else that a job must remember is in the tables that it stores anyway.
 """

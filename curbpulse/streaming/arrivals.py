@@ -1,25 +1,37 @@
-"""Streams of arriving Parquet files."""
+"""Streams of arriving Parquet files.
+
+Spark's Parquet source stops at the first file whose types differ from the declared ones. So Spark streams only
+the names of the new files, and each batch reads its files by their own layouts.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbpulse.schema import ROW_SEQ, SOURCE_FILE
 from curbpulse.sources.folders import literally, matching
-from curbpulse.sources.tables import scanned_file_name
-from curbpulse.streaming.job import StreamJob
 
 BATCH_BYTES = 256 * 2**30
 # By default Spark silently skips a file that is dated more than a week before the newest one.
 MAX_FILE_AGE = "36500d"
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class Arrivals(NamedTuple):
+    """A stream of the dates and addresses of files, and the schema to which their rows are brought."""
+
+    files: DataFrame
+    schema: str
 
-def read_arrivals(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+
+def read_arrivals(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = BATCH_BYTES) -> Arrivals:
     """The Parquet files that are in or come into the folder ``path``, or the one file ``path``.
 
     A backlog is worked off in batches of ``batch_bytes``; with None, one batch takes all that has arrived.
-    Trips that come without a ``source_file`` get the name of the file they are in.
     """
-    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = reader.options(maxFileAge=MAX_FILE_AGE, recursiveFileLookup=True)
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     pattern = literally(path)
@@ -27,23 +39,4 @@ def read_arrivals(spark: SparkSession, path: str, schema: str, batch_bytes: int
         # The file source takes a plain path for a folder, so a single file has to be named by a pattern.
         folder, _, name = pattern.rpartition("/")
         pattern = f"{folder or '.'}/{{{name}}}"
-    rows = reader.parquet(pattern)
-    if SOURCE_FILE in rows.columns:
-        rows = rows.withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, scanned_file_name()))
-    return rows
-
-
-def replay_in_order(job: StreamJob, history: DataFrame, inbox: str, deliveries: int = 2) -> DataFrame:
-    """Backfill a job that needs its batches in ``row_seq`` order from a table that is stored in any order.
-
-    The table is copied to the empty folder ``inbox`` as consecutive ranges of ``row_seq``, and the job
-    catches up after each. It can then go on with the files that arrive there later.
-    """
-    first, last = history.agg(F.min(ROW_SEQ), F.max(ROW_SEQ)).first()
-    if first is None:
-        return job.result()
-    size = (last - first) // deliveries + 1
-    for start in range(first, last + 1, size):
-        history.where(F.col(ROW_SEQ).between(start, min(start + size - 1, last))).write.parquet(inbox, mode="append")
-        job.catch_up(read_arrivals(job.spark, inbox, history.schema.toDDL(), batch_bytes=None))
-    return job.result()
+    return Arrivals(reader.load(pattern).select(F.unix_micros("modificationTime"), "_metadata.file_path"), schema)

@@ -1,10 +1,10 @@
 """Removing repeats from streams, and watching them for outliers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbpulse.concurrency import together
-from curbpulse.functions.clock import hour_start, month_start, wall_time
+from curbpulse.functions.clock import hour_start
 from curbpulse.functions.parsing import try_parse_timestamp
 from curbpulse.functions.values import any_of
 from curbpulse.operators.columns import stack_measures
@@ -24,51 +24,40 @@ from curbpulse.schema import (
     TRIP_FIELDS,
     TRIP_FIELDS_SCHEMA,
 )
+from curbpulse.sources.dated_table import DatedTable
 from curbpulse.sources.folders import literally
 from curbpulse.sources.sinks import write_parquet
 from curbpulse.streaming.job import StreamJob
+from curbpulse.workspace import materialize
 
-MAX_PICKUP_RANGES = 64
+FINGERPRINT = "fingerprint"
 
 
 class DistinctTripStream(StreamJob):
     """Each distinct trip stored once, however far apart its copies arrive; the result is their hourly demand.
 
     ``dropDuplicates`` would hold every trip ever seen in the state store. Here the stored table is the
-    memory. Copies share their pickup and the files are sorted by it, so a batch reads only the stretches
-    of the table that its own pickups fall into.
+    memory. Copies share their pickup date, so a batch reads only its own dates. Of those it compares in full
+    only the trips whose fingerprint it has too.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.trips = self.table("trips", TRIP_FIELDS_SCHEMA)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return with_canonical(stream.select(*TRIP_FIELDS), TRIP_FIELDS)
+        self.trips = DatedTable(spark, f"{folder}/trips", f"{TRIP_FIELDS_SCHEMA}, {FINGERPRINT} bigint", PICKUP)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
+        trips = with_canonical(batch.select(*TRIP_FIELDS), TRIP_FIELDS).withColumn(FINGERPRINT, F.xxhash64(*TRIP_FIELDS))
+        dates, new = self.trips.dates_of(trips), trips.distinct()
         if batch_id > 0:
-            known = self.trips.read(before=batch_id).where(_pickup_ranges(batch))
-            new = join_on(new, known, TRIP_FIELDS, "left_anti")
-        self.trips.write(batch_id, new.sortWithinPartitions(PICKUP))
+            stored = self.trips.read(dates, before=batch_id)
+            alike = stored.join(trips.select(FINGERPRINT).distinct(), FINGERPRINT, "left_semi")
+            new = join_on(new, materialize(alike), [FINGERPRINT, *TRIP_FIELDS], "left_anti")
+        self.trips.append(batch_id, new, dates)
 
     def result(self) -> DataFrame:
         return self.trips.read().groupBy(hour_start(PICKUP).alias(PICKUP)).agg(*demand_sums())
 
 
-def _pickup_ranges(trips: DataFrame) -> Column:
-    """A filter that Parquet can skip by and that all the trips pass: a range of pickups for each month."""
-    months = trips.groupBy(month_start(PICKUP)).agg(F.min(PICKUP).cast("string"), F.max(PICKUP).cast("string"))
-    ranges = months.take(MAX_PICKUP_RANGES + 1)
-    if len(ranges) > MAX_PICKUP_RANGES:
-        return F.lit(True)
-    return any_of(
-        F.isnull(PICKUP) if first is None else F.col(PICKUP).between(wall_time(first), wall_time(last))
-        for _, first, last in ranges
-    )
-
-
 def _first_line_wins(lines: DataFrame) -> DataFrame:
     return lines.groupBy(SERIES, TIMESTAMP).agg(
         F.min(LINE_SEQ).alias(LINE_SEQ),
@@ -84,6 +73,7 @@ class HourlyLineStream(StreamJob):
     """
 
     input_schema = LINES_SCHEMA
+    needed = (LINE_SEQ, SERIES, PICKUP, *MEASURES)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -94,10 +84,8 @@ class HourlyLineStream(StreamJob):
             _first_line_wins,
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumns({TIMESTAMP: try_parse_timestamp(PICKUP), "n_lines": F.lit(1)})
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumns({TIMESTAMP: try_parse_timestamp(PICKUP), "n_lines": F.lit(1)})
         is_invalid = any_of(F.isnull(name) for name in (TIMESTAMP, *MEASURES))
         together(
             self.spark,
@@ -113,6 +101,7 @@ class OutlierAlertStream(StreamJob):
     """An alert for each arriving value outside the fences of its series' first week. Call :meth:`calibrate` first."""
 
     input_schema = SERIES_SCHEMA
+    needed = (SERIES, PICKUP)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -126,11 +115,9 @@ class OutlierAlertStream(StreamJob):
         """Store the fences of the series at rest."""
         return write_parquet(opening_fences(series, [SERIES]), self.fences_path)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stack_measures(stream, [SERIES, PICKUP])
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        watched = batch.join(self.spark.read.parquet(literally(self.fences_path)), [SERIES, "measure"])
+        fences = self.spark.read.parquet(literally(self.fences_path))
+        watched = stack_measures(batch, [SERIES, PICKUP]).join(fences, [SERIES, "measure"])
         self.alerts.write(batch_id, watched.where((F.col(PICKUP) >= F.col("watch_from")) & is_outside("demand")))
 
     def result(self) -> DataFrame:

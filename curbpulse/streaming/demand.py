@@ -23,6 +23,7 @@ from curbpulse.schema import (
     HOURLY_SCHEMA,
     MEASURES_SCHEMA,
     PASSENGER_DEMAND,
+    PASSENGERS,
     PICKUP,
     PICKUP_ZONE,
     SOURCE_FILE,
@@ -31,36 +32,40 @@ from curbpulse.schema import (
     ZONE,
 )
 from curbpulse.sources.batch_table import newest_per
-from curbpulse.streaming.job import TotalsStream
+from curbpulse.streaming.job import StreamJob, add_totals
 from curbpulse.workspace import materialize
 
 PICKUP_DATE = "pickup_date"
 
 
-class HourlyDemandStream(TotalsStream):
+class HourlyDemandStream(StreamJob):
     """Passengers and trips per hour over all files. Pickups from before their file's month are dropped."""
 
+    needed = (PICKUP, PASSENGERS)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.totals = self.table("totals", HOURLY_SCHEMA, newest_per(PICKUP))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return hourly_totals(stream.where(F.coalesce(F.col(PICKUP) >= month_in_name(SOURCE_FILE), F.lit(True))))
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.write(batch_id, batch)
+        # Months start on the hour, so the totals are filtered. Naming a total keeps Spark from testing every trip.
+        per_file = hourly_totals(batch, [SOURCE_FILE])
+        kept = per_file.where(F.coalesce(F.col(PICKUP) >= month_in_name(SOURCE_FILE), F.col(TAXI_DEMAND) > 0))
+        add_totals(self.totals, [PICKUP], batch_id, add_up(kept, [PICKUP]))
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
-class DemandEtlStream(TotalsStream):
+class DemandEtlStream(StreamJob):
     """Each monthly file's clean hourly series.
 
     New trips can move a file's edge hours and fences, so its series is rebuilt from its stored hourly
     totals and replaced as a whole. Files without new trips are left alone.
     """
 
+    needed = (PICKUP, PASSENGERS)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.totals = self.table("totals", f"{SOURCE_FILE} string, {HOURLY_SCHEMA}", newest_per(SOURCE_FILE, PICKUP))
@@ -68,11 +73,9 @@ class DemandEtlStream(TotalsStream):
             "series", f"{SOURCE_FILE} string, {MEASURES_SCHEMA}, {TIMESTAMP} timestamp_ntz", newest_per(SOURCE_FILE)
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return hourly_totals(stream, [SOURCE_FILE])
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.totals.write(batch_id, batch).select(SOURCE_FILE).distinct()
+        changed = add_totals(self.totals, [SOURCE_FILE, PICKUP], batch_id, hourly_totals(batch, [SOURCE_FILE]))
+        touched = changed.select(SOURCE_FILE).distinct()
         hourly = materialize(monthly_series(self.totals.read().join(touched, SOURCE_FILE, "left_semi")))
         self.series.write(batch_id, drop_outliers(standardize_timestamp(hourly), [SOURCE_FILE]))
 
@@ -80,9 +83,11 @@ class DemandEtlStream(TotalsStream):
         return self.series.read()
 
 
-class ZoneHotspotStream(TotalsStream):
+class ZoneHotspotStream(StreamJob):
     """Each day's busiest pickup zones. Late trips re-rank only their own day."""
 
+    needed = (PICKUP, PICKUP_ZONE)
+
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame, places: int = 3):
         super().__init__(spark, folder)
         self.zones = zones
@@ -98,12 +103,10 @@ class ZoneHotspotStream(TotalsStream):
             newest_per(PICKUP_DATE),
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        days = stream.dropna(subset=[PICKUP, PICKUP_ZONE]).groupBy(day_of(PICKUP).alias(PICKUP_DATE), PICKUP_ZONE)
-        return days.agg(F.count("*").alias(TAXI_DEMAND))
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.counts.write(batch_id, batch)
+        days = batch.dropna(subset=[PICKUP, PICKUP_ZONE]).groupBy(day_of(PICKUP).alias(PICKUP_DATE), PICKUP_ZONE)
+        more = days.agg(F.count("*").alias(TAXI_DEMAND))
+        touched = add_totals(self.counts, [PICKUP_DATE, PICKUP_ZONE], batch_id, more)
         counts = in_listed_zones(self.counts.read().join(touched, PICKUP_DATE, "left_semi"), self.zones, "zone_name")
         self.ranking.write(batch_id, busiest_zones(counts, [PICKUP_DATE], self.places))
 
@@ -111,12 +114,14 @@ class ZoneHotspotStream(TotalsStream):
         return self.ranking.read()
 
 
-class RollingDemandStream(TotalsStream):
+class RollingDemandStream(StreamJob):
     """Each borough's demand in the 24 hours before every whole hour.
 
     A sliding window would copy each trip 24 times. Here only the hourly totals are copied.
     """
 
+    needed = (PICKUP, PASSENGERS, PICKUP_ZONE)
+
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame):
         super().__init__(spark, folder)
         self.zones = zones
@@ -127,12 +132,10 @@ class RollingDemandStream(TotalsStream):
             newest_per(BOROUGH, PERIOD_END),
         )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return hourly_totals(with_borough(stream, self.zones), [BOROUGH])
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        period = [BOROUGH, PERIOD_END]
-        touched = with_period_ends(self.hourly.write(batch_id, batch)).select(period).distinct()
+        hour, period = [BOROUGH, PICKUP], [BOROUGH, PERIOD_END]
+        more = add_up(with_borough(hourly_totals(batch, [PICKUP_ZONE]), self.zones), hour)
+        touched = with_period_ends(add_totals(self.hourly, hour, batch_id, more)).select(period).distinct()
         contributions = join_on(with_period_ends(self.hourly.read()), touched, period, "left_semi")
         self.rolling.write(batch_id, add_up(contributions, period))
 

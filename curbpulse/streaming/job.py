@@ -1,15 +1,22 @@
 """What all streaming jobs share."""
 
+import functools
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from curbpulse.operators.groups import join_on
 from curbpulse.reporting import step
-from curbpulse.schema import TRIPS_SCHEMA
-from curbpulse.sources.batch_table import BatchTable, Merge
-
-MAX_STATE_PARTITIONS = 64
+from curbpulse.schema import PICKUP, ROW_SEQ, TRIPS_SCHEMA
+from curbpulse.sources.batch_table import BatchTable, Merge, newest_per
+from curbpulse.sources.deliveries import INVENTORY_SCHEMA, Deliveries, Part
+from curbpulse.sources.tables import with_all_columns
+from curbpulse.streaming.arrivals import Arrivals, read_arrivals
 
 
 class StreamJob(ABC):
@@ -17,38 +24,46 @@ class StreamJob(ABC):
 
     Starting a job on a folder that it used before resumes where it stopped. Spark then replays an
     unfinished batch under the same number, and a :class:`BatchTable` stores each number once.
+
+    The table ``files`` lists every file that has arrived with its number of rows. One that is damaged, or lacks a
+    ``needed`` column or type, is listed with that reason and does not stop the job. Trips without a ``source_file``
+    get their file's name, and those without a ``row_seq`` are numbered in the order of their files' dates.
     """
 
     input_schema = TRIPS_SCHEMA
+    needed: Sequence[str] = (PICKUP,)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-
-    @abstractmethod
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that Spark runs incrementally."""
+        self.files = self.table("files", INVENTORY_SCHEMA, newest_per("path"))
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch of the transformed stream. Must be safe to repeat."""
+        """Bring the tables up to date with one batch of rows. Must be safe to repeat."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's current result."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for new files at an interval such as ``"5 minutes"``, or else stop when there are no more."""
+    def start(self, stream: Arrivals | DataFrame, every: str | None = None) -> StreamingQuery:
+        """Look for new input at an interval such as ``"5 minutes"``, or else stop when there is no more.
+
+        The input is arriving files, or any stream whose rows have the job's ``input_schema``.
+        """
+        store = self.store
+        if isinstance(stream, Arrivals):
+            stream, store = stream.files, functools.partial(self._store_files, stream.schema)
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with step(f"{type(self).__name__}, batch {batch_id}"):
+                store(batch, batch_id)
+
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = (
-            self.transform(stream)
-            .writeStream.foreachBatch(self._process)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-        )
-        return self._launch(writer)
-
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+        writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return writer.trigger(**trigger).start()
+
+    def catch_up(self, stream: Arrivals | DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
@@ -57,23 +72,41 @@ class StreamJob(ABC):
         """One of the job's tables."""
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, merge)
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with step(f"{type(self).__name__}, batch {batch_id}"):
-            self.store(batch, batch_id)
+    def next_row_seq(self, batch_id: int) -> int:
+        """From where a batch's trips are numbered if they have no ``row_seq``. Most jobs do not look at it."""
+        return 0
+
+    def _store_files(self, schema: str, files: DataFrame, batch_id: int) -> None:
+        types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+        parts = [Part(uri, unquote(uri)) for _, uri in sorted(files.collect())]
+        arrived = Deliveries(self.spark, parts, types, self.needed)
+        first_row = self.next_row_seq(batch_id) if ROW_SEQ in types and arrived.lacking(ROW_SEQ) else 0
+        arrived.process(lambda rows: self.store(with_all_columns(rows, types), batch_id), first_row=first_row)
+        self.files.write(batch_id, arrived.inventory())
 
-    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.start()
 
+def add_totals(table: BatchTable, keys: Sequence[str], batch_id: int, more: DataFrame) -> DataFrame:
+    """Add a batch's totals to a table of sums per key, and return the rows that changed."""
+    if batch_id == 0:
+        return table.write(batch_id, more)
+    earlier = table.read(before=batch_id)
+    sums = [name for name in earlier.columns if name not in keys]
+    both = join_on(more, earlier.select(*keys, F.struct(*sums).alias("_earlier")), keys)
+    added = {name: F.col(name) + F.coalesce(F.col("_earlier")[name], F.lit(0)) for name in sums}
+    return table.write(batch_id, both.withColumns(added))
 
-class TotalsStream(StreamJob):
-    """A job whose transformation is an aggregation. Its batches hold the totals that changed."""
 
-    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        # Spark keeps a state store per shuffle partition, which is far too many for totals per hour or day.
-        setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, min(int(usual), self.spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS))
-        try:
-            return writer.outputMode("update").start()
-        finally:
-            self.spark.conf.set(setting, usual)
+def replay_in_order(job: StreamJob, history: DataFrame, inbox: str, deliveries: int = 2) -> DataFrame:
+    """Backfill a job that needs its batches in ``row_seq`` order from a table that is stored in any order.
+
+    The table is copied to the empty folder ``inbox`` as consecutive ranges of ``row_seq``, and the job
+    catches up after each. It can then go on with the files that arrive there later.
+    """
+    first, last = history.agg(F.min(ROW_SEQ), F.max(ROW_SEQ)).first()
+    if first is None:
+        return job.result()
+    size = (last - first) // deliveries + 1
+    for start in range(first, last + 1, size):
+        history.where(F.col(ROW_SEQ).between(start, min(start + size - 1, last))).write.parquet(inbox, mode="append")
+        job.catch_up(read_arrivals(job.spark, inbox, history.schema.toDDL(), batch_bytes=None))
+    return job.result()

@@ -35,13 +35,21 @@ class CarryStream(StreamJob):
         self.state = self.table("state", self.state_schema, newest_per(self.key))
         self.emitted = self.table("emitted", self.output_schema)
 
+    @abstractmethod
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        """The ``row_seq``, key and value of the rows that take part."""
+
     @abstractmethod
     def emit(self, rows: DataFrame) -> DataFrame:
         """The output for a batch whose rows hold their fold in ``_earlier``."""
 
+    def next_row_seq(self, batch_id: int) -> int:
+        return self.state.read(before=batch_id).agg(F.coalesce(F.max(ROW_SEQ) + 1, F.lit(0))).first()[0]
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         state = self.state.read(before=batch_id)
-        rows = batch.withColumn("_is_new", F.lit(True)).unionByName(state.withColumn("_is_new", F.lit(False)))
+        new = self.prepare(batch).withColumn("_is_new", F.lit(True))
+        rows = new.unionByName(state.withColumn("_is_new", F.lit(False)))
         fold = self.fold(self.value)
         latest = rows.groupBy(self.key).agg(
             F.max(ROW_SEQ).alias(ROW_SEQ), fold.summary(fold.value, [ROW_SEQ]).alias(self.value)
@@ -61,11 +69,12 @@ class ForwardFillStream(CarryStream):
     """Every trip, with a missing passenger count taken from the last trip of the same file that has one."""
 
     key, value, fold = SOURCE_FILE, PASSENGERS, staticmethod(last_seen)
+    needed = (PASSENGERS,)
     state_schema = f"{ROW_SEQ} bigint, {SOURCE_FILE} string, {PASSENGERS} double"
     output_schema = f"{state_schema}, was_filled boolean"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(ROW_SEQ, SOURCE_FILE, nan_to_null(PASSENGERS).alias(PASSENGERS))
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return batch.select(ROW_SEQ, SOURCE_FILE, nan_to_null(PASSENGERS).alias(PASSENGERS))
 
     def emit(self, rows: DataFrame) -> DataFrame:
         was_filled = F.isnull(PASSENGERS) & F.isnotnull(EARLIER)
@@ -76,6 +85,7 @@ class LateTripStream(CarryStream):
     """The trips whose pickup lies more than ``grace_minutes`` before the newest one seen so far in their zone."""
 
     key, value, fold = PICKUP_ZONE, PICKUP, staticmethod(greatest_seen)
+    needed = (PICKUP, PICKUP_ZONE)
     state_schema = f"{ROW_SEQ} bigint, {PICKUP_ZONE} bigint, {PICKUP} timestamp_ntz"
     output_schema = f"{state_schema}, newest_pickup timestamp_ntz, minutes_late double"
 
@@ -83,8 +93,8 @@ class LateTripStream(CarryStream):
         super().__init__(spark, folder)
         self.grace_minutes = grace_minutes
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(ROW_SEQ, PICKUP_ZONE, PICKUP).dropna(subset=[PICKUP])
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return batch.select(ROW_SEQ, PICKUP_ZONE, PICKUP).dropna(subset=[PICKUP])
 
     def emit(self, rows: DataFrame) -> DataFrame:
         behind = rows.withColumns({"newest_pickup": F.col(EARLIER), "minutes_late": minutes_between(PICKUP, EARLIER)})

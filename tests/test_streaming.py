@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from curbpulse.queries import streams
 from curbpulse.schema import PASSENGERS, PICKUP, SOURCE_FILE, TRIPS_SCHEMA
+from curbpulse.sources import dated_table
 from curbpulse.sources.tables import read_table, table_path
 from curbpulse.streaming.arrivals import read_arrivals
 from curbpulse.streaming.cleaning import DistinctTripStream, HourlyLineStream, OutlierAlertStream
@@ -28,7 +29,7 @@ JOBS = [
     (DemandEtlStream, False, "trips", "series", streams.STREAM_DEMAND_ETL_SQL),
     (ZoneHotspotStream, True, "trips", "ranking", streams.STREAM_ZONE_HOTSPOTS_SQL),
     (RollingDemandStream, True, "trips", "rolling", streams.STREAM_ROLLING_DEMAND_SQL),
-    (DistinctTripStream, False, "trips", "trips", streams.STREAM_DEDUP_TRIPS_SQL),
+    (DistinctTripStream, False, "trips", "contents", streams.STREAM_DEDUP_TRIPS_SQL),
     (ForwardFillStream, False, "trips", "emitted", streams.STREAM_FORWARD_FILL_SQL),
     (LateTripStream, False, "trips", "state", streams.STREAM_LATE_TRIPS_SQL),
     (HourlyLineStream, False, "hourly_raw", "quarantine", streams.STREAM_CLEAN_HOURLY_SQL),
@@ -83,7 +84,7 @@ def test_a_backlog_delivered_twice_is_stored_once(spark, awkward, tmp_path):
         deliver(part, tmp_path / "inbox")
     job = DistinctTripStream(spark, f"{tmp_path}/job")
     result = catch_up(job, tmp_path / "inbox", batch_bytes=1)
-    assert job.trips.next_batch_id() == 4
+    assert job.trips.contents.next_batch_id() == 4
     assert_same_table(result.toArrow(), run_sql(awkward, streams.STREAM_DEDUP_TRIPS_SQL))
 
 
@@ -132,3 +133,55 @@ def test_a_raw_monthly_file_is_known_by_its_name(spark, tmp_path):
     write_file(tmp_path / "inbox" / "trips 2025-01.parquet", schema, trips)
     series = catch_up(DemandEtlStream(spark, f"{tmp_path}/job"), tmp_path / "inbox")
     assert tuples(series) == [("trips 2025-01.parquet", 3, 1, hour(0))]
+
+
+def test_a_batch_reads_only_its_own_dates_and_compacts_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dated_table, "FOLDERS_PER_DATE", 2)
+    job, store = DistinctTripStream(spark, f"{tmp_path}/job"), tmp_path / "job" / "trips"
+
+    def deliver_hours(number: int, hours: list[int]) -> None:
+        write_file(tmp_path / "inbox" / f"{number}.parquet", TRIPS_SCHEMA, [{PICKUP: hour(each)} for each in hours])
+        job.start(read_arrivals(spark, f"{tmp_path}/inbox", TRIPS_SCHEMA)).awaitTermination()
+
+    deliver_hours(0, [0, 24, 48])
+    # While this part is garbled, any batch that opened the middle day would fail.
+    [middle_day] = store.glob("batch-0/*=2025-01-07/part-*")
+    content = middle_day.read_bytes()
+    middle_day.write_bytes(content[::-1])
+    deliver_hours(1, [0, 1, 48])
+    deliver_hours(2, [1, 2])
+    middle_day.write_bytes(content)
+    assert [row[::2] for row in tuples(job.result())] == [(hour(number), 1) for number in (0, 1, 2, 24, 48)]
+    live = {(Path(file).parts[-3], Path(file).parts[-2][-2:]) for file in job.trips.read().inputFiles()}
+    assert live == {("batch-2", "06"), ("batch-0", "07"), ("batch-0", "08")}
+
+
+def test_files_of_other_types_are_converted_and_unusable_ones_listed(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", HourlyDemandStream(spark, f"{tmp_path}/job")
+    write_file(inbox / "whole.parquet", f"{PICKUP} timestamp_ntz, {PASSENGERS} bigint", [(hour(0), 2)])
+    write_file(inbox / "text %20.parquet", f"{PICKUP} string, {PASSENGERS} double", [(str(hour(0)), 3.0)])
+    write_file(inbox / "lacking.parquet", f"{PICKUP} timestamp_ntz", [(hour(0),)])
+    # Made-up bytes that stand for a damaged download.
+    (inbox / "torn.parquet").write_bytes(b"this is not a Parquet file")
+    assert tuples(catch_up(job, inbox, batch_bytes=1)) == [(hour(0), 5, 2)]
+    assert tuples(job.files.read().drop("path")) == [
+        ("lacking.parquet", None, "column passenger_count is missing"),
+        ("text %20.parquet", 1, None),
+        ("torn.parquet", None, "it is not a Parquet file"),
+        ("whole.parquet", 1, None),
+    ]
+
+
+def test_raw_files_are_numbered_in_their_order_of_arrival(spark, tmp_path):
+    for counts in ([None, 2.0, None], [None, 5.0]):
+        deliver(pa.table({PASSENGERS: counts, SOURCE_FILE: ["a"] * len(counts)}), tmp_path / "inbox")
+        filled = catch_up(ForwardFillStream(spark, f"{tmp_path}/job"), tmp_path / "inbox")
+    assert [row[::2] for row in tuples(filled)] == list(enumerate([None, 2.0, 2.0, 2.0, 5.0]))
+
+
+def test_a_job_also_takes_a_stream_of_rows(spark, awkward, tmp_path):
+    for part in thirds(awkward, "trips"):
+        deliver(part, tmp_path / "inbox")
+    rows = spark.readStream.schema(TRIPS_SCHEMA).option("maxFilesPerTrigger", 2).parquet(f"{tmp_path}/inbox")
+    result = HourlyDemandStream(spark, f"{tmp_path}/job").catch_up(rows)
+    assert_same_table(result.toArrow(), run_sql(awkward, streams.STREAM_HOURLY_DEMAND_SQL))
