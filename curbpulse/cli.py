@@ -7,19 +7,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbpulse.functions.parsing import ANY_ISO
 from curbpulse.models.daily_profiles import run_clustering, run_pca
 from curbpulse.models.encoding import run_encoding
 from curbpulse.models.features import run_feature_table
 from curbpulse.models.next_day import run_forecast
 from curbpulse.models.next_hour import run_training, run_tuning
+from curbpulse.models.retraining import run_prediction, run_retraining
 from curbpulse.models.zone_model import run_zone_training
 from curbpulse.plans.analyze import run_analysis
 from curbpulse.plans.clean import run_basic_clean, run_clean
 from curbpulse.plans.etl import run_borough_etl, run_etl
 from curbpulse.plans.explore import run_explore
+from curbpulse.plans.export_study import run_export_study, study_clean_exports
 from curbpulse.plans.history import clean_history, run_history, run_multi_month
 from curbpulse.plans.ingest import run_export, run_extract, run_ingest
-from curbpulse.plans.intake import run_export_load, run_landing, run_validation
+from curbpulse.plans.intake import run_conforming, run_export_load, run_landing, run_validation
 from curbpulse.plans.merge import run_merge
 from curbpulse.plans.zone_demand import run_zone_demand
 from curbpulse.queries import Query, catalog
@@ -32,6 +35,7 @@ from curbpulse.sources.tables import read_hourly_lines, read_hourly_series
 from curbpulse.streaming.arrivals import read_arrivals
 from curbpulse.streaming.cleaning import DistinctTripStream, HourlyLineStream, OutlierAlertStream
 from curbpulse.streaming.demand import DemandEtlStream, HourlyDemandStream, RollingDemandStream, ZoneHotspotStream
+from curbpulse.streaming.forecasts import NextHourForecastStream
 from curbpulse.streaming.job import StreamJob
 from curbpulse.streaming.ordered import ForwardFillStream, LateTripStream
 
@@ -46,6 +50,7 @@ OPTIONS = {
     "split": {"help": "the first hour that is held out"},
     "end": {"help": "the hour to end at"},
     "cutoff": {"help": "the time at which rows are cut off"},
+    "time-format": {"help": f"how times are written: a Spark datetime pattern, or '{ANY_ISO}' for any ISO layout"},
     "retrain": {"action": argparse.BooleanOptionalAction, "help": "fit anew instead of using what was saved (default)"},
     "every": {"help": "look for new files at this interval, such as '5 minutes', instead of stopping when done"},
 }
@@ -68,8 +73,8 @@ def _run_on_lines(spark: SparkSession, job: Callable, path: str, **options) -> D
     return job(lines, order=LINE_SEQ, **{"by": _series_keys(lines), **options})
 
 
-def _run_on_series(spark: SparkSession, job: Callable, path: str, **options) -> DataFrame:
-    series = read_hourly_series(spark, path)
+def _run_on_series(spark: SparkSession, job: Callable, path: str, time_format: str = ANY_ISO, **options) -> DataFrame:
+    series = read_hourly_series(spark, path, time_format)
     return job(series, **{"by": _series_keys(series), **options})
 
 
@@ -94,6 +99,13 @@ def _calibrate_alerts(spark: SparkSession, path: str, output: str) -> DataFrame:
     return OutlierAlertStream(spark, output).calibrate(read_hourly_series(spark, path))
 
 
+def _train_for_stream(spark: SparkSession, path: str, output: str, **options) -> DataFrame:
+    """Save the model that the forecast stream with the same output will use."""
+    job = NextHourForecastStream(spark, output, **options)
+    job.train(read_hourly_series(spark, path))
+    return job.result()
+
+
 # Command -> (how its input is read, the job, its options besides --output).
 COMMANDS = {
     "etl": (_run_on_trips, run_etl, ["source"]),
@@ -105,6 +117,7 @@ COMMANDS = {
     "clean-history": (_run_on_output, clean_history, ["cutoff"]),
     "merge": (_run_on_trips, run_merge, ["source", "cutoff"]),
     "explore": (_run_on_trips, run_explore, ["source"]),
+    "conform": (_run_on_trips, run_conforming, ["source"]),
     "validate": (_run_on_trips, run_validation, ["source", "zones"]),
     "land": (_run_on_trips, run_landing, ["source"]),
     "zone-demand": (_run_on_trips, run_zone_demand, ["source", "zones", "cutoff"]),
@@ -112,14 +125,18 @@ COMMANDS = {
     "encode": (_run_on_trips, run_encoding, ["source", "retrain"]),
     "train-zones": (_run_on_trips, run_zone_training, ["source", "zones", "weather", "start", "split", "end"]),
     "load-csv": (_run_on_exports, run_export_load, ["input"]),
-    "clean": (_run_on_lines, run_clean, ["input", "by"]),
-    "clean-basic": (_run_on_lines, run_basic_clean, ["input", "by", "cutoff"]),
-    "analyze": (_run_on_series, run_analysis, ["input", "by"]),
+    "study-csv": (_run_on_exports, run_export_study, ["input"]),
+    "restudy-csv": (_run_on_output, study_clean_exports, []),
+    "clean": (_run_on_lines, run_clean, ["input", "by", "time-format"]),
+    "clean-basic": (_run_on_lines, run_basic_clean, ["input", "by", "cutoff", "time-format"]),
+    "analyze": (_run_on_series, run_analysis, ["input", "by", "time-format"]),
     "features": (_run_on_series, run_feature_table, ["input", "by"]),
     "cluster": (_run_on_series, run_clustering, ["input", "by"]),
     "pca": (_run_on_series, run_pca, ["input", "by"]),
     "train": (_run_on_series, run_training, ["input", "by"]),
     "tune": (_run_on_series, run_tuning, ["input", "by"]),
+    "retrain": (_run_on_series, run_retraining, ["input", "by"]),
+    "predict": (_run_on_series, run_prediction, ["input", "by"]),
     "forecast": (_run_on_series, run_forecast, ["input", "by", "retrain"]),
     "stream-etl": (_run_stream, DemandEtlStream, ["input", "every"]),
     "stream-hourly": (_run_stream, HourlyDemandStream, ["input", "every"]),
@@ -131,6 +148,8 @@ COMMANDS = {
     "stream-lines": (_run_stream, HourlyLineStream, ["input", "every"]),
     "calibrate-alerts": (_run_on_output, _calibrate_alerts, ["input"]),
     "stream-alerts": (_run_stream, OutlierAlertStream, ["input", "every"]),
+    "train-stream": (_run_on_output, _train_for_stream, ["input", "start"]),
+    "stream-forecast": (_run_stream, NextHourForecastStream, ["input", "start", "every"]),
 }
 TABLE_OPTIONS = ("zones", "weather")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbpulse.functions.parsing import month_in_name
 from curbpulse.operators import ordering
 from curbpulse.operators.columns import standardize_timestamp
+from curbpulse.plans.export_study import run_export_study
 from curbpulse.plans.intake import run_export_load
 from curbpulse.queries import sql_fragments as sql
 from curbpulse.schema import LINE_SEQ, PICKUP, SERIES, SOURCE_FILE
@@ -45,6 +46,45 @@ LOAD_HOURLY_CSV_SQL = rf"""
     FROM picked"""
 
 
+def clean_and_analyze_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows of every CSV export with their rolling mean, from the job that cleans and studies each file."""
+    return run_export_study(read_table(spark, data_dir, "hourly_files"), new_folder(spark, "export-study"))
+
+
+def _first_named(*names: str) -> str:
+    return f"list_position([name IN {names} FOR name IN header], true)"
+
+
+def _fenced_unless_absent(rows: str, measure: str) -> str:
+    return f"""(
+        SELECT file_name, timestamp, passenger_demand, taxi_demand FROM {sql.with_fences(rows, "file_name", measure)}
+        WHERE coalesce({measure} BETWEEN lower - 1e-9 AND upper + 1e-9, true))"""
+
+
+CLEAN_AND_ANALYZE_EXPORTS_SQL = rf"""
+    WITH {_CSV_LINES},
+    placed AS (
+        SELECT file_name, line_no, fields[{_first_named("timestamp", "tpep_pickup_datetime")}] AS time_text,
+               {_first_named("passenger_demand", "passenger_count")} AS passengers_at,
+               {_first_named("taxi_demand", "VendorID")} AS trips_at,
+               [if(regexp_full_match(field, '-?\d+(\.\d+)?'), try_cast(field AS DOUBLE), NULL) FOR field IN fields]
+                   AS numbers
+        FROM data_lines),
+    firsts AS (
+        SELECT file_name, numbers[passengers_at] AS passenger_demand, numbers[trips_at] AS taxi_demand,
+               CASE WHEN regexp_full_match(
+                             time_text, '\d\d\d\d-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?')
+                     AND NOT starts_with(time_text, '0000') THEN try_cast(time_text[:26] AS TIMESTAMP) END AS timestamp
+        FROM placed
+        WHERE time_text <> '' AND (passengers_at IS NULL OR isfinite(passenger_demand))
+          AND (trips_at IS NULL OR isfinite(taxi_demand))
+        QUALIFY row_number() OVER (PARTITION BY file_name, timestamp ORDER BY line_no) = 1)
+    SELECT *, CASE WHEN timestamp IS NOT NULL AND count(passenger_demand) OVER latest = 24
+                   THEN avg(passenger_demand) OVER latest END AS rolling_mean
+    FROM {_fenced_unless_absent(_fenced_unless_absent("firsts", "passenger_demand"), "taxi_demand")}
+    WINDOW latest AS (PARTITION BY file_name ORDER BY timestamp NULLS LAST ROWS 23 PRECEDING)"""
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hourly CSV file's column types and fill, to spot counts that turned into floats or text."""
     return infer_column_types(read_table(spark, data_dir, "hourly_files"))

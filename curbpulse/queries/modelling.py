@@ -8,6 +8,7 @@ from curbpulse.models.evaluation import baseline_errors, weekly_model_error
 from curbpulse.models.features import rank_features, run_feature_table
 from curbpulse.models.next_day import run_forecast
 from curbpulse.models.next_hour import run_training, run_tuning
+from curbpulse.models.retraining import SETTINGS, run_retraining
 from curbpulse.models.zone_model import run_zone_training
 from curbpulse.queries import sql_fragments as sql
 from curbpulse.schema import ROW_SEQ, SERIES
@@ -137,6 +138,11 @@ def tune_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_tuning(_series(spark, data_dir), new_folder(spark, "tuning"), BY).drop("trees", "step_size")
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model version for every quarter, scored against the one in service and promoted if it is better."""
+    return run_retraining(_series(spark, data_dir), new_folder(spark, "registry"), BY).drop(*SETTINGS)
+
+
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' next 24 hours from a saved model, and a back-test of its last 24."""
     return run_forecast(_series(spark, data_dir), new_folder(spark, "forecast"), BY).drop("origin")

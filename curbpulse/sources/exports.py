@@ -7,12 +7,14 @@ Spark's CSV reader applies one header to all files. Here each file arrives as on
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbpulse.functions.parsing import try_parse_count, try_parse_timestamp
+from curbpulse.functions.parsing import is_blank, try_parse_count, try_parse_decimal, try_parse_timestamp
+from curbpulse.functions.values import any_of, named
 from curbpulse.schema import MEASURES, PASSENGER_DEMAND, PICKUP, TAXI_DEMAND, TIMESTAMP
 from curbpulse.sources.tables import scanned_file_name
 
 FILE_NAME = "file_name"
 LINE_NO = "line_no"
+IS_MALFORMED = "is_malformed"
 
 # The header names under which each standard column may come.
 HEADER_NAMES = {
@@ -54,29 +56,47 @@ def _is_too_wide() -> Column:
     return F.size("_fields") > F.col("_width")
 
 
-def parse_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The typed lines under the standard names, and the lines rejected for having more fields than their header.
-
-    A value is null where its column or field is absent or unreadable.
-    """
+def _data_lines(files: DataFrame) -> DataFrame:
+    """The lines below the header, with the place of each standard column in ``_at_<name>``, or -1."""
 
     def place(name: str) -> Column:
         is_match = F.transform("_header", lambda header: header.isin(*HEADER_NAMES[name]))
         return (F.array_position(is_match, True) - 1).cast("int").alias(f"_at_{name}")
 
-    def field(name: str) -> Column:
-        return F.get("_fields", f"_at_{name}")
+    return _with_lines(_with_header(files), *map(place, HEADER_NAMES)).where(_is_data())
 
-    lines = _with_lines(_with_header(files), *map(place, HEADER_NAMES)).where(_is_data())
+
+def _field(name: str) -> Column:
+    return F.get("_fields", f"_at_{name}")
+
+
+def parse_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed lines under the standard names, and the lines rejected for having more fields than their header.
+
+    A value is null where its column or field is absent or unreadable.
+    """
+    lines = _data_lines(files)
     typed = lines.where(~_is_too_wide()).select(
         FILE_NAME,
         LINE_NO,
-        try_parse_timestamp(field(TIMESTAMP)).alias(TIMESTAMP),
-        *(try_parse_count(field(name)).alias(name) for name in MEASURES),
+        try_parse_timestamp(_field(TIMESTAMP)).alias(TIMESTAMP),
+        *(try_parse_count(_field(name)).alias(name) for name in MEASURES),
     )
     return typed, lines.where(_is_too_wide()).select(FILE_NAME, LINE_NO, "line")
 
 
+def export_lines(files: DataFrame) -> DataFrame:
+    """The lines with their time as text and their measures as doubles, and whether each ``is_malformed``.
+
+    A line is malformed if it has surplus fields, no time, or no finite number for a measure that its header names.
+    """
+    measures = {name: try_parse_decimal(_field(name)) for name in MEASURES}
+    unreadable = ((F.col(f"_at_{name}") >= 0) & number.isNull() for name, number in measures.items())
+    is_malformed = _is_too_wide() | is_blank(_field(TIMESTAMP)) | any_of(unreadable)
+    columns = {TIMESTAMP: _field(TIMESTAMP), **measures, IS_MALFORMED: is_malformed}
+    return _data_lines(files).select(FILE_NAME, LINE_NO, *named(columns))
+
+
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per file and header field: the narrowest of bigint, double and string that holds it, and how full it is.
 

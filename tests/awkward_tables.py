@@ -61,6 +61,9 @@ CSV_TEXTS = [
     "\ufefftimestamp, passenger_count ,VendorID\r\n2025-03-09T02:00:00, 12.0 ,-3\r\n\r\n \r\n1,2,3,4\r\n,1.5,1e3\r",
     ",tpep_pickup_datetime,timestamp,vendorid,remark\n0,2025-01-01 00:00:00,junk,4,\n1,2025-02-30 00:00:00\n",
     "passenger_count,passenger_demand,taxi_demand\n1,2,1234567890123456\n+1,2,123456789012345\n１,2,-0\n7.00,2,\t3\n",
+    "timestamp,passenger_count,remark\n2025-03-01,0.1\n2025-03-01T00:00,0.3\n2025-03-01 00:00:00.1234567,0.25,\n"
+    f"junk,0.2\n2025-03-01 24:00,0.3\n2025-03-02,{'9' * 400}\n2025-03-03,77.5\n"
+    + "".join(f"2025-04-{day:02} 02:30,0.{day}\n" for day in range(1, 31)),
 ]
 
 

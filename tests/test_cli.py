@@ -8,7 +8,7 @@ from curbpulse.cli import COMMANDS, build_parser, main
 from curbpulse.schema import SOURCE_FILE, TIMESTAMP, TRIP_FIELDS
 from curbpulse.sources.tables import table_path
 from curbpulse.streaming.demand import DemandEtlStream
-from tests.support import stored_rows, tuples
+from tests.support import hour, stored_rows, tuples
 
 
 @pytest.mark.parametrize("name", COMMANDS)
@@ -35,3 +35,12 @@ def test_a_ready_made_query_is_listed_and_saved(spark, small, tmp_path, capsys):
     assert "The five busiest pickup zones" in capsys.readouterr().out
     main(["query", "table_info", "--data", small, "--output", f"{tmp_path}/info.csv"])
     assert [row[0] for row in stored_rows(tmp_path / "info.csv")] == list(TRIP_FIELDS)
+
+
+def test_other_time_layouts_and_fractions_pass_through_cleaning_and_analysis(spark, tmp_path):
+    lines = [f"06.01.2025 {number:02}:00,{12.5 + number},{number}.0" for number in range(3)]
+    (tmp_path / "in.csv").write_text("\n".join(["timestamp,passenger_demand,taxi_demand", *lines]))
+    main(["clean", "--input", f"{tmp_path}/in.csv", "--time-format", "dd.MM.yyyy HH:mm", "--output", str(tmp_path)])
+    assert stored_rows(tmp_path / "clean.parquet") == [(hour(number), 12.5 + number, number) for number in range(3)]
+    main(["analyze", "--input", f"{tmp_path}/clean.parquet", "--output", f"{tmp_path}/study"])
+    assert stored_rows(tmp_path / "study" / "summary.parquet")[0][:3] == pytest.approx((3, 1.0, 12.5))

@@ -42,6 +42,7 @@ SPLITTING = [
 # These are also run on tables of nulls and on empty ones.
 WITHOUT_VALUES = [
     "build_clean_history",
+    "clean_and_analyze_exports",
     "cleaning_audit",
     "demand_etl",
     "describe_trips",
