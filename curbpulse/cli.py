@@ -35,7 +35,7 @@ from curbpulse.sources.tables import read_hourly_lines, read_hourly_series
 from curbpulse.streaming.arrivals import read_arrivals
 from curbpulse.streaming.cleaning import DistinctTripStream, HourlyLineStream, OutlierAlertStream
 from curbpulse.streaming.demand import DemandEtlStream, HourlyDemandStream, RollingDemandStream, ZoneHotspotStream
-from curbpulse.streaming.forecasts import NextHourForecastStream
+from curbpulse.streaming.forecasts import SERVING_START, NextHourForecastStream
 from curbpulse.streaming.job import StreamJob
 from curbpulse.streaming.ordered import ForwardFillStream, LateTripStream
 
@@ -99,9 +99,9 @@ def _calibrate_alerts(spark: SparkSession, path: str, output: str) -> DataFrame:
     return OutlierAlertStream(spark, output).calibrate(read_hourly_series(spark, path))
 
 
-def _train_for_stream(spark: SparkSession, path: str, output: str, **options) -> DataFrame:
+def _train_for_stream(spark: SparkSession, path: str, output: str, start: str = SERVING_START) -> DataFrame:
     """Save the model that the forecast stream with the same output will use."""
-    job = NextHourForecastStream(spark, output, **options)
+    job = NextHourForecastStream(spark, output, start)
     job.train(read_hourly_series(spark, path))
     return job.result()
 

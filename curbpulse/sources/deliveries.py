@@ -37,6 +37,7 @@ _CONVERTIBLE = {
     "timestamp_ntz": ("text", *_TIME_KINDS),
 }
 _PATH = "_metadata.file_path"
+_ROW_INDEX = "_metadata.row_index"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -192,17 +193,22 @@ class Deliveries:
             columns[STORED_AS] = F.lit(self._kinds(example).get(storage_of)).cast("string")
 
         lacking = [name for name in (ROW_SEQ, SOURCE_FILE) if name in self._types and name not in columns]
-        name, start = F.lit(example.name), F.lit(starts[example])
-        if ROW_SEQ in lacking:
-            rows = rows.withColumn("_row", F.col("_metadata.row_index"))
-        if lacking and len(starts) > 1:
-            known = [(part.key, part.name, first) for part, first in starts.items()]
-            keyed = rows.withColumn("_key", F.ltrim(F.substring_index(path, ":/", -1), F.lit("/")))
-            rows = keyed.join(small_table(self.spark, known, "_key string, _name string, _start bigint"), "_key", "left")
-            stranger = F.raise_error(F.concat(F.lit("A file was scanned that was not listed: "), path))
-            name, start = F.coalesce("_name", stranger), F.coalesce("_start", stranger)
-        derived = {ROW_SEQ: start + F.col("_row"), SOURCE_FILE: name}
-        return rows.select(named({each: derived[each] for each in lacking} | columns))
+        if not lacking:
+            return rows.select(named(columns))
+        located = self._with_origin(rows.select(named(columns | {"_path": path, "_row": F.col(_ROW_INDEX)})), starts)
+        derived = {ROW_SEQ: F.col("_start") + F.col("_row"), SOURCE_FILE: F.col("_name")}
+        return located.select(*(derived[name].alias(name) for name in lacking), *map(_quoted, columns))
+
+    def _with_origin(self, rows: DataFrame, starts: Mapping[Part, int]) -> DataFrame:
+        """Add the ``_name`` and ``_start`` of the part at each row's ``_path``."""
+        known = [(part.key, part.name, start) for part, start in starts.items()]
+        if len(known) == 1:
+            [(_, name, start)] = known
+            return rows.withColumns({"_name": F.lit(name), "_start": F.lit(start)})
+        keyed = rows.withColumn("_key", F.ltrim(F.substring_index("_path", ":/", -1), F.lit("/")))
+        found = keyed.join(small_table(self.spark, known, "_key string, _name string, _start bigint"), "_key", "left")
+        stranger = F.raise_error(F.concat(F.lit("A file was scanned that was not listed: "), "_path"))
+        return found.withColumns({name: F.coalesce(name, stranger) for name in ("_name", "_start")})
 
 
 def _scan_type(footer: Footer, name: str) -> str:
