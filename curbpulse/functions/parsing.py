@@ -37,7 +37,7 @@ def try_parse_timestamp(text: ColumnLike, time_format: str | None = None) -> Col
 
 
 def parse_timestamp(text: ColumnLike, time_format: str | None = None, place: Column | None = None) -> Column:
-    """The time in any ISO layout, or in ``time_format``. Other text fails the job, naming its ``place``, unless blank."""
+    """The time in any ISO layout, or in ``time_format``. Other non-blank text fails, naming its ``place``."""
     complaint = F.raise_error(F.concat_ws(" in ", F.concat(F.lit("Unreadable time: "), text), F.lit(place)))
     return F.when(~is_blank(text), F.coalesce(try_parse_timestamp(text, time_format or ANY_ISO), complaint))
 

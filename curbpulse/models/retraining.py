@@ -57,8 +57,8 @@ class ModelRegistry:
 
     def add(self, model: PipelineModel, ensemble: Ensemble, **results) -> None:
         """Save the next version with its settings and the other columns of its row."""
-        number = len(self.versions)
-        values = {"version": number + 1, "saved_as": self._models.save(model), **dataclasses.asdict(ensemble), **results}
+        number, saved_as = len(self.versions), self._models.save(model)
+        values = {"version": number + 1, "saved_as": saved_as, **dataclasses.asdict(ensemble), **results}
         row = Row(**{name: values[name] for name in self.table.fields.names})
         self.table.write(number, small_table(self.table.spark, [row], _REGISTRY_SCHEMA))
         self.versions.append(row)
@@ -69,7 +69,8 @@ def _quarters(rows: DataFrame, groups: Groups) -> list[Row]:
     so_far = {"_sum": total_seen(F.col(ACTUAL).cast("double")), "_count": total_seen(F.lit(1))}
     running = with_running(rows.select(*groups, PICKUP, QUARTER, ACTUAL), groups, [PICKUP], **so_far)
     miss = F.abs(F.coalesce(F.col("_sum") / F.col("_count"), F.lit(0.0)) - F.col(ACTUAL))
-    return sorted(running.groupBy(QUARTER).agg(F.count("*").alias("n_valid"), F.avg(miss).alias("baseline_mae")).collect())
+    quarters = running.groupBy(QUARTER).agg(F.count("*").alias("n_valid"), F.avg(miss).alias("baseline_mae"))
+    return sorted(quarters.collect())
 
 
 @step("retraining")

@@ -43,7 +43,8 @@ def run_conforming(spark: SparkSession, source: Source, output: str) -> DataFram
     def store(trips: DataFrame) -> DataFrame:
         numbers = {name: nan_to_null(name) for name, dtype in TRIP_FIELD_TYPES.items() if dtype == "double"}
         typed = with_all_columns(trips, TRIP_FIELD_TYPES).withColumns(numbers)
-        return write_parquet(typed.select(ROW_SEQ, SOURCE_FILE, STORED_AS, *TRIP_FIELD_TYPES), f"{output}/trips.parquet")
+        fields = typed.select(ROW_SEQ, SOURCE_FILE, STORED_AS, *TRIP_FIELD_TYPES)
+        return write_parquet(fields, f"{output}/trips.parquet")
 
     files = TripFiles(spark, source, [PICKUP])
     stored = files.process(store, storage_of=PICKUP)

@@ -50,7 +50,7 @@ class Part(NamedTuple):
     @property
     def name(self) -> str:
         """The name of the delivery."""
-        return self.delivery.rstrip("/").rpartition("/")[2]
+        return _last_name(self.delivery)
 
     @property
     def key(self) -> str:
@@ -108,7 +108,7 @@ class Deliveries:
         rows: Counter[str] = Counter()
         for part in self.usable:
             rows[part.delivery] += self._footers[part.uri].n_rows
-        listed = [(Part("", path).name, path, rows.get(path), self.unusable.get(path)) for path in [*rows, *self.unusable]]
+        listed = [(_last_name(path), path, rows.get(path), self.unusable.get(path)) for path in [*rows, *self.unusable]]
         return small_table(self.spark, listed, INVENTORY_SCHEMA).coalesce(1)
 
     def read(self, first_row: int = 0, storage_of: str | None = None) -> DataFrame:
@@ -211,6 +211,10 @@ class Deliveries:
         return found.withColumns({name: F.coalesce(name, stranger) for name in ("_name", "_start")})
 
 
+def _last_name(path: str) -> str:
+    return path.rstrip("/").rpartition("/")[2]
+
+
 def _scan_type(footer: Footer, name: str) -> str:
     return next(column.scan_type for column in footer.columns if column.name.lower() == name)
 

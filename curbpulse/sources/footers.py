@@ -31,7 +31,7 @@ _TIME_UNITS = {"s": "millis", "ms": "millis", "us": "micros", "ns": "nanos"}
 class StoredColumn(NamedTuple):
     """A column's name, the Spark type in which it can be scanned, and its kind.
 
-    The kinds are ``number``, ``text``, ``null``, ``other``, and for times ``millis``, ``micros``, ``nanos`` and ``utc``.
+    That is ``number``, ``text``, ``null`` or ``other``, or for a time ``millis``, ``micros``, ``nanos`` or ``utc``.
     """
 
     name: str

@@ -56,7 +56,8 @@ def require_columns(rows: DataFrame, types: Mapping[str, str]) -> None:
 
 def with_all_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add those of the columns that the table lacks, as nulls of their type."""
-    return rows.withColumns({name: F.lit(None).cast(dtype) for name, dtype in types.items() if name not in rows.columns})
+    absent = [name for name in types if name not in rows.columns]
+    return rows.withColumns({name: F.lit(None).cast(types[name]) for name in absent})
 
 
 def scanned_file_name() -> Column:

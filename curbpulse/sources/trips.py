@@ -30,7 +30,8 @@ class TripFiles(Deliveries):
         self._source = default_source(spark) if source is None else source
         patterns = [self._source] if isinstance(self._source, str) else self._source
         found = {pattern: matching(spark, literally(pattern)) or matching(spark, pattern) for pattern in patterns}
-        super().__init__(spark, _parts(spark, [entry for own in found.values() for entry in own]), _TYPES, needed, strict)
+        parts = _parts(spark, [entry for entries in found.values() for entry in entries])
+        super().__init__(spark, parts, _TYPES, needed, strict)
         for pattern in (pattern for pattern, entries in found.items() if not entries):
             self.set_aside(pattern, "it does not exist")
         self._require_some()

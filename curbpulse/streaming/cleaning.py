@@ -46,7 +46,8 @@ class DistinctTripStream(StreamJob):
         self.trips = DatedTable(spark, f"{folder}/trips", f"{TRIP_FIELDS_SCHEMA}, {FINGERPRINT} bigint", PICKUP)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        trips = with_canonical(batch.select(*TRIP_FIELDS), TRIP_FIELDS).withColumn(FINGERPRINT, F.xxhash64(*TRIP_FIELDS))
+        trips = with_canonical(batch.select(*TRIP_FIELDS), TRIP_FIELDS)
+        trips = trips.withColumn(FINGERPRINT, F.xxhash64(*TRIP_FIELDS))
         dates, new = self.trips.dates_of(trips), trips.distinct()
         if batch_id > 0:
             stored = self.trips.read(dates, before=batch_id)

@@ -10,7 +10,17 @@ from curbpulse.concurrency import together
 from curbpulse.functions.clock import add_hours, wall_time
 from curbpulse.models.evaluation import ACTUAL, PREDICTION
 from curbpulse.models.features import LAG_FEATURES, LAG_HOURS, observed
-from curbpulse.models.trees import LABEL, SCALE, Ensemble, ModelVersions, coarse, predict, relative, time_of_week, training_set
+from curbpulse.models.trees import (
+    LABEL,
+    SCALE,
+    Ensemble,
+    ModelVersions,
+    coarse,
+    predict,
+    relative,
+    time_of_week,
+    training_set,
+)
 from curbpulse.reporting import log, step
 from curbpulse.schema import PICKUP, SERIES, SERIES_SCHEMA, TAXI_DEMAND
 from curbpulse.sources.batch_table import newest_per

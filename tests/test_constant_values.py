@@ -6,7 +6,17 @@ import pytest
 
 from curbpulse.plans.analyze import run_analysis
 from curbpulse.queries import distributions, modelling, places, profiling, series
-from curbpulse.schema import DROPOFF, FARE, PICKUP, PICKUP_ZONE, ROW_SEQ, SERIES, SERIES_SCHEMA, SOURCE_FILE, TRIPS_SCHEMA
+from curbpulse.schema import (
+    DROPOFF,
+    FARE,
+    PICKUP,
+    PICKUP_ZONE,
+    ROW_SEQ,
+    SERIES,
+    SERIES_SCHEMA,
+    SOURCE_FILE,
+    TRIPS_SCHEMA,
+)
 from curbpulse.settings import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
 from curbpulse.sources.tables import read_table
 from tests.support import at, write_file

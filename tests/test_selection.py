@@ -51,5 +51,5 @@ def test_one_scan_that_tallies_few_values_equals_numpy(table, tally_sizes):
 def test_brackets_that_miss_are_widened_in_groups_of_any_size(table, tally_sizes, monkeypatch):
     monkeypatch.setattr(selection, "BRACKET_ERRORS", 0.5)
     found = {row[:2]: row[2:] for row in describe(table, list(COLUMNS), ["key"]).collect()}
-    assert found == {(key, name): statistics(values[KEYS == key]) for name, values in COLUMNS.items() for key in range(3)}
+    assert found == {(key, name): statistics(COLUMNS[name][KEYS == key]) for name in COLUMNS for key in range(3)}
     assert len(tally_sizes) > 1

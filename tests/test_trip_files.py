@@ -104,8 +104,8 @@ def test_extract_lists_skipped_files_beside_its_table(spark, tmp_path):
 
 
 def test_a_store_that_fails_while_footers_are_read_fails_the_job(spark, layouts, tmp_path, monkeypatch):
-    listed = trips.files_under
-    monkeypatch.setattr(trips, "files_under", lambda *given: [*listed(*given), f"file://{layouts}/lost%202025-04.parquet"])
+    listed, lost = trips.files_under, f"file://{layouts}/lost%202025-04.parquet"
+    monkeypatch.setattr(trips, "files_under", lambda *given: [*listed(*given), lost])
     with pytest.raises(Py4JJavaError, match="lost 2025-04.parquet"):
         run_ingest(spark, layouts, f"{tmp_path}/out")
 
