@@ -21,6 +21,7 @@ SPACE = ord(" ")
 SIEVE_BITS = 20
 HITS_PER_STEP = 1 << 18
 ALIGNMENTS_PER_STEP = 1 << 13
+ROWS_PER_CHECK = 8
 
 
 class Tolerance(NamedTuple):
@@ -145,31 +146,36 @@ class PassageIndex:
         return votes[:, heads[np.diff(heads, append=votes.shape[1]) >= needed]]
 
     def _align(self, folded: Folded, text: np.ndarray, window: np.ndarray, band: np.ndarray) -> pa.Table:
-        """The regions in which the window aligns within its budget, by edit distance inside the band."""
-        start, width = self._starts[window], self._ends[window] - self._starts[window]
-        diagonals = 2 * self._bin_width
-        origin = start + band * self._bin_width
-        at = origin + np.arange(width.max() + diagonals)[:, None]
-        inside = (at >= folded.offsets[text]) & (at < folded.offsets[text + 1])
-        stretch = np.where(inside, folded.symbols.take(at, mode="clip"), 0)
-
-        # A cell holds edits * diagonals + the diagonal on which its alignment began.
-        ramp = np.arange(diagonals)[:, None]
-        cells = np.repeat(ramp, len(text), axis=1)
-        for row in range(width.max()):
-            differs = stretch[row : row + diagonals] != self._symbols.take(start + row, mode="clip")
-            advanced = cells + differs * diagonals
-            np.minimum(advanced[:-1], cells[1:] + diagonals, out=advanced[:-1])
-            advanced = np.minimum.accumulate(advanced - ramp * diagonals) + ramp * diagonals
-            cells = np.where(row < width, advanced, cells)
-        edits, began = np.divmod(cells.min(axis=0), diagonals)
-        item = self._item_at[start]
+        """The regions in which the window aligns within its budget, by edit distance inside the band.
+
+        A cell holds ``edits * diagonals`` plus the diagonal on which its alignment began. Every few rows, the
+        regions that are over budget in all their cells are given up.
+        """
+        diagonals, start = 2 * self._bin_width, self._starts[window]
+        regions = np.stack([text, window, start, self._ends[window] - start, start + band * self._bin_width])
+        text, window, start, width, origin = regions
+        edit, cells = np.int32(diagonals), np.repeat(np.arange(diagonals, dtype=np.int32)[:, None], len(text), axis=1)
+        for first in range(0, width.max(), ROWS_PER_CHECK):
+            at = origin + np.arange(first, first + ROWS_PER_CHECK + diagonals)[:, None]
+            inside = (at >= folded.offsets[text]) & (at < folded.offsets[text + 1])
+            stretch = folded.symbols.take(at, mode="clip") * inside
+            for row in range(ROWS_PER_CHECK):
+                letter = self._symbols.take(start + first + row, mode="clip")
+                advanced = cells + (stretch[row : row + diagonals] != letter) * edit
+                np.minimum(advanced[:-1], cells[1:] + edit, out=advanced[:-1])
+                for skipped in (1 << power for power in range(self._bin_width.bit_length())):
+                    np.minimum(advanced[skipped:], advanced[:-skipped] + skipped * edit, out=advanced[skipped:])
+                cells = np.where(first + row < width, advanced, cells)
+            hopeful = cells.min(axis=0) // diagonals <= self._budget[self._item_at[start]]
+            regions, cells = regions.compress(hopeful, axis=1), cells.compress(hopeful, axis=1)
+            text, window, start, width, origin = regions
+        edits, began = np.divmod(cells.min(axis=0).astype(np.int64), diagonals)
         columns = {
             "text": text,
-            "item": item,
+            "item": self._item_at[start],
             "window": window,
             "edits": edits,
             "start": folded.origin(text, origin + began),
             "end": folded.origin(text, origin + width + cells.argmin(axis=0) - 1) + 1,
         }
-        return pa.table(columns).filter(edits <= self._budget[item])
+        return pa.table(columns)
