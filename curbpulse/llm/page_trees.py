@@ -42,6 +42,8 @@ FURNITURE_WORDS = frozenset(
 MAX_DEPTH = 100
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as has-sidebar describes what surrounds the element, and tag-social what its article is about.
+_LAYOUT_SWITCH = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -95,7 +97,7 @@ class _TreeBuilder(HTMLParser):
             return
         values = {name: value or "" for name, value in attrs}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        words = [word.lower() for word in _NAME_WORD.findall(names)]
+        words = [word.lower() for word in _NAME_WORD.findall(_LAYOUT_SWITCH.sub("", names))]
         is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         is_furniture = tag in FURNITURE_TAGS or tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(words)
         if tag in BLOCK_TAGS:
@@ -108,7 +110,7 @@ class _TreeBuilder(HTMLParser):
 
     def _open_block(self, tag: str, node: Node, is_hidden: bool, is_furniture: bool) -> None:
         if not any(self._open_tags[unseen] for unseen in ("noscript", "template", "button", "object")):
-            while (innermost := self._open[self._block_levels[-1]].tag) == "p" or innermost in IMPLIED_ENDS.get(tag, ()):
+            while self._open[self._block_levels[-1]].tag in ("p", *IMPLIED_ENDS.get(tag, ())):
                 self._close_from(self._block_levels[-1])
         parent = self._open[self._block_levels[-1]].node
         is_unseen = is_hidden or self._open[-1].is_unseen
@@ -166,7 +168,7 @@ def _extent(node: Node) -> tuple[Counter[str], int]:
 
 
 def _encloses_article(node: Node, page: tuple[Counter[str], int]) -> bool:
-    """Whether would-be furniture is the page's frame, like a form around everything or a ``with-sidebar`` layout."""
+    """Whether would-be furniture is the page's frame, like a form around everything."""
     (landmarks, chars), (page_landmarks, page_chars) = _extent(node), page
     if landmarks["main"] or landmarks["h1"] and landmarks["article"] and landmarks["h1"] == page_landmarks["h1"]:
         return True

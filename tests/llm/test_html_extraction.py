@@ -65,7 +65,9 @@ def test_copies_and_shared_sentences_are_no_template():
     [
         ("<p> a \n\t b&nbsp;&amp;lt; &#233;&#x41;<b>c</b>d</p><p></p>e<br>f", "a b &lt; éAcd\ne\nf"),
         ("<title>t</title><style>p{}</style><p>a<script>'</p>'</script>b<!-- c --><span hidden>d</span></p>", "ab"),
-        ("<article><p><b>a<br><p>b</i><ul><li>c<li>d</ul><table><tr><td>e<td>f<tr><td>g</table>", "a\nb\nc\nd\ne\nf\ng"),
+        ("<article><p><b>a<br><p>b</i><ul><li>c<li>d</ul>", "a\nb\nc\nd"),
+        ("<article><table><tr><td>e<td>f<tr><td>g</table>", "e\nf\ng"),
+        ("<div class='has-sidebar'><p>a</p><div class='sidebar'>b</div></div>", "a"),
         ("<header><h1>Site</h1></header><article><header><h1>a</h1>by me</header><p>b</p><footer>c</footer>", "a\nb"),
         ("<nav>a</nav><main><p>b</p><aside>c</aside><form>d<button>e</button></form></main><footer>f</footer>", "b"),
         ("<div id='cookieNotice'>a</div><div class='post'><p>b</p><div class='ad-box'>c</div><p>d</p></div>", "b\nd"),
@@ -77,14 +79,15 @@ def test_copies_and_shared_sentences_are_no_template():
         ("<div>" * 5000 + "a<p>b", "a\nb"),
         (f"<![odd]>a &#{'9' * 5000}; 1 < 2", "a � 1 < 2"),
     ],
-    ids=range(13),
+    ids=lambda text: text[:20],
 )
 def test_a_single_page_is_judged_by_its_markup(page, text):
     assert extract(page) == [text]
 
 
 TAGS = "p div a b li td h1 article main nav header form script title svg br".split()
-SOUP = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), "<p hidden>", "<div/>", "<!--", "<", "&", "x", " y "]
+SOUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
+SOUP += ["<p hidden>", "<div/>", "<!--", "<", "&", "x", " y "]
 
 
 @settings(max_examples=300)
@@ -96,7 +99,7 @@ def test_any_tag_soup_gives_trimmed_blocks(pages):
 def test_odd_rows_and_a_host_of_many_cohorts(spark):
     long = [prose(5, seed) for seed in range(6000)]
     alternating = "".join(f"<h2>{one}</h2><p>{other}</p>" for one, other in zip(long[::2], long[1::2]))
-    cases = [(seed, f"https://Hot.example:{seed}/", unmarked_page(seed), "\n".join(story(seed))) for seed in range(1, 100)]
+    cases = [(n, f"https://Hot.example:{n}/", unmarked_page(n), "\n".join(story(n))) for n in range(1, 100)]
     cases += [(100, None, None, ""), (101, "no url", "", ""), (None, None, "<p>a", "a"), (102, "", "<p>a<p>b", "a\nb")]
     cases += [(103, "http://long.example/", f"<article>{alternating}</article>", "\n".join(long))] * 2
     pages = with_clashing_columns(small_table(spark, [case[:3] for case in cases], PAGES), "text", "host", "tree")
