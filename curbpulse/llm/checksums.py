@@ -35,8 +35,9 @@ def has_base58check(key: bytes) -> bool:
 def has_bech32(key: bytes) -> bool:
     """Whether ``label1digits`` is a word of the Bech32 code."""
     label, _, digits = key.lower().rpartition(b"1")
+    values = [*(letter >> 5 for letter in label), 0, *(letter & 31 for letter in label), *map(BECH32.index, digits)]
     remainder = 1
-    for value in (*(letter >> 5 for letter in label), 0, *(letter & 31 for letter in label), *map(BECH32.index, digits)):
+    for value in values:
         overflow, remainder = divmod(remainder << 5 | value, 1 << 30)
         for bit, term in enumerate(BECH32_GENERATOR):
             remainder ^= term * (overflow >> bit & 1)

@@ -34,7 +34,8 @@ def parcels(address: np.ndarray, **columns: np.ndarray) -> pa.Table:
 
 def opened(received: pa.Table, name: str, item_type: type[np.generic]) -> np.ndarray:
     """The items of one column of parcels, laid end to end."""
-    return np.concatenate([np.empty(0, np.uint8), *(unpack(chunk)[0] for chunk in received[name].chunks)]).view(item_type)
+    chunks = [unpack(chunk)[0] for chunk in received[name].chunks]
+    return np.concatenate([np.empty(0, np.uint8), *chunks]).view(item_type)
 
 
 def delivered(rows: DataFrame, addresses: int) -> GroupedData:

@@ -109,10 +109,11 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in repeated passages of 400 bytes or more, with a digest of the rest."""
     n_bytes = F.octet_length(whole_text()).cast("bigint")
+    n_removed = F.aggregate("removed_spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
     return remove_repeated_passages(_documents(spark, data_dir)).select(
         DOC_ID,
         n_bytes.alias("n_bytes"),
-        F.aggregate("removed_spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        n_removed.alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )

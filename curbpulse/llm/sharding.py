@@ -95,7 +95,7 @@ def assign_shards(
     rows = materialize(
         documents.select(
             F.struct(*columns).alias("document"),
-            F.unhex(F.sha2(whole_text(F.concat_ws("", group)), 256)).alias("group"),
+            F.unhex(F.sha2(F.concat_ws("", group), 256)).alias("group"),
             (F.octet_length(whole_text()).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
             F.xxhash64(DOC_ID).alias("turn"),
         )

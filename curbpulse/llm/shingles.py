@@ -109,13 +109,14 @@ def shared_sketch_counts(sketches: DataFrame) -> DataFrame:
     def find_shared(received: pa.Table) -> pa.Table:
         asked, told = received.filter(pc.field("keys").is_valid()), received.filter(pc.field("keys").is_null())
         which, _ = _occurrences(opened(asked, "keys", np.uint32))
-        ids = np.concatenate([opened(asked, "ids", np.int64)[np.bincount(which)[which] > 1], opened(told, "ids", np.int64)])
-        ids, counts = np.unique(ids, return_counts=True)
+        sharing = opened(asked, "ids", np.int64)[np.bincount(which)[which] > 1]
+        ids, counts = np.unique(np.concatenate([sharing, opened(told, "ids", np.int64)]), return_counts=True)
         return parcels(address_of(mix(ids.view(np.uint64)), addresses), ids=ids, counts=counts.astype(np.int32))
 
     def add_up(received: pa.Table) -> pa.Table:
         which, ids = _occurrences(opened(received, "ids", np.int64))
-        return pa.table({"id": ids, "shared": np.bincount(which, opened(received, "counts", np.int32)).astype(np.int64)})
+        shared = np.bincount(which, opened(received, "counts", np.int32))
+        return pa.table({"id": ids, "shared": shared.astype(np.int64)})
 
     own = sketches.select(f"{ROW}.id", F.col("sketch").alias(TEXT))
     posted = flat_map_texts(own, post, f"{ADDRESS} int, keys binary, ids binary", SKETCH_SLICE_BYTES)
@@ -175,7 +176,8 @@ def ordered_sets(texts: DataFrame, total_shingles: int, n: int, threshold: Fract
             }
         )
 
-    homes = texts.withColumn(ADDRESS, F.pmod(F.xxhash64(ROW), F.lit(addresses)).cast("int")).repartition(addresses, ADDRESS)
+    home_address = F.pmod(F.xxhash64(ROW), F.lit(addresses)).cast("int")
+    homes = texts.withColumn(ADDRESS, home_address).repartition(addresses, ADDRESS)
     asked = homes.groupBy(ADDRESS).applyInArrow(ask, f"{ADDRESS} int, keys binary, counts binary, sender int")
     replies = delivered(asked, addresses).applyInArrow(answer, f"{ADDRESS} int, sender int, levels binary")
     schema = f"{ROW} {ROW_TYPE}, copies bigint, size bigint, tokens binary, prefix array<bigint>, family bigint"

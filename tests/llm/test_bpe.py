@@ -37,11 +37,11 @@ def library_ids(library, texts):
 def test_the_leftmost_pair_of_lowest_rank_merges_first(length):
     rules = [(2, 0, 4), (0, 0, 2), (0, 1, 3), (2, 2, 5), (3, 4, 6), (1, 1, 7)]
     word = np.random.default_rng(length).integers(0, 2, length)
-    expected = word.tolist()
-    while found := [(rule, at) for rule in rules for at in range(len(expected)) if expected[at : at + 2] == [*rule[:2]]]:
+    merged = word.tolist()
+    while found := [(rule, at) for rule in rules for at in range(len(merged)) if merged[at : at + 2] == [*rule[:2]]]:
         rule, at = found[0]
-        expected[at : at + 2] = [rule[2]]
-    assert merge_words(word, np.array([0, length]), MergeRules(rules))[0].tolist() == expected
+        merged[at : at + 2] = [rule[2]]
+    assert merge_words(word, np.array([0, length]), MergeRules(rules))[0].tolist() == merged
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), min_size=1, max_size=20))

@@ -23,9 +23,9 @@ def test_the_pipeline_tokenizes_distinct_clean_documents(survivors, small):
 
 
 def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, survivors, small):
-    clean = [text for doc_id, text in stored(small, "documents", "doc_id", "text") if doc_id in survivors]
-    labels = dict(stored(small, "labels", "doc_id", "quality"))
-    junk = next(text for doc_id, text in stored(small, "documents", "doc_id", "text") if "%%%" in text and labels.get(doc_id) == 0)
+    texts = dict(stored(small, "documents", "doc_id", "text"))
+    clean = [text for doc_id, text in texts.items() if doc_id in survivors]
+    junk = next(texts[doc_id] for doc_id, quality in stored(small, "labels", "doc_id", "quality") if quality == 0)
     one, two, three, four = [text for text in clean if len(text) > 2000 and text.count(". ") > 15][:4]
     item = read_table(spark, small, "benchmark").agg(F.max("text")).first()[0]
     rows = [(1, one), (1, one), (2, one), (3, two), (4, reworded(two, 2, 0)), (5, f"{three} {item}"), (6, junk)]

@@ -97,7 +97,8 @@ def test_a_saved_model_scores_the_same(spark, model, tmp_path):
 def test_the_query_predicts_held_out_labels_without_seeing_them(spark, medium, tmp_path):
     rows = {row.doc_id: row for row in quality_scores(spark, medium).collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in rows.items())
-    held_out = {doc_id: label for doc_id, label in stored(medium, "labels", "doc_id", "quality") if rows[doc_id].held_out}
+    labels = stored(medium, "labels", "doc_id", "quality")
+    held_out = {doc_id: label for doc_id, label in labels if rows[doc_id].held_out}
     for wanted in (0, 1):
         assert np.mean([rows[doc_id].predicted == label for doc_id, label in held_out.items() if label == wanted]) > 0.9
 

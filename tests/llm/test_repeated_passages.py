@@ -32,7 +32,7 @@ def count_every_window(rows, length=400) -> list[tuple]:
 
 
 def outcome(result) -> list[tuple]:
-    return in_any_order((row.doc_id, list(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in result.collect())
+    return in_any_order((row.doc_id, list(map(tuple, row.removed_spans)), row.kept_bytes) for row in result.collect())
 
 
 @settings(max_examples=600)
@@ -59,7 +59,8 @@ def test_windows_repeat_if_they_are_equal_and_lie_alike(segments, stride):
 def test_removal_equals_counting_every_window_also_when_anchors_are_hot(spark, length, block_segments):
     draw, passage = random.Random(0), prose(150, 1)
     texts = [reworded(prose(400, 2), 3, seed) for seed in range(15)]
-    texts += [prose(seed % 70, seed) + passage[draw.randrange(300) : draw.randrange(500, 900)] + prose(9, -seed) for seed in range(100, 160)]
+    excerpts = [passage[draw.randrange(300) : draw.randrange(500, 900)] for _ in range(60)]
+    texts += [prose(seed % 70, seed) + excerpt + prose(9, -seed) for seed, excerpt in enumerate(excerpts, 100)]
     texts += [f"{prose(70, seed)} {passage[:500]} {prose(70, 2 * seed)}" for seed in range(200, 260)]
     texts += ["ab" * 300, "x" + "ab" * 199, "-" * 400, "=" * 401, prose(80, 3) + "é" + prose(80, 3) + "è"]
     result = remove_repeated_passages(documents(spark, enumerate(texts)), length, block_segments)

@@ -22,7 +22,8 @@ FRAGMENTS = [
 
 
 def digits(value: int, alphabet: bytes, length: int) -> str:
-    return bytes(alphabet[value // len(alphabet) ** power % len(alphabet)] for power in reversed(range(length))).decode()
+    base = len(alphabet)
+    return bytes(alphabet[value // base**power % base] for power in reversed(range(length))).decode()
 
 
 def with_crc32(prefix: str) -> str:
@@ -86,7 +87,8 @@ def test_own_rules_can_be_given():
 
 def test_odd_rows_are_scanned_and_redacted_whole(spark):
     long = prose(200_000, 1)
-    rows = [(1, None), (2, ""), (None, f"é token={'ab' * 15} ."), (3, "f" * 24), (3, "f" * 24), (4, f"{long} secret:123456")]
+    rows = [(1, None), (2, ""), (None, f"é token={'ab' * 15} ."), (3, "f" * 24), (3, "f" * 24)]
+    rows.append((4, f"{long} secret:123456"))
     table = with_clashing_columns(documents(spark, rows))
     found = table.select("text", SCANNER.find("text"), SCANNER.redact("text", "#")).collect()
     assert all(list(map(tuple, spans)) == plain_spans(text or "") for text, spans, _ in found)

@@ -40,7 +40,8 @@ def test_differencing_equals_its_plain_definition(items, shards):
 
 
 def test_blocks_make_up_for_heavy_groups_whatever_the_partitioning(spark):
-    texts = [prose(1 + seed % 60, seed) for seed in range(1500)] + [prose(30, 0)] * 900 + [prose(9000, 1), prose(4000, 2)]
+    texts = [prose(1 + seed % 60, seed) for seed in range(1500)]
+    texts += [prose(30, 0)] * 900 + [prose(9000, 1), prose(4000, 2)]
     results = [
         in_any_order(assign_shards(documents(spark, enumerate(texts), partitions), 5, block_groups=200))
         for partitions in (1, 4)

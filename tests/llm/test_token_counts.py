@@ -14,10 +14,9 @@ from curbpulse.llm.queries import PIECE_FILE, tokenizer_file, unigram_token_coun
 from curbpulse.llm.token_counts import UnigramVocabulary, count_tokens, token_totals
 from tests.llm.support import SYLLABLES, documents, in_any_order, prose, stored, with_clashing_columns
 
-SCORES = {
-    piece: -math.sqrt(prime)
-    for piece, prime in zip([" ", "a", "b", "é", " a", "ab", "ba", "aab", "bé", "abab"], [2, 3, 5, 7, 11, 13, 17, 19, 23, 29])
-}
+# Sums of different roots of primes never tie.
+PRIMES = {" ": 2, "a": 3, "b": 5, "é": 7, " a": 11, "ab": 13, "ba": 17, "aab": 19, "bé": 23, "abab": 29}
+SCORES = {piece: -math.sqrt(prime) for piece, prime in PRIMES.items()}
 TOY = UnigramVocabulary(SCORES)
 
 
@@ -39,7 +38,8 @@ def test_counts_are_those_of_the_best_of_all_segmentations(texts):
 
 def test_counts_equal_the_library_s_unigram_model_with_byte_fallback():
     draw = random.Random(0)
-    pieces = {"▁", *"".join(SYLLABLES), *SYLLABLES, *prose(300, 1).split(), *(f"▁{word}" for word in prose(300, 2).split())}
+    pieces = {"▁", *"".join(SYLLABLES), *SYLLABLES, *prose(300, 1).split()}
+    pieces |= {f"▁{word}" for word in prose(300, 2).split()}
     scores = {piece: -draw.uniform(2, 12) for piece in sorted(pieces)}
     spare = [("<unk>", -2.0), *((f"<0x{byte:02X}>", -2.0) for byte in range(256))]
     library = Tokenizer(models.Unigram([*spare, *scores.items()], 0, True))
