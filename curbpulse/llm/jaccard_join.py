@@ -3,8 +3,8 @@
 1. Documents with equal sets become one class, which the rest of the join sees once.
 2. Classes that share too little of their sketch with the whole corpus can have no partner, and are set aside.
 3. The others are put in one global order, rare shingles first, and fall into families by a token of their prefix.
-4. A family is stored in prefix trees. It is probed by its own sets, and by the families whose prefixes meet its
-   own. A large family is cut into tiles of bounded size, and every pair of sets meets in at most one tile.
+4. A family is stored in prefix trees of bounded size, which are probed by its own sets and by the families whose
+   prefixes meet its own (see :mod:`curbpulse.llm.tiles`).
 5. A tile returns a spanning forest and link counts, never pairs. The forests are joined into components.
 """
 
@@ -12,70 +12,23 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.llm.components import connected_components, local_roots
 from curbpulse.llm.prefix_tree import PrefixTree
 from curbpulse.llm.rows import DOC_ID, ROW, ROW_TYPE, attach, fetch, id_of, keyed_texts, without
 from curbpulse.llm.shingles import could_link, ordered_sets, shared_sketch_counts, sketch
+from curbpulse.llm.tiles import TILE_TOKENS, clique_members, neighbours, tiled
 from curbpulse.settings import task_count
 from curbpulse.workspace import materialize, temporary_table
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
-# Each side of a tile holds about this many tokens. A set counts for some more, which bounds their number too.
-TILE_TOKENS = 1 << 18
-TOKENS_PER_SET = 256
-
-_TICKETS = 1 << 30
-
-
-def _routes(sets: DataFrame, tile_tokens: int) -> DataFrame:
-    """Every ``family`` with each ``host`` that it must probe, and that host's tree ``chunks`` and probe ``lanes``."""
-    weight = F.sum(F.col("size") + TOKENS_PER_SET).alias("weight")
-    families = sets.groupBy("family").agg(weight)
-    postings = sets.select(F.explode("prefix").alias("token"), "family").distinct()
-    neighbours = postings.join(postings.withColumnRenamed("family", "host"), "token")
-    visits = neighbours.where(F.col("family") < F.col("host")).select("family", "host").distinct()
-    visits = materialize(visits.union(families.select("family", "family")).join(families, "family"))
-    own_weight = F.sum(F.when(F.col("family") == F.col("host"), F.col("weight")))
-    hosts = visits.groupBy("host").agg(
-        F.ceil(own_weight / tile_tokens).alias("chunks"), F.ceil(F.sum("weight") / tile_tokens).alias("lanes")
-    )
-    return visits.drop("weight").join(hosts, "host")
-
-
-def _tiled(sets: DataFrame, tile_tokens: int) -> DataFrame:
-    """Every set once for each ``tile`` in which it is in the tree, probes it, or both."""
-
-    def tiles(last: Column, tile: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), last), tile)
-
-    routed = attach(sets.drop("prefix"), _routes(sets, tile_tokens), "family")
-    ticket, at_home = F.pmod(F.xxhash64(ROW), F.lit(_TICKETS)), F.col("family") == F.col("host")
-    chunks, lanes = F.col("chunks"), F.col("lanes")
-    chunk, lane = F.floor(ticket * chunks / _TICKETS), F.floor(ticket * lanes / _TICKETS)
-    # At home a set probes only those with earlier tickets, which lie in the chunks up to its own.
-    probing = tiles(F.when(at_home, chunk).otherwise(chunks - 1), lambda number: number * lanes + lane)
-    hosting = tiles(lanes - 1, lambda number: chunk * lanes + number)
-    tiled = routed.withColumn("tile", F.explode(F.when(at_home, F.array_union(probing, hosting)).otherwise(probing)))
-    return tiled.select(
-        "host",
-        "tile",
-        ROW,
-        "copies",
-        "size",
-        "tokens",
-        F.when(at_home, ticket).otherwise(_TICKETS).alias("ticket"),
-        (at_home & (F.floor(F.col("tile") / lanes) == chunk)).alias("in_tree"),
-        (F.col("tile") % lanes == lane).alias("probes"),
-    )
-
 
 def _link_forest(sets: DataFrame, threshold: Fraction, tile_tokens: int) -> DataFrame:
-    """For each tile and linked ``row``: the smallest row that it reaches there, and its links there in documents."""
+    """Per tile or clique and linked ``row``: the smallest row it reaches there, and the documents it links with."""
 
     def join_tile(tile: pa.Table) -> pa.Table:
         tile = tile.take(np.lexsort([part.to_numpy() for part in reversed(tile[ROW].flatten())]))
@@ -93,8 +46,14 @@ def _link_forest(sets: DataFrame, threshold: Fraction, tile_tokens: int) -> Data
         roots = tile[ROW].take(local_roots(len(tile), one, other))
         return pa.table({ROW: tile[ROW], "root": roots, "links": counts.astype(np.int64)}).filter(counts > 0)
 
-    tiles = _tiled(sets, tile_tokens).repartition(task_count(sets.sparkSession), "host", "tile")
-    return tiles.groupBy("host", "tile").applyInArrow(join_tile, f"{ROW} {ROW_TYPE}, root {ROW_TYPE}, links bigint")
+    pairs = neighbours(sets)
+    cliques = clique_members(sets, pairs, threshold, tile_tokens)
+    tiles = tiled(sets, pairs, cliques, tile_tokens).repartition(task_count(sets.sparkSession), "host", "tile")
+    forest = tiles.groupBy("host", "tile").applyInArrow(join_tile, f"{ROW} {ROW_TYPE}, root {ROW_TYPE}, links bigint")
+    if cliques is None:
+        return forest
+    totals = cliques.groupBy("clique").agg(F.min(ROW).alias("root"), F.sum("copies").alias("documents"))
+    return forest.union(attach(cliques, totals, "clique").select(ROW, "root", F.col("documents") - F.col("copies")))
 
 
 def _linked_rows(documents: DataFrame, n: int, similarity: float, tile_tokens: int) -> DataFrame:

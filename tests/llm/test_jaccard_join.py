@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from curbpulse.llm import jaccard_join
 from curbpulse.llm.components import connected_components, local_roots
 from curbpulse.llm.jaccard_join import drop_near_copies, near_copy_groups
 from curbpulse.llm.prefix_tree import PrefixTree
@@ -63,7 +64,7 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert in_any_order(found) == in_any_order(pair for pair in enumerate(expected) if pair[0] != pair[1])
 
 
-@pytest.mark.parametrize("n, threshold, tile_tokens", [(5, 0.75, 8000), (2, 0.5, 1 << 18)])
+@pytest.mark.parametrize("n, threshold, tile_tokens", [(5, 0.75, 20_000), (2, 0.5, 1 << 18)])
 def test_the_join_equals_all_pairs_on_a_hot_group_chains_and_boilerplate(spark, n, threshold, tile_tokens):
     stream, notice = prose(300, 1).split(), prose(40, 2)
     texts = [reworded(prose(120, 3), seed % 6, seed) for seed in range(150)]
@@ -75,6 +76,20 @@ def test_the_join_equals_all_pairs_on_a_hot_group_chains_and_boilerplate(spark,
     assert in_any_order(found) == compare_all_pairs(enumerate(texts), n, Fraction(threshold))
 
 
+def test_a_large_group_of_light_edits_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    tile_rows, tiled = [], jaccard_join.tiled
+
+    def counting(*arguments):
+        tile_rows.append((tiles := tiled(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "tiled", counting)
+    original = prose(200, 1)
+    found = near_copy_groups(documents(spark, [(seed, reworded(original, 2, seed)) for seed in range(6000)]))
+    assert in_any_order(found.groupBy("component_id", "n_links").count()) == [(0, 5999, 6000)]
+    assert tile_rows == [0]
+
+
 def test_odd_rows_get_their_components(spark):
     long = prose(100_000, 1)
     rows = [
