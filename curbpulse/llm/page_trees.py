@@ -42,6 +42,7 @@ FURNITURE_WORDS = frozenset(
 MAX_DEPTH = 100
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_GENERATED_NAME = re.compile(r"\b[A-Za-z]*+(?:\d++[A-Za-z]|\d{3})[A-Za-z0-9]*")
 # A class such as has-sidebar describes what surrounds the element, and tag-social what its article is about.
 _LAYOUT_SWITCH = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -69,6 +70,11 @@ class Node(NamedTuple):
         return sum(map(len, self.blocks))
 
 
+def _name_words(names: str) -> list[str]:
+    """The words of an element's names that say what it is. Letters that a generated name has by chance do not."""
+    return [word.lower() for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", _LAYOUT_SWITCH.sub("", names)))]
+
+
 class _Open(NamedTuple):
     tag: str
     node: Node | None
@@ -97,12 +103,12 @@ class _TreeBuilder(HTMLParser):
             return
         values = {name: value or "" for name, value in attrs}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        words = [word.lower() for word in _NAME_WORD.findall(_LAYOUT_SWITCH.sub("", names))]
+        words = _name_words(names) if attrs else []
         is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         is_furniture = tag in FURNITURE_TAGS or tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(words)
         if tag in BLOCK_TAGS:
-            role = "main" if values.get("role") == "main" else tag
-            self._open_block(tag, Node(role, words[0] if words else "", [], 0, []), is_hidden, is_furniture)
+            role, name = "main" if values.get("role") == "main" else tag, "".join(_NAME_WORD.findall(names)[:1])
+            self._open_block(tag, Node(role, name.lower(), [], 0, []), is_hidden, is_furniture)
         else:
             is_unseen = is_hidden or tag in UNSEEN_TAGS or is_furniture and not self._open_tags["pre"]
             self._open.append(_Open(tag, None, is_unseen or self._open[-1].is_unseen))

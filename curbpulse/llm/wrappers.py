@@ -1,77 +1,46 @@
 """Wrapper induction: what the pages of one site have in common, and which of their slots holds the article.
 
-Every page's tree is aligned to a growing wrapper by simple tree matching (Yang, 1991), and its unmatched nodes are
-added to it. Text that stays the same in a slot is template. The content is the part of the tree in which the
-varying text is concentrated.
+Every page's tree is aligned to a growing wrapper, and its unmatched nodes are added to it. Text that stays the
+same in a slot is template, and the slots whose text varies are content. Menus, teasers and comments vary too, so
+the article is the part of the tree in which the varying text gathers around the headline.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 from curbpulse.llm.page_trees import HEADINGS, PROSE_TAGS, Node
+from curbpulse.llm.tree_matching import NO_MATCH, Match, Slot, match_trees
 
 # Text is constant if this share of a site's different pages have it in the same slot.
 CONSTANT_SHARE = 0.8
-# Among running text that varies, it takes this many pages to tell a constant paragraph from a coincidence.
+# Articles share sentences by chance. So running text is constant only if all pages have it, and at least so many.
 PAGES_TO_JUDGE_PROSE = 5
 # A page that shares this much of its text with an earlier one is a copy, and no evidence of a template.
 COPY_SHARE = 0.9
-MENU_LINK_SHARE = 0.7
+MENU_LINK_SHARE = 0.6
+# The share of the varying text that makes a box the article, and the one that does if the box has the headline.
 DOMINANT_SHARE = 0.6
+HEADED_SHARE = 0.25
 
-# Templates lie at the ends of long lists of siblings, so only so many at each end are aligned. The rest vary.
-ALIGNED_AT_EACH_END = 40
 
-
-class Slot:
-    """A node of the wrapper, with the pages' votes for its texts and the amount of varying text below it."""
-
-    def __init__(self, node: Node):
-        self.label = node.tag, node.name
-        self.children: list[Slot] = []
-        self.votes: Counter[str] = Counter()
-        self.pages = self.varying_chars = 0
-
-
-class Match(NamedTuple):
-    """The size of a matching of two trees, and for each matched child of the page its slot's place and matching."""
-
-    size: int
-    children: dict[int, tuple[int, "Match"]]
-
-
-_NO_MATCH = Match(0, {})
-
-
-def _ends(siblings: Sequence) -> list[int]:
-    return [at for at in range(len(siblings)) if min(at, len(siblings) - 1 - at) < ALIGNED_AT_EACH_END]
+def _is_prose(node: Node) -> bool:
+    return not node.name and (not node.tag or node.tag in PROSE_TAGS) or node.tag in HEADINGS
 
 
-def match_trees(slot: Slot, node: Node) -> Match:
-    """The largest matching that keeps parents and sibling order. A node counts double if the slot knows its text."""
-    if slot.label != (node.tag, node.name):
-        return _NO_MATCH
-    slots, nodes = _ends(slot.children), _ends(node.children)
-    pairs = [[match_trees(slot.children[one], node.children[other]) for other in nodes] for one in slots]
-    best = [[0] * (len(nodes) + 1) for _ in range(len(slots) + 1)]
-    for i in reversed(range(len(slots))):
-        for j in reversed(range(len(nodes))):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + pairs[i][j].size)
-    children, i, j = {}, 0, 0
-    while best[i][j]:
-        if pairs[i][j].size and best[i][j] == best[i + 1][j + 1] + pairs[i][j].size:
-            children[nodes[j]] = slots[i], pairs[i][j]
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            i += 1
-        else:
-            j += 1
-    return Match(best[0][0] + 1 + any(block in slot.votes for block in node.blocks[:1]), children)
+def _shape(node: Node) -> tuple:
+    return node.tag, node.name, frozenset((child.tag, child.name) for child in node.children)
 
 
-def _is_prose(node: Node) -> bool:
-    return not node.name and (not node.tag or node.tag in PROSE_TAGS) or node.tag in HEADINGS
+def _is_thread(node: Node) -> bool:
+    """Whether a box lists records of several fields, such as authors with their comments."""
+    if any(child.tag == "h1" for child in node.children):
+        return False
+    records = Counter(
+        _shape(child)
+        for child in node.children
+        if child.tag in ("div", "li") and any(part.tag in ("", "div") and part.blocks for part in child.children)
+    )
+    return any(count > 1 and len(fields) > 1 for (_, _, fields), count in records.items())
 
 
 class Wrapper:
@@ -88,6 +57,7 @@ class Wrapper:
                 originals.append(blocks)
             self._merge(root, page, match_trees(root, page), is_original)
         self._quorum = max(2, CONSTANT_SHARE * len(originals))
+        self._prose_quorum = max(PAGES_TO_JUDGE_PROSE, len(originals))
         self._content: dict[int, list[str]] = {}
         for page in pages:
             self._weigh(page, False)
@@ -100,18 +70,21 @@ class Wrapper:
             for node in page.walk():
                 if node is region:
                     break
-                if node.tag == "h1":
-                    headline = list(self._blocks(node)) or headline
-        return "\n".join([*headline, *self._blocks(region)])
+                if node.tag == "h1" and self._has_headline(node) and not node.link_chars:
+                    headline = list(self._blocks(node))
+        parts = self._without_appendices(region.children)
+        blocks = (block for part in parts for block in self._blocks(part))
+        return "\n".join([*headline, *self._content[id(region)], *blocks])
 
     def _merge(self, slot: Slot, node: Node, match: Match, votes: bool) -> None:
         self._slot_of[id(node)] = slot
         slot.pages += 1
+        slot.own_chars += node.chars
         if votes:
             slot.votes.update(set(node.blocks))
         merged, taken = [], 0
         for at, child in enumerate(node.children):
-            place, below = match.children.get(at, (None, _NO_MATCH))
+            place, below = match.children.get(at, (None, NO_MATCH))
             if place is None:
                 merged.append(Slot(child))
             else:
@@ -129,39 +102,67 @@ class Wrapper:
         return chars
 
     def _varying(self, node: Node, in_article: bool) -> list[str]:
-        """The node's blocks, without menus and template. Plain prose in a marked article is never template."""
-        is_running_text = in_article and (node.tag == "article" or _is_prose(node) and node.tag != "li")
-        if node.tag not in HEADINGS and not is_running_text and node.link_chars >= MENU_LINK_SHARE * node.chars:
-            return []
-        if is_running_text or in_article and _is_prose(node):
+        """The node's blocks, without menus and template."""
+        slot, is_prose = self._slot_of[id(node)], _is_prose(node) or node.tag == "article"
+        if node.tag in HEADINGS:
             return node.blocks
-        votes, quorum = self._slot_of[id(node)].votes, self._quorum
-        if _is_prose(node) and (node.tag in HEADINGS or any(votes[block] < quorum for block in node.blocks)):
-            quorum = max(quorum, PAGES_TO_JUDGE_PROSE)
-        return [block for block in node.blocks if votes[block] < quorum]
+        may_be_menu = not (in_article and is_prose) or node.tag == "li"
+        if may_be_menu and node.link_chars >= MENU_LINK_SHARE * node.chars:
+            return []
+        varying = [block for block in node.blocks if slot.votes[block] < self._quorum]
+        if not is_prose or not (varying or in_article):
+            return varying
+        constant = {block for block in node.blocks if slot.votes[block] >= self._prose_quorum}
+        is_same_article = in_article and 2 * sum(map(len, constant)) * slot.pages > slot.own_chars
+        return [block for block in node.blocks if is_same_article or block not in constant]
 
     def _blocks(self, region: Node) -> Iterator[str]:
         return (block for node in region.walk() for block in self._content[id(node)])
 
     def _has_headline(self, region: Node) -> bool:
-        return any(node.tag == "h1" and any(self._blocks(node)) for node in region.walk())
+        """Whether there is a top heading that is the page's own, and not the name of the site."""
+        parts = (part for node in region.walk() if node.tag == "h1" for part in node.walk())
+        return any(self._slot_of[id(part)].votes[block] < self._quorum for part in parts for block in part.blocks)
+
+    def _has_paragraphs(self, siblings: Sequence[Node]) -> bool:
+        return any(node.tag == "p" and any(self._blocks(node)) for node in siblings)
 
     def _weight(self, node: Node) -> float:
         slot = self._slot_of[id(node)]
         return slot.varying_chars / slot.pages
 
+    def _without_appendices(self, siblings: list[Node]) -> list[Node]:
+        """The siblings less the threads and articles that follow a fair share of their varying text."""
+        kept, before, total = [], 0.0, sum(map(self._weight, siblings))
+        for node in siblings:
+            if not (before > HEADED_SHARE * total and (node.tag == "article" or _is_thread(node))):
+                kept.append(node)
+                before += self._weight(node) * (node.tag not in HEADINGS)
+        return kept
+
     def _region(self, page: Node) -> Node:
-        """The marked article if it is a plausible one, or else the deepest box that has most of the varying text."""
+        """The marked article if it is a plausible one, or else the deepest box that holds the article."""
         region = max((node for node in page.walk() if node.tag == "main"), key=self._weight, default=page)
         if articles := [node for node in region.walk() if node.tag == "article"]:
             article = max(articles, key=lambda node: (self._has_headline(node), self._weight(node)))
             is_only_choice = len(articles) == 1 and not self._has_headline(region)
             if is_only_choice or self._has_headline(article) or 3 * self._weight(article) >= self._weight(region):
                 return article
-        while region.children:
-            heaviest = max(region.children, key=self._weight)
-            has_prose = any(child.tag == "p" and any(self._blocks(child)) for child in region.children)
-            if has_prose or self._weight(heaviest) <= DOMINANT_SHARE * sum(map(self._weight, region.children)):
-                break
-            region = heaviest
+        while (box := self._article_box(region)) is not None:
+            region = box
         return region
+
+    def _article_box(self, region: Node) -> Node | None:
+        """The child that holds the whole article, if one does."""
+        boxes = self._without_appendices(region.children)
+        total = sum(map(self._weight, boxes))
+        for box in boxes:
+            has_body = any(self._content[id(node)] and node.tag not in HEADINGS for node in box.walk())
+            if has_body and self._weight(box) >= HEADED_SHARE * total and self._has_headline(box):
+                break
+        else:
+            box = max(boxes, key=self._weight, default=None)
+            if box is None or self._has_paragraphs(boxes) or self._weight(box) <= DOMINANT_SHARE * total:
+                return None
+        is_one_of_several = (box.name or box.tag == "section") and list(map(_shape, boxes)).count(_shape(box)) > 1
+        return None if is_one_of_several or box.tag in HEADINGS else box

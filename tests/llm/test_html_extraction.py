@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from curbpulse.llm.html_extraction import extract_articles
 from curbpulse.llm.page_trees import parse_page
 from curbpulse.llm.queries import page_articles
-from curbpulse.llm.wrappers import Slot, Wrapper, match_trees
+from curbpulse.llm.tree_matching import Slot, match_trees
+from curbpulse.llm.wrappers import Wrapper
 from curbpulse.sources.tables import small_table
 from tests.llm.support import in_any_order, prose, stored, with_clashing_columns
 
@@ -54,10 +55,49 @@ def test_constant_nodes_are_template_and_varying_slots_content(count):
     assert extract(unmarked_page(1)) != ["\n".join(story(1))]
 
 
-def test_copies_and_shared_sentences_are_no_template():
+def test_copies_and_sentences_shared_by_chance_are_no_template():
     assert extract(*["<div><p>Only text</p></div>"] * 6) == ["Only text"] * 6
-    pages = [f"<article><h1>News</h1><p>{prose(20, seed)}</p><p>As ever.</p></article>" for seed in range(8)]
-    assert extract(*pages) == [f"News\n{prose(20, seed)}\nAs ever." for seed in range(8)]
+    few_pages = [f"{prose(20, seed)}\nAs ever." for seed in range(4)]
+    revisions = [f"{prose(30, 9)}\n{prose(9, seed)}" for seed in range(8)]
+    for bodies in (few_pages, revisions):
+        pages = [f"<article><h1>News</h1><p>{'<p>'.join(body.splitlines())}</article>" for body in bodies]
+        assert extract(*pages) == [f"News\n{body}" for body in bodies]
+
+
+def test_a_sentence_in_every_article_of_a_site_is_template():
+    pages = [f"<article><h2>Method</h2><p>{prose(20, seed)}<p>Thanks for reading.</article>" for seed in range(8)]
+    assert extract(*pages) == [f"Method\n{prose(20, seed)}" for seed in range(8)]
+
+
+@pytest.mark.parametrize("count", [1, 6])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{thread}</div><div><p>{teaser}</p></div>",
+        "<div class=x><h1>{title}</h1><div class=y>{body}</div><div class=z>{thread}</div></div>",
+        "<div class=c4ad1f><h1>{title}</h1>{body}<div class={generated}><h3>Yours</h3>{thread}</div></div>",
+        "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{teaser}<tr><td>All rights kept</table>",
+        "<div><h1><a href=/>Site</a></h1></div><div><div><h2>{title}</h2>{body}</div><div>{teaser}</div></div>",
+        "<div><h1>{title}</h1>{boxed}</div><div>{menu}</div>",
+        "<article><h1>{title}</h1>{body}<article><p>{teaser}</p></article></article>",
+    ],
+    ids=range(7),
+)
+def test_varying_menus_teasers_and_comments_are_left_out(layout, count):
+    def page(seed: int) -> str:
+        title, *paragraphs = story(seed)
+        return layout.format(
+            title=title,
+            body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+            boxed="".join(f"<div class=part><p>{paragraph}</p></div>" for paragraph in paragraphs),
+            menu=" | ".join(f"<a href=/>{word}</a>" for word in prose(6, -seed).split()),
+            thread="".join(f"<div class=t><b>{prose(1, n)}</b><p>{prose(20, n + seed)}</div>" for n in range(50, 54)),
+            teaser=prose(12, 100 + seed),
+            generated=prose(1, 200 + seed),
+        )
+
+    seeds = range(1, count + 1)
+    assert extract(*map(page, seeds)) == ["\n".join(story(seed)) for seed in seeds]
 
 
 @pytest.mark.parametrize(
