@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from curbpulse.llm.arrays import distinct, lists, offsets_of, pack, unpack
+from curbpulse.llm.kernels import batch_function, map_texts
 from curbpulse.llm.merge_tree import GAP, MergeRules, merge_words
 from curbpulse.llm.pretokens import character_classes, pretoken_starts
-from curbpulse.llm.rows import batch_function, map_texts
 
 # The larger a slice, the more often its pre-tokens repeat.
 ENCODING_SLICE_BYTES = 1 << 22

@@ -15,19 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbpulse.llm.kernels import flat_map_texts
 from curbpulse.llm.qgram_filter import PassageIndex, Tolerance
-from curbpulse.llm.rows import (
-    DOC_ID,
-    ROW,
-    ROW_TYPE,
-    TEXT,
-    attach,
-    flat_map_texts,
-    id_of,
-    keyed_texts,
-    whole_text,
-    without,
-)
+from curbpulse.llm.rows import DOC_ID, ROW, ROW_TYPE, TEXT, attach, id_of, keyed_texts, whole_text, without
 
 ITEM_ID = "item_id"
 BLOCK_CHARS = 1 << 20

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbpulse.llm.kernels import map_texts
 from curbpulse.llm.page_trees import Node, parse_page
-from curbpulse.llm.rows import TEXT, attach, map_texts
+from curbpulse.llm.rows import TEXT, attach
 from curbpulse.llm.wrappers import Wrapper
 
 PAGE_ID, URL, HTML = "page_id", "url", "html"

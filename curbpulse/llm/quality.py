@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbpulse.llm.arrays import chain, lists, mix, owners, run_starts, span_hashes, unpack, words
-from curbpulse.llm.rows import DOC_ID, TEXT, map_texts
+from curbpulse.llm.kernels import map_texts
+from curbpulse.llm.rows import DOC_ID, TEXT
 from curbpulse.workspace import materialize
 
 FEATURE_BITS = 20

@@ -21,13 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbpulse.llm.arrays import gram_hashes, owners, run_starts, unpack
+from curbpulse.llm.kernels import flat_map_texts
 from curbpulse.llm.rows import (
     ROW,
     ROW_TYPE,
     TEXT,
     attach,
     fetch,
-    flat_map_texts,
     keyed_texts,
     maybe_among,
     unfolded,

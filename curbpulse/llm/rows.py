@@ -1,17 +1,15 @@
-"""Spark steps that the corpus operators share: running a kernel over texts, and finding rows again.
+"""DataFrame steps that the corpus operators share: keys for documents, and finding documents by them.
 
 Texts are by far the widest column, so the operators decide on narrow keys and come back for the few texts
 that they need.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.functions.values import named
-from curbpulse.llm.arrays import slices
 from curbpulse.workspace import materialize
 
 DOC_ID = "doc_id"
@@ -21,8 +19,6 @@ ROW = "row"
 ROW_TYPE = "struct<id: bigint, tag: int>"
 NULL_ID = 2**63 - 1
 
-SLICE_BYTES = 1 << 19
-
 SIEVE_BITS_PER_KEY = 32
 MAX_SIEVE_BITS = 1 << 27
 
@@ -32,42 +28,6 @@ def whole_text(text: Column | str = TEXT) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def batch_function(
-    kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
-) -> Callable[[Column], Column]:
-    """A column function that gives ``kernel`` its values in slices of bounded size, and never cuts a value."""
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch, slice_bytes):
-                yield kernel(batch[part])
-
-    return F.arrow_udf(apply, result_type)
-
-
-def map_texts(
-    kernel: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, slice_bytes: int = SLICE_BYTES
-) -> Column:
-    """The kernel's result for every text. It sees null as the empty text, and broken UTF-8 as U+FFFD."""
-    return batch_function(kernel, result_type, slice_bytes)(F.make_valid_utf8(whole_text(text)))
-
-
-def flat_map_texts(
-    rows: DataFrame,
-    kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
-) -> DataFrame:
-    """The rows that ``kernel`` makes of slices of the table, which are bounded by the size of their ``text``."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch[TEXT], slice_bytes):
-                yield from kernel(batch[part])
-
-    return rows.mapInArrow(apply, schema)
-
-
 def row_key() -> Column:
     """What tells documents apart even if ids repeat or are null. It sorts by id, with null ids last."""
     known_id = F.coalesce(F.col(DOC_ID).cast("bigint"), F.lit(NULL_ID))

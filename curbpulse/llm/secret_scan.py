@@ -19,7 +19,7 @@ from pyspark.sql import Column
 
 from curbpulse.llm.arrays import unpack
 from curbpulse.llm.checksums import has_base58check, has_bech32, has_crc32
-from curbpulse.llm.rows import map_texts
+from curbpulse.llm.kernels import map_texts
 
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.llm.arrays import chain, mix, offsets_of, owners, pack, ranges, run_starts, span_hashes, unpack, words
+from curbpulse.llm.kernels import flat_map_texts
 from curbpulse.llm.parcels import ADDRESS, address_count, address_of, delivered, opened, parcels
-from curbpulse.llm.rows import ROW, ROW_TYPE, TEXT, flat_map_texts
+from curbpulse.llm.rows import ROW, ROW_TYPE, TEXT
 
 # A sketch goes beyond the classic prefix by this share of its set.
 SKETCH_MARGIN = Fraction(1, 8)

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.llm.arrays import distinct, owners, pack, unpack
-from curbpulse.llm.rows import TEXT, map_texts, unfolded
+from curbpulse.llm.kernels import map_texts
+from curbpulse.llm.rows import TEXT, unfolded
 
 COUNTS_TYPE = "struct<n_pretokens: bigint, n_tokens: bigint, log_probability: double>"
 COUNTING_SLICE_BYTES = 1 << 22
