@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.operators.groups import Groups, Keys, join_on, remeasure, route_by_size
-from curbpulse.operators.ordering import union_all
 from curbpulse.operators.outliers import FENCE_FACTOR, REMOVED_BY, flag_outliers
 from curbpulse.schema import MEASURES
-from curbpulse.workspace import materialize
+from curbpulse.workspace import materialize, materialize_result
 
 _COPIES = "_copies"
 REMOVED_IN = "removed_in_round"
@@ -77,12 +76,14 @@ def _peel_within_tasks(rows: DataFrame, groups: Groups, columns: Sequence[str],
 
 
 def _peel_across_tasks(rows: DataFrame, groups: Groups, columns: Sequence[str], factor: float) -> DataFrame:
-    layers = []
+    """Every repetition stores all rows with their fates so far, so the plan stays the same however many it takes."""
+
+    def peel_once(rows: DataFrame, repetition: int) -> DataFrame:
+        flagged = flag_outliers(rows, groups, columns, factor, weight=_COPIES).select(rows.columns)
+        return flagged.withColumn(REMOVED_IN, F.coalesce(REMOVED_IN, F.when(F.isnotnull(REMOVED_BY), repetition)))
+
+    rows = rows.withColumns({REMOVED_IN: F.lit(None).cast("int"), REMOVED_BY: F.lit(None).cast("string")})
     for repetition in itertools.count(1):
-        flagged = flag_outliers(rows, groups, columns, factor, weight=_COPIES)
-        flagged = materialize(flagged.select(*rows.columns, REMOVED_BY))
-        removed = flagged.where(F.isnotnull(REMOVED_BY))
-        layers.append(removed.withColumn(REMOVED_IN, F.lit(repetition)))
-        rows = flagged.where(F.isnull(REMOVED_BY)).drop(REMOVED_BY)
-        if removed.isEmpty():
-            return union_all([*layers, rows])
+        rows = materialize_result(peel_once, rows, repetition)
+        if rows.where(F.col(REMOVED_IN) == repetition).isEmpty():
+            return rows

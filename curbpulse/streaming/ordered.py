@@ -48,7 +48,8 @@ class CarryStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         state = self.state.read(before=batch_id)
-        new = self.prepare(batch).withColumn("_is_new", F.lit(True))
+        place = F.coalesce(ROW_SEQ, F.raise_error(F.lit(f"A trip has a null {ROW_SEQ}, so its order is unknown.")))
+        new = self.prepare(batch).withColumns({ROW_SEQ: place, "_is_new": F.lit(True)})
         rows = new.unionByName(state.withColumn("_is_new", F.lit(False)))
         fold = self.fold(self.value)
         latest = rows.groupBy(self.key).agg(

@@ -177,6 +177,9 @@ def test_raw_files_are_numbered_in_their_order_of_arrival(spark, tmp_path):
         deliver(pa.table({PASSENGERS: counts, SOURCE_FILE: ["a"] * len(counts)}), tmp_path / "inbox")
         filled = catch_up(ForwardFillStream(spark, f"{tmp_path}/job"), tmp_path / "inbox")
     assert [row[::2] for row in tuples(filled)] == list(enumerate([None, 2.0, 2.0, 2.0, 5.0]))
+    write_file(tmp_path / "inbox" / "unnumbered.parquet", TRIPS_SCHEMA, [{PASSENGERS: 1.0}])
+    with pytest.raises(PySparkException, match="null row_seq"):
+        catch_up(ForwardFillStream(spark, f"{tmp_path}/job"), tmp_path / "inbox")
 
 
 def test_a_job_also_takes_a_stream_of_rows(spark, awkward, tmp_path):
