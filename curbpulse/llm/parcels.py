@@ -38,6 +38,6 @@ def opened(received: pa.Table, name: str, item_type: type[np.generic]) -> np.nda
     return np.concatenate([np.empty(0, np.uint8), *chunks]).view(item_type)
 
 
-def delivered(rows: DataFrame, addresses: int) -> GroupedData:
-    """The rows grouped by their address, one address to a task."""
-    return rows.repartitionById(addresses, ADDRESS).groupBy(ADDRESS)
+def delivered(rows: DataFrame) -> GroupedData:
+    """The rows grouped by their address, with equally many addresses in every task."""
+    return rows.repartitionById(task_count(rows.sparkSession), ADDRESS).groupBy(ADDRESS)

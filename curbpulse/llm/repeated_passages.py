@@ -98,8 +98,8 @@ def _segments(pieces: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
         }
         return [pa.record_batch(columns)]
 
-    numbers = ", ".join(f"{name} bigint" for name in [*_PLACE[2:], "end", "copies", "anchor", "fingerprint"])
-    return flat_map_texts(pieces.where(F.octet_length(TEXT) >= length), cut, f"id bigint, tag int, {numbers}")
+    schema = ", ".join(f"{name} bigint" for name in [*_PLACE, "end", "copies", "anchor", "fingerprint"])
+    return flat_map_texts(pieces.where(F.octet_length(TEXT) >= length), cut, schema)
 
 
 def _with_bytes(pieces: DataFrame, segments: DataFrame) -> DataFrame:

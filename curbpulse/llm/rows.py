@@ -16,7 +16,7 @@ DOC_ID = "doc_id"
 TEXT = "text"
 
 ROW = "row"
-ROW_TYPE = "struct<id: bigint, tag: int>"
+ROW_TYPE = "struct<id: bigint, tag: bigint>"
 NULL_ID = 2**63 - 1
 
 SIEVE_BITS_PER_KEY = 32
@@ -31,7 +31,7 @@ def whole_text(text: Column | str = TEXT) -> Column:
 def row_key() -> Column:
     """What tells documents apart even if ids repeat or are null. It sorts by id, with null ids last."""
     known_id = F.coalesce(F.col(DOC_ID).cast("bigint"), F.lit(NULL_ID))
-    return F.struct(known_id.alias("id"), F.hash(whole_text()).alias("tag")).cast(ROW_TYPE)
+    return F.struct(known_id.alias("id"), F.xxhash64(whole_text()).alias("tag")).cast(ROW_TYPE)
 
 
 def id_of(key: str) -> Column:

@@ -18,6 +18,7 @@ from curbpulse.llm.arrays import chain, mix, offsets_of, owners, pack, ranges, r
 from curbpulse.llm.kernels import flat_map_texts
 from curbpulse.llm.parcels import ADDRESS, address_count, address_of, delivered, opened, parcels
 from curbpulse.llm.rows import ROW, ROW_TYPE, TEXT
+from curbpulse.settings import task_count
 
 # A sketch goes beyond the classic prefix by this share of its set.
 SKETCH_MARGIN = Fraction(1, 8)
@@ -121,8 +122,8 @@ def shared_sketch_counts(sketches: DataFrame) -> DataFrame:
 
     own = sketches.select(f"{ROW}.id", F.col("sketch").alias(TEXT))
     posted = flat_map_texts(own, post, f"{ADDRESS} int, keys binary, ids binary", SKETCH_SLICE_BYTES)
-    found = delivered(posted, addresses).applyInArrow(find_shared, f"{ADDRESS} int, ids binary, counts binary")
-    return delivered(found, addresses).applyInArrow(add_up, "id bigint, shared bigint")
+    found = delivered(posted).applyInArrow(find_shared, f"{ADDRESS} int, ids binary, counts binary")
+    return delivered(found).applyInArrow(add_up, "id bigint, shared bigint")
 
 
 def ordered_sets(texts: DataFrame, total_shingles: int, n: int, threshold: Fraction) -> DataFrame:
@@ -178,8 +179,8 @@ def ordered_sets(texts: DataFrame, total_shingles: int, n: int, threshold: Fract
         )
 
     home_address = F.pmod(F.xxhash64(ROW), F.lit(addresses)).cast("int")
-    homes = texts.withColumn(ADDRESS, home_address).repartition(addresses, ADDRESS)
+    homes = texts.withColumn(ADDRESS, home_address).repartition(task_count(texts.sparkSession), ADDRESS)
     asked = homes.groupBy(ADDRESS).applyInArrow(ask, f"{ADDRESS} int, keys binary, counts binary, sender int")
-    replies = delivered(asked, addresses).applyInArrow(answer, f"{ADDRESS} int, sender int, levels binary")
+    replies = delivered(asked).applyInArrow(answer, f"{ADDRESS} int, sender int, levels binary")
     schema = f"{ROW} {ROW_TYPE}, copies bigint, size bigint, tokens binary, prefix array<bigint>, family bigint"
     return homes.groupBy(ADDRESS).cogroup(replies.groupBy(ADDRESS)).applyInArrow(arrange, schema)
