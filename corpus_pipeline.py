@@ -13,6 +13,7 @@ from curbpulse.llm.bpe import BytePairTokenizer
 from curbpulse.llm.decontamination import drop_contaminated
 from curbpulse.llm.exact_dedup import drop_exact_copies
 from curbpulse.llm.jaccard_join import drop_near_copies
+from curbpulse.llm.kernels import spread
 from curbpulse.llm.queries import BPE_FILE, fit_quality_model, tokenizer_file
 from curbpulse.llm.rows import DOC_ID, TEXT, whole_text
 from curbpulse.sources.tables import read_table
@@ -61,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored as Parquet and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
         docs = materialize_result(stage, spark, docs, sf_dir)
     return docs

@@ -12,6 +12,12 @@ from curbpulse.llm.rows import TEXT, whole_text
 SLICE_BYTES = 1 << 19
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """A stored table dealt over all cores if its files would leave most of them idle, which only a small one does."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+
+
 def batch_function(
     kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:

@@ -16,6 +16,7 @@ from curbpulse.llm.decontamination import flag_contaminated
 from curbpulse.llm.exact_dedup import mark_exact_copies, normalized
 from curbpulse.llm.html_extraction import extract_articles
 from curbpulse.llm.jaccard_join import near_copy_groups
+from curbpulse.llm.kernels import spread
 from curbpulse.llm.quality import GOOD_FROM, QualityModel, train_quality_model
 from curbpulse.llm.repeated_passages import remove_repeated_passages
 from curbpulse.llm.rows import DOC_ID, TEXT, whole_text
@@ -41,15 +42,19 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select(DOC_ID, TEXT)
 
 
+def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(_documents(spark, data_dir))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the benchmark items that it quotes, if any."""
-    return flag_contaminated(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return flag_contaminated(_spread_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of BPE tokens, with digests of their ids and of the text decoded from them."""
     tokenizer = BytePairTokenizer(tokenizer_file(BPE_FILE, tokenizer_dir))
-    encoded = _documents(spark, data_dir).select(DOC_ID, tokenizer.round_trip(TEXT).alias("bpe"))
+    encoded = _spread_documents(spark, data_dir).select(DOC_ID, tokenizer.round_trip(TEXT).alias("bpe"))
     return encoded.select(
         DOC_ID,
         F.size("bpe.token_ids").cast("bigint").alias("n_tokens"),
@@ -68,7 +73,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    scanned = _documents(spark, data_dir).select(DOC_ID, SecretScanner().find(TEXT).alias("found"))
+    scanned = _spread_documents(spark, data_dir).select(DOC_ID, SecretScanner().find(TEXT).alias("found"))
     return scanned.select(
         DOC_ID,
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in plain),
@@ -91,18 +96,18 @@ def fit_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and predicted label, and whether its label was held out from training."""
     score = fit_quality_model(spark, data_dir).score(TEXT)
-    scored = _documents(spark, data_dir).select(DOC_ID, _is_held_out().alias("held_out"), score.alias("score"))
+    scored = _spread_documents(spark, data_dir).select(DOC_ID, _is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies, and the number of documents that it is similar to."""
-    return near_copy_groups(_documents(spark, data_dir))
+    return near_copy_groups(_spread_documents(spark, data_dir))
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page's main text and its length."""
-    articles = extract_articles(read_table(spark, data_dir, "pages"))
+    articles = extract_articles(spread(read_table(spark, data_dir, "pages")))
     return articles.withColumn("n_chars", F.length(TEXT).cast("bigint"))
 
 
@@ -110,7 +115,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in repeated passages of 400 bytes or more, with a digest of the rest."""
     n_bytes = F.octet_length(whole_text()).cast("bigint")
     n_removed = F.aggregate("removed_spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
-    return remove_repeated_passages(_documents(spark, data_dir)).select(
+    return remove_repeated_passages(_spread_documents(spark, data_dir)).select(
         DOC_ID,
         n_bytes.alias("n_bytes"),
         n_removed.alias("n_removed"),
@@ -155,4 +160,4 @@ FROM compared WINDOW ranked AS (PARTITION BY text_sha256 ORDER BY n_chars DESC,
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's pre-tokens, and the tokens and log-probability of its best unigram segmentation."""
     vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file(PIECE_FILE, tokenizer_dir))
-    return count_tokens(_documents(spark, data_dir), vocabulary).drop(TEXT)
+    return count_tokens(_spread_documents(spark, data_dir), vocabulary).drop(TEXT)

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from curbpulse.llm.bpe import BytePairTokenizer
 from curbpulse.llm.merge_tree import LOCKSTEP_BYTES, MergeRules, merge_words
 from curbpulse.llm.queries import BPE_FILE, bpe_round_trip, tokenizer_file
+from curbpulse.sources.tables import read_table
 from tests.llm.support import documents, in_any_order, prose, stored, with_clashing_columns
 from tests.support import plan_of
 
@@ -78,11 +79,15 @@ def test_odd_rows_are_encoded_whole(spark, tokenizer, library):
     assert spark.range(1).select(tokenizer.round_trip(F.lit(b"a\xff").cast("string"))).first()[0].decoded == "a�"
 
 
-def test_the_query_digests_the_library_s_ids_without_a_shuffle(spark, small, library):
+def test_the_query_digests_the_library_s_ids(spark, small, library):
     ids, texts = zip(*stored(small, "documents", "doc_id", "text"))
     digests = bpe_round_trip(spark, small)
     assert in_any_order(digests) == in_any_order(
         (doc_id, len(tokens), *(hashlib.sha256(s.encode()).hexdigest() for s in (",".join(map(str, tokens)), text)))
         for doc_id, text, tokens in zip(ids, texts, library_ids(library, texts))
     )
-    assert "Exchange" not in plan_of(digests)
+
+
+def test_a_round_trip_is_one_visit_to_python_without_a_shuffle(spark, small, tokenizer):
+    plan = plan_of(read_table(spark, small, "documents").select(tokenizer.round_trip("text").alias("b")).select("b.*"))
+    assert "Exchange" not in plan and plan.count("EvalPython") == 1
