@@ -197,7 +197,7 @@ class Deliveries:
             return rows.select(named(columns))
         located = self._with_origin(rows.select(named(columns | {"_path": path, "_row": F.col(_ROW_INDEX)})), starts)
         derived = {ROW_SEQ: F.col("_start") + F.col("_row"), SOURCE_FILE: F.col("_name")}
-        return located.select(*(derived[name].alias(name) for name in lacking), *map(_quoted, columns))
+        return located.select(*map(_quoted, columns), *(derived[name].alias(name) for name in lacking))
 
     def _with_origin(self, rows: DataFrame, starts: Mapping[Part, int]) -> DataFrame:
         """Add the ``_name`` and ``_start`` of the part at each row's ``_path``."""
