@@ -22,8 +22,8 @@ from curbpulse.llm.kernels import batch_function, map_texts
 from curbpulse.llm.merge_tree import GAP, MergeRules, merge_words
 from curbpulse.llm.pretokens import character_classes, pretoken_starts
 
-# The larger a slice, the more often its pre-tokens repeat.
-ENCODING_SLICE_BYTES = 1 << 22
+# The larger a slice, the more often its pre-tokens repeat, but it takes some thirty times its size in memory.
+ENCODING_SLICE_BYTES = 1 << 20
 
 # The bytes that a vocabulary file writes as themselves. It writes the others as the characters from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -1,5 +1,6 @@
 """Running a NumPy kernel over texts inside Spark tasks, in slices of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -18,13 +19,28 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would else keep the sum of all kernels' peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _tidily[T](batches: Iterator[T]) -> Iterator[T]:
+    """The batches, after dropping the models of earlier tasks and with what each batch used released after it."""
+    gc.collect()
+    _release_memory()
+    for batch in batches:
+        yield batch
+        _release_memory()
+
+
 def batch_function(
     kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
     """A column function that gives ``kernel`` its values in slices of bounded size, and never cuts a value."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _tidily(batches):
             for part in slices(batch, slice_bytes):
                 yield kernel(batch[part])
 
@@ -47,7 +63,7 @@ def flat_map_texts(
     """The rows that ``kernel`` makes of slices of the table, which are bounded by the size of their ``text``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _tidily(batches):
             for part in slices(batch[TEXT], slice_bytes):
                 yield from kernel(batch[part])
 
