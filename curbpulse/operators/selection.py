@@ -7,6 +7,7 @@ turns out to lie between brackets, they are widened and the scan is repeated.
 
 import itertools
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from curbpulse.operators.quantiles import value_at_quantile
 from curbpulse.operators.running import total_seen, with_running
 from curbpulse.workspace import materialize
 
+# A group of n rows gives a sample of n to this power, so both it and its brackets are a shrinking share.
+SAMPLE_EXPONENT = 0.8
 # A bracket reaches this many standard errors of the sample's quantile to either side.
 BRACKET_ERRORS = 4.5
 # For groups with fewer rows on average, brackets would hold most values anyway.
@@ -38,13 +41,15 @@ def summarize(rows: DataFrame, by: Keys, stack: Stack, probabilities: Mapping[st
     for attempt in itertools.count():
         errors = BRACKET_ERRORS * 8**attempt
         cells = stack(rows).withColumn("_cell", F.col("number"))
-        if usual_size >= BRACKETS_FROM_ROWS and errors < usual_size ** (1 / 3):
-            sample = stack(rows.sample(usual_size ** (-1 / 3), seed=attempt))
+        if usual_size >= BRACKETS_FROM_ROWS and errors < usual_size ** (SAMPLE_EXPONENT / 2) / 2:
+            sample = stack(rows.sample(usual_size ** (SAMPLE_EXPONENT - 1), seed=attempt))
             brackets = materialize(_brackets(sample, keys, probabilities, errors))
-            cells = join_on(cells, brackets, keys).withColumn("_cell", _cell(probabilities))
+            # A lone integer key that is never null makes the lookup an array access.
+            cells = join_on(cells, brackets, keys) if groups.keys else cells.join(brackets, keys, "left")
+            cells = cells.withColumn("_cell", _cell(probabilities))
         misses = Observation()
-        summary = _read_off(_tally(cells, keys), keys, probabilities).observe(misses, F.count_if("missed").alias("n"))
-        stored = materialize(summary.drop("missed"))
+        summary = _read_off(_tally(cells, keys), keys, probabilities, groups.limit)
+        stored = materialize(summary.observe(misses, F.count_if("missed").alias("n")).drop("missed"))
         if not misses.get["n"]:
             return stored
 
@@ -88,10 +93,10 @@ def _tally(cells: DataFrame, keys: list[str]) -> DataFrame:
     return materialize(cells.groupBy(*keys, "_cell").agg(*named(aggregates)).drop("_cell"))
 
 
-def _read_off(tally: DataFrame, keys: list[str], probabilities: Mapping[str, float]) -> DataFrame:
+def _read_off(tally: DataFrame, keys: list[str], probabilities: Mapping[str, float], limit: int) -> DataFrame:
     """The statistics, and whether a wanted rank ``missed`` the cells that hold a single value."""
     copies, below, centre = F.col("copies"), F.col("below"), F.col("centre")
-    sizes = Groups.of(tally, keys)
+    sizes = replace(Groups.of(tally, keys), limit=limit)
     totalled = with_group_facts(tally, sizes, n=F.sum(copies), total=F.sum(centre * copies))
     ranked = with_running(totalled, sizes, ["value"], below=total_seen(copies)).fillna({"below": 0})
     mean = F.when(copies == F.col("n"), centre).otherwise(F.col("total") / F.col("n"))

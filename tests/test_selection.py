@@ -45,7 +45,7 @@ def tally_sizes(monkeypatch) -> list[int]:
 def test_one_scan_that_tallies_few_values_equals_numpy(table, tally_sizes):
     found = {row[0]: row[1:] for row in describe(table, list(COLUMNS)).collect()}
     assert found == {name: statistics(values) for name, values in COLUMNS.items()}
-    assert len(tally_sizes) == 1 and tally_sizes[0] < 0.3 * 2 * ROWS
+    assert len(tally_sizes) == 1 and tally_sizes[0] < 0.15 * 2 * ROWS
 
 
 def test_brackets_that_miss_are_widened_in_groups_of_any_size(table, tally_sizes, monkeypatch):
