@@ -58,8 +58,10 @@ def training_set(rows: DataFrame, keys: Sequence[str], weight: Column) -> DataFr
     over dozens of times, however many rows there are. Spark ML draws its samples by position, so the result
     is laid out by its keys alone: the same training rows give the same model wherever they came from.
     """
-    label = F.sum(weight * F.col(LABEL)) / F.sum(weight)
-    cells = materialize(rows.groupBy(*keys).agg(label.alias(LABEL), F.sum(weight).alias(WEIGHT)))
+    # The last bits of a sum depend on its order, and would decide between equally good splits.
+    sums = {LABEL: F.sum(weight * F.col(LABEL)) / F.sum(weight), WEIGHT: F.sum(weight)}
+    rounded = (value.cast("float").cast("double").alias(name) for name, value in sums.items())
+    cells = materialize(rows.groupBy(*keys).agg(*rounded))
     tasks = min(task_count(rows.sparkSession), math.ceil(cells.count() / ROWS_PER_TRAINING_TASK))
     return cells.repartition(tasks, *keys).sortWithinPartitions(*keys) if tasks else None
 
