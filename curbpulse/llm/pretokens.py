@@ -3,7 +3,6 @@ r"""Where byte-level tokenizers cut a text before they merge, computed for a who
 The cuts are those of ``'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+``.
 """
 
-import functools
 import sys
 
 import numpy as np
@@ -19,7 +18,6 @@ CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 SCRIPT_PLANES_END = 0x40000
 
 
-@functools.cache
 def character_classes() -> np.ndarray:
     """The class of every code point, by the Unicode version that ``tokenizer.json`` files are meant for."""
     everything = np.arange(SCRIPT_PLANES_END, dtype="<u4").tobytes().decode("utf-32-le", errors="replace")

@@ -1,12 +1,15 @@
 """Encoding and decoding against the tokenizers library."""
 
 import hashlib
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -68,6 +71,11 @@ def test_other_kinds_of_tokenizer_are_refused():
         BytePairTokenizer(tokenizer_file("word_bpe_49k.json"))
 
 
+def test_a_tokenizer_reaches_executors_that_lack_the_package(tokenizer):
+    script = "import pickle, sys; sys.modules['curbpulse'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(tokenizer), check=True)
+
+
 def test_odd_rows_are_encoded_whole(spark, tokenizer, library):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "a" * 100_000), (5, prose(100_000, 1))]
     table = with_clashing_columns(documents(spark, rows)).select("doc_id", tokenizer.encode("text").alias("ids"))
