@@ -8,7 +8,7 @@ import contextvars
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     the table only if it really is small. The table lasts until the enclosing :func:`temporary_tables`
     block ends, or else until the application does.
     """
+    return materialize_in_turn([rows])
+
+
+def materialize_in_turn(parts: Iterable[DataFrame]) -> DataFrame:
+    """Materialize one or more parts of the same schema as one table. Each is stored before the next is asked for."""
+    parts = iter(parts)
+    rows = next(parts)
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.parquet(path, mode="errorifexists")
@@ -55,6 +62,8 @@ def materialize(rows: DataFrame) -> DataFrame:
         file_system.deleteOnExit(written)
     else:
         cleanup.callback(file_system.delete, written, True)
+    for rows in parts:
+        rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(literally(path))
 
 

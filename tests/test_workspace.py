@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 
 from curbpulse.concurrency import together
 from curbpulse.reporting import step
-from curbpulse.workspace import materialize, materialize_result, shared_root, temporary_table, temporary_tables
+from curbpulse.workspace import (
+    materialize,
+    materialize_in_turn,
+    materialize_result,
+    shared_root,
+    temporary_table,
+    temporary_tables,
+)
 
 
 def session_on(master: str, settings: dict) -> SimpleNamespace:
@@ -56,6 +63,14 @@ def test_a_result_outlasts_the_tables_it_was_made_from(spark):
     assert materialize_result(build, 3).count() == 3 and not folders[0].exists()
 
 
+def test_parts_stored_in_turn_are_one_table(spark):
+    with temporary_tables():
+        table = materialize_in_turn(spark.range(start, end) for start, end in [(0, 0), (0, 2), (1, 3)])
+        assert sorted(row.id for row in table.collect()) == [0, 1, 1, 2]
+        folder = folder_of(table)
+    assert not folder.exists()
+
+
 def test_a_failed_step_is_logged_and_still_fails(job_log):
     with pytest.raises(ZeroDivisionError), step("sums"):
         divmod(1, 0)
