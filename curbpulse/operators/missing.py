@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.concurrency import together
-from curbpulse.functions.values import any_of, count_true, finite, is_floating, is_missing
+from curbpulse.functions.values import any_of, count_true, finite, is_floating, is_missing, named
 from curbpulse.operators.groups import Keys
-from curbpulse.operators.quantiles import quantiles
+from curbpulse.operators.quantiles import with_quantiles
 from curbpulse.operators.running import last_seen, with_running
+from curbpulse.workspace import materialize, temporary_tables
 
 
 def missing_count(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -33,19 +34,34 @@ def forward_fill(rows: DataFrame, by: Keys, order: Sequence[str], columns: Seque
     return carried.withColumns({name: F.coalesce(name, alias) for name, alias in earlier.items()}).select(rows.columns)
 
 
-def _mean(values: DataFrame) -> DataFrame:
-    return values.agg(F.avg("known"))
+def _median(tally: DataFrame) -> DataFrame:
+    return with_quantiles(tally, [], "known", {"median": 0.5}, weight="copies").select("median")
 
 
-def _median(values: DataFrame) -> DataFrame:
-    return quantiles(values, [], "known", {"median": 0.5})
+def _mode(tally: DataFrame) -> DataFrame:
+    return tally.orderBy(F.desc("copies"), "known").limit(1)
 
 
-def _mode(values: DataFrame) -> DataFrame:
-    return values.groupBy("known").count().orderBy(F.desc("count"), "known").limit(1)
+_FROM_TALLY = {"median": _median, "mode": _mode}
 
 
-_FILL_VALUES = {"mean": _mean, "median": _median, "mode": _mode}
+def _fill_values(known: DataFrame, strategies: Sequence[str]) -> list:
+    """The fill value of each column, or None without any value. One scan takes all tallies and all means."""
+    wanted = {f"column{number}": strategy for number, strategy in enumerate(strategies)}
+    keys = ["whole", *(name for name, strategy in wanted.items() if strategy in _FROM_TALLY)]
+    means = {name: F.avg(name) for name in wanted if name not in keys}
+    cells = known.toDF(*wanted).withColumn("whole", F.lit(True))
+    by_each_key = cells.groupingSets([[key] for key in keys], *keys)
+    tallies = materialize(by_each_key.agg(F.count("*").alias("copies"), *named(means)))
+
+    def fill_value(name: str):
+        if name in means:
+            found = tallies.where("whole").select(name).first()
+        else:
+            found = _FROM_TALLY[wanted[name]](tallies.select(F.col(name).alias("known"), "copies").dropna()).first()
+        return found[0] if found else None
+
+    return together(known.sparkSession, *(functools.partial(fill_value, name) for name in wanted))
 
 
 def impute(rows: DataFrame, strategies: Mapping[str, str]) -> DataFrame:
@@ -53,12 +69,10 @@ def impute(rows: DataFrame, strategies: Mapping[str, str]) -> DataFrame:
 
     Infinities are filled too. ``n_missing`` counts how many of a row's values were lacking.
     """
+    if unknown := set(strategies.values()) - {"mean", *_FROM_TALLY}:
+        raise ValueError(f"A column is filled with its mean, median or mode, not with: {', '.join(sorted(unknown))}")
     known = {name: finite(name) if is_floating(rows.schema[name]) else F.col(name) for name in strategies}
-
-    def filled(name: str) -> Column:
-        found = _FILL_VALUES[strategies[name]](rows.select(known[name].alias("known")).dropna()).first()
-        return F.coalesce(known[name], F.lit(found[0] if found else None))
-
-    columns = together(rows.sparkSession, *(functools.partial(filled, name) for name in strategies))
-    n_missing = count_true(value.isNull() for value in known.values())
-    return rows.withColumns({**dict(zip(strategies, columns)), "n_missing": n_missing})
+    with temporary_tables():
+        values = _fill_values(rows.select(*known.values()), list(strategies.values()))
+    filled = {name: F.coalesce(known[name], F.lit(value)) for name, value in zip(strategies, values)}
+    return rows.withColumns({**filled, "n_missing": count_true(value.isNull() for value in known.values())})
