@@ -64,8 +64,11 @@ def maybe_among(keys: DataFrame, key: Column) -> Column:
     """True for every ``key`` that is in the one-column table ``keys``, and for few others. No row is shuffled.
 
     The test is a bit array of at most ``MAX_SIEVE_BITS`` bits (16 MB). With more keys it lets more strangers pass.
+    With more keys than bits most would, so all do, and Spark leaves out any scan that looks for the others.
     """
-    size = min(keys.count() * SIEVE_BITS_PER_KEY, MAX_SIEVE_BITS) // 64 + 1
+    if (count := keys.count()) > MAX_SIEVE_BITS:
+        return F.lit(True)
+    size = min(count * SIEVE_BITS_PER_KEY, MAX_SIEVE_BITS) // 64 + 1
 
     def place(value: Column) -> tuple[Column, Column]:
         hashed = F.xxhash64(value)
