@@ -1,14 +1,14 @@
 """Finding the documents that quote a benchmark, also in part, in another case or with small edits.
 
 The benchmark is indexed in blocks of bounded size, and each block is searched for in all texts where they lie
-(see :mod:`curbpulse.llm.qgram_filter`). Only the leaks that are found are ever shuffled.
+(see :mod:`curbpulse.llm.qgram_filter`). A block's leaks are stored before the next block is read, so neither memory
+nor the plan grows with the benchmark. Only the leaks that are found are ever shuffled.
 
 Texts and items of any length are searched whole. A null or empty text has no leaks, and such an item leaks
 nowhere. Repeated documents or items, and those without an id, are reported like any others. Columns other than
 the ids and ``text`` are not read.
 """
 
-import functools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from curbpulse.llm.kernels import flat_map_texts
 from curbpulse.llm.qgram_filter import PassageIndex, Tolerance
 from curbpulse.llm.rows import DOC_ID, ROW, ROW_TYPE, TEXT, attach, id_of, keyed_texts, whole_text, without
+from curbpulse.operators.running import total_seen, with_running
+from curbpulse.workspace import materialize, materialize_in_turn
 
 ITEM_ID = "item_id"
 BLOCK_CHARS = 1 << 20
@@ -25,13 +27,19 @@ BLOCK_CHARS = 1 << 20
 _LEAK_FIELDS = f"{ITEM_ID} bigint, coverage double, edits bigint, start bigint, end bigint"
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
-    """The items in as many blocks as it takes to keep each near ``block_chars`` characters."""
+def item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
+    """The items in one or more blocks, each of which exceeds ``block_chars`` characters by one item at most."""
     items = benchmark.select(F.col(ITEM_ID).cast("bigint"), F.make_valid_utf8(whole_text()).alias(TEXT))
-    [(total,)] = items.agg(F.sum(F.length(TEXT) + 1)).collect()
-    blocks = (total or 0) // block_chars + 1
-    for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64(ITEM_ID, TEXT), F.lit(blocks)) == block).toArrow()
+    size = F.length(TEXT) + 1
+    [(total,)] = items.agg(F.sum(size)).collect()
+    if (total or 0) <= block_chars:
+        yield items.toArrow()
+        return
+    distinct = materialize(items.distinct().withColumn("turn", F.monotonically_increasing_id()))
+    counted = with_running(distinct, [], ["turn"], before=total_seen(size)).fillna({"before": 0})
+    blocked = materialize(counted.select(ITEM_ID, TEXT, F.floor(F.col("before") / block_chars).alias("block")))
+    for (block,) in blocked.select("block").distinct().collect():
+        yield blocked.where(F.col("block") == block).drop("block").toArrow()
 
 
 def _search(texts: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFrame:
@@ -53,8 +61,7 @@ def _search(texts: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFram
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> DataFrame:
     texts = keyed_texts(documents).withColumn(TEXT, F.make_valid_utf8(TEXT))
-    searches = [_search(texts, items, tolerance) for items in _blocks(benchmark, block_chars)]
-    return functools.reduce(lambda found, more: found.union(more), searches)
+    return materialize_in_turn(_search(texts, items, tolerance) for items in item_blocks(benchmark, block_chars))
 
 
 def flag_contaminated(

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from curbpulse.llm import qgram_filter
-from curbpulse.llm.decontamination import drop_contaminated, flag_contaminated
+from curbpulse.llm.decontamination import drop_contaminated, flag_contaminated, item_blocks
 from curbpulse.llm.qgram_filter import PassageIndex, Tolerance
 from curbpulse.llm.queries import benchmark_leaks
 from curbpulse.sources.tables import small_table
@@ -84,6 +84,14 @@ def test_odd_rows_are_flagged_whatever_the_blocks(spark, block_chars):
     assert [tuple(row.leaks[0]) for row in rows if row.doc_id == 1] == [(1, 1.0, 0, 7, 7 + len(FIRST))]
 
 
+def test_blocks_are_bounded_and_hold_a_much_repeated_item_once(spark, both_routes):
+    items = [(number, prose(12, number)) for number in range(30)] + [(None, prose(400, 30))]
+    benchmark = small_table(spark, items + items[:1] * 500, "item_id bigint, text string").repartition(3)
+    blocks = [[tuple(item.values()) for item in block.to_pylist()] for block in item_blocks(benchmark, 500)]
+    assert in_any_order(item for block in blocks for item in block) == in_any_order(items)
+    assert all(sum(sorted(len(text) for _, text in block)[:-1]) <= 500 for block in blocks)
+
+
 def test_dropping_keeps_clean_rows_and_their_columns(spark):
     table = with_clashing_columns(documents(spark, [case[:2] for case in CASES]))
     benchmark = small_table(spark, ITEMS, "item_id bigint, text string")
