@@ -1,7 +1,8 @@
 """Removing and counting repeats.
 
 Copies are merged by aggregation, which starts before the shuffle, so a row that is repeated a
-billion times costs no more than any other.
+billion times costs no more than any other. Aggregating whole rows would make a task hold all that it reads,
+so those are first counted by fingerprint, and only rows that share one are compared in full.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbpulse.functions.values import canonical
-from curbpulse.operators.groups import Keys
+from curbpulse.operators.groups import Keys, join_on
+from curbpulse.workspace import materialize
 
 COPIES = "n_copies"
 
@@ -20,6 +22,16 @@ def with_canonical(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: canonical(rows.schema[name]) for name in columns})
 
 
+def _split_by_fingerprint(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that certainly equal no other in ``columns``, and those that may."""
+    # Spark will not split a hot key's join if a later aggregate reuses its partitioning. The salt prevents that.
+    fingerprint = F.xxhash64(F.lit("fingerprint"), *columns)
+    counts = rows.groupBy(fingerprint.alias("_shared")).count()
+    shared = materialize(counts.where(F.col("count") > 1).drop("count"))
+    is_shared = fingerprint == F.col("_shared")
+    return rows.join(shared, is_shared, "left_anti"), rows.join(shared, is_shared, "left_semi")
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str | None, count: str = COPIES) -> DataFrame:
     """The first row for each key, with the number of rows that share the key in the column ``count``.
 
@@ -49,20 +61,18 @@ def duplicate_key_counts(rows: DataFrame, by: Keys, keys: Sequence[str]) -> Data
 
 def repeats_per_file(rows: DataFrame, file: str, columns: Sequence[str], order: str) -> DataFrame:
     """Per file, how many rows repeat an earlier row of that file, and how many one of any file."""
-    in_file = (
-        with_canonical(rows, columns)
-        .groupBy(*columns, file)
-        .agg(F.min(order).alias(order), F.count("*").alias(COPIES))
-    )
+    _, suspects = _split_by_fingerprint(with_canonical(rows, columns), columns)
+    in_file = suspects.groupBy(*columns, file).agg(F.min(order).alias(order), F.count("*").alias(COPIES))
     # The copies are merged by now, so this window holds at most one row per file.
     appearance = F.row_number().over(Window.partitionBy(F.xxhash64(*columns), *columns).orderBy(order))
-    n_rows = F.sum(COPIES)
-    return (
+    n_suspects = F.sum(COPIES)
+    repeats = (
         in_file.withColumn("_appearance", appearance)
         .groupBy(file)
         .agg(
-            n_rows.alias("n_rows"),
-            (n_rows - F.count("*")).alias("n_repeats_in_file"),
-            (n_rows - F.count_if(F.col("_appearance") == 1)).alias("n_repeats"),
+            (n_suspects - F.count("*")).alias("n_repeats_in_file"),
+            (n_suspects - F.count_if(F.col("_appearance") == 1)).alias("n_repeats"),
         )
     )
+    sizes = rows.groupBy(file).agg(F.count("*").alias("n_rows"))
+    return join_on(sizes, repeats, [file]).fillna(0, ["n_repeats_in_file", "n_repeats"])
