@@ -2,6 +2,7 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from curbpulse.plans.explore import run_explore
@@ -23,6 +24,20 @@ def test_validation_splits_the_trips_and_accounts_for_all(spark, awkward, tmp_pa
     assert pd.read_parquet(tmp_path / "verdicts.parquet").n_rows.sum() == trips.count()
 
 
+def test_validation_writes_the_trips_without_sorting_them(spark, small, tmp_path, monkeypatch):
+    save, allowed = DataFrameWriter.save, []
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        allowed.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recording)
+    run_validation(spark, table_path(small, "trips"), read_table(spark, small, "zones"), str(tmp_path))
+    for_trips, afterwards = allowed
+    assert for_trips > len(list(tmp_path.glob("trips.parquet/status=*"))) == 2
+    assert afterwards == 0
+
+
 def test_validation_fails_clearly_on_unusable_columns(spark, awkward, tmp_path):
     write_file(tmp_path / "a.parquet", f"{PICKUP} timestamp_ntz, {DROPOFF} timestamp_ntz, {PASSENGERS} string", [])
     with pytest.raises(UnusableInput, match="passenger_count is string, not double; column pulocationid is missing"):
