@@ -48,7 +48,8 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str | None, count: s
 
 def distinct_rows(rows: DataFrame, columns: Sequence[str], order: str | None) -> DataFrame:
     """The first of the rows that are equal in all ``columns``, with their number in ``n_copies``."""
-    return keep_first(with_canonical(rows, columns), columns, order)
+    singles, suspects = _split_by_fingerprint(with_canonical(rows, columns), columns)
+    return keep_first(suspects, columns, order).union(singles.select("*", F.lit(1).cast("bigint").alias(COPIES)))
 
 
 def duplicate_key_counts(rows: DataFrame, by: Keys, keys: Sequence[str]) -> DataFrame:

@@ -31,3 +31,14 @@ def test_repeats_are_counted_among_the_rows_that_share_a_fingerprint(rows):
     repeats = duplicates.repeats_per_file(rows, "file", FIELDS, "seq")
     assert sieves_before_comparing(repeats)
     assert tuples(repeats) == [(None, 2, 0, 1), ("x", 3, 1, 1), ("y", 1, 0, 0)]
+
+
+def test_only_rows_that_share_a_fingerprint_are_merged(rows):
+    firsts = duplicates.distinct_rows(rows, FIELDS, "seq")
+    assert sieves_before_comparing(firsts)
+    assert tuples(firsts) == [
+        (1, "x", 0.0, None, 3),
+        (4, "x", 7.0, None, 1),
+        (5, None, None, 7.0, 1),
+        (6, "y", 1.0, 2.0, 1),
+    ]
