@@ -1,14 +1,16 @@
 """Tree matching, wrapper induction and the extracted text. All pages here are made up for the test."""
 
 import html
+import random
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from curbpulse.llm import tree_matching
 from curbpulse.llm.html_extraction import extract_articles
-from curbpulse.llm.page_trees import parse_page
+from curbpulse.llm.page_trees import Node, parse_page
 from curbpulse.llm.queries import page_articles
 from curbpulse.llm.tree_matching import Slot, match_trees
 from curbpulse.llm.wrappers import Wrapper
@@ -48,6 +50,38 @@ def test_tree_matching_keeps_order_and_parents():
     assert match.size == 5 and {node: slot for node, (slot, _) in match.children.items()} == {0: 1, 2: 2}
 
 
+def test_template_in_the_middle_of_a_long_article_is_left_out():
+    def sections(lines: list[str]) -> str:
+        return "".join(f"<h2>{title}</h2><p>{body}</p>" for title, body in zip(lines[::2], lines[1::2]))
+
+    stories = [[prose(8, 1000 * seed + line) for line in range(200 + 20 * seed)] for seed in range(3)]
+    notice = "<div class=e>Printed on recycled pixels</div>"
+    pages = [f"<article>{sections(lines[:100])}{notice}{sections(lines[100:])}</article>" for lines in stories]
+    assert extract(*pages) == ["\n".join(lines) for lines in stories]
+
+
+def test_aligning_by_rows_equals_comparing_every_pair(monkeypatch):
+    chance = random.Random(0)
+
+    def tree(depth: int) -> Node:
+        children = [tree(depth - 1) for _ in range(chance.randrange(3 * depth + 1))]
+        blocks = [] if children else chance.sample("uvwxyz", 2)
+        return Node(chance.choice(["div", "p"]), chance.choice(["", "", "a", "b", "c", "d"]), blocks, 0, children)
+
+    def slots(node: Node) -> Slot:
+        slot = Slot(node)
+        slot.children = [slots(child) for child in node.children]
+        slot.votes.update(node.blocks)
+        return slot
+
+    cases = [(slots(tree(3)), tree(3)) for _ in range(300)]
+    monkeypatch.setattr(tree_matching, "FEW_PAIRS", 10**9)
+    expected = [match_trees(*case) for case in cases]
+    monkeypatch.setattr(tree_matching, "FEW_PAIRS", 0)
+    monkeypatch.setattr(tree_matching, "KEPT_ROWS", 3)
+    assert [match_trees(*case) for case in cases] == expected
+
+
 @pytest.mark.parametrize("count", [2, 3, 12])
 def test_constant_nodes_are_template_and_varying_slots_content(count):
     seeds = range(1, count + 1)
