@@ -6,10 +6,9 @@ large one by the four-step transform of Bailey (1990), whose transposes are Spar
 """
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from curbpulse.functions.values import varies
 from curbpulse.operators.grid import SPAN_END, SPAN_START, time_spans
 from curbpulse.operators.groups import Groups, Keys, join_on, route_by_size, with_group_facts
 from curbpulse.operators.ordering import POSITION, with_position
-from curbpulse.operators.packing import in_order, known_values, pack_whole
+from curbpulse.operators.packing import apply_kernel, in_order, known_values, pack_whole
 from curbpulse.operators.windows import with_hour_lags
 from curbpulse.schema import PASSENGER_DEMAND, PICKUP
 
@@ -74,15 +73,12 @@ def _correlate_within_tasks(known: DataFrame, groups: Groups, value: str, time:
     def correlate_one(values: np.ndarray, last: int) -> np.ndarray:
         if np.ptp(values) == 0:
             return np.full(last + 1, np.nan)
-        size = 1 << (len(values) + last).bit_length()
+        size = 1 << (len(values) + int(last)).bit_length()
         sums = np.fft.irfft(np.abs(np.fft.rfft(values - values.mean(), size)) ** 2)
         return sums[: last + 1] / sums[0]
 
-    @F.pandas_udf("array<double>")
-    def correlate(values: pd.Series, last: pd.Series) -> pd.Series:
-        return pd.Series(map(correlate_one, values, last), dtype=object)
-
-    correlated = pack_whole(known, groups, value, time).withColumn("values", correlate("values", last_lag))
+    packed = pack_whole(known, groups, value, time).withColumn("_last_lag", last_lag)
+    correlated = apply_kernel(packed, groups, correlate_one, ["values", "_last_lag"], "values array<double>")
     return _tidy(correlated.select(*groups, "n", F.posexplode_outer("values").alias("lag", "acf")), groups)
 
 
@@ -110,22 +106,11 @@ def _correlate_across_tasks(known: DataFrame, groups: Groups, value: str, time:
     def backward_one(tiles: np.ndarray, strand: int, strands: int) -> np.ndarray:
         return np.fft.irfft(np.concatenate(tiles).view(complex) / twiddles(strand, strands))[: length + 1]
 
-    @F.pandas_udf("array<array<double>>")
-    def forward(values: pd.Series, strand: pd.Series, strands: pd.Series) -> pd.Series:
-        return pd.Series(map(forward_one, values, strand, strands), dtype=object)
-
-    @F.pandas_udf("array<array<double>>")
-    def square(tiles: pd.Series) -> pd.Series:
-        return pd.Series(map(square_one, tiles), dtype=object)
-
-    @F.pandas_udf("array<double>")
-    def backward(tiles: pd.Series, strand: pd.Series, strands: pd.Series) -> pd.Series:
-        return pd.Series(map(backward_one, tiles, strand, strands), dtype=object)
-
     facts = [*groups, "n", "_variance", "_strands"]
 
-    def transpose(rows: DataFrame, tiles: Column, old_axis: str, new_axis: str) -> DataFrame:
-        cells = rows.select(*facts, old_axis, F.posexplode_outer(tiles).alias(new_axis, "_tile"))
+    def transpose(rows: DataFrame, kernel: Callable, inputs: Sequence[str], old_axis: str, new_axis: str) -> DataFrame:
+        tiled = apply_kernel(rows, [*facts, old_axis], kernel, inputs, "_tiles array<array<double>>")
+        cells = tiled.select(*facts, old_axis, F.posexplode_outer("_tiles").alias(new_axis, "_tile"))
         return cells.groupBy(*facts, new_axis).agg(in_order("_tile", old_axis).alias("_tiles"))
 
     variance = F.when(varies(value), F.var_pop(value))
@@ -136,10 +121,12 @@ def _correlate_across_tasks(known: DataFrame, groups: Groups, value: str, time:
         .groupBy(*facts, (F.col(POSITION) % F.col("_strands")).alias("_strand"))
         .agg(in_order(F.col(value) - F.col("_mean"), POSITION).alias("values"))
     )
-    bands = transpose(strands, forward("values", "_strand", "_strands"), "_strand", "_band")
-    squared = transpose(bands, square("_tiles"), "_band", "_strand")
-    sums = F.posexplode_outer(backward("_tiles", "_strand", "_strands")).alias("_turn", "_sum")
-    lags = squared.select(*facts, "_strand", sums).withColumns(
+    bands = transpose(strands, forward_one, ["values", "_strand", "_strands"], "_strand", "_band")
+    squared = transpose(bands, square_one, ["_tiles"], "_band", "_strand")
+    sums = apply_kernel(
+        squared, [*facts, "_strand"], backward_one, ["_tiles", "_strand", "_strands"], "_sums array<double>"
+    )
+    lags = sums.select(*facts, "_strand", F.posexplode_outer("_sums").alias("_turn", "_sum")).withColumns(
         {
             "lag": F.col("_turn") * F.col("_strands") + F.col("_strand"),
             "acf": F.try_divide("_sum", F.col("n") * F.col("_variance")),

@@ -1,10 +1,15 @@
 """Packing series into arrays of bounded length, as input for NumPy kernels."""
 
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from curbpulse.functions.values import ColumnLike, as_column
-from curbpulse.operators.groups import Groups, with_group_facts
+from curbpulse.operators.groups import Groups, Keys, with_group_facts
 from curbpulse.operators.ordering import POSITION, with_position
 from curbpulse.operators.windows import BLOCK, IS_OWN, overlapping_blocks
 
@@ -38,3 +43,22 @@ def pack_blocks(series: DataFrame, groups: Groups, value: str, time: str, size:
         .agg(F.count_if(~F.col(IS_OWN)).alias("borrowed"), in_order(value, POSITION).alias("values"))
         .where(F.size("values") > F.col("borrowed"))
     )
+
+
+def apply_kernel(packed: DataFrame, by: Keys, kernel: Callable, inputs: Sequence[str], result: str) -> DataFrame:
+    """Replace the first of the ``inputs`` columns by what ``kernel`` makes of each row's inputs.
+
+    ``result`` is the new column's name and type. A column function would receive thousands of arrays in one batch.
+    Here a worker holds only the rows of one key, so its memory does not depend on the size of the table. If ``by``
+    are the keys that the rows were packed by, they are not shuffled again.
+    """
+    kept = [name for name in packed.columns if name != inputs[0]]
+    schema = StructType([*(packed.schema[name] for name in kept), *StructType.fromDDL(result)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(rows: pa.Table) -> pa.Table:
+        results = list(map(kernel, *(rows[name].to_numpy() for name in inputs)))
+        column = pa.array(results, arrow_schema.types[-1], from_pandas=True)
+        return pa.table([*(rows[name] for name in kept), column], schema=arrow_schema)
+
+    return packed.groupBy(*by).applyInArrow(apply, schema)

@@ -11,12 +11,11 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.operators.groups import Groups, Keys, join_on, route_by_size
-from curbpulse.operators.packing import in_order, known_values, pack_blocks, pack_whole
+from curbpulse.operators.packing import apply_kernel, in_order, known_values, pack_blocks, pack_whole
 from curbpulse.operators.windows import BLOCK
 from curbpulse.schema import PASSENGER_DEMAND, PICKUP
 
@@ -36,8 +35,8 @@ MERGE_FAN_IN = 32
 CHUNK_ROWS = 1024
 
 # origin is subtracted from the levels; head holds the first values, which only shorter lags can use.
-_SUMMARY = "origin double, head array<double>, factor array<double>"
-_RESULT = "stat double, p_value double, used_lag int"
+_SUMMARY = "_summary struct<origin double, head array<double>, factor array<double>>"
+_RESULT = "_result struct<stat double, p_value double, used_lag int>"
 
 
 def largest_lag(n: int) -> int:
@@ -97,54 +96,45 @@ def _test_differences(series: DataFrame, by: Keys, value: str, time: str, max_di
     """A test per series and order of differencing that leaves at least four values."""
     groups = Groups.of(series, by)
     arguments = {"value": value, "time": time, "max_differences": max_differences}
-    summaries = route_by_size(
+    tests = route_by_size(
         known_values(series, groups, value, time),
         groups,
-        small=functools.partial(_summarize_whole, **arguments),
-        large=functools.partial(_summarize_blocks, **arguments),
+        small=functools.partial(_test_whole, **arguments),
+        large=functools.partial(_test_blocks, **arguments),
     )
+    return tests.select(*groups, "n_differences", "_result.*")
 
-    @F.pandas_udf(_RESULT)
-    def conclude(summary: pd.DataFrame, n: pd.Series) -> pd.DataFrame:
-        results = map(_conclude, summary["origin"], summary["head"], summary["factor"], n)
-        return pd.DataFrame(results, columns=["stat", "p_value", "used_lag"])
 
-    return summaries.withColumn("_result", conclude("_summary", "n")).select(*groups, "n_differences", "_result.*")
+def _test_whole(known: DataFrame, groups: Groups, value: str, time: str, max_differences: int) -> DataFrame:
+    def test_one(values: np.ndarray, n: int, differences: int) -> tuple:
+        return _conclude(_summarize(values, 0, n, differences), n)
 
+    packed = _per_order(pack_whole(known, groups, value, time), max_differences)
+    return apply_kernel(packed, groups, test_one, ["values", "_n_left", "n_differences"], _RESULT)
 
-def _summarize_whole(known: DataFrame, groups: Groups, value: str, time: str, max_differences: int) -> DataFrame:
-    return _summarize_packed(pack_whole(known, groups, value, time), F.lit(0), max_differences)
-
-
-def _summarize_blocks(known: DataFrame, groups: Groups, value: str, time: str, max_differences: int) -> DataFrame:
-    @F.pandas_udf(_SUMMARY)
-    def merge(parts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_merge, parts))
 
+def _test_blocks(known: DataFrame, groups: Groups, value: str, time: str, max_differences: int) -> DataFrame:
     back = max(largest_lag(groups.largest), 0) + 1 + max_differences
     size = max(groups.limit // 4, back)
-    blocks = pack_blocks(known, groups, value, time, size, back)
-    summaries = _summarize_packed(blocks, F.col("borrowed"), max_differences)
+    blocks = _per_order(pack_blocks(known, groups, value, time, size, back), max_differences)
+    inputs = ["values", "borrowed", "_n_left", "n_differences"]
+    summaries = apply_kernel(blocks, [*groups, "n", BLOCK], _summarize, inputs, _SUMMARY)
+    keys = [*groups, "n", "n_differences", "_n_left"]
     remaining = math.ceil(groups.largest / size)
     while remaining > 1:
         parent = F.floor(F.col(BLOCK) / MERGE_FAN_IN).alias(BLOCK)
-        siblings = summaries.groupBy(*groups, "n_differences", "n", parent)
-        summaries = siblings.agg(merge(in_order("_summary", BLOCK)).alias("_summary"))
+        siblings = summaries.groupBy(*keys, parent).agg(in_order("_summary", BLOCK).alias("_parts"))
+        summaries = apply_kernel(siblings, [*keys, BLOCK], _merge, ["_parts"], _SUMMARY)
         remaining = math.ceil(remaining / MERGE_FAN_IN)
-    return summaries.drop(BLOCK, "borrowed")
-
+    return apply_kernel(summaries.drop(BLOCK, "borrowed"), keys, _conclude, ["_summary", "_n_left"], _RESULT)
 
-def _summarize_packed(packed: DataFrame, borrowed: Column, max_differences: int) -> DataFrame:
-    @F.pandas_udf(_SUMMARY)
-    def summarize(values: pd.Series, skipped: pd.Series, n: pd.Series, differences: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_summarize, values, skipped, n, differences))
 
+def _per_order(packed: DataFrame, max_differences: int) -> DataFrame:
+    """Each row once for every order of differencing that leaves four values or more, their number in ``_n_left``."""
     return (
         packed.withColumn("n_differences", F.explode(F.sequence(F.lit(0), F.lit(max_differences))))
-        .withColumn("n", F.col("n") - F.col("n_differences"))
-        .where(F.col("n") >= 4)
-        .withColumn("_summary", summarize("values", borrowed, "n", "n_differences"))
-        .drop("values")
+        .withColumn("_n_left", F.col("n") - F.col("n_differences"))
+        .where(F.col("_n_left") >= 4)
     )
 
 
@@ -181,13 +171,13 @@ def _merge(parts: Sequence[dict]) -> dict:
     """Combine consecutive summaries, moving their levels to the origin of the first."""
     factors = [_square(part["factor"]) for part in parts]
     for part, factor in zip(parts, factors):
-        factor[:, 1] += (part["origin"] - parts[0]["origin"]) * factor[:, 0]
+        factor[:, 1] += (np.float64(part["origin"]) - np.float64(parts[0]["origin"])) * factor[:, 0]
     return {**parts[0], "factor": _factor(*factors).ravel()}
 
 
-def _conclude(origin: float, head: np.ndarray, flat: np.ndarray, n: int) -> tuple:
+def _conclude(summary: dict, n: int) -> tuple:
     """Choose the lag, refit it on all the rows it can use, and give the t-ratio of the level."""
-    factor = _square(flat)
+    origin, head, factor = summary["origin"], summary["head"], _square(summary["factor"])
     if (np.abs(np.diag(factor)) <= RANK_TOLERANCE * np.linalg.norm(factor, axis=0)).any():
         return None, None, None
     residual_squares = np.cumsum(factor[::-1, -1] ** 2)[::-1][2:]
@@ -196,7 +186,7 @@ def _conclude(origin: float, head: np.ndarray, flat: np.ndarray, n: int) -> tupl
 
     # With the level as the last regressor, its t-ratio can be read off the corner of the factor.
     columns = [0, *range(2, lag + 2), 1, -1]
-    refit = _factor(factor[:, columns], _design(np.asarray(head) - origin, lag)[:, columns])
+    refit = _factor(factor[:, columns], _design(np.asarray(head) - np.float64(origin), lag)[:, columns])
     degrees_of_freedom = (n - lag - 1) - (lag + 2)
     stat = np.sign(refit[-2, -2]) * refit[-2, -1] / abs(refit[-1, -1]) * math.sqrt(degrees_of_freedom)
     return stat, p_value(stat), lag

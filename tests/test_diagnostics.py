@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from curbpulse.operators.autocorrelation import autocorrelations, with_flat_bands
+from curbpulse.operators.packing import apply_kernel
 from curbpulse.operators.stationarity import adf_test, differencing_order, p_value
 from curbpulse.operators.trend import fit_growth, fit_hourly_trend, with_hourly_trend
 from curbpulse.plans.analyze import run_analysis
@@ -13,7 +14,7 @@ from curbpulse.schema import SERIES, SERIES_SCHEMA
 from curbpulse.sources.sinks import write_csv
 from curbpulse.sources.tables import read_hourly_series, read_table, small_table
 from tests import brute_force
-from tests.support import MONDAY, hour, nearly, one_series, tuples
+from tests.support import MONDAY, hour, nearly, one_series, plan_of, tuples
 
 
 def test_a_line_in_the_hour_is_fitted_exactly(spark):
@@ -41,6 +42,20 @@ def test_the_transform_across_tasks_equals_the_pairwise_sums(spark, limit_groups
     assert [acf for _, acf in found] == pytest.approx([brute_force.acf(values, lag) for lag, _ in found], abs=1e-9)
 
 
+@pytest.mark.parametrize("operator", [autocorrelations, adf_test, differencing_order])
+def test_series_reach_python_by_key_and_never_in_batches_of_many(spark, both_routes, operator):
+    series = small_table(spark, [(key, hour(step), step, step) for key in (1, 2) for step in range(20)], SERIES_SCHEMA)
+    plan = plan_of(operator(series, [SERIES]))
+    assert "FlatMapGroupsInArrow" in plan and "EvalPython" not in plan
+
+
+def test_a_kernel_replaces_each_array_and_keeps_null_and_repeated_keys(spark):
+    rows = [(1, [1.0, 2.0], 1), (1, [3.0], 2), (None, [4.0], 3)]
+    packed = small_table(spark, rows, "key bigint, values array<double>, factor int")
+    scaled = apply_kernel(packed, ["key"], np.multiply, ["values", "factor"], "scaled array<double>")
+    assert tuples(scaled) == [(None, 3, [12.0]), (1, 1, [1.0, 2.0]), (1, 2, [6.0])]
+
+
 def test_a_constant_series_has_no_statistics(spark, both_routes):
     series = one_series(spark, [5] * 40)
     assert [row.acf for row in autocorrelations(series).collect()] == [None] * 41
