Find repeated trips in the shuffle that files them by date

Symptom: stream_dedup_trips shuffled about six times the size of its input.
Evidence: On 3 million trips (0.07 GB) whole rows were shuffled twice: 207 MB to drop copies, then 211 MB to file them by date.
Fix: Deal trips out once by date, split large dates by a hash of the row, and drop copies in the sort that the write needs anyway. The task count follows the batch's size. Dates that may hold a much repeated trip are still merged first, at the price of one more scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 659 -> 588 s, shuffle 4.37 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.01 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 638 -> 671 MB; at 6 GB of input CPU 2435 -> 2520 s, shuffle 26.10 -> 10.82 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 9.70 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 624 -> 606 s, shuffle 4.37 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.01 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 638 -> 671 MB.

@@ -5,13 +5,17 @@ date out whole, and the earlier folders are not read again and may be expired. A
 make up each date. It is written last, so a batch counts exactly once.
 """
 
-from collections.abc import Collection
+import itertools
+import math
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbpulse.functions.clock import day_of
+from curbpulse.settings import group_limit
 from curbpulse.sources.batch_table import BatchTable, newest_per
 from curbpulse.sources.folders import literally, matching
 from curbpulse.sources.tables import small_table
@@ -22,6 +26,13 @@ _DATE = "filed_under"
 _UNDATED = "undated"
 
 
+class DateSize(NamedTuple):
+    """The rows of a date, and those of its busiest minute, which the copies of one row cannot outnumber."""
+
+    rows: int
+    busiest_minute: int
+
+
 class DatedTable:
     """The table at ``path``, filed by the date of its column ``time``. Dates are few, so they are listed here."""
 
@@ -29,21 +40,58 @@ class DatedTable:
         self.spark, self.path, self.schema, self.time = spark, path, schema, time
         self.contents = BatchTable(spark, f"{path}/contents", f"{_DATE} string, batch bigint", newest_per(_DATE))
 
-    def dates_of(self, rows: DataFrame) -> set[str]:
-        """The dates under which these rows are filed."""
-        return {date for (date,) in rows.select(self._date()).distinct().collect()}
+    def dates_of(self, rows: DataFrame) -> dict[str, DateSize]:
+        """The dates under which these rows are filed, with their sizes."""
+        minutes = rows.groupBy(day_of(self.time).alias(self.time), F.hour(self.time), F.minute(self.time)).count()
+        sizes = minutes.groupBy(self._date()).agg(F.sum("count"), F.max("count"))
+        return {date: DateSize(*size) for date, *size in sizes.collect()}
+
+    def merge_bursts(self, rows: DataFrame, dates: Mapping[str, DateSize]) -> DataFrame:
+        """Merge the copies on those dates on which one row may have too many for a task of :meth:`deal_distinct`."""
+        limit = self._task_rows(dates)
+        bursts = [date for date, size in dates.items() if size.busiest_minute > limit]
+        in_burst = self._date().isin(bursts)
+        return rows.where(~in_burst).union(rows.where(in_burst).distinct()) if bursts else rows
+
+    def deal_distinct(self, rows: DataFrame, dates: Mapping[str, DateSize]) -> DataFrame:
+        """Each distinct row once, in the task that will write it. The sizes of ``dates`` only balance the tasks.
+
+        Small dates share a task, and a large one is split by a hash of the whole row. So copies always meet, and
+        the shuffle and the sort that file the rows also find them.
+        """
+        limit, sizes = self._task_rows(dates), {date: dates[date].rows for date in sorted(dates)}
+        *starts, total_rows = itertools.accumulate(sizes.values(), initial=0)
+        shares = [(date, start // limit, math.ceil(sizes[date] / limit)) for date, start in zip(sizes, starts)]
+        task = F.coalesce(F.col("_first_task") + F.pmod(F.hash(*rows.columns), F.col("_tasks")), F.lit(0))
+        others = rows.drop(self.time).columns
+        copies = Window.partitionBy(_DATE, self.time, *others, "_task").orderBy(self.time)
+        return (
+            rows.select("*", self._date())
+            .join(small_table(self.spark, shares, f"{_DATE} string, _first_task int, _tasks int"), _DATE, "left")
+            .select(*rows.columns, _DATE, task.alias("_task"))
+            .repartitionById(total_rows // limit + 1, "_task")
+            .withColumn("_copy", F.row_number().over(copies))
+            .where(F.col("_copy") == 1)
+            .drop("_task", "_copy")
+        )
 
     def read(self, dates: Collection[str] | None = None, before: int | None = None) -> DataFrame:
         """The rows of some dates or of all, as they are or as they stood before a given batch."""
         return self._rows({date: own for date, own in self._batches(before).items() if dates is None or date in dates})
 
-    def append(self, batch_id: int, rows: DataFrame, dates: Collection[str]) -> None:
-        """Store a batch, and compact those of ``dates`` that have too many folders. Safe to repeat."""
+    def append(self, batch_id: int, rows: DataFrame, dates: Collection[str], is_dealt: bool = False) -> None:
+        """Store a batch, and compact those of ``dates`` that have too many folders. Safe to repeat.
+
+        A batch that ``is_dealt`` comes from :meth:`deal_distinct`, and is not shuffled again.
+        """
         earlier, folder = self._batches(batch_id), f"{self.path}/batch-{batch_id}"
         crowded = {date: own for date, own in earlier.items() if date in dates and len(own) >= FOLDERS_PER_DATE}
-        filed = rows.select(StructType.fromDDL(self.schema).names).union(self._rows(crowded)).select("*", self._date())
-        # Rebalancing splits a date that is too large for one task, and joins the small ones.
-        ordered = filed.hint("rebalance", _DATE).sortWithinPartitions(_DATE, self.time)
+        names, compacted = StructType.fromDDL(self.schema).names, self._rows(crowded)
+        if is_dealt:
+            filed = rows.select(*names, _DATE).union(self._rebalanced(compacted))
+        else:
+            filed = self._rebalanced(rows.select(names).union(compacted))
+        ordered = filed.sortWithinPartitions(_DATE, self.time)
         ordered.write.partitionBy(_DATE).option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
         written = [entry.name.partition("=")[2] for entry in matching(self.spark, f"{literally(folder)}/{_DATE}=*")]
         lasting = {date: own for date, own in earlier.items() if date not in crowded}
@@ -53,6 +101,13 @@ class DatedTable:
     def _date(self) -> Column:
         return F.coalesce(day_of(self.time).cast("string"), F.lit(_UNDATED)).alias(_DATE)
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing splits a date that is too large for one task, and joins the small ones.
+        return rows.select("*", self._date()).hint("rebalance", _DATE)
+
+    def _task_rows(self, dates: Mapping[str, DateSize]) -> int:
+        return group_limit(self.spark, sum(size.rows for size in dates.values()))
+
     def _batches(self, before: int | None) -> dict[str, list[int]]:
         batches: dict[str, list[int]] = {}
         for date, batch in self.contents.read(before).collect():

@@ -47,13 +47,17 @@ class DistinctTripStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         trips = with_canonical(batch.select(*TRIP_FIELDS), TRIP_FIELDS)
-        trips = trips.withColumn(FINGERPRINT, F.xxhash64(*TRIP_FIELDS))
-        dates, new = self.trips.dates_of(trips), trips.distinct()
+        fingerprint = F.xxhash64(*TRIP_FIELDS)
+        trips = trips.withColumn(FINGERPRINT, fingerprint)
+        dates = self.trips.dates_of(trips)
+        new = self.trips.merge_bursts(trips, dates)
         if batch_id > 0:
             stored = self.trips.read(dates, before=batch_id)
             alike = stored.join(trips.select(FINGERPRINT).distinct(), FINGERPRINT, "left_semi")
             new = join_on(new, materialize(alike), [FINGERPRINT, *TRIP_FIELDS], "left_anti")
-        self.trips.append(batch_id, new, dates)
+        # A hash does not compress, so computing it again costs less than shuffling it.
+        new = self.trips.deal_distinct(new.drop(FINGERPRINT), dates).withColumn(FINGERPRINT, fingerprint)
+        self.trips.append(batch_id, new, dates, is_dealt=True)
 
     def result(self) -> DataFrame:
         return self.trips.read().groupBy(hour_start(PICKUP).alias(PICKUP)).agg(*demand_sums())

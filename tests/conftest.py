@@ -3,11 +3,12 @@
 import logging
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from curbpulse.session import build_session
 from curbpulse.settings import GROUP_LIMIT_SETTING
 from tests.awkward_tables import write_awkward, write_empty, write_hollow
-from tests.support import data_folder
+from tests.support import data_folder, plan_of
 
 # Every query here is tiny and runs once, so the JVM's optimizing compiler would only cost time.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -43,6 +44,23 @@ def both_routes(request, limit_groups):
         limit_groups(8)
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch) -> list[str]:
+    """The physical plan of every table that is written or fetched during the test."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def run(target, *arguments, **options):
+            plans.append(plan_of(target if isinstance(target, frame) else target._df))
+            return action(target, *arguments, **options)
+
+        return run
+
+    for kind, name in [(DataFrameWriter, "parquet"), (DataFrameWriter, "save"), (frame, "collect"), (frame, "toArrow")]:
+        monkeypatch.setattr(kind, name, recording(getattr(kind, name)))
+    return plans
+
+
 @pytest.fixture
 def job_log(caplog):
     caplog.set_level(logging.INFO, logger="curbpulse")

@@ -2,7 +2,9 @@
 
 import math
 import os
+import re
 import time
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbpulse.queries import streams
-from curbpulse.schema import PASSENGERS, PICKUP, SOURCE_FILE, TRIPS_SCHEMA
+from curbpulse.schema import FARE, PASSENGERS, PICKUP, SOURCE_FILE, TRIP_FIELDS, TRIPS_SCHEMA
 from curbpulse.sources import dated_table
-from curbpulse.sources.tables import read_table, table_path
+from curbpulse.sources.tables import read_table, small_table, table_path
 from curbpulse.streaming.arrivals import read_arrivals
-from curbpulse.streaming.cleaning import DistinctTripStream, HourlyLineStream, OutlierAlertStream
+from curbpulse.streaming.cleaning import FINGERPRINT, DistinctTripStream, HourlyLineStream, OutlierAlertStream
 from curbpulse.streaming.demand import DemandEtlStream, HourlyDemandStream, RollingDemandStream, ZoneHotspotStream
 from curbpulse.streaming.job import StreamJob
 from curbpulse.streaming.ordered import ForwardFillStream, LateTripStream
@@ -88,6 +90,40 @@ def test_a_backlog_delivered_twice_is_stored_once(spark, awkward, tmp_path):
     assert_same_table(result.toArrow(), run_sql(awkward, streams.STREAM_DEDUP_TRIPS_SQL))
 
 
+def test_one_shuffle_and_one_sort_both_file_a_batch_and_find_its_copies(spark, small, tmp_path, plans_run):
+    DistinctTripStream(spark, f"{tmp_path}/job").store(read_table(spark, small, "trips"), 0)
+    [plan] = [plan for plan in plans_run if FARE in plan]
+    assert re.findall(r"\b(Sort|Exchange) ", plan) == ["Sort", "Exchange"]
+
+
+def test_odd_trips_are_stored_once_with_their_fingerprint(spark, tmp_path, both_routes):
+    job, columns = DistinctTripStream(spark, f"{tmp_path}/job"), (PICKUP, FARE, "store_and_fwd_flag")
+    distinct = [
+        *((time, fare, None) for time in (None, hour(0)) for fare in (None, 0.0, math.inf)),
+        *((hour(24), 1.0, flag) for flag in (None, "", "N", "n", "N ")),
+        *((hour(48 + number / 10), 1.0, "N") for number in range(30)),
+    ]
+    respelled = [(time, fare, None) for time in (None, hour(0)) for fare in (math.nan, -0.0)]
+    for batch_id, trips in enumerate([distinct[::2] * 2 + respelled * 10, [], distinct * 2 + respelled]):
+        write_file(tmp_path / f"{batch_id}.parquet", TRIPS_SCHEMA, [dict(zip(columns, trip)) for trip in trips])
+        job.store(spark.read.parquet(f"{tmp_path}/{batch_id}.parquet"), batch_id)
+    stored = job.trips.read()
+    assert Counter(tuples(stored.select(*columns))) == Counter(distinct)
+    assert stored.where(~F.xxhash64(*TRIP_FIELDS).eqNullSafe(F.col(FINGERPRINT))).isEmpty()
+
+
+def test_neither_a_busy_date_nor_a_much_repeated_row_fills_one_task(spark, tmp_path, limit_groups):
+    limit_groups(100)
+    table = dated_table.DatedTable(spark, str(tmp_path), f"{PICKUP} timestamp_ntz, {FARE} double", PICKUP)
+    busy = [(time, float(number)) for number in range(1000) for time in (hour(number / 100), None)]
+    rows = small_table(spark, busy + [(hour(24), 1.0)] * 1000, table.schema)
+    dates = table.dates_of(rows)
+    merged = table.merge_bursts(rows, dates)
+    assert merged.count() == len(busy) + 1
+    tasks = Counter(table.deal_distinct(merged, dates).select(F.spark_partition_id()).collect())
+    assert tasks.total() == len(busy) + 1 and max(tasks.values()) <= 200
+
+
 def test_an_earlier_line_wins_although_it_arrives_later(spark, awkward, tmp_path):
     job = HourlyLineStream(spark, f"{tmp_path}/job")
     for part in reversed(thirds(awkward, "hourly_raw")):
