@@ -14,7 +14,7 @@ from curbpulse.functions.clock import hour_start
 from curbpulse.functions.values import finite, whole_count
 from curbpulse.operators.columns import from_month_start
 from curbpulse.operators.grid import fill_gaps, time_spans, without_edges
-from curbpulse.operators.groups import Keys
+from curbpulse.operators.groups import Groups, Keys
 from curbpulse.operators.missing import forward_fill
 from curbpulse.operators.resample import bucket_totals, resample
 from curbpulse.schema import (
@@ -73,14 +73,17 @@ def resample_per_file(trips: DataFrame) -> DataFrame:
     return fill_gaps(materialize(reported_totals(trips, [SOURCE_FILE])), [SOURCE_FILE])
 
 
-def hourly_with_median_fare(trips: DataFrame, by: Keys = ()) -> DataFrame:
-    """Gap-free hourly passengers (not truncated), exact median fare and trips with a vendor."""
+def hourly_with_median_fare(trips: DataFrame, by: Keys = (), hours: Groups | None = None) -> DataFrame:
+    """Gap-free hourly passengers (not truncated), exact median fare and trips with a vendor.
+
+    ``hours`` are the groups of ``by`` and pickup hour, if they are measured already.
+    """
     aggregates = {
         PASSENGER_DEMAND: ("sum", finite(PASSENGERS)),
         FARE: ("median", finite(FARE)),
         TAXI_DEMAND: ("count", VENDOR),
     }
-    return resample(trips, aggregates, by)
+    return resample(trips, aggregates, by, buckets=hours)
 
 
 def compare_null_policies(trips: DataFrame) -> DataFrame:

@@ -70,16 +70,18 @@ def stack_numbers(rows: DataFrame, columns: Sequence[str], by: Keys = ()) -> Dat
     return rows.select(*by, F.posexplode(numbers).alias("position", "number")).where(finite("number").isNotNull())
 
 
-def describe(rows: DataFrame, columns: Sequence[str], by: Keys = ()) -> DataFrame:
+def describe(rows: DataFrame, columns: Sequence[str], by: Keys = (), every_group: DataFrame | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric or time column.
 
-    Other columns are left out. Times count as seconds since 1970 and have no deviation.
+    Other columns are left out. Times count as seconds since 1970 and have no deviation. A table that already
+    has one row for ``every_group`` saves the scan that lists them.
     """
     fields = [rows.schema[name] for name in columns]
     names = [field.name for field in fields if _is_time(field) or isinstance(field.dataType, NumericType)]
     groups = Groups.of(rows, by)
     statistics = summarize(rows, groups, lambda part: stack_numbers(part, names, by), QUARTILES)
-    every_group = rows.select(*by).distinct() if groups.keys else rows.sparkSession.range(1, numPartitions=1)
+    if every_group is None:
+        every_group = rows.select(*by).distinct() if groups.keys else rows.sparkSession.range(1, numPartitions=1)
     every_column = every_group.select(*by, F.posexplode(F.lit(names)).alias("position", COLUMN_NAME))
     is_time = F.col(COLUMN_NAME).isin([field.name for field in fields if _is_time(field)])
     described = join_on(every_column, statistics, [*by, "position"]).drop("position")

@@ -27,11 +27,16 @@ ROLL_UP: Aggregates = {
 
 
 def bucket_totals(
-    rows: DataFrame, aggregates: Aggregates, by: Keys = (), time: str = PICKUP, period: Period = HOUR
+    rows: DataFrame,
+    aggregates: Aggregates,
+    by: Keys = (),
+    time: str = PICKUP,
+    period: Period = HOUR,
+    buckets: Groups | None = None,
 ) -> DataFrame:
     """A row per series and non-empty bucket, labelled in ``time``. Rows without a time are left out.
 
-    Sums and counts also work on a stream.
+    Sums and counts also work on a stream. A median first measures the ``buckets``, unless they are given.
     """
     unknown = {kind for kind, _ in aggregates.values()} - {*_ADDITIVE, "median"}
     if unknown:
@@ -42,7 +47,7 @@ def bucket_totals(
     if not medians:
         return bucketed.groupBy(*by, time).agg(*named(additive))
 
-    buckets = Groups.of(bucketed, [*by, time])
+    buckets = Groups.of(bucketed, buckets or [*by, time])
     (name, value), *further = medians
     totals = quantiles(bucketed, buckets, value, {name: 0.5}, **additive)
     for name, value in further:
@@ -51,10 +56,15 @@ def bucket_totals(
 
 
 def resample(
-    rows: DataFrame, aggregates: Aggregates, by: Keys = (), time: str = PICKUP, period: Period = HOUR
+    rows: DataFrame,
+    aggregates: Aggregates,
+    by: Keys = (),
+    time: str = PICKUP,
+    period: Period = HOUR,
+    buckets: Groups | None = None,
 ) -> DataFrame:
     """A row per series and bucket from its first to its last. Empty buckets sum to 0 and have no median."""
-    totals = materialize(bucket_totals(rows, aggregates, by, time, period))
+    totals = materialize(bucket_totals(rows, aggregates, by, time, period, buckets))
     zeros = [name for name, (kind, _) in aggregates.items() if kind in _ADDITIVE]
     return fill_gaps(totals, by, time, zeros, period)
 

@@ -1,6 +1,6 @@
 """A first look at raw trip files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbpulse.concurrency import together
@@ -8,9 +8,9 @@ from curbpulse.functions.clock import hour_start, hours_between, minutes_between
 from curbpulse.functions.parsing import month_in_name
 from curbpulse.operators.columns import with_trip_times
 from curbpulse.operators.demand import DEMAND_FIELDS, hourly_with_median_fare
-from curbpulse.operators.groups import Groups, Keys
+from curbpulse.operators.groups import Groups, Keys, join_on
 from curbpulse.operators.profile import COLUMN_NAME, describe, table_info
-from curbpulse.operators.running import last_seen, with_running
+from curbpulse.operators.running import in_slices, last_seen, with_running
 from curbpulse.reporting import log_rows, step
 from curbpulse.schema import DROPOFF, FARE, PICKUP, ROW_SEQ, SOURCE_FILE
 from curbpulse.sources.sinks import write_parquet
@@ -18,12 +18,17 @@ from curbpulse.sources.trips import Source, TripFiles
 from curbpulse.workspace import materialize
 
 
-def pickup_summary(trips: DataFrame, files: Keys = (SOURCE_FILE,)) -> DataFrame:
-    """Per file: its span and empty hours, the pickups outside its month or out of order, and the mean duration."""
+def pickup_totals(trips: DataFrame, files: Keys = (SOURCE_FILE,)) -> DataFrame:
+    """Each file summed up per pickup ``_hour`` and, in the rows that have one, per ``_slice`` of consecutive trips.
+
+    Pickups are compared with the one before only within their slice.
+    """
     times = trips.select(SOURCE_FILE, ROW_SEQ, PICKUP, minutes_between(PICKUP, DROPOFF).alias("_minutes"))
-    hours = (
-        with_running(times, files, [ROW_SEQ], _previous=last_seen(PICKUP))
-        .groupBy(SOURCE_FILE, hour_start(PICKUP).alias("_hour"))
+    sliced, slices = in_slices(times, files, [ROW_SEQ], "_slice")
+    return (
+        with_running(sliced, slices, [ROW_SEQ], _previous=last_seen(PICKUP))
+        .withColumn("_hour", hour_start(PICKUP))
+        .groupingSets([[SOURCE_FILE, "_hour"], [SOURCE_FILE, "_slice"]], SOURCE_FILE, "_hour", "_slice")
         .agg(
             F.count("*").alias("_trips"),
             F.min(PICKUP).alias("_first"),
@@ -31,15 +36,34 @@ def pickup_summary(trips: DataFrame, files: Keys = (SOURCE_FILE,)) -> DataFrame:
             F.count_if(F.col(PICKUP) < F.col("_previous")).alias("_out_of_order"),
             F.sum("_minutes").alias("_minutes"),
             F.count("_minutes").alias("_timed"),
+            F.max(F.when(F.isnull("_previous"), F.col(PICKUP))).alias("_opening"),
+            F.max_by(PICKUP, F.when(F.isnotnull(PICKUP), F.col(ROW_SEQ))).alias("_closing"),
         )
     )
+
+
+def _steps_back_between_slices(totals: DataFrame) -> DataFrame:
+    """Per file, how many slices open with a pickup earlier than the last one before them."""
+    previous = F.lag("_closing").over(Window.partitionBy(SOURCE_FILE).orderBy("_slice"))
+    slices = totals.dropna(subset=["_slice", "_opening"]).withColumn("_previous", previous)
+    return slices.groupBy(SOURCE_FILE).agg(F.count_if(F.col("_opening") < F.col("_previous")).alias("_steps_back"))
+
+
+def pickup_summary(trips: DataFrame, files: Keys = (SOURCE_FILE,), totals: DataFrame | None = None) -> DataFrame:
+    """Per file: its span and empty hours, the pickups outside its month or out of order, and the mean duration.
+
+    ``totals`` are the trips' :func:`pickup_totals`, if they are stored already.
+    """
+    if totals is None:
+        totals = materialize(pickup_totals(trips, files))
+    hours = totals.where(F.isnull("_slice"))
     own_month = month_start(month_in_name(SOURCE_FILE))
 
     def trips_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("_trips")).otherwise(0))
 
     spanned_hours = hours_between(F.min("_hour"), F.max("_hour")) + 1
-    return hours.groupBy(SOURCE_FILE).agg(
+    summary = hours.groupBy(SOURCE_FILE).agg(
         F.sum("_trips").alias("n_rows"),
         trips_where(F.isnull("_hour")).alias("n_no_pickup"),
         F.min("_first").alias("first_pickup"),
@@ -50,6 +74,9 @@ def pickup_summary(trips: DataFrame, files: Keys = (SOURCE_FILE,)) -> DataFrame:
         F.sum("_out_of_order").alias("n_out_of_order"),
         F.try_divide(F.sum("_minutes"), F.sum("_timed")).alias("mean_duration_min"),
     )
+    out_of_order = F.col("n_out_of_order") + F.coalesce("_steps_back", F.lit(0))
+    linked = join_on(summary, _steps_back_between_slices(totals), [SOURCE_FILE])
+    return linked.withColumn("n_out_of_order", out_of_order).drop("_steps_back")
 
 
 @step("exploration")
@@ -68,14 +95,23 @@ def run_explore(spark: SparkSession, source: Source, output: str) -> DataFrame:
 
 def _explore(trips: DataFrame, output: str) -> DataFrame:
     fields = trips.drop(ROW_SEQ, SOURCE_FILE).columns
-    files = Groups.of(trips, [SOURCE_FILE])
-    statistics, pickups, *_ = together(
+    columns = write_parquet(table_info(trips, fields, [SOURCE_FILE]), f"{output}/columns.parquet")
+    file_sizes = columns.where(F.col("position") == 0).select(SOURCE_FILE, F.col("n_rows").alias("count"))
+    files = Groups.from_counts(file_sizes, [SOURCE_FILE])
+    statistics, pickups, _ = together(
         trips.sparkSession,
-        lambda: write_parquet(describe(trips, fields, files), f"{output}/statistics.parquet"),
-        lambda: materialize(pickup_summary(trips, files)),
-        lambda: write_parquet(hourly_with_median_fare(trips, files), f"{output}/hourly.parquet"),
+        lambda: write_parquet(describe(trips, fields, files, file_sizes), f"{output}/statistics.parquet"),
+        lambda: _explore_hours(trips, files, output),
         lambda: write_parquet(with_trip_times(trips), f"{output}/trips.parquet"),
-        lambda: write_parquet(table_info(trips, fields, files), f"{output}/columns.parquet"),
     )
     fares = statistics.where(F.col(COLUMN_NAME) == FARE).select(SOURCE_FILE, F.col("median").alias("median_fare"))
     return write_parquet(pickups.join(fares, SOURCE_FILE), f"{output}/summary.parquet")
+
+
+def _explore_hours(trips: DataFrame, files: Groups, output: str) -> DataFrame:
+    """Store the hourly table and return the pickup summary, which share one count of each hour's trips."""
+    totals = materialize(pickup_totals(trips, files))
+    hour_sizes = totals.where(F.isnotnull("_hour")).withColumnRenamed("_trips", "count")
+    hours = Groups.from_counts(hour_sizes, [SOURCE_FILE, PICKUP])
+    write_parquet(hourly_with_median_fare(trips, files, hours), f"{output}/hourly.parquet")
+    return pickup_summary(trips, files, totals)
